@@ -1,6 +1,8 @@
 """What the queries return, stated plainly in DuckDB's SQL over the input tables. The tests compare the two.
 
-A file may start with `-- uses: name, ...` to read the files of those names as if they were tables.
+A file may start with `-- uses: a, b as c` to read other files as if they were tables. An alias takes the
+place of the input table of that name for everything that follows it. Ids that a query is free to choose
+are left out.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ def statement(name: str) -> str:
 def _gather(name: str, parts: dict[str, str]) -> None:
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(","):
-            _gather(used.strip(), parts)
+        for entry in text.splitlines()[0].removeprefix(_USES).split(","):
+            used, _, alias = entry.strip().partition(" as ")
+            _gather(used, parts)
+            if alias:
+                parts[alias] = f"SELECT * FROM {used}\n"
     parts[name] = text

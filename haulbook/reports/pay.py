@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.money import round_to_scale, round_total, total_or_zero
+from haulbook.functions.money import round_to_scale, total_or_zero
 from haulbook.functions.periods import settlement_period
 from haulbook.operators.pricing import (
     assign_rating_tier,
@@ -17,7 +17,7 @@ from haulbook.operators.pricing import (
     share_in,
     with_ledger_figures,
 )
-from haulbook.operators.rows import explode_labels, without_nulls
+from haulbook.operators.rows import explode_labels, union_all, without_nulls
 from haulbook.tariff import STANDARD_TARIFF, Tariff
 
 _PERIOD = ["settlement_year", "settlement_month"]
@@ -35,16 +35,22 @@ def settlement_rollup(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -
         "fee_sum": "order_processing_fee",
         "reward_sum": "courier_reward_sum",
     }
-    level = F.when(F.grouping("settlement_year") == 1, "all").when(F.grouping("settlement_month") == 1, "year")
-    return (
+    level = F.col("total_level")
+    per_level = (
         with_ledger_figures(totals, tariff, precision=24)
-        .rollup(*_PERIOD)
+        .withColumn("total_level", F.explode(F.lit(["month", "year", "all"])))
+        .withColumn("settlement_year", F.when(level != "all", F.col("settlement_year")))
+        .withColumn("settlement_month", F.when(level == "month", F.col("settlement_month")))
+    )
+    # Spark's own rollup would give no overall row when there are no deliveries.
+    overall = deliveries.sparkSession.range(0, 1, numPartitions=1).select(F.lit("all").alias("total_level"))
+    return (
+        union_all([per_level, overall])
+        .groupBy(level, *_PERIOD)
         .agg(
-            level.otherwise("month").alias("total_level"),
             F.count_distinct("courier_id").alias("courier_count"),
             *(total_or_zero(figure).alias(name) for name, figure in sums.items()),
         )
-        .select("total_level", *_PERIOD, "courier_count", *sums)
     )
 
 
