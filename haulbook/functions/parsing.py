@@ -19,6 +19,7 @@ _TIME_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 _INTEGER_SHAPE = r"\A *+[+-]?\d++ *+\z"
 # An exponent of more than four digits is refused, because expanding it could stall a task.
 _DECIMAL_SHAPE = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
+_MAY_SPLIT_A_CENT = r"\.\d{3}|[eE]"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -31,6 +32,12 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_SHAPE), text.try_cast("int"))
 
 
-def parse_decimal(text: Column, kind: str = MONEY) -> Column:
-    """A number with optional sign, point and exponent that fits `kind` once rounded half away from zero."""
-    return F.when(text.rlike(_DECIMAL_SHAPE), text.try_cast(kind))
+def parse_decimal(text: Column) -> Column:
+    """A number with optional sign, point and exponent, rounded half away from zero to cents, under 10 ** 12."""
+    return F.when(text.rlike(_DECIMAL_SHAPE), text.try_cast(MONEY))
+
+
+def before_rounding(text: Column, rounded: Column) -> Column:
+    """The value that `parse_decimal` rounded, or null where rounding changed nothing, as is nearly always so."""
+    exact = text.try_cast(UNROUNDED_MONEY)
+    return F.when(rounded.isNotNull() & text.rlike(_MAY_SPLIT_A_CENT) & (exact != rounded), exact)

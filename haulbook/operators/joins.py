@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from haulbook.operators.rows import without_nulls
 from haulbook.sources.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.haulbook.broadcastLimitBytes"
@@ -56,6 +57,13 @@ class Lookup:
         return dealt.join(repeated.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
 
+def rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs twice or more. Only the key is shuffled to find them."""
+    keyed = without_nulls(rows, key)
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return Lookup.of(repeated, key).join_to(keyed, "left_semi")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The rows, distinct on `key`, whose key is not stored. Null equals null.
 

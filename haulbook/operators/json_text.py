@@ -37,6 +37,7 @@ _ESCAPE_OR_PLAIN_RUN = rf"{_SURROGATE_PAIR}|\\u....|\\.|[^\\]++"
 _MAYBE_RESPELLED = r'\A(?:-?\d++\.\d|0\z|"?-?Infinity|[\[{])'
 # A double holds any number of up to 15 digits exactly.
 _LONG_NUMBER_FOLLOWS = r'"\s*+:\s*+-?[\d.]{17}'
+_ASCII_ESCAPE = r"\\u00[2-7]"
 
 
 def extract_fields(
@@ -51,10 +52,8 @@ def extract_fields(
     text, keys = F.col(column), [*text_keys, *number_keys]
     schema = StructType([StructField(key, StringType()) for key in keys])
     parsed = F.col("_parsed")
-    doubts = [parsed[key].rlike(_MAYBE_RESPELLED) for key in text_keys] + [
-        parsed[key].contains(".") & (text.rlike(rf'"\Q{key}\E{_LONG_NUMBER_FOLLOWS}') | ~text.contains(f'"{key}"'))
-        for key in number_keys
-    ]
+    doubts = [parsed[key].rlike(_MAYBE_RESPELLED) for key in text_keys]
+    doubts += [parsed[key].contains(".") & _may_be_long_number(text, key) for key in number_keys]
 
     def values(fields: Column) -> Column:
         return F.array(*(fields[key] for key in keys))
@@ -64,12 +63,12 @@ def extract_fields(
         F.transform(F.array(F.from_json(_shield(text), schema)), values)[0],
         lambda plain, shielded: F.when(shielded.startswith(_STRING_SHIELD), plain).otherwise(_unshield(shielded)),
     )
-    found = F.when(reduce(or_, doubts), as_written).when(parsed.isNotNull(), values(parsed))
+    found = F.when(F.col("_doubtful"), as_written).when(parsed.isNotNull(), values(parsed))
     fields = F.struct(*(F.col("_values")[index].alias(key) for index, key in enumerate(keys)))
     return (
-        evaluate_once(_parse_whole(rows, text, schema), _values=found)
+        evaluate_once(_parse_whole(rows, text, schema).withColumn("_doubtful", reduce(or_, doubts)), _values=found)
         .withColumn("fields", F.when(F.col("_values").isNotNull(), fields))
-        .drop("_parsed", "_values")
+        .drop("_parsed", "_doubtful", "_values")
     )
 
 
@@ -162,6 +161,11 @@ def _parse_whole(rows: DataFrame, text: Column, schema: StructType | ArrayType)
     )
 
 
+def _may_be_long_number(text: Column, key: str) -> Column:
+    """Whether the key is followed by a long number somewhere, or could be hiding behind escapes."""
+    return text.rlike(rf'"\Q{key}\E{_LONG_NUMBER_FOLLOWS}') | (text.contains("\\u00") & text.rlike(_ASCII_ESCAPE))
+
+
 def _shield(text: Column) -> Column:
     """In valid JSON, turn the number `1.50` into `["<mark>1.50",""]` and the value `"a"` into `["<mark>","a"]`."""
     return F.regexp_replace(text, _NEXT_SCALAR, f'$1["{_MARK}$3","$2"]')

@@ -60,17 +60,23 @@ def ordered_pages(rows: DataFrame, sort_column: str, page_size: int) -> DataFram
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups of any size, with a total `order` within each `group`."""
+    """Rows in groups of any size, with a total `order` within each `group`.
+
+    `crossing` names the group that opens each slice after the first; no other group can span two slices.
+    """
 
     rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    crossing: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice the rows. They are read twice, once to find the cuts, so materialize costly input first."""
         sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(sliced), group, order)
+        sliced = materialize(sliced)
+        later_slices = sliced.where(F.col("_slice") > 0).groupBy("_slice")
+        return cls(sliced, group, order, later_slices.agg(F.min(_identify(group)).alias("_group")).select("_group"))
 
     def with_running_total(self, name: str, value: Column, total_name: str | None = None) -> OrderedGroups:
         """Add the sum of a non-null value through each row and, if it is named, the whole group's sum."""
@@ -102,14 +108,18 @@ class OrderedGroups:
     def _carry(self, part: Column, **carried: Column) -> DataFrame:
         """The rows, with `carried` columns derived from each slice's `part` for groups that cross an edge."""
         place = F.struct("_slice", *self.group)
-        crossing = (
-            self.rows.groupBy("_slice", *self.group)
+        carry = (
+            self.rows.join(F.broadcast(self.crossing), _identify(self.group) == F.col("_group"), "left_semi")
+            .groupBy("_slice", *self.group)
             .agg(part.alias("_part"))
-            .withColumns({**carried, "_parts": F.count("*").over(Window.partitionBy(*self.group))})
-            .where(F.col("_parts") > 1)
-            .select(place.alias("_place"), *carried)
+            .select(place.alias("_place"), *(value.alias(name) for name, value in carried.items()))
         )
-        return self.rows.join(F.broadcast(crossing), place == F.col("_place"), "left").drop("_place")
+        return self.rows.join(F.broadcast(carry), place == F.col("_place"), "left").drop("_place")
+
+
+def _identify(group: Sequence[str]) -> Column:
+    """A group as one value that is never null. Without grouping columns, all rows are one group."""
+    return F.struct(*group) if group else F.lit(0)
 
 
 def exact_quantiles(

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.parsing import UNROUNDED_MONEY, parse_decimal, parse_integer, parse_timestamp
+from haulbook.functions.parsing import before_rounding, parse_decimal, parse_integer, parse_timestamp
 from haulbook.operators.joins import Lookup
 from haulbook.operators.json_text import extract_fields, plain_escapes
 from haulbook.operators.rows import evaluate_once, first_label, latest_per_key
@@ -28,6 +28,7 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
 
     `bad_fields` names those values, or is `["payload"]` if the text is not a JSON object, and a row is
     `readable` if it names nothing. `delivery_ts` plays no part in pay and never makes a row unreadable.
+    `unrounded_sum` and `unrounded_tip` are set only where the payload had a fraction of a cent.
     """
     fields = F.col("fields")
     rows = evaluate_once(
@@ -48,8 +49,8 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
             "order_id": fields["order_id"],
             "courier_id": fields["courier_id"],
             "delivery_ts": parse_timestamp(fields["delivery_ts"]),
-            "unrounded_sum": parse_decimal(fields["sum"], UNROUNDED_MONEY),
-            "unrounded_tip": parse_decimal(fields["tip_sum"], UNROUNDED_MONEY),
+            "unrounded_sum": before_rounding(fields["sum"], F.col("sum_delivery")),
+            "unrounded_tip": before_rounding(fields["tip_sum"], F.col("tip_sum")),
             "bad_fields": F.array_compact(F.array(*(F.when(fault, key) for key, fault in faults.items()))),
             "readable": ~reduce(or_, faults.values()),
         }
@@ -65,6 +66,11 @@ def known_couriers(couriers: DataFrame) -> Lookup:
     return Lookup.of(couriers.select("courier_id", F.lit(True).alias("courier_known")), "courier_id")
 
 
+def listed_couriers(raw_couriers: DataFrame) -> Lookup:
+    """`known_couriers` for every id that a raw courier payload carries."""
+    return known_couriers(accepted(screen_couriers(raw_couriers)).select("courier_id").distinct())
+
+
 def delivery_faults(check_courier: bool) -> dict[str, Column]:
     """By rule name, in order of precedence: whether a row of `screen_deliveries` breaks the rule."""
     readable = F.col("readable")

@@ -23,7 +23,7 @@ def conform_to_schema(
     )
 
 
-def with_surrogate_key(rows: DataFrame, after: Column | int = 0) -> DataFrame:
+def with_surrogate_key(rows: DataFrame, after: int = 0) -> DataFrame:
     """Give every row that has no `id` a unique one above `after`, without a shuffle. Ids have gaps.
 
     Use it as the last step before a write: a retried task may number its rows in another order, which
@@ -33,11 +33,6 @@ def with_surrogate_key(rows: DataFrame, after: Column | int = 0) -> DataFrame:
     return rows.withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)
 
 
-def highest_id(rows: DataFrame) -> Column:
-    """The highest `id` of a table as a scalar subquery, 0 if the table is empty."""
-    return rows.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-
-
 def filter_time_range(
     rows: DataFrame, column: str, start: Column, end: Column, closed: Closed = "neither"
 ) -> DataFrame:

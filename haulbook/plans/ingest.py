@@ -1,4 +1,4 @@
-"""The ingest jobs: poll the service into page tables, and load saved pages into the raw layer."""
+"""The ingest jobs: import the orders, poll the service into page tables, and load pages into the raw layer."""
 
 from __future__ import annotations
 
@@ -14,12 +14,13 @@ from haulbook.functions.money import quotient
 from haulbook.functions.periods import previous_month_window, wall_clock
 from haulbook.operators.joins import Lookup
 from haulbook.operators.paging import STANDARD_PAGING, Paging, concat_pages, page_slots, walk_fetches
-from haulbook.operators.rows import filter_time_range, highest_id, union_all
+from haulbook.operators.rows import filter_time_range, union_all
 from haulbook.session import run_together
+from haulbook.sources.documents import scan_documents
 from haulbook.sources.service import Service, request_pages
-from haulbook.sources.sinks import append_if_absent, append_with_window, upsert
+from haulbook.sources.sinks import append_if_absent, append_with_window, full_refresh, upsert
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.tables import FEEDS, TIME, Feed, Table
+from haulbook.tables import FEEDS, ORDERS, TIME, Feed, Table
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ FETCH_LOG = Table(
         "last_offset": "bigint",
     },
 )
+MALFORMED_ORDERS = Table("malformed_order_docs", {"file": "string", "line": "string"})
 
 _WARNINGS = {
     "capped": "%s fetch %d may have lost records: its last allowed page, at offset %d, is full",
@@ -44,6 +46,14 @@ _WARNINGS = {
 _MOST_WARNINGS = 50
 
 
+def import_orders(warehouse: Warehouse, export_folder: str) -> None:
+    """Replace the order table with an export of the order store. Its bad lines go to `MALFORMED_ORDERS`."""
+    scan = scan_documents(warehouse.spark, export_folder)
+    with warehouse.transaction() as transaction:
+        full_refresh(transaction, ORDERS, scan.orders)
+        transaction.replace(MALFORMED_ORDERS, scan.malformed)
+
+
 def fetch_feeds(
     warehouse: Warehouse,
     service: Service,
@@ -87,7 +97,7 @@ def load_raw(
         pages = {feed: saved.where(F.col("fetch_id") == fetch_id) for feed, saved in pages.items()}
     with warehouse.transaction() as transaction:
         transaction.create_missing(*(feed.raw for feed in pages))
-        last_ids = {feed: highest_id(transaction.read(feed.raw)) for feed in pages}
+        last_ids = {feed: transaction.last_id(feed.raw) for feed in pages}
         loads = (partial(_load_feed, transaction, feed, saved, orders, paging) for feed, saved in pages.items())
         report_fetches(transaction, dict(zip(pages, run_together(warehouse.spark, loads), strict=True)))
     published = warehouse.snapshot()
@@ -134,7 +144,7 @@ def _load_feed(transaction: Transaction, feed: Feed, pages: DataFrame, orders: D
         concat_pages(pages, fetches, paging)
         .groupBy("workflow_value")
         .agg(F.min(arrival).alias("arrival"), F.min("started_at").alias("requested_at"))
-        .withColumn("id", highest_id(transaction.read(feed.raw)) + F.col("arrival"))
+        .withColumn("id", transaction.last_id(feed.raw) + F.col("arrival"))
     )
     if feed.windowed:
         append_with_window(transaction, feed.raw, payloads, paging.full_month)

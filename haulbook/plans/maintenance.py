@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import Lookup
 from haulbook.operators.payloads import latest_couriers, screen_couriers
 from haulbook.operators.rows import union_all
-from haulbook.sources.warehouse import Snapshot, Warehouse, has_input, input_path
+from haulbook.sources.warehouse import MissingTable, Snapshot, Warehouse, input_paths
 from haulbook.tables import COURIERS, LAYERS, RAW_COURIERS, WAREHOUSE_TABLES, Table
 
 
@@ -18,8 +19,9 @@ def create_tables(warehouse: Warehouse, input_folder: str, adopt: Iterable[Table
     """Create the layers' missing tables: empty, or for those in `adopt` as copies of the input folder's."""
     with warehouse.transaction() as transaction:
         for table in adopt:
-            if not transaction.has(table) and has_input(warehouse.spark, input_folder, table):
-                transaction.clone(table, input_path(input_folder, table))
+            if not transaction.has(table):
+                with suppress(MissingTable):
+                    transaction.clone(table, input_paths(warehouse.spark, input_folder, table))
         transaction.create_missing(*WAREHOUSE_TABLES)
 
 

@@ -1,5 +1,5 @@
 """Every job and report as a function of a session and a folder of Parquet tables.
 
-The folder is never changed. A job that writes runs in a new trial warehouse under `spark.checkpoint.dir`,
-where its other outputs, such as quarantines and logs, can be inspected afterwards.
+The folder, which may be a warehouse, is never changed. A job that writes runs in a new trial warehouse under
+`spark.checkpoint.dir`, where its other outputs, such as quarantines and logs, can be inspected afterwards.
 """

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.operators import integrity, payloads
 from haulbook.operators.payloads import DELIVERY_VALUES
 from haulbook.plans import corrections, detail
-from haulbook.queries.trial import trial_warehouse, with_stored_id
+from haulbook.queries.trial import for_each_feed, trial_warehouse, with_stored_id
 from haulbook.reports import raw_layer
 from haulbook.sources.warehouse import scan_table
 from haulbook.tables import (
+    COURIER_FEED,
     COURIER_PAGES,
     COURIERS,
     DELIVERIES,
+    DELIVERY_FEED,
     LAYERS,
     RAW_COURIERS,
     RAW_DELIVERIES,
     RAW_RESTAURANTS,
+    RESTAURANT_FEED,
     RESTAURANTS,
 )
 
@@ -37,9 +40,9 @@ def build_detail_strict(spark: SparkSession, folder: str) -> DataFrame:
 def append_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Append the raw rows to the stored detail tables and return the grown delivery table."""
     warehouse = trial_warehouse(spark, folder, RAW_COURIERS, RAW_DELIVERIES, COURIERS, DELIVERIES)
-    original = warehouse.read(DELIVERIES)
+    before = warehouse.snapshot()
     detail.append_detail(warehouse)
-    return with_stored_id(warehouse.read(DELIVERIES), original).select("id", "stored_id", *DELIVERY_VALUES)
+    return with_stored_id(warehouse, DELIVERIES, before).select("id", "stored_id", *DELIVERY_VALUES)
 
 
 def parse_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +64,21 @@ def distinct_couriers(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.distinct_couriers(_raw_couriers(spark, folder)).drop("first_id", "last_id")
 
 
+def distinct_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries that a rebuild would load, without writing any table."""
+    return payloads.distinct_deliveries(_raw_deliveries(spark, folder)).select(*DELIVERY_VALUES)
+
+
+def refused_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows of all feeds that a rebuild would set aside, each with the first rule that it breaks."""
+    screened = {
+        DELIVERY_FEED: _raw_deliveries(spark, folder),
+        COURIER_FEED: _raw_couriers(spark, folder),
+        RESTAURANT_FEED: payloads.screen_restaurants(scan_table(spark, folder, RAW_RESTAURANTS)),
+    }
+    return for_each_feed(spark, lambda feed: payloads.refused(screened[feed]))
+
+
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Raw courier ids that would break the courier table's key."""
     return integrity.courier_key_conflicts(payloads.distinct_couriers(_raw_couriers(spark, folder)))
@@ -119,5 +137,10 @@ def courier_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.rebuild_name_history(trial_warehouse(spark, folder), scan_table(spark, folder, COURIER_PAGES))
 
 
+def _raw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    couriers = payloads.listed_couriers(scan_table(spark, folder, RAW_COURIERS))
+    return payloads.screen_deliveries(scan_table(spark, folder, RAW_DELIVERIES), couriers)
+
+
 def _raw_couriers(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.screen_couriers(scan_table(spark, folder, RAW_COURIERS))

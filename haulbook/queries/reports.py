@@ -50,6 +50,11 @@ def tier_scope_difference(spark: SparkSession, folder: str) -> DataFrame:
     return tariffs.tier_scope_difference(scan_table(spark, folder, DELIVERIES))
 
 
+def pay_in_every_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """What a change of tier would make of each courier's past months."""
+    return tariffs.pay_in_every_tier(scan_table(spark, folder, DELIVERIES))
+
+
 def reprice_with_tariff(spark: SparkSession, folder: str, proposed: Tariff = PROPOSED_TARIFF) -> DataFrame:
     """Each month's cost under a proposed tariff, beside the present one."""
     return tariffs.reprice_with_tariff(scan_table(spark, folder, DELIVERIES), proposed)

@@ -15,9 +15,9 @@ from haulbook.tables import COURIER_PAGES, COURIERS, DELIVERIES, DELIVERY_PAGES,
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The raw delivery table after all delivery pages have landed in the order they were fetched."""
     warehouse = trial_warehouse(spark, folder, RAW_DELIVERIES)
-    original = warehouse.read(RAW_DELIVERIES)
+    before = warehouse.snapshot()
     backfill(warehouse, ingest.ingest_incremental, folder, {DELIVERY_PAGES: "fetched_at"})
-    grown = with_stored_id(warehouse.read(RAW_DELIVERIES), original)
+    grown = with_stored_id(warehouse, RAW_DELIVERIES, before)
     return grown.select("id", "stored_id", "workflow_value", "from_date", "to_date")
 
 

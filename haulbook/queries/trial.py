@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.rows import highest_id, union_all
+from haulbook.operators.rows import union_all
 from haulbook.session import run_together
 from haulbook.sources.scratch import new_path
-from haulbook.sources.warehouse import Warehouse, input_path, scan_table
+from haulbook.sources.warehouse import Snapshot, Warehouse, input_paths, scan_table
 from haulbook.tables import FEEDS, Feed, Table
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def trial_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehou
     log.info("trial warehouse at %s", warehouse.root)
     with warehouse.transaction() as transaction:
         for table in tables:
-            transaction.clone(table, input_path(folder, table))
+            transaction.clone(table, input_paths(spark, folder, table))
     return warehouse
 
 
@@ -36,9 +36,9 @@ def full_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     return warehouse
 
 
-def with_stored_id(grown: DataFrame, original: DataFrame) -> DataFrame:
-    """Add `stored_id`, which repeats the id of a row from the original table and is null for an appended one."""
-    return grown.withColumn("stored_id", F.when(F.col("id") <= highest_id(original), F.col("id")))
+def with_stored_id(warehouse: Warehouse, table: Table, before: Snapshot) -> DataFrame:
+    """A grown table with `stored_id`, which repeats the id of a row that was there before and is otherwise null."""
+    return warehouse.read(table).withColumn("stored_id", F.when(F.col("id") <= before.last_id(table), F.col("id")))
 
 
 def for_each_feed(spark: SparkSession, report: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS) -> DataFrame:

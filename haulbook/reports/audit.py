@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.money import quotient, quotient_up, round_total, to_cents
 from haulbook.functions.periods import month_of
 from haulbook.operators.components import connected_components
-from haulbook.operators.joins import Lookup
+from haulbook.operators.joins import Lookup, rows_of_repeated_keys
 from haulbook.operators.ordering import exact_quantiles
 from haulbook.operators.pricing import order_payout
 from haulbook.operators.rows import without_nulls
@@ -28,7 +28,7 @@ def double_paid_orders(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF)
         return round_total(F.sum(value) - F.max_by(value, "id"))
 
     return (
-        order_payout(_rows_of_repeated_orders(deliveries), tariff, history=deliveries)
+        order_payout(rows_of_repeated_keys(deliveries, "order_id"), tariff, history=deliveries)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -45,7 +45,7 @@ def shared_order_groups(deliveries: DataFrame) -> DataFrame:
 
     An order links each of its couriers to the lowest of them, so links grow with claims, not with pairs.
     """
-    repeated = _rows_of_repeated_orders(without_nulls(deliveries, "courier_id"))
+    repeated = rows_of_repeated_keys(without_nulls(deliveries, "courier_id"), "order_id")
     claims = materialize(repeated.select("order_id", "courier_id").distinct())
     shared = claims.groupBy("order_id").agg(F.min("courier_id").alias("lead"), F.count("*").alias("claimants"))
     leads = Lookup.of(shared.where(F.col("claimants") > 1), "order_id")
@@ -122,10 +122,3 @@ def delivery_audit_sample(deliveries: DataFrame, seed: int, one_in: int = 100) -
             (F.col("month_rows") / F.col("winners")).alias("weight"),
         )
     )
-
-
-def _rows_of_repeated_orders(deliveries: DataFrame) -> DataFrame:
-    """Few orders repeat, so they are found from the ids alone before any other column is moved."""
-    keyed = without_nulls(deliveries, "order_id")
-    repeated = keyed.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
-    return Lookup.of(repeated, "order_id").join_to(keyed, "left_semi")

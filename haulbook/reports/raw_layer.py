@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.money import total_or_zero
 from haulbook.functions.periods import month_number, month_of
-from haulbook.operators.joins import Lookup
+from haulbook.operators.joins import Lookup, rows_of_repeated_keys
 from haulbook.operators.json_text import explode_key_types
 from haulbook.operators.ordering import OrderedGroups
 from haulbook.operators.paging import STANDARD_PAGING, Paging, page_slots, walk_fetches
 from haulbook.operators.payloads import (
     DELIVERY_IDENTITY,
     accepted,
-    known_couriers,
-    latest_couriers,
+    listed_couriers,
     readable_deliveries,
-    screen_couriers,
     screen_deliveries,
 )
 from haulbook.operators.rows import union_all, without_nulls
@@ -26,11 +24,11 @@ from haulbook.tables import DELIVERY_RULES
 
 # The payload keys that a change log reports, and the columns that hold their typed, unrounded values.
 _TRACKED_FIELDS = {
-    "courier_id": "courier_id",
-    "order_ts": "order_ts",
-    "rate": "rate",
-    "sum": "unrounded_sum",
-    "tip_sum": "unrounded_tip",
+    "courier_id": ["courier_id"],
+    "order_ts": ["order_ts"],
+    "rate": ["rate"],
+    "sum": ["sum_delivery", "unrounded_sum"],
+    "tip_sum": ["tip_sum", "unrounded_tip"],
 }
 
 
@@ -64,10 +62,8 @@ def layer_reconciliation(raw_deliveries: DataFrame, raw_couriers: DataFrame) ->
 
     A delivery counts as loaded in the window of its lowest id, and as repeated wherever else it occurs.
     """
-    couriers = known_couriers(latest_couriers(screen_couriers(raw_couriers)))
-    rows = materialize(
-        screen_deliveries(raw_deliveries, couriers).select("id", "from_date", "reason", *DELIVERY_IDENTITY)
-    )
+    screened = screen_deliveries(raw_deliveries, listed_couriers(raw_couriers))
+    rows = materialize(screened.select("id", "from_date", "reason", *DELIVERY_IDENTITY))
     loaded = accepted(rows).groupBy(*DELIVERY_IDENTITY).agg(F.min_by("from_date", "id").alias("from_date"))
     entries = union_all(
         [
@@ -123,12 +119,15 @@ def delivery_change_log(raw_deliveries: DataFrame) -> DataFrame:
     readable = without_nulls(readable_deliveries(raw_deliveries), "order_id")
     versions = materialize(readable.select("id", *DELIVERY_IDENTITY))
     sequenced = (
-        OrderedGroups.of(versions, ["order_id"], ["id"])
+        OrderedGroups.of(rows_of_repeated_keys(versions, "order_id"), ["order_id"], ["id"])
         .with_previous("before", [name for name in versions.columns if name != "order_id"])
         .with_running_total("version_no", F.lit(1))
     )
     before = F.col("before")
-    changed = (F.when(~F.col(column).eqNullSafe(before[column]), key) for key, column in _TRACKED_FIELDS.items())
+    changed = (
+        F.when(F.struct(*columns) != F.struct(*(before[name].alias(name) for name in columns)), key)
+        for key, columns in _TRACKED_FIELDS.items()
+    )
     return sequenced.rows.where(before.isNotNull()).select(
         "id",
         "order_id",

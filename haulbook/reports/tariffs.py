@@ -26,6 +26,7 @@ from haulbook.operators.pricing import (
     pay_in,
     share_in,
 )
+from haulbook.operators.rows import without_nulls
 from haulbook.tariff import STANDARD_TARIFF, Band, Tariff
 
 
@@ -48,6 +49,23 @@ def tier_scope_difference(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIF
     )
 
 
+def pay_in_every_tier(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """What each courier-month would pay in each tier, and which one `is_current` by the all-time rating."""
+    totals = monthly_totals(without_nulls(deliveries, "courier_id"), tariff)
+    return (
+        attach_tier(totals, tariff=tariff, name="current_tier")
+        .withColumn("tier", F.explode(F.lit(list(range(1, len(tariff.tiers))))))
+        .select(
+            "courier_id",
+            *settlement_period("order_month"),
+            "tier",
+            share_in("tier", tariff).alias("pay_share"),
+            round_to_scale(pay_in("tier")).alias("courier_order_sum"),
+            (F.col("tier") == F.col("current_tier")).alias("is_current"),
+        )
+    )
+
+
 def reprice_with_tariff(deliveries: DataFrame, proposed: Tariff, present: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Each month's pay under two tariffs, and how many couriers would gain or lose by the proposed one."""
     totals = monthly_totals(deliveries, present, proposed_by_tier=pay_by_tier(proposed))

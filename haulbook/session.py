@@ -16,6 +16,10 @@ _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a small ledger's monthly files be written side by side; large shuffles are not affected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Twenty years of monthly folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +21,16 @@ class Folder:
         return self._system.exists(self._child(name))
 
     def names_in(self, name: str) -> list[str]:
-        """The entries of a subfolder in order, without those that Spark hides. None if it is absent."""
+        """The entries of a subfolder in order, without those that Spark hides. Empty if it is absent."""
         if not self.exists(name):
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._child(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_sizes(self) -> Iterator[int]:
+        """The size of every file at or under the path. Folders are listed only as far as the caller reads."""
+        return self._sizes(self._system.getFileStatus(self._as_path(self.path)))
+
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -53,5 +59,13 @@ class Folder:
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def _child(self, name: str):
+    def _sizes(self, entry: JavaObject) -> Iterator[int]:
+        if entry.isFile():
+            yield entry.getLen()
+            return
+        children = self._system.listStatusIterator(entry.getPath())
+        while children.hasNext():
+            yield from self._sizes(children.next())
+
+    def _child(self, name: str) -> JavaObject:
         return self._as_path(f"{self.path}/{name}")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from haulbook.functions.periods import previous_month_window
 from haulbook.operators.integrity import check_primary_key, check_value_rules
 from haulbook.operators.joins import absent_from, filter_by_keys
-from haulbook.operators.rows import union_all
+from haulbook.operators.rows import conform_to_schema, union_all
 from haulbook.sources.warehouse import Transaction
 from haulbook.tables import Table
 
@@ -16,7 +18,7 @@ from haulbook.tables import Table
 class ConstraintViolation(ValueError):
     """A write was refused. `counts` says how often each constraint was broken."""
 
-    def __init__(self, table: Table, breaches: list) -> None:
+    def __init__(self, table: Table, breaches: list[Row]) -> None:
         self.counts = {row.constraint: row.breaches for row in breaches}
         details = (f"{row.constraint} x{row.breaches}, such as {row.example!r}" for row in breaches)
         super().__init__(f"{table.name} refused: {'; '.join(details)}")
@@ -25,15 +27,15 @@ class ConstraintViolation(ValueError):
 def full_refresh(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Replace the table's rows and return them as written; raise if they break a constraint."""
     written = transaction.replace(table, rows)
-    _enforce(transaction, table, written, written)
+    _refuse_any(table, [*_key_breaches(table, written), *_row_breaches(transaction, table, written)])
     return written
 
 
 def append_rows(transaction: Transaction, table: Table, rows: DataFrame) -> None:
-    """Append rows, unless they break a constraint. The key is checked over old and new rows together."""
+    """Append rows; raise if they break a constraint. The key is checked over old and new rows together."""
     transaction.create_missing(table)
-    _enforce(transaction, table, rows, union_all([transaction.read(table), rows]))
-    transaction.append(table, rows)
+    _refuse_any(table, list(_key_breaches(table, union_all([transaction.read(table), rows]))))
+    _refuse_any(table, list(_row_breaches(transaction, table, transaction.append(table, rows))))
 
 
 def append_if_absent(transaction: Transaction, table: Table, rows: DataFrame, key: list[str]) -> None:
@@ -73,7 +75,7 @@ def upsert(
     transaction.replace_partitions(table, union_all([kept, rows]), partitions)
 
 
-def _in_partitions(table: Table, partitions: list) -> Column:
+def _in_partitions(table: Table, partitions: list[Row]) -> Column:
     def literal(values: tuple) -> Column:
         named = zip(table.partition_by, values, strict=True)
         return F.struct(*(F.lit(value).cast(table.columns[name]).alias(name) for name, value in named))
@@ -81,20 +83,27 @@ def _in_partitions(table: Table, partitions: list) -> Column:
     return F.struct(*table.partition_by).isin([literal(values) for values in partitions])
 
 
-def _enforce(transaction: Transaction, table: Table, new_rows: DataFrame, all_rows: DataFrame) -> None:
-    found = []
+def _key_breaches(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
     if table.key:
-        found.append(check_primary_key(all_rows, table.key).select("problem", table.key))
+        yield check_primary_key(rows, table.key).select("problem", table.key)
+
+
+def _row_breaches(transaction: Transaction, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
     if table.rules:
-        found.append(check_value_rules(new_rows, table.rules).select("rule_name", F.col("bad_value").cast("string")))
+        yield check_value_rules(rows, table.rules).select("rule_name", "bad_value")
     if table.parent:
         key = table.parent.key
-        orphans = new_rows.select(key).dropna().distinct().join(transaction.read(table.parent), key, "left_anti")
-        found.append(orphans.select(F.lit(f"unknown_{key}"), key))
+        orphans = rows.select(key).dropna().distinct().join(transaction.read(table.parent), key, "left_anti")
+        yield orphans.select(F.lit(f"unknown_{key}"), key)
+
+
+def _refuse_any(table: Table, found: list[DataFrame]) -> None:
+    """Raise if any of the DataFrames, each of a constraint's name and an offending value, has a row."""
     if not found:
         return
+    columns = {"constraint": "string", "value": "string"}
     breaches = (
-        union_all(part.toDF("constraint", "value") for part in found)
+        union_all(conform_to_schema(part.toDF(*columns), columns) for part in found)
         .groupBy("constraint")
         .agg(F.count("*").alias("breaches"), F.min("value").alias("example"))
         .collect()

@@ -13,66 +13,73 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
+from itertools import accumulate, chain
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from haulbook.operators.rows import conform_to_schema, highest_id, with_surrogate_key
+from haulbook.operators.rows import conform_to_schema, with_surrogate_key
 from haulbook.sources.files import Folder
 from haulbook.tables import Table
 
 _MANIFESTS = "_manifests"
+_LOAD = "load=v"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark reads no less than this per task, and counts as much again for opening a file.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class MissingTable(LookupError):
-    """The warehouse has no such table."""
-
-
-def input_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
-
-
-def has_input(spark: SparkSession, folder: str, table: Table) -> bool:
-    return Folder(spark, folder).exists(input_path(".", table))
-
-
-def scan_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read `<folder>/<table name>.parquet`, a file or a folder of files, with the table's declared schema."""
-    return spark.read.schema(table.ddl).parquet(input_path(folder, table))
+    """The warehouse or input folder has no such table."""
 
 
 class Snapshot:
     """One version of the warehouse. `marks` holds the progress that jobs published along with their data."""
 
-    def __init__(self, spark: SparkSession, folder: Folder) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder, version: int) -> None:
         self.spark = spark
+        self.version = version
         self._folder = folder
-        names = folder.names_in(_MANIFESTS)
-        manifest = json.loads(folder.read_text(f"{_MANIFESTS}/{names[-1]}")) if names else {}
-        self.version: int = manifest.get("version", 0)
+        manifest = json.loads(folder.read_text(_manifest_name(version))) if version else {}
         self.marks: dict[str, int | str] = manifest.get("marks", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def tables(self) -> dict[str, Table]:
+        """Every table by name, with the columns and layout that it was stored with."""
+        return {
+            name: Table(name, entry["columns"], partition_by=tuple(entry["partition_by"]))
+            for name, entry in self._tables.items()
+        }
+
     def paths(self, table: Table) -> list[str]:
         """The Parquet folders that hold the table in this version."""
-        if not self.has(table):
-            raise MissingTable(f"{self._folder.path} has no table {table.name}")
-        return list(self._tables[table.name]["paths"])
+        return list(self._entry(table)["paths"])
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with the schema that it was stored with."""
-        paths = self.paths(table)
-        stored = Table(table.name, self._tables[table.name]["columns"])
-        if not paths:
-            return conform_to_schema(self.spark.range(0).limit(0).select(), stored.columns)
-        reader = self.spark.read.schema(stored.ddl)
-        if table.partition_by:
-            reader = reader.option("basePath", f"{self._folder.path}/{table.name}")
-        return reader.parquet(*paths).select(*stored.columns)
+        return self._read(table, self.paths(table))
+
+    def last_id(self, table: Table) -> int:
+        """The highest id that a serial table has given out. Only a cloned table has to be scanned for it."""
+        entry = self._entry(table)
+        if entry["last_id"] is None:
+            entry["last_id"] = self.read(table).agg(F.zeroifnull(F.max("id"))).first()[0]
+        return entry["last_id"]
+
+    def _entry(self, table: Table) -> dict:
+        if not self.has(table):
+            raise MissingTable(f"{self._folder.path} has no table {table.name}")
+        return self._tables[table.name]
+
+    def _read(self, table: Table, paths: list[str]) -> DataFrame:
+        stored = replace(self.tables()[table.name], spread_by=table.spread_by)
+        options = {"basePath": f"{self._folder.path}/{table.name}"} if stored.partition_by else {}
+        return _read_paths(self.spark, stored, paths, **options)
 
 
 class Transaction(Snapshot):
@@ -83,58 +90,69 @@ class Transaction(Snapshot):
 
     def clear(self, table: Table) -> None:
         """Make the table exist, empty, with its declared schema."""
-        self._set(table, [])
+        self._set(table, [], last_id=0)
 
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
             if not self.has(table):
                 self.clear(table)
 
-    def clone(self, table: Table, path: str) -> None:
-        """Make the table a writable copy of existing Parquet data, without moving any of it.
+    def clone(self, table: Table, paths: Iterable[str]) -> None:
+        """Make an unpartitioned table a writable copy of existing Parquet data, without moving any of it.
 
         The files are shared, which is safe because the warehouse never changes a file.
         """
-        self._set(table, [Folder(self.spark, path).path])
+        self._set(table, [Folder(self.spark, path).path for path in paths], last_id=None)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and return them as written."""
-        self._set(table, self._write(table, rows, 0))
+        self._set(table, *self._write(table, rows, last_id=0))
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace_partitions(table, rows, [])
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows and return them as written."""
+        return self.replace_partitions(table, rows, [])
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Sequence]) -> None:
-        """Drop the given partitions, each a tuple of partition values, and add `rows`."""
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Sequence]) -> DataFrame:
+        """Drop the given partitions, each a tuple of partition values, add `rows` and return them as written."""
         self.create_missing(table)
         dropped = tuple(_partition_suffix(table, values) for values in partitions)
         kept = [path for path in self.paths(table) if not path.endswith(dropped)]
-        last_id = highest_id(self.read(table)) if table.serial and self.paths(table) else 0
-        self._set(table, kept + self._write(table, rows, last_id))
-
-    def _set(self, table: Table, paths: list[str]) -> None:
-        self._tables[table.name] = {"columns": table.columns, "paths": paths}
-
-    def _write(self, table: Table, rows: DataFrame, last_id: Column | int) -> list[str]:
+        added, last_id = self._write(table, rows, self.last_id(table) if table.serial else 0)
+        self._set(table, kept + added, last_id)
+        return self._read(table, added)
+
+    def _set(self, table: Table, paths: list[str], last_id: int | None) -> None:
+        self._tables[table.name] = {
+            "columns": table.columns,
+            "partition_by": table.partition_by,
+            "paths": paths,
+            "last_id": last_id,
+        }
+
+    def _write(self, table: Table, rows: DataFrame, last_id: int) -> tuple[list[str], int]:
+        """Write rows to a new folder. Returns its partitions' paths and the highest id given out so far."""
+        numbering = Observation()
         if table.partition_by:
             # Gathers a small partition into one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
         if table.serial:
-            rows = with_surrogate_key(rows, last_id)
-        load = f"{table.name}/load=v{self.version + 1}-{uuid4().hex}"
+            rows = with_surrogate_key(rows, last_id).observe(numbering, F.max("id").alias("last_id"))
+        load = f"{table.name}/{_LOAD}{self.version + 1}-{uuid4().hex}"
         rows = conform_to_schema(rows.select(*table.columns), table.columns)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._folder.path}/{load}")
+        if table.serial:
+            last_id = max(last_id, numbering.get["last_id"] or 0)
         written = [load]
         for _ in table.partition_by:
             written = [f"{parent}/{name}" for parent in written for name in self._folder.names_in(parent)]
-        return [f"{self._folder.path}/{name}" for name in written]
+        return [f"{self._folder.path}/{name}" for name in written], last_id
 
     def _publish(self) -> None:
-        manifest = {"version": self.version + 1, "tables": self._tables, "marks": self.marks}
+        manifest = {"tables": self._tables, "marks": self.marks}
         draft = f"{_MANIFESTS}/_draft-{uuid4().hex}"
         self._folder.write_text(draft, json.dumps(manifest, indent=1))
-        self._folder.rename(draft, f"{_MANIFESTS}/{self.version + 1:012d}.json")
+        self._folder.rename(draft, _manifest_name(self.version + 1))
 
 
 class Warehouse:
@@ -144,10 +162,11 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
+        self._seen_version = 0
 
     def snapshot(self) -> Snapshot:
         """The latest published version. Read several tables from one snapshot to see them in step."""
-        return Snapshot(self.spark, self._folder)
+        return Snapshot(self.spark, self._folder, self._latest_version())
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -158,7 +177,7 @@ class Warehouse:
 
         Raises `FileExistsError` instead of publishing if another writer has published in the meantime.
         """
-        transaction = Transaction(self.spark, self._folder)
+        transaction = Transaction(self.spark, self._folder, self._latest_version())
         yield transaction
         transaction._publish()
 
@@ -177,6 +196,66 @@ class Warehouse:
             transaction.marks[job] = batch_no
         return True
 
+    def unused_folders(self, keep_versions: int = 10) -> list[str]:
+        """Data folders that none of the last `keep_versions` versions reads. Ask while nobody is writing."""
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        latest = self._latest_version()
+        kept = [Snapshot(self.spark, self._folder, version) for version in range(latest, 0, -1)[:keep_versions]]
+        paths = (path for version in kept for table in version.tables().values() for path in version.paths(table))
+        used = {tuple(path.removeprefix(f"{self.root}/").split("/")[:2]) for path in paths}
+        loads = ((table, load) for table in self._folder.names_in(".") for load in self._folder.names_in(table))
+        return [f"{self.root}/{'/'.join(load)}" for load in loads if load[1].startswith(_LOAD) and load not in used]
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the latest is found in a few probes however many there are."""
+        version, step = self._seen_version, 1
+        while step:
+            if self._folder.exists(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._seen_version = version
+        return version
+
+
+def input_paths(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """Where an input folder keeps a table: in `<table name>.parquet`, unless the folder is itself a warehouse."""
+    name = f"{table.name}.parquet"
+    if Folder(spark, folder).exists(name):
+        return [f"{folder}/{name}"]
+    return Warehouse(spark, folder).snapshot().paths(table)
+
+
+def scan_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read an unpartitioned table of an input folder with its declared schema."""
+    return _read_paths(spark, table, input_paths(spark, folder, table))
+
+
+def _read_paths(spark: SparkSession, table: Table, paths: list[str], **options: str) -> DataFrame:
+    if not paths:
+        return conform_to_schema(spark.range(0).limit(0).select(), table.columns)
+    rows = spark.read.schema(table.ddl).options(**options).parquet(*paths).select(*table.columns)
+    return _spread_if_small(rows, table, paths)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:012d}.json"
+
+
+def _spread_if_small(rows: DataFrame, table: Table, paths: list[str]) -> DataFrame:
+    """Deal out a table of JSON text that Spark would read with fewer tasks than there are cores.
+
+    A few compressed megabytes take seconds to parse. Anything larger is left where it is.
+    """
+    if not table.spread_by:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = chain.from_iterable(Folder(rows.sparkSession, path).file_sizes() for path in paths)
+    if any(tasks >= cores for tasks in accumulate(size // _SMALLEST_SPLIT_BYTES + 1 for size in sizes)):
+        return rows
+    return rows.repartition(cores, table.spread_by)
+
 
 def _partition_suffix(table: Table, values: Sequence) -> str:
     return "".join(

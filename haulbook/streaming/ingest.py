@@ -13,10 +13,8 @@ from haulbook.operators.paging import PAGE_KEY, SIGHTING_ORDER, courier_sighting
 from haulbook.operators.payloads import (
     DELIVERY_IDENTITY,
     distinct_deliveries,
-    known_couriers,
-    latest_couriers,
+    listed_couriers,
     refused,
-    screen_couriers,
     screen_deliveries,
 )
 from haulbook.operators.rows import latest_per_key, union_all
@@ -65,7 +63,7 @@ def stream_raw_to_detail(raw_deliveries: DataFrame, sink: StreamSink) -> Streami
 
     Couriers are checked against the warehouse's raw courier table as it is when the stream starts.
     """
-    couriers = known_couriers(latest_couriers(screen_couriers(sink.warehouse.read(RAW_COURIERS))))
+    couriers = listed_couriers(sink.warehouse.read(RAW_COURIERS))
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
         rows = screen_deliveries(batch, couriers).select("id", "workflow_value", "reason", *DELIVERY_IDENTITY)

@@ -35,7 +35,8 @@ class Table:
 
     `key` is unique and never null. A table with a `parent` has a column named like the parent's key,
     whose non-null values must exist there. A `serial` table gets its `id` when it is written.
-    `partition_by` names integer or date columns.
+    `partition_by` names integer or date columns. A table of JSON text names a column to `spread_by` when
+    it is too small to keep all cores busy with parsing.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Table:
     rules: tuple[Rule, ...] = ()
     serial: bool = False
     partition_by: tuple[str, ...] = ()
+    spread_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -72,7 +74,7 @@ RATING_RANGE = Rule("rating_range", "rate", lambda rate: rate.between(0, 5))
 DELIVERY_RULES = (AMOUNT_POSITIVE, TIP_NON_NEGATIVE, RATING_RANGE)
 
 _PAGE_COLUMNS = {"fetch_id": "bigint", "page_offset": "bigint", "fetched_at": TIME, "reply": "string"}
-DELIVERY_PAGES = Table("delivery_pages", _PAGE_COLUMNS)
+DELIVERY_PAGES = Table("delivery_pages", _PAGE_COLUMNS, spread_by="page_offset")
 COURIER_PAGES = Table("courier_pages", _PAGE_COLUMNS)
 RESTAURANT_PAGES = Table("restaurant_pages", _PAGE_COLUMNS)
 
@@ -86,6 +88,7 @@ ORDERS = Table(
         "order_cost": MONEY,
         "final_status": "string",
     },
+    key="order_id",
 )
 # The final status of an order that should have a delivery.
 CLOSED = "CLOSED"
@@ -93,7 +96,9 @@ CLOSED = "CLOSED"
 _RAW_COLUMNS = {"id": "bigint", "workflow_value": "string"}
 RAW_RESTAURANTS = Table("stg_restaurants", _RAW_COLUMNS, serial=True)
 RAW_COURIERS = Table("stg_couriers", _RAW_COLUMNS, serial=True)
-RAW_DELIVERIES = Table("stg_deliveries", {**_RAW_COLUMNS, "from_date": TIME, "to_date": TIME}, serial=True)
+RAW_DELIVERIES = Table(
+    "stg_deliveries", {**_RAW_COLUMNS, "from_date": TIME, "to_date": TIME}, serial=True, spread_by="id"
+)
 
 RESTAURANTS = Table("dds_restaurants", {"id": "bigint", "rest_name": "string"}, serial=True)
 COURIERS = Table("dds_couriers", {"courier_id": "string", "couriers_name": "string"}, key="courier_id")
