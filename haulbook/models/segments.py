@@ -33,11 +33,11 @@ def courier_segments(deliveries: DataFrame, segments: int = 4, seed: int = 0) ->
     )
     couriers, measured = materialize_and_measure(
         without_nulls(couriers, "courier_id", *FEATURES),
-        count=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in FEATURES},
         **{f"deviation_{name}": F.stddev_pop(name) for name in FEATURES},
     )
-    if not measured["count"]:
+    if not any(measured[f"deviation_{name}"] for name in FEATURES):
+        # Spark's k-means fails unless at least two points differ.
         return couriers.withColumn("segment", F.lit(0))
 
     def standardised(name: str) -> Column:

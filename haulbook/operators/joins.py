@@ -14,7 +14,8 @@ from haulbook.sources.scratch import materialize_and_measure
 BROADCAST_LIMIT_SETTING = "spark.haulbook.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
-_SALTS_PER_PARTITION = 4
+# Salts are hashed to partitions, so it takes many small ones per partition for the shares to even out.
+_SALTS_PER_PARTITION = 64
 
 
 def size_in_memory(rows: DataFrame) -> Column:
@@ -84,7 +85,7 @@ def filter_by_keys(rows: DataFrame, others: DataFrame, key: list[str], how: str)
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Keys that would overfill a shuffle partition, with the number of salts that evens them out.
+    """Keys that would unbalance the shuffle partitions, with the number of salts that evens them out.
 
     Each holds more than `1 / slots` of the rows, so there are fewer than `slots` of them.
     """

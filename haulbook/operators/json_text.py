@@ -72,6 +72,11 @@ def extract_fields(
     )
 
 
+def parse_object(rows: DataFrame, column: str, schema: StructType, name: str) -> DataFrame:
+    """Add `name`, null unless `column` is one strict JSON object that fits a schema whose first field is text."""
+    return evaluate_once(_parse_whole(rows, F.col(column), schema), **{name: F.col("_parsed")}).drop("_parsed")
+
+
 def count_elements(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add `name`, the length of the JSON array in `column`; null unless it is one strict array."""
     parsed = F.col("_parsed")

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from haulbook.operators.json_text import parse_object
 from haulbook.sources.scratch import materialize_and_measure
 from haulbook.tables import ORDERS
 
@@ -16,6 +18,8 @@ log = logging.getLogger(__name__)
 # The document store's keys for the columns that it names differently.
 _DOCUMENT_KEYS = {"order_id": "_id", "order_date": "date"}
 _MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Spark drops the commas of a quoted decimal, and so would read "1,5" as 15.
+_MONEY_WITH_COMMA = r'"(?:price|order_cost)"\s*+:\s*+"[^",]*+,'
 
 
 @dataclass(frozen=True)
@@ -32,22 +36,22 @@ def export_documents(orders: DataFrame, folder: str) -> None:
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DocumentScan:
-    """Read an export with the declared order schema, setting aside lines that do not fit it or have no key.
+    """Read an export with the declared order schema, parsing it once.
 
-    The text is parsed once and kept as Parquet. Read lazily, Spark would parse only the columns that each
-    consumer selects, and they would disagree on which lines are malformed.
+    A line is malformed unless it is blank or exactly one document that fits the schema and has a key.
+    Spark's JSON file reader is not used, because it skips whatever follows a line's first value.
     """
     schema = ", ".join(f"{_DOCUMENT_KEYS.get(name, name)} {kind}" for name, kind in ORDERS.columns.items())
-    lines = (
-        spark.read.schema(f"{schema}, line string")
-        .options(columnNameOfCorruptRecord="line", allowSingleQuotes=False, allowNonNumericNumbers=False)
-        .json(folder)
-        .withColumn("file", F.col("_metadata.file_path"))
-        .withColumnsRenamed({key: name for name, key in _DOCUMENT_KEYS.items()})
-    )
-    keyless = F.when(F.isnull("order_id"), F.to_json(F.struct(*ORDERS.columns)))
+    text, document = F.col("value"), F.col("document")
+    texts = spark.read.text(folder).where(text.rlike(r"\S")).withColumn("file", F.col("_metadata.file_path"))
+    is_malformed = document["_id"].isNull() | text.rlike(_MONEY_WITH_COMMA)
     lines, measured = materialize_and_measure(
-        lines.withColumn("line", F.coalesce("line", keyless)), malformed=F.count("line")
+        parse_object(texts, "value", StructType.fromDDL(schema), "document").select(
+            *(document[_DOCUMENT_KEYS.get(name, name)].alias(name) for name in ORDERS.columns),
+            "file",
+            F.when(is_malformed, text).alias("line"),
+        ),
+        malformed=F.count("line"),
     )
     if measured["malformed"]:
         log.warning("%d malformed lines in %s were set aside", measured["malformed"], folder)

@@ -53,6 +53,7 @@ class StreamSink:
                 setup.create_missing(*tables)
 
         def publish(batch: DataFrame, batch_no: int) -> None:
+            self._claim(name)
             if not self.warehouse.apply_once(name, batch_no, lambda transaction: apply(transaction, batch)):
                 # Spark saves a batch's state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -65,3 +66,14 @@ class StreamSink:
             .foreachBatch(publish)
             .start()
         )
+
+    def _claim(self, name: str) -> None:
+        """Tie a table to the running stream's checkpoint, since batch numbers mean nothing under another one."""
+        stream_id = self.warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        marks, owner = self.warehouse.snapshot().marks, f"{name} stream"
+        if marks.get(owner) == stream_id:
+            return
+        if name in marks:
+            raise RuntimeError(f"{name} was filled under another checkpoint than {self.checkpoint}")
+        with self.warehouse.transaction() as transaction:
+            transaction.marks[owner] = stream_id

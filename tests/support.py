@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.queries.sql import statement
+from haulbook.sources.warehouse import Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, FEEDS, LAYERS, MONEY, ORDERS, TIME, Table
 
 INPUT_TABLES = (*(feed.pages for feed in FEEDS), ORDERS, *LAYERS["raw"], COURIERS, DELIVERIES)
@@ -45,6 +46,13 @@ def frame(spark: SparkSession, table: Table | Mapping[str, str], rows: Iterable[
     return spark.createDataFrame(arrow_table(columns, rows), Table("rows", dict(columns)).ddl)
 
 
+def publish(warehouse: Warehouse, contents: Mapping[Table, Iterable[Mapping | tuple]]) -> None:
+    """Replace tables with the given rows, unchecked."""
+    with warehouse.transaction() as transaction:
+        for table, rows in contents.items():
+            transaction.replace(table, frame(warehouse.spark, table, rows).coalesce(1))
+
+
 def write_table(folder: Path, table: Table, rows: Iterable[Mapping | tuple]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(table.columns, rows), folder / f"{table.name}.parquet")
