@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -13,46 +13,105 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.paging import STANDARD_PAGING, Paging
-from haulbook.plans import detail, end_to_end, ingest, ledger, maintenance
+from haulbook.plans import catch_up, corrections, detail, end_to_end, ingest, ledger, maintenance
 from haulbook.queries.catalog import QUERIES
 from haulbook.session import get_spark
+from haulbook.sources.inputs import scan_table
 from haulbook.sources.service import HttpService
 from haulbook.sources.sinks import ConstraintViolation
-from haulbook.sources.warehouse import MissingTable, Warehouse, scan_table
+from haulbook.sources.warehouse import MissingTable, Warehouse
 from haulbook.streaming.catalog import STREAMS
 from haulbook.streaming.landing import StreamSink, watch
-from haulbook.tables import FEEDS, LAYERS, ORDERS
+from haulbook.tables import COURIER_PAGES, FEEDS, LAYERS, ORDERS, WAREHOUSE_TABLES, Table
+from haulbook.tariff import STANDARD_TARIFF, Tariff
 
 log = logging.getLogger(__name__)
 
+Command = Callable[[Warehouse, Namespace], None]
+
 
 class LoadRefused(Exception):
     """An all-or-nothing load found bad rows."""
 
 
-def init(spark: SparkSession, options: Namespace) -> None:
-    """Create the missing tables, as copies of the input folder's raw and detail tables where it has them."""
-    warehouse = Warehouse(spark, options.warehouse)
-    maintenance.create_tables(warehouse, _input_folder(options), [*LAYERS["raw"], *LAYERS["detail"]])
+def _tariff_file(path: str) -> Tariff:
+    try:
+        return Tariff.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise ArgumentTypeError(f"{path}: {error}") from error
 
 
-def reset(spark: SparkSession, options: Namespace) -> None:
-    """Empty the tables of the given layers."""
-    maintenance.reset_tables(Warehouse(spark, options.warehouse), options.layers)
+_LAYER_TABLES = {table.name: table for table in WAREHOUSE_TABLES}
+# How to read a query's parameter from text, by the type of its default.
+_PARAMETER_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, Tariff: _tariff_file}
+_OPTIONS = {
+    "job": {"choices": STREAMS},
+    "table": {"help": "the name of a published table"},
+    "layer_table": {"choices": _LAYER_TABLES},
+    "layers": {"nargs": "+", "choices": LAYERS},
+    "--warehouse": {"required": True, "help": "the warehouse's root folder"},
+    "--input": {"help": "a folder of <table name>.parquet (default: the warehouse)"},
+    "--output": {"help": "write all rows to this new folder instead of printing the first"},
+    "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet", "help": "the format of --output"},
+    "--export": {"required": True, "help": "a folder of files with one JSON document per line"},
+    "--url": {"required": True, "help": "the service's base address"},
+    "--headers-file": {"type": Path, "help": "a local JSON object of request headers, such as an API key"},
+    "--fetch-id": {"type": int, "required": True, "help": "higher than that of any earlier fetch"},
+    "--started-at": {"type": datetime.fromisoformat, "required": True, "help": "the month before it is fetched"},
+    "--connections": {"type": int, "default": 8, "help": "the most requests in flight"},
+    "--only-fetch": {"type": int, "help": "load this fetch instead of catching up on all"},
+    "--page-size": {"type": int, "default": STANDARD_PAGING.page_size},
+    "--max-list-pages": {"type": int, "default": STANDARD_PAGING.max_list_pages},
+    "--full-month": {"action": "store_true", "help": "extend the load window over the month's last day"},
+    "--mode": {"choices": ["rebuild", "incremental", "strict", "append"], "default": "rebuild"},
+    "--incremental": {"action": "store_true", "help": "work only through what is new; the result is the same"},
+    "--rating-scope": {"choices": ["lifetime", "month"], "default": "lifetime", "help": "which mean picks the tier"},
+    "--tariff": {"type": _tariff_file, "default": STANDARD_TARIFF, "help": "a local JSON file of pay bands"},
+    "--as-of": {"type": date.fromisoformat, "required": True, "help": "the month before it is settled"},
+    "--run-id": {"required": True, "help": "the same for a retry, and new for the next run"},
+    "--stop-after": {"choices": LAYERS, "default": "ledger"},
+    "--landing": {"required": True, "help": "the folder in which files arrive, under <table name>"},
+    "--checkpoint": {"required": True, "help": "where the stream saves its progress"},
+    "--every": {"help": "keep running at this interval, such as '30 minutes'"},
+    "--files-per-batch": {"type": int, "help": "cut a backlog into batches of this many files"},
+    "--keep-versions": {"type": int, "default": 10},
+}
+_PAGING_OPTIONS = ("--input", "--page-size", "--max-list-pages", "--full-month")
+_PRICING_OPTIONS = ("--rating-scope", "--tariff")
+_OUTPUT_OPTIONS = ("--output", "--format")
+_COMMANDS: dict[Command, Sequence[str]] = {}
 
 
-def import_orders(spark: SparkSession, options: Namespace) -> None:
+def command(*options: str) -> Callable[[Command], Command]:
+    """Make a function a command that takes `--warehouse` and the given `_OPTIONS`. Its docstring is its help."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = ("--warehouse", *options)
+        return function
+
+    return register
+
+
+@command("--input")
+def init(warehouse: Warehouse, options: Namespace) -> None:
+    """Create the missing tables, as copies of the input folder's raw and detail tables where it has them."""
+    maintenance.create_tables(warehouse, options.input or warehouse.root, [*LAYERS["raw"], *LAYERS["detail"]])
+
+
+@command("--export")
+def import_orders(warehouse: Warehouse, options: Namespace) -> None:
     """Replace the order table with a JSON export of the order store."""
-    ingest.import_orders(Warehouse(spark, options.warehouse), options.export)
+    ingest.import_orders(warehouse, options.export)
 
 
-def fetch(spark: SparkSession, options: Namespace) -> None:
+@command("--url", "--headers-file", "--fetch-id", "--started-at", "--connections", *_PAGING_OPTIONS)
+def fetch(warehouse: Warehouse, options: Namespace) -> None:
     """Poll the paged service and save its replies."""
     headers = json.loads(options.headers_file.read_text()) if options.headers_file else {}
     ingest.fetch_feeds(
-        Warehouse(spark, options.warehouse),
+        warehouse,
         HttpService(options.url, headers),
-        scan_table(spark, _input_folder(options), ORDERS),
+        _input(warehouse, options, ORDERS),
         options.fetch_id,
         options.started_at,
         _paging(options),
@@ -60,119 +119,130 @@ def fetch(spark: SparkSession, options: Namespace) -> None:
     )
 
 
-def load_raw(spark: SparkSession, options: Namespace) -> None:
+@command("--only-fetch", *_PAGING_OPTIONS)
+def load_raw(warehouse: Warehouse, options: Namespace) -> None:
     """Append the unseen payloads of saved replies to the raw tables."""
-    pages = {feed: scan_table(spark, _input_folder(options), feed.pages) for feed in FEEDS}
-    orders = scan_table(spark, _input_folder(options), ORDERS)
-    ingest.load_raw(Warehouse(spark, options.warehouse), pages, orders, options.only_fetch, _paging(options))
+    pages = {feed: _input(warehouse, options, feed.pages) for feed in FEEDS}
+    ingest.load_raw(warehouse, pages, _input(warehouse, options, ORDERS), options.only_fetch, _paging(options))
 
 
-def build_detail(spark: SparkSession, options: Namespace) -> None:
+@command("--mode")
+def build_detail(warehouse: Warehouse, options: Namespace) -> None:
     """Load the detail tables from the raw ones."""
-    warehouse = Warehouse(spark, options.warehouse)
     if options.mode == "rebuild":
         detail.build_detail(warehouse)
+    elif options.mode == "incremental":
+        catch_up.catch_up_detail(warehouse)
     elif options.mode == "append":
         detail.append_detail(warehouse)
     elif broken := detail.build_detail_strict(warehouse).where("violations > 0").collect():
         raise LoadRefused(", ".join(f"{rule.rule_name} x{rule.violations}" for rule in broken))
 
 
-def build_ledger(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the ledger from the detail tables."""
-    ledger.rebuild_ledger(Warehouse(spark, options.warehouse), options.rating_scope)
-
+@command("--incremental", *_PRICING_OPTIONS)
+def build_ledger(warehouse: Warehouse, options: Namespace) -> None:
+    """Replace the ledger from the detail tables."""
+    job = catch_up.catch_up_ledger if options.incremental else ledger.rebuild_ledger
+    job(warehouse, options.rating_scope, options.tariff)
 
-def settle(spark: SparkSession, options: Namespace) -> None:
-    """Write the payment list of the month before a date."""
-    ledger.settle_previous_month(Warehouse(spark, options.warehouse), options.as_of, options.rating_scope)
 
-
-def run(spark: SparkSession, options: Namespace) -> None:
+@command("--run-id", "--stop-after", "--incremental", *_PAGING_OPTIONS, *_PRICING_OPTIONS)
+def run(warehouse: Warehouse, options: Namespace) -> None:
     """Take saved replies through all layers, resuming a stopped run of the same id."""
     end_to_end.feeds_to_ledger(
-        spark,
-        _input_folder(options),
-        options.warehouse,
+        warehouse.spark,
+        options.input or warehouse.root,
+        warehouse.root,
         options.run_id,
-        options.stop_after,
-        _paging(options),
-        options.rating_scope,
+        stop_after=options.stop_after,
+        paging=_paging(options),
+        rating_scope=options.rating_scope,
+        tariff=options.tariff,
+        incremental=options.incremental,
     )
 
 
-def stream(spark: SparkSession, options: Namespace) -> None:
-    """Run a streaming job on the files under <landing>/<table name>."""
+@command("--as-of", *_PRICING_OPTIONS)
+def settle(warehouse: Warehouse, options: Namespace) -> None:
+    """Write the payment list of the month before a date."""
+    ledger.settle_previous_month(warehouse, options.as_of, options.rating_scope, options.tariff)
+
+
+@command("job", "--landing", "--checkpoint", "--every", "--files-per-batch")
+def stream(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a streaming job on arriving files."""
     job, tables = STREAMS[options.job]
-    sink = StreamSink(Warehouse(spark, options.warehouse), options.checkpoint, options.every)
-    job(*(watch(spark, f"{options.landing}/{table.name}", table) for table in tables), sink).awaitTermination()
+    streams = [
+        watch(warehouse.spark, f"{options.landing}/{table.name}", table, options.files_per_batch) for table in tables
+    ]
+    job(*streams, StreamSink(warehouse, options.checkpoint, options.every)).awaitTermination()
 
 
-def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a report, or try out a job, on a folder of tables without changing it."""
-    _deliver(QUERIES[options.name](spark, options.folder), options)
+@command()
+def upsert_couriers(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the raw couriers into the courier table, deleting nobody."""
+    corrections.upsert_couriers(warehouse)
 
 
-def show(spark: SparkSession, options: Namespace) -> None:
-    """Print or export a published table."""
-    published = Warehouse(spark, options.warehouse).snapshot()
-    tables = published.tables()
-    if options.table not in tables:
-        raise MissingTable(f"no table {options.table}; there are: {', '.join(sorted(tables)) or 'none'}")
-    _deliver(published.read(tables[options.table]), options)
+@command()
+def merge_corrections(warehouse: Warehouse, options: Namespace) -> None:
+    """Keep each order once, in its latest valid version, in current_deliveries."""
+    corrections.merge_delivery_corrections(warehouse)
+
+
+@command("--input")
+def replay_held(warehouse: Warehouse, options: Namespace) -> None:
+    """Hold the deliveries of unknown couriers, and release those whose courier a saved page lists."""
+    corrections.hold_orphan_deliveries(warehouse)
+    corrections.replay_held_deliveries(warehouse, _input(warehouse, options, COURIER_PAGES))
 
 
-def unused(spark: SparkSession, options: Namespace) -> None:
+@command("--input")
+def name_history(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild courier_name_history from the saved pages of the courier list."""
+    corrections.rebuild_name_history(warehouse, _input(warehouse, options, COURIER_PAGES))
+
+
+@command()
+def delete_unlisted(warehouse: Warehouse, options: Namespace) -> None:
+    """Delete the couriers whom no raw payload lists, and all their deliveries."""
+    maintenance.delete_unlisted_couriers(warehouse)
+
+
+@command("layer_table")
+def truncate(warehouse: Warehouse, options: Namespace) -> None:
+    """Empty a table and every table that refers to it."""
+    maintenance.truncate_cascade(warehouse, _LAYER_TABLES[options.layer_table])
+
+
+@command("layers")
+def reset(warehouse: Warehouse, options: Namespace) -> None:
+    """Empty the tables of the given layers."""
+    maintenance.reset_tables(warehouse, options.layers)
+
+
+@command()
+def compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small folders that many appends have left."""
+    for name, folders in maintenance.compact_tables(warehouse).items():
+        log.info("%s: merged %d folders", name, folders)
+
+
+@command("--keep-versions")
+def unused(warehouse: Warehouse, options: Namespace) -> None:
     """List the data folders that recent versions do not read. Nothing is removed."""
-    for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep_versions):
+    for folder in warehouse.unused_folders(options.keep_versions):
         print(folder)
 
 
-_OPTIONS = {
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
-    "folder": {"help": "a warehouse, or a folder of <table name>.parquet"},
-    "job": {"choices": STREAMS},
-    "table": {},
-    "layers": {"nargs": "+", "choices": LAYERS},
-    "--warehouse": {"required": True, "help": "the warehouse's root folder"},
-    "--input": {"help": "a folder of <table name>.parquet (default: the warehouse)"},
-    "--output": {"help": "write all rows to this new Parquet folder instead of printing the first"},
-    "--export": {"required": True, "help": "a folder of files with one JSON document per line"},
-    "--url": {"required": True, "help": "the service's base address"},
-    "--headers-file": {"type": Path, "help": "a local JSON object of request headers, such as an API key"},
-    "--fetch-id": {"type": int, "required": True, "help": "higher than that of any earlier fetch"},
-    "--started-at": {"type": datetime.fromisoformat, "required": True, "help": "the month before it is fetched"},
-    "--connections": {"type": int, "default": 8},
-    "--only-fetch": {"type": int, "help": "load this fetch instead of catching up on all"},
-    "--page-size": {"type": int, "default": STANDARD_PAGING.page_size},
-    "--max-list-pages": {"type": int, "default": STANDARD_PAGING.max_list_pages},
-    "--full-month": {"action": "store_true", "help": "extend the load window over the month's last day"},
-    "--mode": {"choices": ["rebuild", "strict", "append"], "default": "rebuild"},
-    "--rating-scope": {"choices": ["lifetime", "month"], "default": "lifetime"},
-    "--as-of": {"type": date.fromisoformat, "required": True},
-    "--run-id": {"required": True},
-    "--stop-after": {"choices": LAYERS, "default": "ledger"},
-    "--landing": {"required": True},
-    "--checkpoint": {"required": True, "help": "where the stream saves its progress"},
-    "--every": {"help": "keep running at this interval, such as '30 minutes'"},
-    "--keep-versions": {"type": int, "default": 10},
-}
-_INGEST = "--warehouse --input --page-size --max-list-pages --full-month"
-_COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    init: "--warehouse --input",
-    reset: "layers --warehouse",
-    import_orders: "--warehouse --export",
-    fetch: f"{_INGEST} --url --headers-file --fetch-id --started-at --connections",
-    load_raw: f"{_INGEST} --only-fetch",
-    build_detail: "--warehouse --mode",
-    build_ledger: "--warehouse --rating-scope",
-    settle: "--warehouse --as-of --rating-scope",
-    run: f"{_INGEST} --run-id --stop-after --rating-scope",
-    stream: "job --warehouse --landing --checkpoint --every",
-    query: "name folder --output",
-    show: "table --warehouse --output",
-    unused: "--warehouse --keep-versions",
-}
+@command("table", *_OUTPUT_OPTIONS)
+def show(warehouse: Warehouse, options: Namespace) -> None:
+    """Print or export a published table."""
+    published = warehouse.snapshot()
+    tables = published.tables()
+    if options.table not in tables:
+        raise MissingTable(f"no table {options.table}; there are: {', '.join(sorted(tables)) or 'none'}")
+    _deliver(published.read(tables[options.table]), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -180,8 +250,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("haulbook").setLevel(logging.INFO)
+    spark = get_spark(options.master)
     try:
-        options.command(get_spark(options.master), options)
+        if "query" in options:
+            _run_query(spark, options)
+        else:
+            options.command(Warehouse(spark, options.warehouse), options)
     except (ConstraintViolation, LoadRefused, MissingTable) as error:
         log.error("%s", error)
         return 1
@@ -192,17 +266,44 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="haulbook", description=__doc__)
     parser.add_argument("--master", help="a Spark master such as local[8] (default: as spark-submit says)")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command, names in _COMMANDS.items():
-        purpose = inspect.getdoc(command)
-        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
-        for name in names.split():
+    for function, names in _COMMANDS.items():
+        subparser = commands.add_parser(function.__name__.replace("_", "-"), **_help_for(function))
+        subparser.set_defaults(command=function)
+        for name in names:
             subparser.add_argument(name, **_OPTIONS[name])
+    queries = commands.add_parser("query", **_help_for(_run_query)).add_subparsers(required=True, metavar="name")
+    for name, query in QUERIES.items():
+        _add_query_options(queries.add_parser(name, **_help_for(query)), query)
     return parser
 
 
-def _input_folder(options: Namespace) -> str:
-    return options.input or options.warehouse
+def _help_for(function: Callable) -> dict[str, str]:
+    purpose = inspect.getdoc(function)
+    return {"help": purpose.replace("%", "%%"), "description": purpose}
+
+
+def _add_query_options(parser: ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    parser.set_defaults(query=query)
+    parser.add_argument("folder", help="a warehouse, or a folder of <table name>.parquet")
+    for name in _OUTPUT_OPTIONS:
+        parser.add_argument(name, **_OPTIONS[name])
+    for name, default in _defaults_of(query).items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=_PARAMETER_TYPES[type(default)], default=default)
+
+
+def _defaults_of(query: Callable[..., DataFrame]) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _run_query(spark: SparkSession, options: Namespace) -> None:
+    """Run a report, or try out a job, on a folder of tables without changing it."""
+    parameters = {name: getattr(options, name) for name in _defaults_of(options.query)}
+    _deliver(options.query(spark, options.folder, **parameters), options)
+
+
+def _input(warehouse: Warehouse, options: Namespace, table: Table) -> DataFrame:
+    return scan_table(warehouse.spark, options.input or warehouse.root, table)
 
 
 def _paging(options: Namespace) -> Paging:
@@ -211,6 +312,6 @@ def _paging(options: Namespace) -> Paging:
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
-        rows.write.parquet(options.output)
+        rows.write.format(options.format).option("header", True).save(options.output)
     else:
         rows.show(truncate=40)

@@ -74,6 +74,14 @@ def count_in_window(orders: DataFrame, paging: Paging = STANDARD_PAGING) -> Data
     )
 
 
+def saved_fetches(pages: DataFrame, orders: DataFrame | None, paging: Paging = STANDARD_PAGING) -> DataFrame:
+    """Each fetch's `pages_saved` and `page_budget`, as `walk_fetches` gives them, without reading any reply."""
+    fetches = pages.groupBy("fetch_id").agg(
+        F.min("fetched_at").alias("started_at"), F.count_distinct("page_offset").alias("pages_saved")
+    )
+    return _with_page_budget(fetches, orders, paging).select("fetch_id", "pages_saved", "page_budget")
+
+
 def page_slots(pages: DataFrame, paging: Paging = STANDARD_PAGING) -> DataFrame:
     """One narrow row per fetch and offset, with the page's `fetched_at` and `record_count`.
 
@@ -94,8 +102,8 @@ def page_slots(pages: DataFrame, paging: Paging = STANDARD_PAGING) -> DataFrame:
 def walk_fetches(slots: DataFrame, orders: DataFrame | None, paging: Paging = STANDARD_PAGING) -> DataFrame:
     """How each fetch in `page_slots` ended. `orders` sets a windowed feed's budget; pass None for a list.
 
-    Gives `started_at`, `page_budget`, `outcome`, `pages_read` and `last_offset`, which for a voided fetch
-    is the offset at fault. `longest_page` is the most records on any one page.
+    Gives `started_at`, `pages_saved`, `page_budget`, `outcome`, `pages_read` and `last_offset`, which for a
+    voided fetch is the offset at fault. `longest_page` is the most records on any one page.
     """
     count = F.col("record_count")
     ending = first_label(
@@ -104,6 +112,7 @@ def walk_fetches(slots: DataFrame, orders: DataFrame | None, paging: Paging = ST
     end = F.struct(quotient(F.col("page_offset"), paging.page_size).alias("page"), ending.alias("outcome"))
     fetches = slots.groupBy("fetch_id").agg(
         F.min("fetched_at").alias("started_at"),
+        F.count("fetched_at").alias("pages_saved"),
         F.max(count).alias("longest_page"),
         F.min(F.when(paging.is_requested(F.col("page_offset")) & ending.isNotNull(), end)).alias("end"),
     )
@@ -111,6 +120,7 @@ def walk_fetches(slots: DataFrame, orders: DataFrame | None, paging: Paging = ST
     return _with_page_budget(fetches, orders, paging).select(
         "fetch_id",
         "started_at",
+        "pages_saved",
         "longest_page",
         "page_budget",
         F.when(page < budget, F.col("end.outcome")).otherwise("capped").alias("outcome"),

@@ -32,6 +32,13 @@ RatingScope = Literal["lifetime", "month"]
 
 COURIER_MONTH = ["courier_id", "order_month"]
 ADDITIVE_TOTALS = ["row_count", "orders_count", "amount_cents", "tip_cents", "rate_sum", "rate_count"]
+# The columns of `monthly_totals`, for the jobs that store them.
+TOTALS_COLUMNS = {
+    "courier_id": "string",
+    "order_month": "date",
+    **dict.fromkeys(ADDITIVE_TOTALS, "bigint"),
+    "pay_by_tier": "array<bigint>",
+}
 
 
 def base_units(band: Band) -> Column:
@@ -156,6 +163,17 @@ def monthly_totals(
     )
 
 
+def sum_by_tier(values: Column, tariff: Tariff) -> Column:
+    """Aggregate: arrays of one value per tier, added up tier by tier."""
+    return F.array(*(F.sum(values[tier]) for tier in range(len(tariff.tiers))))
+
+
+def summed_totals(tariff: Tariff) -> list[Column]:
+    """Aggregates that turn several rows of `monthly_totals` into the totals of all their deliveries."""
+    pay = sum_by_tier(F.col("pay_by_tier"), tariff)
+    return [*(F.sum(name).alias(name) for name in ADDITIVE_TOTALS), pay.alias("pay_by_tier")]
+
+
 def attach_tier(
     totals: DataFrame, rating_scope: RatingScope = "lifetime", tariff: Tariff = STANDARD_TARIFF, name: str = "tier"
 ) -> DataFrame:
@@ -200,6 +218,12 @@ def attach_courier_name(months: DataFrame, couriers: DataFrame) -> DataFrame:
     return months.join(names, "courier_id", "left")
 
 
+def ledger_from_totals(totals: DataFrame, couriers: DataFrame, rating_scope: RatingScope, tariff: Tariff) -> DataFrame:
+    """The ledger's columns, all but `id`, from the `monthly_totals` of all history."""
+    named = attach_courier_name(with_ledger_figures(attach_tier(totals, rating_scope, tariff), tariff), couriers)
+    return named.select(*(F.col(name).cast(kind) for name, kind in LEDGER.columns.items() if name != "id"))
+
+
 def courier_ledger(
     deliveries: DataFrame,
     couriers: DataFrame,
@@ -207,5 +231,4 @@ def courier_ledger(
     tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
     """What each courier is owed for every month on record. Rows get their `id` when they are stored."""
-    named = attach_courier_name(priced_months(deliveries, rating_scope, tariff), couriers)
-    return named.select(*(F.col(name).cast(kind) for name, kind in LEDGER.columns.items() if name != "id"))
+    return ledger_from_totals(monthly_totals(deliveries, tariff), couriers, rating_scope, tariff)

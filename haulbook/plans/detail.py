@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from haulbook.operators.payloads import (
 )
 from haulbook.operators.rows import conform_to_schema, explode_labels, union_all
 from haulbook.session import run_together
-from haulbook.sources.scratch import materialize, materialize_and_measure
+from haulbook.sources.scratch import materialize_and_measure
 from haulbook.sources.sinks import append_if_absent, append_rows, full_refresh
 from haulbook.sources.warehouse import Transaction, Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES, RAW_RESTAURANTS, RESTAURANTS, Table
@@ -44,21 +43,16 @@ def build_detail(warehouse: Warehouse) -> None:
     Refused raw rows go to each table's quarantine. A courier who was listed under several names keeps
     the latest and is reported in `RENAMED_COURIERS`.
     """
-
-    def couriers_then_deliveries(transaction: Transaction) -> None:
-        couriers = screen_once(screen_couriers(transaction.read(RAW_COURIERS)), RAW_COURIERS)
-        deliveries = _screen_against(transaction, latest_couriers(couriers))
-        _replace_couriers_and_deliveries(transaction, couriers, deliveries)
-
     with warehouse.transaction() as transaction:
-        steps = (rebuild_restaurants, couriers_then_deliveries)
-        run_together(warehouse.spark, (partial(step, transaction) for step in steps))
-
-
-def rebuild_restaurants(transaction: Transaction) -> None:
-    """Replace the restaurant table with one numbered row per distinct name in the raw payloads."""
-    screened = screen_once(screen_restaurants(transaction.read(RAW_RESTAURANTS)), RAW_RESTAURANTS)
-    _replace_restaurants(transaction, screened)
+        restaurants, couriers = screen_lists(transaction)
+        deliveries, _ = run_together(
+            warehouse.spark,
+            [
+                lambda: screen_against(transaction.read(RAW_DELIVERIES), latest_couriers(couriers)),
+                lambda: replace_lists(transaction, restaurants, couriers),
+            ],
+        )
+        _replace_deliveries(transaction, deliveries)
 
 
 def build_detail_strict(warehouse: Warehouse) -> DataFrame:
@@ -68,14 +62,13 @@ def build_detail_strict(warehouse: Warehouse) -> DataFrame:
     `rule_name` with its number of `violations`, and whether the tables were `published`.
     """
     with warehouse.transaction() as transaction:
-        lists = screen_restaurants(transaction.read(RAW_RESTAURANTS)), screen_couriers(transaction.read(RAW_COURIERS))
-        restaurants, couriers = run_together(warehouse.spark, (partial(materialize, rows) for rows in lists))
-        deliveries = _screen_against(transaction, latest_couriers(couriers))
+        restaurants, couriers = screen_lists(transaction)
+        deliveries = screen_against(transaction.read(RAW_DELIVERIES), latest_couriers(couriers))
         violations = transaction.replace(LOAD_VIOLATIONS, _violations(restaurants, couriers, deliveries))
         published = violations.isEmpty()
         if published:
-            _replace_restaurants(transaction, restaurants)
-            _replace_couriers_and_deliveries(transaction, couriers, deliveries)
+            replace_lists(transaction, restaurants, couriers)
+            _replace_deliveries(transaction, deliveries)
         else:
             log.error("the detail load was refused; see the table %s", LOAD_VIOLATIONS.name)
     rules = ["restaurant_json", "courier_json", "courier_key_null", "courier_key_repeated"]
@@ -99,7 +92,7 @@ def append_detail(warehouse: Warehouse) -> None:
         reason = F.coalesce("reason", F.when(F.col("courier_known"), "courier_already_stored"))
         couriers = screen_once(offered.withColumn("reason", reason), RAW_COURIERS)
         append_rows(transaction, COURIERS, latest_couriers(couriers))
-        deliveries = _screen_against(transaction, transaction.read(COURIERS))
+        deliveries = screen_against(transaction.read(RAW_DELIVERIES), transaction.read(COURIERS))
         run_together(
             warehouse.spark,
             [
@@ -110,6 +103,14 @@ def append_detail(warehouse: Warehouse) -> None:
         )
 
 
+def rebuild_restaurants(warehouse: Warehouse) -> DataFrame:
+    """Replace the restaurant table alone with one numbered row per distinct name, and return it."""
+    with warehouse.transaction() as transaction:
+        screened = screen_once(screen_restaurants(transaction.read(RAW_RESTAURANTS)), RAW_RESTAURANTS)
+        _replace_with_quarantine(transaction, RESTAURANTS, distinct_restaurants(screened), screened)
+    return warehouse.read(RESTAURANTS)
+
+
 def screen_once(screened: DataFrame, source: Table) -> DataFrame:
     """Store screened rows, so that their JSON is parsed once for both the table and its quarantine."""
     is_refused = F.col("reason").isNotNull()
@@ -119,42 +120,58 @@ def screen_once(screened: DataFrame, source: Table) -> DataFrame:
     return stored
 
 
-def _screen_against(transaction: Transaction, couriers: DataFrame) -> DataFrame:
-    raw = transaction.read(RAW_DELIVERIES).select("id", "workflow_value")
-    screened = screen_deliveries(raw, known_couriers(couriers))
-    # The detail table declares a delivery time, but this load leaves it null.
-    return screen_once(screened.drop("delivery_ts", "bad_fields"), RAW_DELIVERIES)
-
+def screen_lists(transaction: Transaction) -> list[DataFrame]:
+    """The raw restaurants and the raw couriers, screened and stored."""
+    return run_together(
+        transaction.spark,
+        [
+            lambda: screen_once(screen_restaurants(transaction.read(RAW_RESTAURANTS)), RAW_RESTAURANTS),
+            lambda: screen_once(screen_couriers(transaction.read(RAW_COURIERS)), RAW_COURIERS),
+        ],
+    )
 
-def _delivery_rows(screened: DataFrame) -> DataFrame:
-    return conform_to_schema(distinct_deliveries(screened), DELIVERIES.columns)
 
+def screen_against(raw_deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Raw deliveries, screened against a table with one row per courier, and stored."""
+    screened = screen_deliveries(raw_deliveries.select("id", "workflow_value"), known_couriers(couriers))
+    # The detail table declares a delivery time, but this load leaves it null.
+    return screen_once(screened.drop("delivery_ts", "bad_fields"), RAW_DELIVERIES)
 
-def _renamed(couriers: DataFrame) -> DataFrame:
-    return courier_key_conflicts(distinct_couriers(couriers)).where(F.col("problem") == "repeated_key")
 
+def replace_lists(transaction: Transaction, restaurants: DataFrame, couriers: DataFrame) -> None:
+    """Replace the restaurant and courier tables from `screen_lists`, and report the renamed couriers."""
+    run_together(
+        transaction.spark,
+        [
+            lambda: _replace_with_quarantine(transaction, RESTAURANTS, distinct_restaurants(restaurants), restaurants),
+            lambda: _replace_with_quarantine(transaction, COURIERS, latest_couriers(couriers), couriers),
+            lambda: transaction.replace(RENAMED_COURIERS, _renamed(couriers)),
+        ],
+    )
 
-def _replace_restaurants(transaction: Transaction, screened: DataFrame) -> None:
-    full_refresh(transaction, RESTAURANTS, distinct_restaurants(screened))
-    transaction.replace(RESTAURANTS.quarantine, refused(screened))
 
+def _replace_deliveries(transaction: Transaction, screened: DataFrame) -> None:
+    _replace_with_quarantine(transaction, DELIVERIES, _delivery_rows(screened), screened)
 
-def _replace_couriers_and_deliveries(transaction: Transaction, couriers: DataFrame, deliveries: DataFrame) -> None:
-    def parent_then_child() -> None:
-        full_refresh(transaction, COURIERS, latest_couriers(couriers))
-        full_refresh(transaction, DELIVERIES, _delivery_rows(deliveries))
 
+def _replace_with_quarantine(transaction: Transaction, table: Table, rows: DataFrame, screened: DataFrame) -> None:
     run_together(
         transaction.spark,
         [
-            parent_then_child,
-            lambda: transaction.replace(RENAMED_COURIERS, _renamed(couriers)),
-            lambda: transaction.replace(COURIERS.quarantine, refused(couriers)),
-            lambda: transaction.replace(DELIVERIES.quarantine, refused(deliveries)),
+            lambda: full_refresh(transaction, table, rows),
+            lambda: transaction.replace(table.quarantine, refused(screened)),
         ],
     )
 
 
+def _delivery_rows(screened: DataFrame) -> DataFrame:
+    return conform_to_schema(distinct_deliveries(screened), DELIVERIES.columns)
+
+
+def _renamed(couriers: DataFrame) -> DataFrame:
+    return courier_key_conflicts(distinct_couriers(couriers)).where(F.col("problem") == "repeated_key")
+
+
 def _violations(restaurants: DataFrame, couriers: DataFrame, deliveries: DataFrame) -> DataFrame:
     renamed = Lookup.of(_renamed(couriers).select("courier_id"), "courier_id").join_to(couriers, "left_semi")
     offenders = [

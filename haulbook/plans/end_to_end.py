@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.paging import STANDARD_PAGING, Paging
 from haulbook.operators.pricing import RatingScope
+from haulbook.plans.catch_up import catch_up_detail, catch_up_ledger
 from haulbook.plans.detail import build_detail
 from haulbook.plans.ingest import load_raw
 from haulbook.plans.ledger import rebuild_ledger
 from haulbook.plans.maintenance import create_tables
-from haulbook.sources.warehouse import Warehouse, scan_table
+from haulbook.sources.inputs import scan_table
+from haulbook.sources.warehouse import Warehouse
 from haulbook.tables import FEEDS, LAYERS, ORDERS
 from haulbook.tariff import STANDARD_TARIFF, Tariff
 
@@ -36,12 +38,14 @@ def feeds_to_ledger(
     paging: Paging = STANDARD_PAGING,
     rating_scope: RatingScope = "lifetime",
     tariff: Tariff = STANDARD_TARIFF,
+    incremental: bool = False,
 ) -> Warehouse:
     """Load the pages and orders in `input_folder` through the raw and detail layers into the ledger.
 
     Missing tables are created, raw ones from their namesakes in the input folder if it has them. Called
     again with the same `run_id`, it resumes after the last finished layer. Every layer can safely be
-    repeated, so it does not matter where a run stopped.
+    repeated, so it does not matter where a run stopped. An `incremental` run gives the same tables as a
+    rebuild, but works only through what has arrived since the last such run.
     """
     if stop_after not in LAYERS:
         raise ValueError(f"unknown layer: {stop_after}")
@@ -52,10 +56,11 @@ def feeds_to_ledger(
         pages = {feed: scan_table(spark, input_folder, feed.pages) for feed in FEEDS}
         load_raw(warehouse, pages, scan_table(spark, input_folder, ORDERS), paging=paging)
 
+    detail_job, ledger_job = (catch_up_detail, catch_up_ledger) if incremental else (build_detail, rebuild_ledger)
     jobs = {
         "raw": ingest,
-        "detail": lambda: build_detail(warehouse),
-        "ledger": lambda: rebuild_ledger(warehouse, rating_scope, tariff),
+        "detail": lambda: detail_job(warehouse),
+        "ledger": lambda: ledger_job(warehouse, rating_scope, tariff),
     }
     for layer, job in jobs.items():
         finished = f"{layer} layer run"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.money import quotient
 from haulbook.functions.periods import previous_month_window, wall_clock
 from haulbook.operators.joins import Lookup
-from haulbook.operators.paging import STANDARD_PAGING, Paging, concat_pages, page_slots, walk_fetches
+from haulbook.operators.paging import STANDARD_PAGING, Paging, concat_pages, page_slots, saved_fetches, walk_fetches
 from haulbook.operators.rows import filter_time_range, union_all
 from haulbook.session import run_together
 from haulbook.sources.documents import scan_documents
@@ -24,16 +24,20 @@ from haulbook.tables import FEEDS, ORDERS, TIME, Feed, Table
 
 log = logging.getLogger(__name__)
 
+# `loaded_in` is the warehouse version in which a fetch was last replayed.
 FETCH_LOG = Table(
     "fetch_log",
     {
         "feed": "string",
         "fetch_id": "bigint",
         "started_at": TIME,
+        "page_size": "int",
+        "pages_saved": "bigint",
         "page_budget": "bigint",
         "outcome": "string",
         "pages_read": "bigint",
         "last_offset": "bigint",
+        "loaded_in": "bigint",
     },
 )
 MALFORMED_ORDERS = Table("malformed_order_docs", {"file": "string", "line": "string"})
@@ -44,6 +48,8 @@ _WARNINGS = {
     "bad_reply": "%s fetch %d is void: the reply at offset %d is not a JSON array",
 }
 _MOST_WARNINGS = 50
+# With more fetches than this to catch up on, all are replayed instead of naming each in a filter.
+_MOST_NAMED_FETCHES = 1000
 
 
 def import_orders(warehouse: Warehouse, export_folder: str) -> None:
@@ -91,7 +97,8 @@ def load_raw(
     """Append the unseen payloads of one fetch, or by default of all, and return them with their `feed`.
 
     Ids ascend with arrival, and a delivery keeps the window of its first arrival. The raw tables and the
-    fetch log are published together, so a retry or a rerun adds nothing twice.
+    fetch log are published together, so a retry or a rerun adds nothing twice. The replies of a fetch that
+    is in the log are read again only if it has gained pages or its page budget has changed.
     """
     if fetch_id is not None:
         pages = {feed: saved.where(F.col("fetch_id") == fetch_id) for feed, saved in pages.items()}
@@ -99,7 +106,8 @@ def load_raw(
         transaction.create_missing(*(feed.raw for feed in pages))
         last_ids = {feed: transaction.last_id(feed.raw) for feed in pages}
         loads = (partial(_load_feed, transaction, feed, saved, orders, paging) for feed, saved in pages.items())
-        report_fetches(transaction, dict(zip(pages, run_together(warehouse.spark, loads), strict=True)))
+        fetches = dict(zip(pages, run_together(warehouse.spark, loads), strict=True))
+        report_fetches(transaction, fetches, paging)
     published = warehouse.snapshot()
     return union_all(
         published.read(feed.raw).where(F.col("id") > last_id).select(F.lit(feed.name).alias("feed"), "*")
@@ -107,10 +115,12 @@ def load_raw(
     )
 
 
-def report_fetches(transaction: Transaction, fetches: Mapping[Feed, DataFrame]) -> None:
+def report_fetches(transaction: Transaction, fetches: Mapping[Feed, DataFrame], paging: Paging) -> None:
     """Record how every fetch ended in `FETCH_LOG`, and warn about the latest that were voided or capped."""
-    entries = union_all(
-        walked.withColumn("feed", F.lit(feed.name)).select(*FETCH_LOG.columns) for feed, walked in fetches.items()
+    entries = (
+        union_all(walked.withColumn("feed", F.lit(feed.name)) for feed, walked in fetches.items())
+        .withColumns({"page_size": F.lit(paging.page_size), "loaded_in": F.lit(transaction.version)})
+        .select(*FETCH_LOG.columns)
     )
     upsert(transaction, FETCH_LOG, entries, ["feed", "fetch_id"])
     troubled = entries.where(F.col("outcome") != "complete").orderBy(F.desc("started_at"), "feed")
@@ -135,8 +145,10 @@ def _request_for(feed: Feed, orders: DataFrame, started_at: datetime, paging: Pa
 
 
 def _load_feed(transaction: Transaction, feed: Feed, pages: DataFrame, orders: DataFrame, paging: Paging) -> DataFrame:
-    """Append one feed's unseen payloads and return its fetches."""
-    walked = walk_fetches(page_slots(pages, paging), orders if feed.windowed else None, paging)
+    """Append one feed's unseen payloads and return the fetches that were replayed for it."""
+    limiting_orders = orders if feed.windowed else None
+    pages = _pages_to_replay(transaction, feed, pages, limiting_orders, paging)
+    walked = walk_fetches(page_slots(pages, paging), limiting_orders, paging)
     fetches = Lookup.of(_reserve_numbers(walked), "fetch_id")
     page = quotient(F.col("page_offset"), paging.page_size)
     arrival = F.col("first_number") + page * F.col("longest_page") + F.col("pos")
@@ -153,6 +165,24 @@ def _load_feed(transaction: Transaction, feed: Feed, pages: DataFrame, orders: D
     return fetches.table
 
 
+def _pages_to_replay(
+    transaction: Transaction, feed: Feed, pages: DataFrame, orders: DataFrame | None, paging: Paging
+) -> DataFrame:
+    """Leave out the fetches whose replay could add nothing, by a filter that reaches the file scan."""
+    if not transaction.has(FETCH_LOG):
+        return pages
+    loaded = transaction.read(FETCH_LOG).where(
+        (F.col("feed") == feed.name)
+        & (F.col("page_size") == paging.page_size)
+        & (F.col("loaded_in") >= transaction.entry(feed.raw).replaced_in)
+    )
+    saved = saved_fetches(pages, orders, paging)
+    pending = saved.join(loaded, saved.columns, "left_anti").take(_MOST_NAMED_FETCHES + 1)
+    if len(pending) > _MOST_NAMED_FETCHES:
+        return pages
+    return pages.where(F.col("fetch_id").isin([fetch.fetch_id for fetch in pending]))
+
+
 def _reserve_numbers(fetches: DataFrame) -> DataFrame:
     """Give each fetch a block of arrival numbers from `first_number`, wide enough for all of its records.
 

@@ -1,7 +1,8 @@
-"""Creating, emptying and deleting from the warehouse's tables without leaving dangling rows."""
+"""Creating, compacting, emptying and deleting from the warehouse's tables without leaving dangling rows."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 from contextlib import suppress
 
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 from haulbook.operators.joins import Lookup
 from haulbook.operators.payloads import latest_couriers, screen_couriers
 from haulbook.operators.rows import union_all
-from haulbook.sources.warehouse import MissingTable, Snapshot, Warehouse, input_paths
+from haulbook.sources.files import Folder
+from haulbook.sources.inputs import input_paths
+from haulbook.sources.warehouse import MissingTable, Snapshot, Warehouse
 from haulbook.tables import COURIERS, LAYERS, RAW_COURIERS, WAREHOUSE_TABLES, Table
 
+SMALL_FOLDER_BYTES = 512 * 1024 * 1024
+
 
 def create_tables(warehouse: Warehouse, input_folder: str, adopt: Iterable[Table]) -> None:
     """Create the layers' missing tables: empty, or for those in `adopt` as copies of the input folder's."""
@@ -33,6 +38,21 @@ def reset_tables(warehouse: Warehouse, layers: Iterable[str] = tuple(LAYERS)) ->
                 transaction.clear(table)
 
 
+def compact_tables(warehouse: Warehouse, small_bytes: int = SMALL_FOLDER_BYTES) -> dict[str, int]:
+    """Merge each table's folders of under `small_bytes` into one, and return how many were merged per table.
+
+    Every append adds a folder, so hourly loads leave thousands a year for each reader to list. Large folders
+    are not rewritten, and neither is a partition's only small one.
+    """
+    merged = {}
+    with warehouse.transaction() as transaction:
+        for table in transaction.tables().values():
+            if fragments := _fragments(transaction, table, small_bytes):
+                transaction.merge_folders(table, fragments)
+                merged[table.name] = len(fragments)
+    return merged
+
+
 def truncate_cascade(warehouse: Warehouse, table: Table) -> None:
     """Empty a table together with every table that refers to it, rows with a null key included."""
     with warehouse.transaction() as transaction:
@@ -96,3 +116,13 @@ def compare_sizes(before: Snapshot, after: Snapshot, tables: Iterable[Table]) ->
 
 def _children(snapshot: Snapshot, table: Table) -> list[Table]:
     return [child for child in WAREHOUSE_TABLES if child.parent is table and snapshot.has(child)]
+
+
+def _fragments(snapshot: Snapshot, table: Table, small_bytes: int) -> set[str]:
+    """The table's small folders that share their partition with another small one."""
+    by_partition = defaultdict(list)
+    for path in snapshot.paths(table):
+        if Folder(snapshot.spark, path).total_size() < small_bytes:
+            _, *partition = path.rsplit("/", len(table.partition_by))
+            by_partition[tuple(partition)].append(path)
+    return {path for paths in by_partition.values() if len(paths) > 1 for path in paths}

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from haulbook.functions.money import round_to_scale
 from haulbook.operators.joins import filter_by_keys
 from haulbook.operators.pricing import (
-    ADDITIVE_TOTALS,
     COURIER_MONTH,
+    TOTALS_COLUMNS,
     assign_rating_tier,
     attach_courier_name,
     attach_tier,
     monthly_totals,
     pay_in,
+    sum_by_tier,
+    summed_totals,
     with_ledger_figures,
 )
 from haulbook.operators.rows import first_label, union_all
@@ -32,16 +34,7 @@ from haulbook.tariff import STANDARD_TARIFF, Tariff
 LEDGER_KEY = ["courier_id", "settlement_year", "settlement_month"]
 
 RUNNING_LEDGER = Table("running_ledger", LEDGER.columns, serial=True, partition_by=LEDGER.partition_by)
-RUNNING_TOTALS = Table(
-    "running_totals",
-    {
-        "courier_id": "string",
-        "order_month": "date",
-        **dict.fromkeys(ADDITIVE_TOTALS, "bigint"),
-        "pay_by_tier": "array<bigint>",
-    },
-    partition_by=("order_month",),
-)
+RUNNING_TOTALS = Table("running_totals", TOTALS_COLUMNS, partition_by=("order_month",))
 LEDGER_CHANGES = Table(
     "running_ledger_changes",
     {
@@ -95,15 +88,13 @@ def merge_deliveries(transaction: Transaction, new_deliveries: DataFrame, tariff
 def _changed_months(stored: DataFrame, added: DataFrame, tariff: Tariff) -> DataFrame:
     """Stored plus added totals, for the months that gained deliveries or whose `tier` is not their `old_tier`."""
     is_old = F.col("is_old")
-    pays = [F.col("pay_by_tier")[tier] for tier in range(len(tariff.tiers))]
     merged = (
         union_all([stored.withColumn("is_old", F.lit(True)), added.withColumn("is_old", F.lit(False))])
         .groupBy(*COURIER_MONTH)
         .agg(
-            *(F.sum(name).alias(name) for name in ADDITIVE_TOTALS),
+            *summed_totals(tariff),
             *(F.sum(F.when(is_old, F.col(name))).alias(f"old_{name}") for name in ("rate_sum", "rate_count")),
-            F.array(*(F.sum(pay) for pay in pays)).alias("pay_by_tier"),
-            F.array(*(F.sum(F.when(is_old, pay)) for pay in pays)).alias("old_pay_by_tier"),
+            sum_by_tier(F.when(is_old, F.col("pay_by_tier")), tariff).alias("old_pay_by_tier"),
             F.bool_or(~is_old).alias("has_new"),
         )
     )

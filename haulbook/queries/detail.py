@@ -9,11 +9,11 @@ from haulbook.operators.payloads import DELIVERY_VALUES
 from haulbook.plans import corrections, detail
 from haulbook.queries.trial import for_each_feed, trial_warehouse, with_stored_id
 from haulbook.reports import raw_layer
-from haulbook.sources.warehouse import scan_table
+from haulbook.sources.inputs import scan_table
 from haulbook.tables import (
+    COURIERS,
     COURIER_FEED,
     COURIER_PAGES,
-    COURIERS,
     DELIVERIES,
     DELIVERY_FEED,
     LAYERS,
@@ -21,7 +21,6 @@ from haulbook.tables import (
     RAW_DELIVERIES,
     RAW_RESTAURANTS,
     RESTAURANT_FEED,
-    RESTAURANTS,
 )
 
 
@@ -53,10 +52,7 @@ def parse_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and return the restaurant table: one numbered row per distinct name."""
-    warehouse = trial_warehouse(spark, folder, RAW_RESTAURANTS)
-    with warehouse.transaction() as transaction:
-        detail.rebuild_restaurants(transaction)
-    return warehouse.read(RESTAURANTS)
+    return detail.rebuild_restaurants(trial_warehouse(spark, folder, RAW_RESTAURANTS))
 
 
 def distinct_couriers(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +87,13 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     return orphans.select("id", "order_id", "courier_id", "sum_delivery")
 
 
+def unknown_courier_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The unknown courier ids whose deliveries go unpaid, and the listed courier that each may be a misspelling of."""
+    return raw_layer.unknown_courier_matches(
+        scan_table(spark, folder, RAW_DELIVERIES), scan_table(spark, folder, RAW_COURIERS)
+    )
+
+
 def check_value_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every breach of the amount, tip and rating rules among readable raw deliveries."""
     deliveries = payloads.readable_deliveries(scan_table(spark, folder, RAW_DELIVERIES))

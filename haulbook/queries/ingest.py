@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from haulbook.operators import integrity, paging, payloads
 from haulbook.operators.json_text import extract_fields
 from haulbook.operators.ordering import ordered_pages
+from haulbook.operators.paging import STANDARD_PAGING, PagedScan, Paging
 from haulbook.plans import ingest
 from haulbook.plans.ledger import PAYMENT_DAY
 from haulbook.queries.trial import for_each_feed, trial_warehouse
 from haulbook.reports import raw_layer
-from haulbook.sources.warehouse import scan_table
+from haulbook.sources.inputs import scan_table
 from haulbook.tables import COURIER_FEED, DELIVERIES, DELIVERY_FEED, FEEDS, LAYERS, ORDERS, RESTAURANT_FEED, Feed
 
 
@@ -22,12 +23,18 @@ def load_raw(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.load_raw(trial_warehouse(spark, folder, *LAYERS["raw"]), pages, scan_table(spark, folder, ORDERS))
 
 
-def scan_paged_list(spark: SparkSession, folder: str, limits: paging.Paging = paging.STANDARD_PAGING) -> DataFrame:
+def scan_paged_list(
+    spark: SparkSession,
+    folder: str,
+    page_size: int = STANDARD_PAGING.page_size,
+    max_pages: int = STANDARD_PAGING.max_list_pages,
+) -> DataFrame:
     """The id and name of every record that the fetches of the courier and restaurant lists read."""
+    limits = Paging(page_size, max_pages)
 
     def listed(feed: Feed) -> DataFrame:
         scan = paging.scan_paged_list(scan_table(spark, folder, feed.pages), limits)
-        _report(spark, folder, feed, scan)
+        _report(spark, folder, feed, scan, limits)
         return extract_fields(scan.records, "workflow_value", ["_id", "name"]).select(
             *paging.PAGE_KEY, "pos", F.col("fields._id").alias("record_id"), F.col("fields.name").alias("record_name")
         )
@@ -35,11 +42,12 @@ def scan_paged_list(spark: SparkSession, folder: str, limits: paging.Paging = pa
     return for_each_feed(spark, listed, [COURIER_FEED, RESTAURANT_FEED])
 
 
-def scan_paged_window(spark: SparkSession, folder: str, limits: paging.Paging = paging.STANDARD_PAGING) -> DataFrame:
+def scan_paged_window(spark: SparkSession, folder: str, page_size: int = STANDARD_PAGING.page_size) -> DataFrame:
     """Every delivery record that a fetch read within its page budget, with the window that it asked for."""
+    limits = Paging(page_size)
     pages, orders = scan_table(spark, folder, DELIVERY_FEED.pages), scan_table(spark, folder, ORDERS)
     scan = paging.scan_paged_window(pages, orders, limits)
-    _report(spark, folder, DELIVERY_FEED, scan)
+    _report(spark, folder, DELIVERY_FEED, scan, limits)
     return extract_fields(scan.records, "workflow_value", ["order_id", "order_ts", "courier_id"]).select(
         *paging.PAGE_KEY, "pos", "from_date", "to_date", "fields.*"
     )
@@ -63,6 +71,11 @@ def fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return for_each_feed(spark, audit)
 
 
+def withdrawn_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the service once listed for a month but no longer does, and that are still paid."""
+    return raw_layer.withdrawn_orders(scan_table(spark, folder, DELIVERY_FEED.pages), scan_table(spark, folder, ORDERS))
+
+
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads that a raw table would hold twice if every saved record were appended unchecked."""
 
@@ -89,6 +102,6 @@ def to_payload(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.to_payload(scan_table(spark, folder, DELIVERIES))
 
 
-def _report(spark: SparkSession, folder: str, feed: Feed, scan: paging.PagedScan) -> None:
+def _report(spark: SparkSession, folder: str, feed: Feed, scan: PagedScan, limits: Paging) -> None:
     with trial_warehouse(spark, folder).transaction() as transaction:
-        ingest.report_fetches(transaction, {feed: scan.fetches})
+        ingest.report_fetches(transaction, {feed: scan.fetches}, limits)

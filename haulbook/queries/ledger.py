@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.periods import settlement_period, wall_clock
 from haulbook.operators import pricing
-from haulbook.plans import end_to_end, ledger
+from haulbook.plans import catch_up, end_to_end, ledger
 from haulbook.plans.running_ledger import refresh_ledger
 from haulbook.queries.trial import trial_warehouse
+from haulbook.sources.inputs import scan_table
 from haulbook.sources.scratch import new_path
-from haulbook.sources.warehouse import scan_table
 from haulbook.tables import COURIERS, DELIVERIES, LAYERS, LEDGER
 
 
@@ -40,6 +40,14 @@ def feeds_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(LEDGER)
 
 
+def feeds_to_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of the stored raw rows, then caught up with the saved replies by working only through what is new."""
+    warehouse = trial_warehouse(spark, folder, *LAYERS["raw"])
+    catch_up.catch_up_detail(warehouse)
+    catch_up.catch_up_ledger(warehouse)
+    return end_to_end.feeds_to_ledger(spark, folder, warehouse.root, "catch-up", incremental=True).read(LEDGER)
+
+
 def settle_previous_month(spark: SparkSession, folder: str, as_of: date = date(2023, 10, 5)) -> DataFrame:
     """The payment list for the month before `as_of`."""
     return ledger.settle_previous_month(trial_warehouse(spark, folder, COURIERS, DELIVERIES), as_of)

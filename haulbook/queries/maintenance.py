@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from haulbook.operators.payloads import known_couriers
 from haulbook.operators.rows import union_all
 from haulbook.plans import maintenance
-from haulbook.plans.recovery import recovery_drill
 from haulbook.queries.trial import full_copy, trial_warehouse
-from haulbook.sources.warehouse import scan_table
-from haulbook.tables import COURIERS, DELIVERIES, LAYERS, RAW_COURIERS, RAW_DELIVERIES, Table
+from haulbook.tables import COURIERS, DELIVERIES, LAYERS, RAW_COURIERS, Table
 
 
 def reset_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +45,3 @@ def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
         .join_to(published.read(DELIVERIES))
         .select("id", "order_id", "courier_id", "sum_delivery", F.isnotnull("courier_known").alias("courier_stored"))
     )
-
-
-def full_refresh_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """What readers see after a refresh that is published, one that is killed and one that is refused."""
-    deliveries, raw = scan_table(spark, folder, DELIVERIES), scan_table(spark, folder, RAW_DELIVERIES)
-    return recovery_drill(trial_warehouse(spark, folder), deliveries, raw)

@@ -16,8 +16,8 @@ from haulbook.operators.payloads import latest_per_order, valid_deliveries
 from haulbook.queries.trial import trial_warehouse
 from haulbook.reports.orders import deliveries_with_restaurant
 from haulbook.sources.files import Folder
+from haulbook.sources.inputs import scan_table
 from haulbook.sources.scratch import materialize, new_path
-from haulbook.sources.warehouse import scan_table
 from haulbook.tables import DELIVERIES, ORDERS, RAW_DELIVERIES
 
 log = logging.getLogger(__name__)

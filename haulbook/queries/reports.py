@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.queries.trial import trial_warehouse
-from haulbook.reports import audit, orders, pay, ratings, sketches, tariffs
-from haulbook.sources.warehouse import scan_table
+from haulbook.reports import audit, balances, orders, pay, ratings, sketches, tariffs
+from haulbook.sources.inputs import scan_table
 from haulbook.tables import COURIERS, DELIVERIES, ORDERS, RAW_DELIVERIES, RAW_RESTAURANTS
 from haulbook.tariff import Tariff
 
@@ -30,9 +30,9 @@ def courier_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
     return pay.courier_year_to_date(scan_table(spark, folder, DELIVERIES))
 
 
-def top_earners(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best-paid couriers of each month."""
-    return pay.top_earners(scan_table(spark, folder, DELIVERIES), scan_table(spark, folder, COURIERS))
+def top_earners(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+    """The best-paid couriers of each month."""
+    return pay.top_earners(scan_table(spark, folder, DELIVERIES), scan_table(spark, folder, COURIERS), places)
 
 
 def ledger_restatements(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +40,16 @@ def ledger_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return pay.ledger_restatements(scan_table(spark, folder, DELIVERIES))
 
 
+def courier_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly transfers that settle restated pay, with overpayments carried forward."""
+    return balances.courier_balances(scan_table(spark, folder, DELIVERIES))
+
+
+def corrected_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ledger would change if every order were paid once."""
+    return balances.corrected_ledger(scan_table(spark, folder, DELIVERIES))
+
+
 def ledger_null_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How much pay rests on missing values."""
     return pay.ledger_null_exposure(scan_table(spark, folder, DELIVERIES))
@@ -75,6 +85,11 @@ def tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.tier_transitions(scan_table(spark, folder, DELIVERIES))
 
 
+def tier_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ratings each courier is from another tier, and the pay that would move with them."""
+    return ratings.tier_headroom(scan_table(spark, folder, DELIVERIES))
+
+
 def rolling_courier_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Each courier's rating day by day, over 30 days and over all time so far."""
     return ratings.rolling_courier_rating(scan_table(spark, folder, DELIVERIES))
@@ -123,6 +138,11 @@ def delivery_durations(spark: SparkSession, folder: str) -> DataFrame:
     return orders.delivery_durations(scan_table(spark, folder, RAW_DELIVERIES))
 
 
+def concurrent_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The most orders that each courier carried at once in a month, which gives away shared accounts."""
+    return orders.concurrent_deliveries(scan_table(spark, folder, RAW_DELIVERIES))
+
+
 def approx_active_couriers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per month, and estimate distinct couriers and orders for every period from those."""
     with trial_warehouse(spark, folder).transaction() as transaction:

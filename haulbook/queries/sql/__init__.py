@@ -14,18 +14,26 @@ _USES = "-- uses:"
 
 def statement(name: str) -> str:
     """The SQL of `<name>.sql` as one self-contained statement."""
+    return self_contained(name, _read(name))
+
+
+def self_contained(name: str, text: str) -> str:
+    """A statement that defines everything that the text uses, then the text as `name`, and selects from that."""
     parts: dict[str, str] = {}
-    _gather(name, parts)
-    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    _gather(name, text, parts)
+    definitions = ",\n".join(f"{part} AS (\n{body})" for part, body in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
-def _gather(name: str, parts: dict[str, str]) -> None:
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def _gather(name: str, text: str, parts: dict[str, str]) -> None:
     if text.startswith(_USES):
         for entry in text.splitlines()[0].removeprefix(_USES).split(","):
             used, _, alias = entry.strip().partition(" as ")
-            _gather(used, parts)
+            _gather(used, _read(used), parts)
             if alias:
                 parts[alias] = f"SELECT * FROM {used}\n"
     parts[name] = text
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -1,0 +1,14 @@
+-- uses: fetch_steps, fetched_records
+WITH last_seen AS (
+    SELECT from_date, workflow_value ->> 'order_id' AS order_id, fetch_id, started_at
+    FROM fetched_records WHERE feed = 'deliveries' AND order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY from_date, order_id ORDER BY started_at DESC, fetch_id DESC) = 1
+), last_complete AS (
+    SELECT from_date, fetch_id, started_at
+    FROM fetch_steps WHERE feed = 'deliveries' AND outcome = 'complete'
+    QUALIFY row_number() OVER (PARTITION BY from_date ORDER BY started_at DESC, fetch_id DESC) = 1
+)
+SELECT from_date, order_id, seen.fetch_id AS last_fetch_id, seen.started_at AS last_seen_at,
+       later.fetch_id AS absent_fetch_id, later.started_at AS absent_at
+FROM last_seen AS seen JOIN last_complete AS later USING (from_date)
+WHERE (seen.started_at, seen.fetch_id) < (later.started_at, later.fetch_id)

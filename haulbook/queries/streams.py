@@ -9,7 +9,7 @@ from haulbook.plans.running_ledger import RUNNING_LEDGER
 from haulbook.queries.trial import trial_warehouse, with_stored_id
 from haulbook.streaming import ingest, matching, shifts, totals
 from haulbook.streaming.backfill import backfill
-from haulbook.tables import COURIER_PAGES, COURIERS, DELIVERIES, DELIVERY_PAGES, ORDERS, RAW_COURIERS, RAW_DELIVERIES
+from haulbook.tables import COURIERS, COURIER_PAGES, DELIVERIES, DELIVERY_PAGES, ORDERS, RAW_COURIERS, RAW_DELIVERIES
 
 
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:

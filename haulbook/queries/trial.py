@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.rows import union_all
 from haulbook.session import run_together
+from haulbook.sources.inputs import input_paths, scan_table
 from haulbook.sources.scratch import new_path
-from haulbook.sources.warehouse import Snapshot, Warehouse, input_paths, scan_table
+from haulbook.sources.warehouse import Snapshot, Warehouse
 from haulbook.tables import FEEDS, Feed, Table
 
 log = logging.getLogger(__name__)

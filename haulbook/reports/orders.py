@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.money import round_total
 from haulbook.functions.periods import month_of, month_window, seconds_between, settlement_period
-from haulbook.operators.ordering import exact_quantiles
+from haulbook.operators.ordering import OrderedGroups, exact_quantiles
 from haulbook.operators.payloads import latest_per_order, readable_deliveries, screen_restaurants, valid_deliveries
 from haulbook.operators.pricing import processing_fee
 from haulbook.operators.rows import first_label, latest_per_key, without_nulls
+from haulbook.sources.scratch import materialize
 from haulbook.tables import CLOSED
 from haulbook.tariff import STANDARD_TARIFF, Tariff
 
@@ -120,3 +121,32 @@ def delivery_durations(raw_deliveries: DataFrame) -> DataFrame:
     return exact_quantiles(timings, ["courier_id", "order_month"], "seconds", quantiles).withColumnsRenamed(
         {"row_count": "orders_count", "value_count": "timed_count"}
     )
+
+
+def concurrent_deliveries(raw_deliveries: DataFrame) -> DataFrame:
+    """Per courier and month, the most orders open at once as one was placed, and when that `peak_open` was first met.
+
+    An order is open from its order time until its delivery time, both from its latest readable version. It counts
+    among the `stacked_orders` if it was placed while another was open. Orders are never paired: the number open
+    is a running total of starts and ends along the courier's timeline.
+    """
+    latest = latest_per_order(readable_deliveries(raw_deliveries), "courier_id", "order_ts", "delivery_ts")
+    trips = without_nulls(latest, "courier_id").where(F.col("delivery_ts") > F.col("order_ts"))
+    starts, ends = F.count_if(F.col("event") == "order_ts"), F.count_if(F.col("event") == "delivery_ts")
+    moments = materialize(
+        trips.unpivot("courier_id", ["order_ts", "delivery_ts"], "event", "moment")
+        .groupBy("courier_id", "moment")
+        .agg(starts.alias("placed"), (starts - ends).alias("change"))
+    )
+    timeline = OrderedGroups.of(moments, ["courier_id"], ["moment"]).with_running_total("open", F.col("change")).rows
+    placed, open_orders = F.col("placed"), F.col("open")
+    return (
+        timeline.where(placed > 0)
+        .groupBy("courier_id", month_of("moment").alias("order_month"))
+        .agg(
+            F.sum(placed).alias("orders_count"),
+            F.sum(F.when(open_orders > 1, placed).otherwise(0)).alias("stacked_orders"),
+            F.max(open_orders).alias("peak_open"),
+            F.min_by("moment", F.struct(-open_orders, "moment")).alias("peak_at"),
+        )
+    )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.money import mean_rating
-from haulbook.operators.pricing import attach_tier, monthly_totals
+from haulbook.functions.money import from_pay_units, mean_rating, quotient, round_total, to_cents
+from haulbook.operators.pricing import assign_rating_tier, attach_tier, by_tier, monthly_totals, pay_by_tier
 from haulbook.operators.rows import without_nulls
 from haulbook.sources.scratch import materialize_and_measure
+from haulbook.tables import BEST_RATE, WORST_RATE
 from haulbook.tariff import STANDARD_TARIFF, Tariff
 
 
@@ -31,6 +32,46 @@ def tier_transitions(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) ->
     return counts.where((month > span["first"]) & (month < span["past_last"]))
 
 
+def tier_headroom(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """How close each courier is to another all-time tier, and how much of their pay would be restated with it.
+
+    `ratings_to_rise` is the fewest best ratings that lift them out of their tier, and `ratings_to_fall` the fewest
+    worst ones that drop them out of it. `gain_on_rise` and `loss_on_fall` compare all their pay so far with that
+    in the neighbouring tier. Each is null where there is no tier on that side.
+    """
+    tier, points, ratings = F.col("tier"), F.col("rate_sum"), F.col("rated_count")
+    bounds = by_tier(tariff, lambda band: F.lit(band.below).cast("decimal(18,9)"))
+    upper, lower = bounds[tier], bounds[tier - 1]
+    shortfall, step_up = upper * ratings - points, BEST_RATE - upper
+    to_rise = quotient(shortfall, step_up) + (shortfall % step_up > 0).cast("int")
+    to_fall = quotient(points - lower * ratings, lower - WORST_RATE) + 1
+
+    def extra_pay(higher_tier: Column) -> Column:
+        pay = F.col("pay_by_tier")
+        return round_total(from_pay_units(pay[higher_tier] - pay[higher_tier - 1]))
+
+    return (
+        without_nulls(deliveries, "courier_id")
+        .withColumn("amount_cents", to_cents(F.col("sum_delivery")))
+        .groupBy("courier_id")
+        .agg(
+            F.zeroifnull(F.sum("rate")).alias("rate_sum"),
+            F.count("rate").alias("rated_count"),
+            pay_by_tier(tariff).alias("pay_by_tier"),
+        )
+        .withColumn("tier", assign_rating_tier(points, ratings, tariff))
+        .select(
+            "courier_id",
+            ratings,
+            tier,
+            F.when(upper < BEST_RATE, to_rise).alias("ratings_to_rise"),
+            F.when(upper.isNotNull(), extra_pay(tier + 1)).alias("gain_on_rise"),
+            F.when(lower > WORST_RATE, to_fall).alias("ratings_to_fall"),
+            F.when(lower.isNotNull(), extra_pay(tier)).alias("loss_on_fall"),
+        )
+    )
+
+
 def rolling_courier_rating(deliveries: DataFrame, days: int = 30) -> DataFrame:
     """For each day a courier worked, their mean rating over the last `days` days and over all time so far."""
     so_far = Window.partitionBy("courier_id").orderBy("day_number")

@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.money import total_or_zero
-from haulbook.functions.periods import month_number, month_of
+from haulbook.functions.periods import month_number, month_of, previous_month_window
 from haulbook.operators.joins import Lookup, rows_of_repeated_keys
-from haulbook.operators.json_text import explode_key_types
+from haulbook.operators.json_text import explode_key_types, extract_fields
 from haulbook.operators.ordering import OrderedGroups
-from haulbook.operators.paging import STANDARD_PAGING, Paging, page_slots, walk_fetches
+from haulbook.operators.paging import STANDARD_PAGING, Paging, page_slots, scan_paged_window, walk_fetches
 from haulbook.operators.payloads import (
     DELIVERY_IDENTITY,
+    UNKNOWN_COURIER,
     accepted,
     listed_couriers,
     readable_deliveries,
     screen_deliveries,
+    valid_deliveries,
 )
 from haulbook.operators.rows import union_all, without_nulls
 from haulbook.sources.scratch import materialize
@@ -57,6 +59,60 @@ def fetch_audit(pages: DataFrame, orders: DataFrame | None, paging: Paging = STA
     )
 
 
+def withdrawn_orders(delivery_pages: DataFrame, orders: DataFrame, paging: Paging = STANDARD_PAGING) -> DataFrame:
+    """Orders that a fetch listed for a load window, but that the window's latest complete fetch no longer lists.
+
+    The raw layer never forgets a payload, so a delivery that the service has taken back is still paid. Only a
+    complete fetch proves an absence; an order that any later fetch read again is not reported.
+    """
+    scan = scan_paged_window(delivery_pages, orders, paging)
+    latest_fetch = F.max(F.struct("started_at", "fetch_id"))
+    last_seen = (
+        extract_fields(scan.records, "workflow_value", ["order_id"])
+        .groupBy("from_date", F.col("fields.order_id").alias("order_id"))
+        .agg(latest_fetch.alias("seen"))
+    )
+    from_date, _ = previous_month_window("started_at", paging.full_month)
+    complete = scan.fetches.where(F.col("outcome") == "complete")
+    last_complete = Lookup.of(
+        complete.groupBy(from_date.alias("from_date")).agg(latest_fetch.alias("absent")), "from_date"
+    )
+    return (
+        last_complete.join_to(without_nulls(last_seen, "order_id"), "inner", spread_by="order_id")
+        .where(F.col("seen") < F.col("absent"))
+        .select(
+            "from_date",
+            "order_id",
+            F.col("seen.fetch_id").alias("last_fetch_id"),
+            F.col("seen.started_at").alias("last_seen_at"),
+            F.col("absent.fetch_id").alias("absent_fetch_id"),
+            F.col("absent.started_at").alias("absent_at"),
+        )
+    )
+
+
+def unknown_courier_matches(raw_deliveries: DataFrame, raw_couriers: DataFrame) -> DataFrame:
+    """Each unlisted courier id among the valid raw deliveries, with the rows and the amount that it holds up.
+
+    `match_count` listed ids equal it apart from case and surrounding spaces. If that is exactly one, it is the
+    `suggested_id`; the others wait for the courier list to catch up.
+    """
+    listed = listed_couriers(raw_couriers).table
+    folded_id = F.lower(F.trim("courier_id"))
+    spellings = listed.groupBy(folded_id.alias("folded_id")).agg(
+        F.count("*").alias("match_count"), F.when(F.count("*") == 1, F.min("courier_id")).alias("suggested_id")
+    )
+    return (
+        without_nulls(valid_deliveries(raw_deliveries), "courier_id")
+        .groupBy("courier_id")
+        .agg(F.count("*").alias("row_count"), total_or_zero("sum_delivery").alias("amount_sum"))
+        .join(listed, "courier_id", "left_anti")
+        .join(spellings, folded_id == F.col("folded_id"), "left")
+        .fillna({"match_count": 0})
+        .drop("folded_id")
+    )
+
+
 def layer_reconciliation(raw_deliveries: DataFrame, raw_couriers: DataFrame) -> DataFrame:
     """Account for each load window's raw deliveries as unreadable, invalid, orphan, repeated or loaded.
 
@@ -79,7 +135,7 @@ def layer_reconciliation(raw_deliveries: DataFrame, raw_couriers: DataFrame) ->
         (F.count("*") - count("loaded")).alias("raw_rows"),
         count("delivery_unreadable").alias("unreadable_rows"),
         count(*(rule.name for rule in DELIVERY_RULES)).alias("invalid_rows"),
-        count("courier_exists").alias("orphan_rows"),
+        count(UNKNOWN_COURIER).alias("orphan_rows"),
         (count("accepted") - count("loaded")).alias("repeated_rows"),
         count("loaded").alias("loaded_rows"),
         total_or_zero("sum_delivery").alias("loaded_amount"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,6 +28,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._child(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def total_size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._system.getContentSummary(self._as_path(self.path)).getLength()
+
     def file_sizes(self) -> Iterator[int]:
         """The size of every file at or under the path. Folders are listed only as far as the caller reads."""
         return self._sizes(self._system.getFileStatus(self._as_path(self.path)))
@@ -44,14 +49,6 @@ class Folder:
         self._system.mkdirs(self._child(name))
         return f"{self.path}/{name}"
 
-    def make_temporary_folder(self, name: str) -> str:
-        """Create a subfolder that did not exist before, to be removed when the application ends."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        path = self.make_folder(name)
-        self._system.deleteOnExit(self._child(name))
-        return path
-
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry; an existing target is an error."""
         if self.exists(new_name):
@@ -69,3 +66,17 @@ class Folder:
 
     def _child(self, name: str) -> JavaObject:
         return self._as_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, which is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        self._own_path = self._as_path(self.path)
+        self._system.mkdirs(self._own_path)
+        self._system.deleteOnExit(self._own_path)
+
+    def remove(self) -> None:
+        self._system.delete(self._own_path, True)
+        self._system.cancelDeleteOnExit(self._own_path)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from haulbook.sources.files import Folder
+from haulbook.sources.files import TemporaryFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them as Parquet and reading them back.
 
     Unlike a checkpoint, the result can be read column by column and has a true size for the planner.
-    The files are removed when the application ends.
+    The files are removed when the enclosing `scratch_scope` ends, or else when the application does.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark)).make_temporary_folder(f"haulbook/scratch-{uuid4().hex}")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/haulbook")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -45,3 +52,17 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block has materialized when it ends, so that a long-lived application does not fill the folder.
+
+    Rows that were materialized inside cannot be read afterwards. Published tables are not affected.
+    """
+    with ExitStack() as cleanup:
+        token = _cleanup.set(cleanup)
+        try:
+            yield
+        finally:
+            _cleanup.reset(token)

@@ -38,10 +38,10 @@ def append_rows(transaction: Transaction, table: Table, rows: DataFrame) -> None
     _refuse_any(table, list(_row_breaches(transaction, table, transaction.append(table, rows))))
 
 
-def append_if_absent(transaction: Transaction, table: Table, rows: DataFrame, key: list[str]) -> None:
-    """Append one row for each `key` that is not stored yet, so that a replay adds nothing."""
+def append_if_absent(transaction: Transaction, table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Append and return one row for each `key` that is not stored yet, so that a replay adds nothing."""
     transaction.create_missing(table)
-    transaction.append(table, absent_from(rows.dropDuplicates(key), transaction.read(table), key))
+    return transaction.append(table, absent_from(rows.dropDuplicates(key), transaction.read(table), key))
 
 
 def append_with_window(transaction: Transaction, table: Table, payloads: DataFrame, full_month: bool = False) -> None:

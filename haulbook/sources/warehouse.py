@@ -11,10 +11,10 @@ A warehouse has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
-from itertools import accumulate, chain
+from dataclasses import asdict, dataclass
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,19 +22,34 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.rows import conform_to_schema, with_surrogate_key
 from haulbook.sources.files import Folder
+from haulbook.sources.parquet import read_parquet
 from haulbook.tables import Table
 
 _MANIFESTS = "_manifests"
 _LOAD = "load=v"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Spark reads no less than this per task, and counts as much again for opening a file.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class MissingTable(LookupError):
     """The warehouse or input folder has no such table."""
 
 
+@dataclass
+class TableEntry:
+    """What the manifest says about a table.
+
+    Its rows last changed in version `changed_in`, and since version `replaced_in` it has only gained rows.
+    `last_id` is the highest id given out, or None while nobody has looked it up in a cloned table.
+    """
+
+    columns: dict[str, str]
+    partition_by: Sequence[str]
+    paths: list[str]
+    last_id: int | None
+    replaced_in: int
+    changed_in: int
+
+
 class Snapshot:
     """One version of the warehouse. `marks` holds the progress that jobs published along with their data."""
 
@@ -43,43 +58,41 @@ class Snapshot:
         self.version = version
         self._folder = folder
         manifest = json.loads(folder.read_text(_manifest_name(version))) if version else {}
-        self.marks: dict[str, int | str] = manifest.get("marks", {})
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self.marks: dict[str, Any] = manifest.get("marks", {})
+        self._entries = {name: TableEntry(**entry) for name, entry in manifest.get("tables", {}).items()}
 
     def has(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._entries
+
+    def entry(self, table: Table) -> TableEntry:
+        if not self.has(table):
+            raise MissingTable(f"{self._folder.path} has no table {table.name}")
+        return self._entries[table.name]
 
     def tables(self) -> dict[str, Table]:
         """Every table by name, with the columns and layout that it was stored with."""
         return {
-            name: Table(name, entry["columns"], partition_by=tuple(entry["partition_by"]))
-            for name, entry in self._tables.items()
+            name: Table(name, entry.columns, partition_by=tuple(entry.partition_by))
+            for name, entry in self._entries.items()
         }
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet folders that hold the table in this version."""
-        return list(self._entry(table)["paths"])
+        return list(self.entry(table).paths)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, with the schema that it was stored with."""
-        return self._read(table, self.paths(table))
+    def read(self, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its `paths`, with the schema that it was stored with."""
+        entry = self.entry(table)
+        stored = Table(table.name, entry.columns, spread_by=table.spread_by)
+        options = {"basePath": f"{self._folder.path}/{table.name}"} if entry.partition_by else {}
+        return read_parquet(self.spark, stored, entry.paths if paths is None else paths, **options)
 
     def last_id(self, table: Table) -> int:
         """The highest id that a serial table has given out. Only a cloned table has to be scanned for it."""
-        entry = self._entry(table)
-        if entry["last_id"] is None:
-            entry["last_id"] = self.read(table).agg(F.zeroifnull(F.max("id"))).first()[0]
-        return entry["last_id"]
-
-    def _entry(self, table: Table) -> dict:
-        if not self.has(table):
-            raise MissingTable(f"{self._folder.path} has no table {table.name}")
-        return self._tables[table.name]
-
-    def _read(self, table: Table, paths: list[str]) -> DataFrame:
-        stored = replace(self.tables()[table.name], spread_by=table.spread_by)
-        options = {"basePath": f"{self._folder.path}/{table.name}"} if stored.partition_by else {}
-        return _read_paths(self.spark, stored, paths, **options)
+        entry = self.entry(table)
+        if entry.last_id is None:
+            entry.last_id = self.read(table).agg(F.zeroifnull(F.max("id"))).first()[0]
+        return entry.last_id
 
 
 class Transaction(Snapshot):
@@ -88,9 +101,13 @@ class Transaction(Snapshot):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, spark: SparkSession, folder: Folder, latest_version: int) -> None:
+        super().__init__(spark, folder, latest_version)
+        self.version = latest_version + 1
+
     def clear(self, table: Table) -> None:
         """Make the table exist, empty, with its declared schema."""
-        self._set(table, [], last_id=0)
+        self._start_anew(table, [], last_id=0)
 
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
@@ -102,33 +119,39 @@ class Transaction(Snapshot):
 
         The files are shared, which is safe because the warehouse never changes a file.
         """
-        self._set(table, [Folder(self.spark, path).path for path in paths], last_id=None)
+        self._start_anew(table, [Folder(self.spark, path).path for path in paths], last_id=None)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and return them as written."""
-        self._set(table, *self._write(table, rows, last_id=0))
+        self._start_anew(table, *self._write(table, rows, last_id=0))
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written."""
-        return self.replace_partitions(table, rows, [])
-
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Sequence]) -> DataFrame:
-        """Drop the given partitions, each a tuple of partition values, add `rows` and return them as written."""
+        self.create_missing(table)
+        entry = self.entry(table)
+        added, entry.last_id = self._write(table, rows, self.last_id(table) if table.serial else 0)
+        entry.paths += added
+        entry.changed_in = self.version
+        return self.read(table, added)
+
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Sequence]) -> None:
+        """Drop the given partitions, each a tuple of partition values, and add `rows`."""
         self.create_missing(table)
         dropped = tuple(_partition_suffix(table, values) for values in partitions)
         kept = [path for path in self.paths(table) if not path.endswith(dropped)]
         added, last_id = self._write(table, rows, self.last_id(table) if table.serial else 0)
-        self._set(table, kept + added, last_id)
-        return self._read(table, added)
-
-    def _set(self, table: Table, paths: list[str], last_id: int | None) -> None:
-        self._tables[table.name] = {
-            "columns": table.columns,
-            "partition_by": table.partition_by,
-            "paths": paths,
-            "last_id": last_id,
-        }
+        self._start_anew(table, kept + added, last_id)
+
+    def merge_folders(self, table: Table, paths: Collection[str]) -> None:
+        """Copy some of the table's folders into one that takes their place. No row or id changes."""
+        merged, _ = self._write(table, self.read(table, sorted(paths)).hint("rebalance"), last_id=0)
+        self.entry(table).paths = [path for path in self.paths(table) if path not in paths] + merged
+
+    def _start_anew(self, table: Table, paths: list[str], last_id: int | None) -> None:
+        self._entries[table.name] = TableEntry(
+            table.columns, table.partition_by, paths, last_id, replaced_in=self.version, changed_in=self.version
+        )
 
     def _write(self, table: Table, rows: DataFrame, last_id: int) -> tuple[list[str], int]:
         """Write rows to a new folder. Returns its partitions' paths and the highest id given out so far."""
@@ -138,7 +161,7 @@ class Transaction(Snapshot):
             rows = rows.hint("rebalance", *table.partition_by)
         if table.serial:
             rows = with_surrogate_key(rows, last_id).observe(numbering, F.max("id").alias("last_id"))
-        load = f"{table.name}/{_LOAD}{self.version + 1}-{uuid4().hex}"
+        load = f"{table.name}/{_LOAD}{self.version}-{uuid4().hex}"
         rows = conform_to_schema(rows.select(*table.columns), table.columns)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._folder.path}/{load}")
         if table.serial:
@@ -149,10 +172,10 @@ class Transaction(Snapshot):
         return [f"{self._folder.path}/{name}" for name in written], last_id
 
     def _publish(self) -> None:
-        manifest = {"tables": self._tables, "marks": self.marks}
+        manifest = {"tables": {name: asdict(entry) for name, entry in self._entries.items()}, "marks": self.marks}
         draft = f"{_MANIFESTS}/_draft-{uuid4().hex}"
         self._folder.write_text(draft, json.dumps(manifest, indent=1))
-        self._folder.rename(draft, _manifest_name(self.version + 1))
+        self._folder.rename(draft, _manifest_name(self.version))
 
 
 class Warehouse:
@@ -186,12 +209,12 @@ class Warehouse:
 
         The number is published with the data, so a retry after any stop applies the batch exactly once.
         """
-        last = self.snapshot().marks.get(job, -1)
-        if batch_no < last:
-            raise ValueError(f"{job} offers batch {batch_no}, but batch {last} is already published")
-        if batch_no == last:
+        if self.snapshot().marks.get(job) == batch_no:
             return False
         with self.transaction() as transaction:
+            last = transaction.marks.get(job, -1)
+            if batch_no <= last:
+                raise ValueError(f"{job} offers batch {batch_no}, but batch {last} is already published")
             change(transaction)
             transaction.marks[job] = batch_no
         return True
@@ -201,11 +224,17 @@ class Warehouse:
         if keep_versions < 1:
             raise ValueError("the latest version must be kept")
         latest = self._latest_version()
-        kept = [Snapshot(self.spark, self._folder, version) for version in range(latest, 0, -1)[:keep_versions]]
-        paths = (path for version in kept for table in version.tables().values() for path in version.paths(table))
-        used = {tuple(path.removeprefix(f"{self.root}/").split("/")[:2]) for path in paths}
-        loads = ((table, load) for table in self._folder.names_in(".") for load in self._folder.names_in(table))
-        return [f"{self.root}/{'/'.join(load)}" for load in loads if load[1].startswith(_LOAD) and load not in used]
+        used = set()
+        for version in range(max(1, latest - keep_versions + 1), latest + 1):
+            kept = Snapshot(self.spark, self._folder, version)
+            for table in kept.tables().values():
+                used.update(part for path in kept.paths(table) for part in path.split("/"))
+        return [
+            f"{self.root}/{table}/{load}"
+            for table in self._folder.names_in(".")
+            for load in self._folder.names_in(table)
+            if load.startswith(_LOAD) and load not in used
+        ]
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so the latest is found in a few probes however many there are."""
@@ -219,44 +248,10 @@ class Warehouse:
         return version
 
 
-def input_paths(spark: SparkSession, folder: str, table: Table) -> list[str]:
-    """Where an input folder keeps a table: in `<table name>.parquet`, unless the folder is itself a warehouse."""
-    name = f"{table.name}.parquet"
-    if Folder(spark, folder).exists(name):
-        return [f"{folder}/{name}"]
-    return Warehouse(spark, folder).snapshot().paths(table)
-
-
-def scan_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read an unpartitioned table of an input folder with its declared schema."""
-    return _read_paths(spark, table, input_paths(spark, folder, table))
-
-
-def _read_paths(spark: SparkSession, table: Table, paths: list[str], **options: str) -> DataFrame:
-    if not paths:
-        return conform_to_schema(spark.range(0).limit(0).select(), table.columns)
-    rows = spark.read.schema(table.ddl).options(**options).parquet(*paths).select(*table.columns)
-    return _spread_if_small(rows, table, paths)
-
-
 def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:012d}.json"
 
 
-def _spread_if_small(rows: DataFrame, table: Table, paths: list[str]) -> DataFrame:
-    """Deal out a table of JSON text that Spark would read with fewer tasks than there are cores.
-
-    A few compressed megabytes take seconds to parse. Anything larger is left where it is.
-    """
-    if not table.spread_by:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = chain.from_iterable(Folder(rows.sparkSession, path).file_sizes() for path in paths)
-    if any(tasks >= cores for tasks in accumulate(size // _SMALLEST_SPLIT_BYTES + 1 for size in sizes)):
-        return rows
-    return rows.repartition(cores, table.spread_by)
-
-
 def _partition_suffix(table: Table, values: Sequence) -> str:
     return "".join(
         f"/{column}={_NULL_PARTITION if value is None else value}"

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.periods import second_number
 from haulbook.sources.files import Folder
+from haulbook.sources.inputs import scan_table
 from haulbook.sources.scratch import new_path
-from haulbook.sources.warehouse import Warehouse, scan_table
+from haulbook.sources.warehouse import Warehouse
 from haulbook.streaming.landing import StreamSink, watch
 from haulbook.tables import TIME, Table
 

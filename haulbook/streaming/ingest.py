@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulbook.functions.parsing import UNROUNDED_MONEY
 from haulbook.operators.json_text import count_elements
 from haulbook.operators.merge import merge_by_key
 from haulbook.operators.paging import PAGE_KEY, SIGHTING_ORDER, courier_sightings, page_records
 from haulbook.operators.payloads import (
     DELIVERY_IDENTITY,
+    IDENTITY_COLUMNS,
     distinct_deliveries,
     listed_couriers,
     refused,
@@ -23,15 +23,11 @@ from haulbook.session import run_together
 from haulbook.sources.sinks import append_if_absent, append_with_window
 from haulbook.sources.warehouse import Snapshot, Transaction
 from haulbook.streaming.landing import StreamSink
-from haulbook.tables import COURIERS, DELIVERIES, DELIVERY_PAGES, RAW_COURIERS, RAW_DELIVERIES, TIME, Table
+from haulbook.tables import COURIERS, DELIVERY_PAGES, RAW_COURIERS, RAW_DELIVERIES, TIME, Table
 
 BAD_REPLIES = Table("delivery_pages_quarantine", DELIVERY_PAGES.columns)
 # Keeps the unrounded money as well, which is needed to recognise a repeat.
-LIVE_DELIVERIES = Table(
-    "live_deliveries",
-    {"id": "bigint", **{name: DELIVERIES.columns.get(name, UNROUNDED_MONEY) for name in DELIVERY_IDENTITY}},
-    serial=True,
-)
+LIVE_DELIVERIES = Table("live_deliveries", {"id": "bigint", **IDENTITY_COLUMNS}, serial=True)
 LAST_SIGHTINGS = Table(
     "courier_last_sightings",
     {**COURIERS.columns, "fetched_at": TIME, "fetch_id": "bigint", "page_offset": "bigint", "pos": "int"},

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.sources.scratch import scratch_scope
 from haulbook.sources.warehouse import Transaction, Warehouse
 from haulbook.tables import Table
 
@@ -54,7 +55,9 @@ class StreamSink:
 
         def publish(batch: DataFrame, batch_no: int) -> None:
             self._claim(name)
-            if not self.warehouse.apply_once(name, batch_no, lambda transaction: apply(transaction, batch)):
+            with scratch_scope():
+                applied = self.warehouse.apply_once(name, batch_no, lambda transaction: apply(transaction, batch))
+            if not applied:
                 # Spark saves a batch's state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
 

@@ -16,6 +16,8 @@ TOTAL = "decimal(24,2)"
 RATING = "decimal(14,3)"
 TIME = "timestamp_ntz"
 
+WORST_RATE, BEST_RATE = 0, 5
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -35,8 +37,8 @@ class Table:
 
     `key` is unique and never null. A table with a `parent` has a column named like the parent's key,
     whose non-null values must exist there. A `serial` table gets its `id` when it is written.
-    `partition_by` names integer or date columns. A table of JSON text names a column to `spread_by` when
-    it is too small to keep all cores busy with parsing.
+    `partition_by` names columns of integers, dates or plain words. A table of JSON text names a column to
+    `spread_by` when it is too small to keep all cores busy with parsing.
     """
 
     name: str
@@ -55,7 +57,8 @@ class Table:
     @property
     def quarantine(self) -> Table:
         """Where raw rows go that were offered to this table and refused."""
-        return Table(f"{self.name}_quarantine", {"id": "bigint", "reason": "string", "workflow_value": "string"})
+        columns = {"id": "bigint", "reason": "string", "workflow_value": "string"}
+        return Table(f"{self.name}_quarantine", columns, partition_by=("reason",))
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class Feed:
 
 AMOUNT_POSITIVE = Rule("amount_positive", "sum_delivery", lambda amount: amount > 0)
 TIP_NON_NEGATIVE = Rule("tip_non_negative", "tip_sum", lambda tip: tip >= 0)
-RATING_RANGE = Rule("rating_range", "rate", lambda rate: rate.between(0, 5))
+RATING_RANGE = Rule("rating_range", "rate", lambda rate: rate.between(WORST_RATE, BEST_RATE))
 DELIVERY_RULES = (AMOUNT_POSITIVE, TIP_NON_NEGATIVE, RATING_RANGE)
 
 _PAGE_COLUMNS = {"fetch_id": "bigint", "page_offset": "bigint", "fetched_at": TIME, "reply": "string"}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -38,6 +39,8 @@ class Tariff:
         terms = [self.unassigned_pay, *(term for band in self.bands for term in (band.share, band.floor))]
         if any(term is None or term < 0 or term * 100 % 1 for term in terms):
             raise ValueError("shares must be whole percents and floors whole cents, none of them negative")
+        if not (0 <= self.fee_share <= 1 and 0 <= self.tip_share <= 1):
+            raise ValueError("the fee share and the tip share must lie between 0 and 1")
 
     @classmethod
     def of(cls, *bands: tuple[str | None, str, str], **terms: str) -> Tariff:
@@ -50,6 +53,16 @@ class Tariff:
             **{name: Decimal(value) for name, value in terms.items()},
         )
 
+    @classmethod
+    def from_json(cls, text: str) -> Tariff:
+        """Read an object that names this class's fields, with `bands` as a list of objects. Numbers stay exact."""
+        terms = json.loads(text, parse_float=Decimal, parse_int=Decimal)
+        try:
+            bands = tuple(Band(**{"below": None, **band}) for band in terms["bands"])
+            return cls(**{**terms, "bands": bands})
+        except (KeyError, TypeError) as error:
+            raise ValueError(f"not a tariff: {error!r}") from error
+
     @property
     def tiers(self) -> tuple[Band, ...]:
         """Every way to pay an order, by tier number: 0 for no courier, then the bands from 1."""

@@ -53,6 +53,12 @@ def publish(warehouse: Warehouse, contents: Mapping[Table, Iterable[Mapping | tu
             transaction.replace(table, frame(warehouse.spark, table, rows).coalesce(1))
 
 
+def append(warehouse: Warehouse, table: Table, rows: Iterable[Mapping | tuple]) -> None:
+    """Add the given rows to a table, unchecked."""
+    with warehouse.transaction() as transaction:
+        transaction.append(table, frame(warehouse.spark, table, rows).coalesce(1))
+
+
 def write_table(folder: Path, table: Table, rows: Iterable[Mapping | tuple]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(table.columns, rows), folder / f"{table.name}.parquet")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from haulbook.cli import main
 from haulbook.queries.catalog import QUERIES
 from haulbook.streaming.totals import DAILY_TOTALS
-from haulbook.tables import DELIVERIES, LEDGER
-from tests.support import assert_same_rows, delivery, sql_rows, write_table
+from haulbook.tables import COURIER_PAGES, DELIVERIES, DELIVERY_PAGES, FEEDS, LEDGER, ORDERS
+from tests.support import append, assert_same_rows, compact, delivery, publish, sql_rows, values, write_table
 
 
 def test_from_saved_replies_to_the_payment_list(spark, warehouse, awkward_folder, tmp_path, capsys, caplog):
@@ -35,6 +37,51 @@ def test_from_saved_replies_to_the_payment_list(spark, warehouse, awkward_folder
     assert unused.startswith(f"{warehouse.root}/{LEDGER.name}/")
 
 
+def test_an_incremental_run_under_a_tariff_file(spark, warehouse, tmp_path):
+    def command(*arguments):
+        return main([*arguments, "--warehouse", warehouse.root])
+
+    tariff = tmp_path / "tariff.json"
+    tariff.write_text('{"bands": [{"below": 4.5, "share": 0.07, "floor": 1}, {"share": 0.29, "floor": 1}]}')
+    publish(warehouse, {ORDERS: [], **{feed.pages: [] for feed in FEEDS}})
+    append(warehouse, COURIER_PAGES, [(1, 0, datetime(2024, 3, 1), '[{"_id":"a"}]')])
+    for fetch_id, rate, pay in [(1, 5, 29), (2, 3, 14)]:
+        reply = compact([{"courier_id": "a", "order_ts": "2024-02-02 12:00:00", "sum": 100, "rate": rate}])
+        append(warehouse, DELIVERY_PAGES, [(fetch_id, 0, datetime(2024, 3, fetch_id), reply)])
+        assert command("run", "--run-id", str(fetch_id), "--incremental", "--tariff", str(tariff)) == 0
+        assert values(warehouse.read(LEDGER), "courier_order_sum") == [pay]
+
+    output = ["--output", str(tmp_path / "payments"), "--format", "csv"]
+    assert main(["query", "settle_previous_month", warehouse.root, "--as-of", "2024-03-05", *output]) == 0
+    assert values(spark.read.csv(output[1], header=True), "payment_date") == ["2024-03-10"]
+
+    for name in ["compact", "upsert-couriers", "merge-corrections", "replay-held", "name-history", "delete-unlisted"]:
+        assert command(name) == 0
+    assert {"current_deliveries", "held_deliveries", "courier_name_history"} < set(warehouse.snapshot().tables())
+    assert warehouse.read(DELIVERIES).count() == 2
+    assert command("truncate", "dds_couriers") == 0
+    assert warehouse.read(DELIVERIES).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "{",
+        "[]",
+        "{}",
+        '{"bands": [{"share": 0.1}]}',
+        '{"bands": [{"share": "ten", "floor": 1}]}',
+        '{"bands": [{"share": 0.1, "floor": 1}], "tip_share": 95}',
+        '{"bands": [{"share": 0.1, "floor": 1}], "tips": 0.9}',
+    ],
+)
+def test_a_faulty_tariff_file_is_refused(tmp_path, capsys, text):
+    (tmp_path / "tariff.json").write_text(text)
+    with pytest.raises(SystemExit):
+        main(["build-ledger", "--warehouse", str(tmp_path), "--tariff", str(tmp_path / "tariff.json")])
+    assert "tariff.json: " in capsys.readouterr().err
+
+
 def test_a_stream_takes_what_has_landed_and_returns(warehouse, tmp_path):
     write_table(tmp_path / DELIVERIES.name, DELIVERIES, [delivery("order", "2023-01-01", "a")])
     folders = ["--warehouse", warehouse.root, "--landing", str(tmp_path), "--checkpoint", str(tmp_path / "progress")]
@@ -48,5 +95,8 @@ def test_dates_and_layers_are_never_guessed(arguments):
         main(arguments)
 
 
-def test_every_query_says_what_it_returns():
+def test_every_query_says_what_it_returns(capsys):
     assert "courier_ledger" in QUERIES and all(query.__doc__ for query in QUERIES.values())
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert set(QUERIES) <= set(capsys.readouterr().out.split())

@@ -13,8 +13,8 @@ from haulbook.plans.corrections import CURRENT_DELIVERIES, HELD_DELIVERIES, RELE
 from haulbook.plans.detail import LOAD_VIOLATIONS, RENAMED_COURIERS, append_detail, build_detail, build_detail_strict
 from haulbook.sources.warehouse import Transaction, Warehouse
 from haulbook.tables import (
-    COURIER_PAGES,
     COURIERS,
+    COURIER_PAGES,
     DELIVERIES,
     LAYERS,
     LEDGER,
@@ -117,7 +117,8 @@ def test_an_append_leaves_stored_rows_alone_and_numbers_above_them(dirty):
 
 
 def test_merging_couriers_again_changes_nothing(dirty):
-    assert_same_rows(corrections.upsert_couriers(dirty), [("a", "Anna", None, "inserted"), ("b", None, "Bo", "updated")])
+    merged = corrections.upsert_couriers(dirty)
+    assert_same_rows(merged, [("a", "Anna", None, "inserted"), ("b", None, "Bo", "updated")])
     assert set(values(corrections.upsert_couriers(dirty), "merge_action")) == {"unchanged"}
     assert_same_rows(dirty.read(COURIERS), [("a", "Anna"), ("b", None)])
     assert reasons(dirty, COURIERS) == {11: "courier_key_null", 12: "courier_json"}
@@ -125,7 +126,8 @@ def test_merging_couriers_again_changes_nothing(dirty):
 
 def test_corrections_merge_once_and_survive_a_failed_merge(dirty, monkeypatch):
     merged = corrections.merge_delivery_corrections(dirty)
-    assert_same_rows(merged.select("order_id", "tip_sum", "merge_action"), [("o1", 7, "updated"), ("o2", 0, "inserted")])
+    actions = merged.select("order_id", "tip_sum", "merge_action")
+    assert_same_rows(actions, [("o1", 7, "updated"), ("o2", 0, "inserted")])
     expected_reasons = {10: "delivery_unreadable", 11: "amount_positive", 51: "stored_order_key_null"}
     assert reasons(dirty, CURRENT_DELIVERIES) == expected_reasons
     assert set(values(corrections.merge_delivery_corrections(dirty), "merge_action")) == {"unchanged"}

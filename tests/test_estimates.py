@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulbook.queries import reports
 from haulbook.reports.audit import delivery_audit_sample
 from haulbook.reports.sketches import approx_heavy_couriers
-from haulbook.sources.warehouse import scan_table
+from haulbook.sources.inputs import scan_table
 from haulbook.tables import DELIVERIES
 from tests.support import sql_rows, values
 

@@ -12,12 +12,22 @@ import pytest
 
 from haulbook.operators.paging import Paging, scan_paged_list, scan_paged_window
 from haulbook.plans.ingest import FETCH_LOG, MALFORMED_ORDERS, fetch_feeds, import_orders, load_raw
+from haulbook.plans.maintenance import reset_tables
 from haulbook.queries.trial import trial_warehouse
 from haulbook.reports.orders import order_summaries
 from haulbook.sources import service
 from haulbook.sources.documents import export_documents, scan_documents
-from haulbook.sources.warehouse import scan_table
-from haulbook.tables import COURIER_FEED, COURIER_PAGES, DELIVERY_PAGES, FEEDS, LAYERS, ORDERS, RAW_COURIERS
+from haulbook.sources.inputs import scan_table
+from haulbook.tables import (
+    COURIER_FEED,
+    COURIER_PAGES,
+    DELIVERY_FEED,
+    DELIVERY_PAGES,
+    FEEDS,
+    LAYERS,
+    ORDERS,
+    RAW_COURIERS,
+)
 from tests.support import assert_same_rows, compact, frame, sql_rows, values
 
 POLLED = datetime(2024, 3, 10, 9)
@@ -82,6 +92,25 @@ def test_troubled_fetches_are_reported_and_one_fetch_can_be_loaded_alone(spark,
     assert "couriers fetch 4 may have lost records" in caplog.text
 
 
+def test_a_loaded_fetch_is_replayed_only_if_that_could_add_something(spark, warehouse):
+    def load(pages, order_count, page_size=2):
+        """The number of payloads that were appended, and the fetches that were replayed."""
+        saved = {DELIVERY_FEED: frame(spark, DELIVERY_PAGES, pages)}
+        appended = load_raw(warehouse, saved, february_orders(spark, order_count), paging=Paging(page_size))
+        replayed = warehouse.read(FETCH_LOG).where(f"loaded_in = {warehouse.snapshot().version}")
+        return appended.count(), values(replayed, "fetch_id")
+
+    late_page, *pages = [*saved_pages(1, 3, 2), *saved_pages(2, 5, 2)]
+    assert load(pages, order_count=2, page_size=3) == (2, [1, 2])
+    assert load(pages, order_count=2) == (2, [1, 2])
+    assert load(pages * 2, order_count=2) == (0, [])
+    pages += [late_page, *saved_pages(0, 1, 2)]
+    assert load(pages, order_count=2) == (4, [0, 1])
+    assert load(pages, order_count=4) == (1, [0, 1, 2])
+    reset_tables(warehouse, ["raw"])
+    assert load(pages, order_count=4) == (9, [0, 1, 2])
+
+
 def test_ids_ascend_with_arrival_and_a_rerun_adds_nothing(spark, awkward_folder):
     warehouse = trial_warehouse(spark, awkward_folder, *LAYERS["raw"])
     pages = {feed: scan_table(spark, awkward_folder, feed.pages) for feed in FEEDS}

@@ -16,7 +16,7 @@ from haulbook.models.low_rating import LowRatingModel, ranking_quality
 from haulbook.models.segments import FEATURES, courier_segments, segment_profiles
 from haulbook.models.tips import TipModel, tip_errors
 from haulbook.queries import models
-from haulbook.sources.warehouse import scan_table
+from haulbook.sources.inputs import scan_table
 from haulbook.tables import DELIVERIES
 from tests.support import assert_same_rows, delivery, frame, numbered, run_sql, sql_rows, values
 
@@ -45,7 +45,8 @@ def test_later_tips_do_not_change_predictions(spark, awkward_folder, tmp_path):
     tip = F.when(F.col("order_ts") < date(2023, 4, 1), F.col("tip_sum")).otherwise(9999)
     altered = scan_table(spark, awkward_folder, DELIVERIES).withColumn("tip_sum", tip)
     altered.write.parquet(str(tmp_path / f"{DELIVERIES.name}.parquet"))
-    first, second = (models.tip_model(spark, each).drop("tip_sum").collect() for each in (awkward_folder, str(tmp_path)))
+    folders = [awkward_folder, str(tmp_path)]
+    first, second = (models.tip_model(spark, folder).drop("tip_sum").collect() for folder in folders)
     assert_same_rows(first, second)
     assert all(0 <= row.predicted_tip < math.inf for row in first)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from haulbook.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from haulbook.operators.payloads import valid_deliveries
 from haulbook.operators.pricing import priced_months
 from haulbook.queries import reports
-from haulbook.sources.scratch import materialize, shared_folder
-from haulbook.sources.warehouse import scan_table
+from haulbook.session import run_together
+from haulbook.sources.inputs import scan_table
+from haulbook.sources.scratch import materialize, scratch_scope, shared_folder
 from haulbook.tables import DELIVERIES, RAW_DELIVERIES
 from tests.support import settings
 
@@ -65,6 +68,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_materialized_in_it(spark):
+    before = materialize(spark.range(1))
+    with pytest.raises(KeyboardInterrupt), scratch_scope():
+        inside = [materialize(spark.range(2)), *run_together(spark, [lambda: materialize(spark.range(3))])]
+        files = [Path(urlparse(path).path) for rows in inside for path in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise KeyboardInterrupt
+    assert not any(file.parent.exists() for file in files)
+    assert (before.count(), materialize(spark.range(4)).count()) == (1, 4)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

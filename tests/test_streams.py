@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -130,6 +131,14 @@ def test_a_stream_that_lost_its_progress_stops_instead_of_skipping_or_doubling_r
     assert values(warehouse.read(shifts.SHIFTS), "row_count") == [1]
 
 
+def test_a_batch_leaves_no_intermediate_results_behind(spark, warehouse, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("haulbook/scratch-*"))
+    Rig("shifts", warehouse, tmp_path).take(DELIVERIES, [delivery("order", "2023-01-01", "a")])
+    assert set(shared.glob("haulbook/scratch-*")) == before
+    assert warehouse.read(shifts.SHIFTS).count() == 1
+
+
 def test_a_late_delivery_joins_two_shifts_across_a_month_end(warehouse, tmp_path):
     rig = Rig("shifts", warehouse, tmp_path)
     times = ["2023-01-31 22:00:00", "2023-02-01 02:00:00", "2023-02-01 04:00:00.000001"]

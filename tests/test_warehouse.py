@@ -6,8 +6,9 @@ from datetime import datetime
 
 import pytest
 
-from haulbook.plans.maintenance import delete_cascade, reset_tables, truncate_cascade
+from haulbook.plans.maintenance import compact_tables, delete_cascade, reset_tables, truncate_cascade
 from haulbook.queries import maintenance
+from haulbook.sources.inputs import input_paths, scan_table
 from haulbook.sources.sinks import (
     ConstraintViolation,
     append_if_absent,
@@ -16,9 +17,9 @@ from haulbook.sources.sinks import (
     full_refresh,
     upsert,
 )
-from haulbook.sources.warehouse import MissingTable, Warehouse, input_paths, scan_table
+from haulbook.sources.warehouse import MissingTable, Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES, TIME, WAREHOUSE_TABLES, Table
-from tests.support import assert_same_rows, delivery, frame, numbered, publish, raw_rows, values, write_table
+from tests.support import append, assert_same_rows, delivery, frame, numbered, publish, raw_rows, values, write_table
 
 NOON = "2023-05-01 12:00:00"
 MONTHLY = Table("monthly", {"name": "string", "month": "int", "amount": "int"}, partition_by=("month",))
@@ -132,6 +133,22 @@ def test_an_upsert_rewrites_only_its_partitions_and_matches_null_keys(spark, war
     assert [path.rpartition("/")[2] for path in warehouse.snapshot().paths(MONTHLY) if path in before] == ["month=11"]
 
 
+def test_compaction_merges_small_folders_and_changes_no_row(stocked):
+    for name in "xy":
+        append(stocked, DELIVERIES, [delivery(name, NOON, "a")])
+        append(stocked, MONTHLY, [(name, 1, 1), (name, None, 1)])
+    append(stocked, MONTHLY, [("z", 2, 1)])
+    before = stocked.snapshot()
+    assert compact_tables(stocked, small_bytes=1) == {}
+    assert compact_tables(stocked) == {DELIVERIES.name: 3, MONTHLY.name: 4}
+    assert compact_tables(stocked) == {}
+    after = stocked.snapshot()
+    for table in (DELIVERIES, MONTHLY):
+        assert_same_rows(after.read(table), before.read(table))
+    assert set(before.paths(MONTHLY)) & set(after.paths(MONTHLY)) == {before.paths(MONTHLY)[-1]}
+    assert after.last_id(DELIVERIES) == before.last_id(DELIVERIES)
+
+
 def test_a_delete_takes_only_the_deliveries_of_stored_couriers(spark, stocked):
     keys = frame(spark, COURIERS, zip(["a", "a", "stranger", None]))
     for _ in range(2):
