@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,11 +56,13 @@ def check_unique(stored: DataFrame, incoming: DataFrame, column: str) -> DataFra
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows, which have an `id`, whose non-null key is not in the parent."""
     keys = Lookup.of(parent.select(key).distinct(), key)
-    return keys.join_to(child.where(F.col(key).isNotNull()), "left_anti")
+    return keys.flag_missing(child, "_orphan").where("_orphan").drop("_orphan")
 
 
 def check_value_rules(rows: DataFrame, rules: Sequence[Rule] = DELIVERY_RULES) -> DataFrame:
     """One row per row and broken rule, with its `rule_name` and `bad_value`. All rules share one scan."""
-    breaches = explode_labels(rows, "rule_name", {rule.name: rule.broken() for rule in rules})
+    # This filter reaches the file scan, which skips every block whose minimum and maximum keep the rules.
+    offenders = rows.where(reduce(or_, (~rule.holds(F.col(rule.column)) for rule in rules)))
+    breaches = explode_labels(offenders, "rule_name", {rule.name: rule.broken() for rule in rules})
     values = (F.when(F.col("rule_name") == rule.name, F.col(rule.column).cast(MONEY)) for rule in rules)
     return breaches.withColumn("bad_value", F.coalesce(*values))

@@ -27,16 +27,28 @@ def size_in_memory(rows: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with at most one row per `key` and a measured size, ready to be joined to a larger one."""
+    """A stored table with at most one row per `key` and a measured size, ready to be joined to a larger one.
+
+    `key_counts`, if it is known, has the `count` of each key in that larger table.
+    """
 
     table: DataFrame
     key: str
     size_bytes: int
+    key_counts: DataFrame | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, key: str) -> Lookup:
+    def of(cls, table: DataFrame, key: str, counted_in: str | None = None) -> Lookup:
+        """Store and measure a table.
+
+        If it was aggregated from the rows that it will be joined to, name the column that they are `counted_in`.
+        That column is not joined, but shows the hot keys without another pass over the rows.
+        """
         stored, measured = materialize_and_measure(table, size=size_in_memory(table))
-        return cls(stored, key, measured["size"])
+        if counted_in is None:
+            return cls(stored, key, measured["size"])
+        key_counts = stored.select(key, F.col(counted_in).alias("count"))
+        return cls(stored.drop(counted_in), key, measured["size"], key_counts)
 
     def join_to(self, rows: DataFrame, how: str = "left", spread_by: str = "id") -> DataFrame:
         """`rows.join(table, key, how)` for an inner, left, semi or anti join.
@@ -44,9 +56,10 @@ class Lookup:
         A table within the broadcast limit is broadcast and the rows do not move. Beyond it both sides
         are shuffled, and the rows of a hot key are dealt over several tasks by their `spread_by` value.
         """
-        if self.size_bytes <= _broadcast_limit(rows.sparkSession):
+        if _can_broadcast(rows.sparkSession, self.size_bytes):
             return rows.join(F.broadcast(self.table), self.key, how)
-        hot = F.broadcast(_hot_keys(rows, self.key))
+        key_counts = rows.groupBy(self.key).count() if self.key_counts is None else self.key_counts
+        hot = F.broadcast(_hot_keys(key_counts, self.key))
         is_hot = F.col(self.key).eqNullSafe(F.col("_hot_key"))
         salts = F.coalesce("_salts", F.lit(1))
         dealt = rows.join(hot, is_hot, "left").select(
@@ -57,45 +70,82 @@ class Lookup:
         )
         return dealt.join(repeated.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
+    def flag_missing(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add `name`: whether a row, which has an `id`, has a non-null key that the table lacks.
+
+        A table beyond the broadcast limit is compared with the rows' distinct keys, and only the missing keys
+        are joined back. Those are usually few, so that the rows still do not move.
+        """
+        if _can_broadcast(rows.sparkSession, self.size_bytes):
+            present = F.broadcast(self.table.select(self.key, F.lit(False).alias(name)))
+            return rows.join(present, self.key, "left").withColumn(name, F.coalesce(name, F.isnotnull(self.key)))
+        keys = without_nulls(rows, self.key).select(self.key).distinct()
+        missing = keys.join(self.table, self.key, "left_anti").withColumn(name, F.lit(True))
+        return Lookup.of(missing, self.key).join_to(rows).withColumn(name, F.isnotnull(name))
+
 
 def rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key occurs twice or more. Only the key is shuffled to find them."""
     keyed = without_nulls(rows, key)
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return Lookup.of(repeated, key).join_to(keyed, "left_semi")
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1)
+    return Lookup.of(repeated, key, counted_in="count").join_to(keyed, "left_semi")
+
 
+def absent_from(rows: DataFrame, stored: DataFrame, key: list[str], recent_by: str | None = None) -> DataFrame:
+    """The rows, distinct on `key`, whose key is not stored. Null equals null, and whole keys are always compared.
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The rows, distinct on `key`, whose key is not stored. Null equals null.
+    The history is far larger than a batch, so the aim is not to shuffle it. The batch's key hashes are broadcast
+    to filter it where it lies. If they are too many, they are first cut down to those that the history has too.
 
-    A routine batch is tiny beside the history. If its key hashes fit the broadcast limit they filter
-    the history where it lies, and only likely matches are shuffled. Whole keys are always compared.
+    A large batch may consist mostly of repeats, as when a month is fetched again. If those are to be found among
+    the stored rows from the batch's lowest `recent_by` value on, that part is compared first.
     """
+    spark, key_hash = rows.sparkSession, F.xxhash64(*key)
     rows, measured = materialize_and_measure(rows, count=F.count("*"))
-    if measured["count"] * _BYTES_PER_FIELD <= _broadcast_limit(rows.sparkSession):
-        hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
-        stored = stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    hashes = rows.select(key_hash.alias("_hash"))
+    if not _can_broadcast(spark, measured["count"] * _BYTES_PER_FIELD):
+        if recent_by:
+            recent, older = _split_at_lowest(stored, rows, recent_by)
+            return absent_from(filter_by_keys(rows, recent, key, "left_anti"), older, key)
+        shared = hashes.join(stored.select(key_hash.alias("_hash")).distinct(), "_hash", "left_semi")
+        hashes, measured = materialize_and_measure(shared, count=F.count("*"))
+    if _can_broadcast(spark, measured["count"] * _BYTES_PER_FIELD):
+        stored = stored.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
     return filter_by_keys(rows, stored, key, "left_anti")
 
 
 def filter_by_keys(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> DataFrame:
-    """A semi or anti join in which null equals null and repeated keys of `others` collapse first."""
-    keys = others.select(F.struct(*key).alias("_key")).distinct()
-    return rows.join(keys, F.struct(*key) == F.col("_key"), how)
+    """A semi or anti join in which null equals null and repeated keys of `others` collapse first.
+
+    The key's hash leads the join, because payloads that all begin alike are slow to sort by their text.
+    Equal values of different types hash differently, so the key must have the same types on both sides.
+    """
+    if rows.select(*key).dtypes != others.select(*key).dtypes:
+        raise TypeError(f"the key {key} has different types on the two sides")
+    key_hash, whole_key = F.xxhash64(*key), F.struct(*key)
+    keys = others.select(key_hash.alias("_hash"), whole_key.alias("_key")).distinct()
+    return rows.join(keys, [key_hash == F.col("_hash"), whole_key == F.col("_key")], how)
+
+
+def _split_at_lowest(stored: DataFrame, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows from the lowest value among `rows` on, by a filter that reaches the file scan, and the rest."""
+    lowest = rows.agg(F.min(column).cast("string")).first()[0]
+    is_recent = F.col(column) >= F.lit(lowest).cast(rows.schema[column].dataType)
+    return stored.where(is_recent), stored.where(is_recent.isNull() | ~is_recent)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def _hot_keys(key_counts: DataFrame, key: str) -> DataFrame:
     """Keys that would unbalance the shuffle partitions, with the number of salts that evens them out.
 
-    Each holds more than `1 / slots` of the rows, so there are fewer than `slots` of them.
+    Each holds more than `1 / slots` of the rows with repeated keys, so there are fewer than `slots` of them.
     """
-    slots = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts, measured = materialize_and_measure(rows.groupBy(key).count(), total=F.sum("count"))
+    slots = _SALTS_PER_PARTITION * int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated, measured = materialize_and_measure(key_counts.where(F.col("count") > 1), total=F.sum("count"))
     rows_per_slot = (measured["total"] or 0) // slots + 1
-    return counts.where(F.col("count") > rows_per_slot).select(
+    return repeated.where(F.col("count") > rows_per_slot).select(
         F.col(key).alias("_hot_key"), F.ceil(F.col("count") / rows_per_slot).alias("_salts")
     )
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+def _can_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

@@ -3,9 +3,12 @@
 `from_json` alone is not enough for a raw layer whose identity is the exact text: it ignores whatever
 follows the first value, and it respells fractional numbers by passing them through a double.
 
-* To reject trailing text, the input is parsed inside an envelope that must end on a closing marker.
-* To keep spellings, every scalar is first wrapped in a marked array ("shielded") and unwrapped after
-  parsing. That costs more than the parse, so it is done only for rows where it could make a difference.
+* To reject trailing text, the input is parsed as the first element of an array, and the second element
+  must be a closing marker that was put right behind it.
+* To keep spellings, every number and string value is first wrapped in a marked array ("shielded"), which
+  the parser copies as it is, and unwrapped afterwards. With `§` for the mark, `{"a": 1.50, "b": "x"}` is
+  parsed as `{"a": ["§1.50",""], "b": ["§","x"]}`. That costs more than the parse itself, so it is done
+  only for the rows where it could make a difference.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from haulbook.operators.rows import evaluate_once, first_label
 _MARK = "\ufdd0"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# All quantifiers that can meet long text are possessive, so that no pattern backtracks.
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# From where the last match ended: (1) punctuation, keywords and keys, then (2) a string's body or (3) a number.
 _NEXT_SCALAR = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:"({_STRING_BODY})"|([-+.\deE]++))'
+# (1) A shielded string with its quotes, or (2) a shielded number.
 _SHIELDED_SCALAR = rf'\["{_MARK}(?:",("{_STRING_BODY}")|([^"]++)","")\]'
 _SHIELD = f'["{_MARK}'
 _STRING_SHIELD = f'["{_MARK}"'
@@ -60,6 +66,7 @@ def extract_fields(
 
     as_written = F.zip_with(
         values(parsed),
+        # Passing the second parse to a function evaluates it once, instead of once per key.
         F.transform(F.array(F.from_json(_shield(text), schema)), values)[0],
         lambda plain, shielded: F.when(shielded.startswith(_STRING_SHIELD), plain).otherwise(_unshield(shielded)),
     )

@@ -66,7 +66,7 @@ def readable_deliveries(raw: DataFrame) -> DataFrame:
 
 def known_couriers(couriers: DataFrame) -> Lookup:
     """Prepare a table with one row per `courier_id` for `screen_deliveries`."""
-    return Lookup.of(couriers.select("courier_id", F.lit(True).alias("courier_known")), "courier_id")
+    return Lookup.of(couriers.select("courier_id"), "courier_id")
 
 
 def listed_couriers(raw_couriers: DataFrame) -> Lookup:
@@ -79,7 +79,7 @@ def delivery_faults(check_courier: bool) -> dict[str, Column]:
     readable = F.col("readable")
     faults = {"delivery_unreadable": ~readable} | {rule.name: readable & rule.broken() for rule in DELIVERY_RULES}
     if check_courier:
-        faults[UNKNOWN_COURIER] = readable & F.col("courier_id").isNotNull() & F.col("courier_known").isNull()
+        faults[UNKNOWN_COURIER] = readable & F.col("courier_unknown")
     return faults
 
 
@@ -87,7 +87,7 @@ def screen_deliveries(raw: DataFrame, couriers: Lookup | None = None) -> DataFra
     """Parse deliveries and test their values and, given `known_couriers`, their courier."""
     rows = parse_deliveries(raw)
     if couriers is not None:
-        rows = couriers.join_to(rows)
+        rows = couriers.flag_missing(rows, "courier_unknown")
     return rows.withColumn("reason", first_label(delivery_faults(check_courier=couriers is not None)))
 
 

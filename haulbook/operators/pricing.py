@@ -118,8 +118,11 @@ def order_payout(
     Adds `pay_share`, the unrounded `pay` and `floor_applied`, and for fast sums the integers `pay_units`
     and `base_units` (amount times share, 0 if either is missing).
     """
-    ratings = courier_rating(deliveries if history is None else history, tariff)
-    tiers = Lookup.of(ratings.select("courier_id", "tier"), "courier_id")
+    if history is None:
+        ratings = courier_rating(deliveries, tariff).select("courier_id", "tier", "row_count")
+        tiers = Lookup.of(ratings, "courier_id", counted_in="row_count")
+    else:
+        tiers = Lookup.of(courier_rating(history, tariff).select("courier_id", "tier"), "courier_id")
     base = by_tier(tariff, base_units)[F.col("tier")]
     floor = by_tier(tariff, lambda band: F.lit(floor_units(band)))[F.col("tier")]
     return (

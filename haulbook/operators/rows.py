@@ -16,10 +16,11 @@ def conform_to_schema(
     rows: DataFrame, columns: Mapping[str, str], renames: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Rename, then select and cast to the given columns. Columns that the rows lack are null."""
-    rows = rows.withColumnsRenamed(dict(renames or {}))
-    present = set(rows.columns)
-    return rows.select(
-        *((F.col(name) if name in present else F.lit(None)).cast(kind).alias(name) for name, kind in columns.items())
+    if renames:
+        rows = rows.withColumnsRenamed(dict(renames))
+    sources = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items())
     )
 
 

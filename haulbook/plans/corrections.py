@@ -22,16 +22,16 @@ from haulbook.operators.payloads import (
     valid_deliveries,
 )
 from haulbook.operators.rows import union_all
-from haulbook.plans.detail import screen_once
+from haulbook.plans.detail import replace_with_quarantine, screen_once
 from haulbook.session import run_together
 from haulbook.sources.scratch import materialize
-from haulbook.sources.sinks import full_refresh
 from haulbook.sources.warehouse import Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES, TIME, Table
 
 _DELIVERY_COLUMNS = {name: DELIVERIES.columns[name] for name in DELIVERY_VALUES}
 _CORRECTABLE = [name for name in DELIVERY_VALUES if name != "order_id"]
 
+COURIER_CHANGES = Table("courier_changes", {**COURIERS.columns, "previous_name": "string", "merge_action": "string"})
 CURRENT_DELIVERIES = Table("current_deliveries", {**_DELIVERY_COLUMNS, "merge_action": "string"})
 HELD_DELIVERIES = Table("held_deliveries", {"id": "bigint", **_DELIVERY_COLUMNS})
 RELEASED_DELIVERIES = Table("released_deliveries", {**HELD_DELIVERIES.columns, "released_at": TIME})
@@ -51,18 +51,16 @@ COURIER_NAME_HISTORY = Table(
 def upsert_couriers(warehouse: Warehouse) -> DataFrame:
     """Merge the latest raw payload of each courier into the courier table, so that a rename updates its row.
 
-    Nobody is deleted. Returns every courier with their `previous_name` and `merge_action`.
+    Nobody is deleted. Returns `COURIER_CHANGES`: every courier with their `previous_name` and `merge_action`.
     """
     with warehouse.transaction() as transaction:
         transaction.create_missing(COURIERS)
         screened = screen_once(screen_couriers(transaction.read(RAW_COURIERS)), RAW_COURIERS)
-        merged = materialize(
-            merge_by_key(transaction.read(COURIERS), latest_couriers(screened), "courier_id", ["couriers_name"])
-        )
-        full_refresh(transaction, COURIERS, merged)
-        transaction.replace(COURIERS.quarantine, refused(screened))
-    previous_name = F.col("previous.couriers_name").alias("previous_name")
-    return merged.select("courier_id", "couriers_name", previous_name, "merge_action")
+        merged = merge_by_key(transaction.read(COURIERS), latest_couriers(screened), "courier_id", ["couriers_name"])
+        previous_name = F.col("previous.couriers_name")
+        changes = transaction.replace(COURIER_CHANGES, merged.withColumn("previous_name", previous_name))
+        replace_with_quarantine(transaction, COURIERS, changes, screened)
+    return changes
 
 
 def merge_delivery_corrections(warehouse: Warehouse) -> DataFrame:

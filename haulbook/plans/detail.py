@@ -88,8 +88,9 @@ def append_detail(warehouse: Warehouse) -> None:
     """
     with warehouse.transaction() as transaction:
         transaction.create_missing(COURIERS, DELIVERIES)
-        offered = known_couriers(transaction.read(COURIERS)).join_to(screen_couriers(transaction.read(RAW_COURIERS)))
-        reason = F.coalesce("reason", F.when(F.col("courier_known"), "courier_already_stored"))
+        stored = known_couriers(transaction.read(COURIERS))
+        offered = stored.flag_missing(screen_couriers(transaction.read(RAW_COURIERS)), "is_new")
+        reason = F.coalesce("reason", F.when(~F.col("is_new"), "courier_already_stored"))
         couriers = screen_once(offered.withColumn("reason", reason), RAW_COURIERS)
         append_rows(transaction, COURIERS, latest_couriers(couriers))
         deliveries = screen_against(transaction.read(RAW_DELIVERIES), transaction.read(COURIERS))
@@ -107,7 +108,7 @@ def rebuild_restaurants(warehouse: Warehouse) -> DataFrame:
     """Replace the restaurant table alone with one numbered row per distinct name, and return it."""
     with warehouse.transaction() as transaction:
         screened = screen_once(screen_restaurants(transaction.read(RAW_RESTAURANTS)), RAW_RESTAURANTS)
-        _replace_with_quarantine(transaction, RESTAURANTS, distinct_restaurants(screened), screened)
+        replace_with_quarantine(transaction, RESTAURANTS, distinct_restaurants(screened), screened)
     return warehouse.read(RESTAURANTS)
 
 
@@ -143,18 +144,15 @@ def replace_lists(transaction: Transaction, restaurants: DataFrame, couriers: Da
     run_together(
         transaction.spark,
         [
-            lambda: _replace_with_quarantine(transaction, RESTAURANTS, distinct_restaurants(restaurants), restaurants),
-            lambda: _replace_with_quarantine(transaction, COURIERS, latest_couriers(couriers), couriers),
+            lambda: replace_with_quarantine(transaction, RESTAURANTS, distinct_restaurants(restaurants), restaurants),
+            lambda: replace_with_quarantine(transaction, COURIERS, latest_couriers(couriers), couriers),
             lambda: transaction.replace(RENAMED_COURIERS, _renamed(couriers)),
         ],
     )
 
 
-def _replace_deliveries(transaction: Transaction, screened: DataFrame) -> None:
-    _replace_with_quarantine(transaction, DELIVERIES, _delivery_rows(screened), screened)
-
-
-def _replace_with_quarantine(transaction: Transaction, table: Table, rows: DataFrame, screened: DataFrame) -> None:
+def replace_with_quarantine(transaction: Transaction, table: Table, rows: DataFrame, screened: DataFrame) -> None:
+    """Replace a table with rows made from screened ones, and its quarantine with those that were refused."""
     run_together(
         transaction.spark,
         [
@@ -164,6 +162,10 @@ def _replace_with_quarantine(transaction: Transaction, table: Table, rows: DataF
     )
 
 
+def _replace_deliveries(transaction: Transaction, screened: DataFrame) -> None:
+    replace_with_quarantine(transaction, DELIVERIES, _delivery_rows(screened), screened)
+
+
 def _delivery_rows(screened: DataFrame) -> DataFrame:
     return conform_to_schema(distinct_deliveries(screened), DELIVERIES.columns)
 

@@ -12,7 +12,7 @@ from haulbook.operators.paging import STANDARD_PAGING, PagedScan, Paging
 from haulbook.plans import ingest
 from haulbook.plans.ledger import PAYMENT_DAY
 from haulbook.queries.trial import for_each_feed, trial_warehouse
-from haulbook.reports import raw_layer
+from haulbook.reports import fetches, raw_layer
 from haulbook.sources.inputs import scan_table
 from haulbook.tables import COURIER_FEED, DELIVERIES, DELIVERY_FEED, FEEDS, LAYERS, ORDERS, RESTAURANT_FEED, Feed
 
@@ -66,14 +66,14 @@ def fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
     orders = scan_table(spark, folder, ORDERS)
 
     def audit(feed: Feed) -> DataFrame:
-        return raw_layer.fetch_audit(scan_table(spark, folder, feed.pages), orders if feed.windowed else None)
+        return fetches.fetch_audit(scan_table(spark, folder, feed.pages), orders if feed.windowed else None)
 
     return for_each_feed(spark, audit)
 
 
-def withdrawn_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders that the service once listed for a month but no longer does, and that are still paid."""
-    return raw_layer.withdrawn_orders(scan_table(spark, folder, DELIVERY_FEED.pages), scan_table(spark, folder, ORDERS))
+def fetch_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that the service added, changed or withdrew between two fetches of the same month."""
+    return fetches.fetch_differences(scan_table(spark, folder, DELIVERY_FEED.pages), scan_table(spark, folder, ORDERS))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

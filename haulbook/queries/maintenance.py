@@ -40,8 +40,6 @@ def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = trial_warehouse(spark, folder, RAW_COURIERS, COURIERS, DELIVERIES)
     maintenance.delete_unlisted_couriers(warehouse)
     published = warehouse.snapshot()
-    return (
-        known_couriers(published.read(COURIERS))
-        .join_to(published.read(DELIVERIES))
-        .select("id", "order_id", "courier_id", "sum_delivery", F.isnotnull("courier_known").alias("courier_stored"))
-    )
+    remaining = known_couriers(published.read(COURIERS)).flag_missing(published.read(DELIVERIES), "courier_unknown")
+    courier_stored = F.isnotnull("courier_id") & ~F.col("courier_unknown")
+    return remaining.select("id", "order_id", "courier_id", "sum_delivery", courier_stored.alias("courier_stored"))

@@ -1,7 +1,7 @@
 -- uses: priced_deliveries, pay_bands
 -- The numbers of ratings are found by trying one count after another.
 WITH couriers AS (
-    SELECT courier_id, delivery.tier, points, ratings, own.low, own.high,
+    SELECT courier_id, delivery.tier, coalesce(points, 0) AS points, ratings, own.low, own.high,
            sum(greatest(sum_delivery * above.pay_share, above.pay_floor)) - sum(pay) AS gain,
            sum(pay) - sum(greatest(sum_delivery * below.pay_share, below.pay_floor)) AS loss
     FROM priced_deliveries AS delivery

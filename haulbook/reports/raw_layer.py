@@ -1,4 +1,4 @@
-"""What arrived, what was left behind and what changed, told from saved pages and raw payloads."""
+"""What arrived, what was left behind and what changed, told from the raw payloads."""
 
 from __future__ import annotations
 
@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.money import total_or_zero
-from haulbook.functions.periods import month_number, month_of, previous_month_window
-from haulbook.operators.joins import Lookup, rows_of_repeated_keys
-from haulbook.operators.json_text import explode_key_types, extract_fields
+from haulbook.functions.periods import month_number, month_of
+from haulbook.operators.joins import rows_of_repeated_keys
+from haulbook.operators.json_text import explode_key_types
 from haulbook.operators.ordering import OrderedGroups
-from haulbook.operators.paging import STANDARD_PAGING, Paging, page_slots, scan_paged_window, walk_fetches
 from haulbook.operators.payloads import (
     DELIVERY_IDENTITY,
     UNKNOWN_COURIER,
@@ -43,54 +42,6 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def fetch_audit(pages: DataFrame, orders: DataFrame | None, paging: Paging = STANDARD_PAGING) -> DataFrame:
-    """How each fetch of a feed ended, and how many of its saved records it read and left unread.
-
-    `orders` sets the page budget of a windowed feed; pass None for a list.
-    """
-    slots = materialize(page_slots(pages, paging))
-    fetches = Lookup.of(walk_fetches(slots, orders, paging), "fetch_id")
-    records = F.zeroifnull("record_count")
-    read = F.sum(F.when(paging.was_read(), records).otherwise(0))
-    return (
-        fetches.join_to(slots, "inner", spread_by="page_offset")
-        .groupBy("fetch_id", "page_budget", "outcome", "pages_read")
-        .agg(read.alias("records_read"), (F.sum(records) - read).alias("records_unread"))
-    )
-
-
-def withdrawn_orders(delivery_pages: DataFrame, orders: DataFrame, paging: Paging = STANDARD_PAGING) -> DataFrame:
-    """Orders that a fetch listed for a load window, but that the window's latest complete fetch no longer lists.
-
-    The raw layer never forgets a payload, so a delivery that the service has taken back is still paid. Only a
-    complete fetch proves an absence; an order that any later fetch read again is not reported.
-    """
-    scan = scan_paged_window(delivery_pages, orders, paging)
-    latest_fetch = F.max(F.struct("started_at", "fetch_id"))
-    last_seen = (
-        extract_fields(scan.records, "workflow_value", ["order_id"])
-        .groupBy("from_date", F.col("fields.order_id").alias("order_id"))
-        .agg(latest_fetch.alias("seen"))
-    )
-    from_date, _ = previous_month_window("started_at", paging.full_month)
-    complete = scan.fetches.where(F.col("outcome") == "complete")
-    last_complete = Lookup.of(
-        complete.groupBy(from_date.alias("from_date")).agg(latest_fetch.alias("absent")), "from_date"
-    )
-    return (
-        last_complete.join_to(without_nulls(last_seen, "order_id"), "inner", spread_by="order_id")
-        .where(F.col("seen") < F.col("absent"))
-        .select(
-            "from_date",
-            "order_id",
-            F.col("seen.fetch_id").alias("last_fetch_id"),
-            F.col("seen.started_at").alias("last_seen_at"),
-            F.col("absent.fetch_id").alias("absent_fetch_id"),
-            F.col("absent.started_at").alias("absent_at"),
-        )
-    )
-
-
 def unknown_courier_matches(raw_deliveries: DataFrame, raw_couriers: DataFrame) -> DataFrame:
     """Each unlisted courier id among the valid raw deliveries, with the rows and the amount that it holds up.
 

@@ -23,6 +23,10 @@ _SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run or a stream's batch generates more than the default 100 classes, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session brings jars of its own, so all can share one class loader and the code compiled under it.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

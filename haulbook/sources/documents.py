@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 # The document store's keys for the columns that it names differently.
 _DOCUMENT_KEYS = {"order_id": "_id", "order_date": "date"}
 _MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Extended JSON wraps ids, exact numbers and UTC times in an object, such as {"$date": "2024-02-01T10:00:00Z"}.
+_TYPED_VALUE = r'\{\s*+"\$(?:oid|numberDecimal|date)"\s*+:\s*+"([^"\\Z]*+)Z?"\s*+\}'
 # Spark drops the commas of a quoted decimal, and so would read "1,5" as 15.
 _MONEY_WITH_COMMA = r'"(?:price|order_cost)"\s*+:\s*+"[^",]*+,'
 
@@ -39,14 +41,20 @@ def scan_documents(spark: SparkSession, folder: str) -> DocumentScan:
     """Read an export with the declared order schema, parsing it once.
 
     A line is malformed unless it is blank or exactly one document that fits the schema and has a key.
+    Ids, money and times may be written as in relaxed Extended JSON; such a time is kept as UTC's wall clock.
     Spark's JSON file reader is not used, because it skips whatever follows a line's first value.
     """
     schema = ", ".join(f"{_DOCUMENT_KEYS.get(name, name)} {kind}" for name, kind in ORDERS.columns.items())
     text, document = F.col("value"), F.col("document")
-    texts = spark.read.text(folder).where(text.rlike(r"\S")).withColumn("file", F.col("_metadata.file_path"))
-    is_malformed = document["_id"].isNull() | text.rlike(_MONEY_WITH_COMMA)
+    plain = F.when(text.contains('"$'), F.regexp_replace(text, _TYPED_VALUE, '"$1"')).otherwise(text)
+    texts = (
+        spark.read.text(folder)
+        .where(text.rlike(r"\S"))
+        .withColumns({"file": F.col("_metadata.file_path"), "plain": plain})
+    )
+    is_malformed = document["_id"].isNull() | F.col("plain").rlike(_MONEY_WITH_COMMA)
     lines, measured = materialize_and_measure(
-        parse_object(texts, "value", StructType.fromDDL(schema), "document").select(
+        parse_object(texts, "plain", StructType.fromDDL(schema), "document").select(
             *(document[_DOCUMENT_KEYS.get(name, name)].alias(name) for name in ORDERS.columns),
             "file",
             F.when(is_malformed, text).alias("line"),

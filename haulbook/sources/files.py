@@ -69,7 +69,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a random name, which is removed on request or when the application ends."""
+    """A new folder with a random name. It is removed at the end of a `with` block, or else of the application."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
@@ -77,6 +77,9 @@ class TemporaryFolder(Folder):
         self._system.mkdirs(self._own_path)
         self._system.deleteOnExit(self._own_path)
 
-    def remove(self) -> None:
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
         self._system.delete(self._own_path, True)
         self._system.cancelDeleteOnExit(self._own_path)

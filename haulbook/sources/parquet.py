@@ -17,15 +17,15 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str], **options: str) -> DataFrame:
     """The rows of the given files or folders, with the table's columns. No paths give an empty table.
 
-    A few compressed megabytes of JSON take seconds to parse, so a table that has a `spread_by` column and
-    would not keep all cores busy is dealt out to them. Anything larger is left where it is.
+    A few compressed megabytes of JSON take seconds to parse, so a table that `holds_json` and would not keep
+    all cores busy is dealt out to them. Anything larger is left where it is.
     """
     if not paths:
         return conform_to_schema(spark.range(0).limit(0).select(), table.columns)
     rows = spark.read.schema(table.ddl).options(**options).parquet(*paths).select(*table.columns)
     cores = spark.sparkContext.defaultParallelism
-    if table.spread_by and not _has_splits(spark, paths, cores):
-        return rows.repartition(cores, table.spread_by)
+    if table.holds_json and not _has_splits(spark, paths, cores):
+        return rows.repartition(cores)
     return rows
 
 

@@ -33,6 +33,11 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/haulbook/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared one, for files that are of no use once the application ends."""
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/haulbook")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them as Parquet and reading them back.
 
@@ -40,9 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     The files are removed when the enclosing `scratch_scope` ends, or else when the application does.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/haulbook")
+    folder = temporary_folder(spark)
     if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
+        cleanup.enter_context(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 

@@ -38,10 +38,16 @@ def append_rows(transaction: Transaction, table: Table, rows: DataFrame) -> None
     _refuse_any(table, list(_row_breaches(transaction, table, transaction.append(table, rows))))
 
 
-def append_if_absent(transaction: Transaction, table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Append and return one row for each `key` that is not stored yet, so that a replay adds nothing."""
+def append_if_absent(
+    transaction: Transaction, table: Table, rows: DataFrame, key: list[str], recent_by: str | None = None
+) -> DataFrame:
+    """Append and return one row for each `key` that is not stored yet, so that a replay adds nothing.
+
+    `recent_by` only makes the search for stored keys cheaper; see `absent_from`.
+    """
     transaction.create_missing(table)
-    return transaction.append(table, absent_from(rows.dropDuplicates(key), transaction.read(table), key))
+    offered = _with_key_types(table, rows, key).dropDuplicates(key)
+    return transaction.append(table, absent_from(offered, transaction.read(table), key, recent_by))
 
 
 def append_with_window(transaction: Transaction, table: Table, payloads: DataFrame, full_month: bool = False) -> None:
@@ -51,7 +57,7 @@ def append_with_window(transaction: Transaction, table: Table, payloads: DataFra
     """
     from_date, to_date = previous_month_window("requested_at", full_month)
     stamped = payloads.withColumns({"from_date": from_date, "to_date": to_date})
-    append_if_absent(transaction, table, stamped, ["workflow_value"])
+    append_if_absent(transaction, table, stamped, ["workflow_value"], recent_by="from_date")
 
 
 def upsert(
@@ -65,7 +71,7 @@ def upsert(
     if not transaction.paths(table):
         transaction.replace(table, rows)
         return
-    outdated = rows if outdated is None else outdated
+    outdated = _with_key_types(table, rows if outdated is None else outdated, key)
     stored, partitions = transaction.read(table), [()]
     if table.partition_by:
         # Partitions are calendar months, so this list stays short at any volume.
@@ -75,6 +81,10 @@ def upsert(
     transaction.replace_partitions(table, union_all([kept, rows]), partitions)
 
 
+def _with_key_types(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.withColumns({name: F.col(name).cast(table.columns[name]) for name in key})
+
+
 def _in_partitions(table: Table, partitions: list[Row]) -> Column:
     def literal(values: tuple) -> Column:
         named = zip(table.partition_by, values, strict=True)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from haulbook.operators.rows import conform_to_schema, with_surrogate_key
 from haulbook.sources.files import Folder
 from haulbook.sources.parquet import read_parquet
+from haulbook.sources.scratch import scratch_scope
 from haulbook.tables import Table
 
 _MANIFESTS = "_manifests"
@@ -83,7 +84,7 @@ class Snapshot:
     def read(self, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its `paths`, with the schema that it was stored with."""
         entry = self.entry(table)
-        stored = Table(table.name, entry.columns, spread_by=table.spread_by)
+        stored = Table(table.name, entry.columns, holds_json=table.holds_json)
         options = {"basePath": f"{self._folder.path}/{table.name}"} if entry.partition_by else {}
         return read_parquet(self.spark, stored, entry.paths if paths is None else paths, **options)
 
@@ -199,10 +200,12 @@ class Warehouse:
         """Publish every change made in the block when it ends, or none of them if it raises.
 
         Raises `FileExistsError` instead of publishing if another writer has published in the meantime.
+        The block is a `scratch_scope`: what is to be read after it must be written to a table.
         """
-        transaction = Transaction(self.spark, self._folder, self._latest_version())
-        yield transaction
-        transaction._publish()
+        with scratch_scope():
+            transaction = Transaction(self.spark, self._folder, self._latest_version())
+            yield transaction
+            transaction._publish()
 
     def apply_once(self, job: str, batch_no: int, change: Callable[[Transaction], object]) -> bool:
         """Publish a job's numbered batch unless it was the last one published. Returns whether it ran.

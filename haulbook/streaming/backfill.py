@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.periods import second_number
-from haulbook.sources.files import Folder
 from haulbook.sources.inputs import scan_table
-from haulbook.sources.scratch import new_path
+from haulbook.sources.scratch import new_path, temporary_folder
 from haulbook.sources.warehouse import Warehouse
 from haulbook.streaming.landing import StreamSink, watch
 from haulbook.tables import TIME, Table
@@ -30,18 +29,18 @@ def backfill(
     is started afresh from its saved progress. Every row lands exactly once.
     """
     spark = warehouse.spark
-    folder = Folder(spark, new_path(spark, "backfill"))
-    landings = {table: folder.make_folder(f"landing/{table.name}") for table in arrival}
-    for table, column in arrival.items():
-        rows = _with_instalment(scan_table(spark, input_folder, table), column, instalments)
-        rows.write.partitionBy("instalment").parquet(f"{folder.path}/waiting/{table.name}")
-    sink = StreamSink(warehouse, f"{folder.path}/progress")
-    for number in range(instalments):
-        for table in arrival:
-            waiting = f"waiting/{table.name}/instalment={number}"
-            if folder.exists(waiting):
-                folder.rename(waiting, f"landing/{table.name}/{number}")
-        job(*(watch(spark, landing, table) for table, landing in landings.items()), sink).awaitTermination()
+    with temporary_folder(spark) as folder:
+        landings = {table: folder.make_folder(f"landing/{table.name}") for table in arrival}
+        for table, column in arrival.items():
+            rows = _with_instalment(scan_table(spark, input_folder, table), column, instalments)
+            rows.write.partitionBy("instalment").parquet(f"{folder.path}/waiting/{table.name}")
+        sink = StreamSink(warehouse, new_path(spark, "backfill-progress"))
+        for number in range(instalments):
+            for table in arrival:
+                waiting = f"waiting/{table.name}/instalment={number}"
+                if folder.exists(waiting):
+                    folder.rename(waiting, f"landing/{table.name}/{number}")
+            job(*(watch(spark, landing, table) for table, landing in landings.items()), sink).awaitTermination()
 
 
 def _with_instalment(rows: DataFrame, column: str, instalments: int) -> DataFrame:

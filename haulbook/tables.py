@@ -37,8 +37,8 @@ class Table:
 
     `key` is unique and never null. A table with a `parent` has a column named like the parent's key,
     whose non-null values must exist there. A `serial` table gets its `id` when it is written.
-    `partition_by` names columns of integers, dates or plain words. A table of JSON text names a column to
-    `spread_by` when it is too small to keep all cores busy with parsing.
+    `partition_by` names columns of integers, dates or plain words. A table that `holds_json` takes far
+    longer to parse than to read.
     """
 
     name: str
@@ -48,7 +48,7 @@ class Table:
     rules: tuple[Rule, ...] = ()
     serial: bool = False
     partition_by: tuple[str, ...] = ()
-    spread_by: str | None = None
+    holds_json: bool = False
 
     @property
     def ddl(self) -> str:
@@ -77,7 +77,7 @@ RATING_RANGE = Rule("rating_range", "rate", lambda rate: rate.between(WORST_RATE
 DELIVERY_RULES = (AMOUNT_POSITIVE, TIP_NON_NEGATIVE, RATING_RANGE)
 
 _PAGE_COLUMNS = {"fetch_id": "bigint", "page_offset": "bigint", "fetched_at": TIME, "reply": "string"}
-DELIVERY_PAGES = Table("delivery_pages", _PAGE_COLUMNS, spread_by="page_offset")
+DELIVERY_PAGES = Table("delivery_pages", _PAGE_COLUMNS, holds_json=True)
 COURIER_PAGES = Table("courier_pages", _PAGE_COLUMNS)
 RESTAURANT_PAGES = Table("restaurant_pages", _PAGE_COLUMNS)
 
@@ -100,7 +100,7 @@ _RAW_COLUMNS = {"id": "bigint", "workflow_value": "string"}
 RAW_RESTAURANTS = Table("stg_restaurants", _RAW_COLUMNS, serial=True)
 RAW_COURIERS = Table("stg_couriers", _RAW_COLUMNS, serial=True)
 RAW_DELIVERIES = Table(
-    "stg_deliveries", {**_RAW_COLUMNS, "from_date": TIME, "to_date": TIME}, serial=True, spread_by="id"
+    "stg_deliveries", {**_RAW_COLUMNS, "from_date": TIME, "to_date": TIME}, serial=True, holds_json=True
 )
 
 RESTAURANTS = Table("dds_restaurants", {"id": "bigint", "rest_name": "string"}, serial=True)

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from haulbook.operators.joins import BROADCAST_LIMIT_SETTING
 from haulbook.session import get_spark
 from haulbook.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.support import INPUT_TABLES, settings, write_table
+from tests.support import AS_IF_LARGE, INPUT_TABLES, settings, write_table
 
 
 @pytest.fixture(scope="session")
@@ -58,13 +57,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths that large data takes: nothing is small enough to broadcast or to coalesce."""
-    with settings(
-        spark,
-        {
-            BROADCAST_LIMIT_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -15,11 +15,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.operators.joins import BROADCAST_LIMIT_SETTING
 from haulbook.queries.sql import statement
 from haulbook.sources.warehouse import Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, FEEDS, LAYERS, MONEY, ORDERS, TIME, Table
 
 INPUT_TABLES = (*(feed.pages for feed in FEEDS), ORDERS, *LAYERS["raw"], COURIERS, DELIVERIES)
+# Settings under which small data takes the paths of large data: nothing is broadcast or coalesced.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _ORDER_LINE = pa.struct([("title", pa.string()), ("price", pa.decimal128(14, 2)), ("quantity", pa.int32())])
 _ARROW_TYPES = {

@@ -60,6 +60,12 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(rows):
     assert largest_share(joined, F.spark_partition_id()) < 0.25
 
 
+def test_counts_that_come_with_a_lookup_spread_the_keys_as_well(rows):
+    joined = Lookup.of(rows.groupBy("name").count(), "name", counted_in="count").join_to(rows)
+    assert_same_rows(joined.select(*COLUMNS), rows)
+    assert "count" not in joined.columns and largest_share(joined, F.spark_partition_id()) < 0.25
+
+
 def test_running_totals_and_predecessors_cross_slices(rows, groups):
     ordered = OrderedGroups.of(rows, ["name"], ["id"])
     assert largest_share(ordered.rows, F.col("_slice")) < 0.2

@@ -177,6 +177,19 @@ def test_orders_survive_an_export(spark, awkward_folder, tmp_path):
     assert scan.malformed.isEmpty()
 
 
+def test_extended_json_is_unwrapped_but_not_inside_text(spark, tmp_path):
+    title = '{"$oid": "not an id"}'
+    document = {
+        "_id": {"$oid": "0a"},
+        "date": {"$date": "2023-03-12T02:30:00.125Z"},
+        "restaurant": {"id": {"$oid": "0b"}},
+        "order_items": [{"title": title, "price": {"$numberDecimal": "2.50"}, "quantity": 2}],
+    }
+    (tmp_path / "orders.json").write_text(json.dumps(document))
+    placed, items = datetime(2023, 3, 12, 2, 30, 0, 125000), [(title, Decimal("2.50"), 2)]
+    assert_same_rows(scan_documents(spark, str(tmp_path)).orders, [("0a", placed, ("0b",), items, None, None)])
+
+
 def test_malformed_lines_are_reported_and_not_imported(warehouse, tmp_path, caplog):
     items = '[{"price":2.5,"quantity":3},{"price":2.5,"quantity":3},{"price":9},null]'
     sound = [f'{{"_id":"a","restaurant":{{"id":"r"}},"order_items":{items}}}', '{"_id":"b","order_items":[]}']

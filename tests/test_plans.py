@@ -9,7 +9,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from haulbook.operators.integrity import check_value_rules
+from haulbook.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, absent_from
 from haulbook.operators.payloads import valid_deliveries
 from haulbook.operators.pricing import priced_months
 from haulbook.queries import reports
@@ -17,7 +18,7 @@ from haulbook.session import run_together
 from haulbook.sources.inputs import scan_table
 from haulbook.sources.scratch import materialize, scratch_scope, shared_folder
 from haulbook.tables import DELIVERIES, RAW_DELIVERIES
-from tests.support import settings
+from tests.support import settings, values
 
 
 @pytest.fixture
@@ -55,6 +56,35 @@ def test_a_broadcast_depends_on_the_decoded_size(spark, plan_of, name_length, is
     assert ("SortMergeJoin" not in plan) == is_broadcast
 
 
+def test_rows_stay_in_place_when_a_large_table_lacks_few_of_their_keys(spark, plan_of):
+    rows = spark.range(2000).withColumn("key", F.nullif(F.col("id") % 1000, F.lit(7)))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        flagged = Lookup.of(spark.range(1, 1000).toDF("key"), "key").flag_missing(rows, "is_missing")
+    assert "hashpartitioning" not in plan_of(flagged)
+    assert values(flagged.where("is_missing"), "id") == [0, 1000]
+    assert flagged.where("NOT is_missing").count() == 1998
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "recent_by"),
+    [(2990, 3010, None), (2990, 4000, None), (2000, 3010, "month"), (1990, 4000, "month")],
+    ids=["small batch", "large new batch", "month sent again", "all of these"],
+)
+def test_the_history_is_filtered_where_it_lies(spark, plan_of, first, last, recent_by):
+    month = F.nullif(F.floor(F.col("id") / 1000), F.lit(1))
+    history = spark.range(3000).withColumn("month", month)
+    batch = spark.range(first, last).union(spark.range(1)).withColumn("month", F.lit(2))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        absent = absent_from(batch, history, ["id"], recent_by)
+        assert "BroadcastHashJoin" in plan_of(absent)
+        assert values(absent, "id") == list(range(3000, last))
+
+
+def test_value_rules_reach_the_file_scan(spark, awkward_folder, plan_of):
+    plan = plan_of(check_value_rules(scan_table(spark, awkward_folder, DELIVERIES)))
+    assert "GreaterThan(rate,5)" in plan.partition("PushedFilters")[2]
+
+
 def test_only_json_tables_with_too_few_splits_are_spread(spark, awkward_folder, tmp_path, plan_of):
     small = scan_table(spark, awkward_folder, RAW_DELIVERIES)
     cores = spark.sparkContext.defaultParallelism

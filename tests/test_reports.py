@@ -7,9 +7,10 @@ from decimal import Decimal
 
 from haulbook.operators.paging import Paging
 from haulbook.reports.balances import corrected_ledger, courier_balances
+from haulbook.reports.fetches import fetch_differences
 from haulbook.reports.orders import concurrent_deliveries
 from haulbook.reports.ratings import tier_headroom
-from haulbook.reports.raw_layer import unknown_courier_matches, withdrawn_orders
+from haulbook.reports.raw_layer import unknown_courier_matches
 from haulbook.tables import DELIVERIES, DELIVERY_PAGES, ORDERS, RAW_COURIERS, RAW_DELIVERIES
 from haulbook.tariff import Tariff
 from tests.support import assert_same_rows, compact, delivery, frame, numbered, raw_rows
@@ -73,11 +74,14 @@ def test_only_a_single_lookalike_is_suggested(spark):
     )
 
 
-def test_only_a_complete_fetch_of_the_same_window_proves_a_withdrawal(spark):
-    def page(fetch_id, month, *orders):
-        return fetch_id, 0, datetime(2024, month, fetch_id), compact([{"order_id": order} for order in orders])
+def test_only_complete_fetches_of_the_same_window_are_compared(spark):
+    def page(fetch_id, month, **tips):
+        records = [{"order_id": order, "tip_sum": tip} for order, tip in tips.items()]
+        return fetch_id, 0, datetime(2024, month, fetch_id), compact(records)
 
-    full = page(3, 3, "back", "x", "y", "z")
-    pages = [page(1, 3, "kept", "gone", "back"), page(2, 3, "kept"), full, page(4, 4)]
-    withdrawn = withdrawn_orders(frame(spark, DELIVERY_PAGES, pages), frame(spark, ORDERS, []), Paging(page_size=4))
-    assert_same_rows(withdrawn.select("order_id", "last_fetch_id", "absent_fetch_id"), [("gone", 1, 2)])
+    capped, next_month = page(2, 3, w=0, x=0, y=0, z=0), page(5, 4, other=0)
+    pages = [page(1, 3, kept=0, gone=0, tipped=0), capped, page(3, 3, kept=0, tipped=5, late=0), page(4, 3), next_month]
+    found = fetch_differences(frame(spark, DELIVERY_PAGES, pages * 2), frame(spark, ORDERS, []), Paging(page_size=4))
+    expected = [(1, 3, "gone", "withdrawn"), (1, 3, "tipped", "changed"), (1, 3, "late", "added")]
+    expected += [(3, 4, order, "withdrawn") for order in ("kept", "tipped", "late")]
+    assert_same_rows(found.drop("from_date"), expected)

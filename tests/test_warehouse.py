@@ -93,6 +93,15 @@ def test_a_clone_grows_without_touching_its_source(spark, warehouse, tmp_path):
     assert len(set(values(grown, "id"))) == 5
 
 
+def test_a_stored_key_is_recognised_when_it_is_offered_in_another_type(spark, warehouse):
+    publish(warehouse, {MONTHLY: [("a", 1, 1)]})
+    offer = frame(spark, {**MONTHLY.columns, "month": "bigint"}, [("a", 1, 2)])
+    with warehouse.transaction() as transaction:
+        assert append_if_absent(transaction, MONTHLY, offer, ["name", "month"]).isEmpty()
+        upsert(transaction, MONTHLY, offer, ["name", "month"])
+    assert_same_rows(warehouse.read(MONTHLY), offer)
+
+
 def test_a_repeated_payload_keeps_its_first_window(spark, warehouse):
     for month in (3, 4):
         batch = frame(spark, {"workflow_value": "string", "requested_at": TIME}, [("{}", datetime(2024, month, 5))])
