@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 PAY_UNITS_PER_CENT = 100
+BASIS_POINTS = 10_000
 
 
 def to_cents(money: Column) -> Column:
@@ -58,6 +59,11 @@ def quotient_up(dividend: Column, divisor: int) -> Column:
     return quotient(dividend + (divisor - 1), divisor)
 
 
+def basis_points(part: Column, whole: Column) -> Column:
+    """One sum of money in ten-thousandths of another, exactly and rounded toward zero. Null if the whole is 0."""
+    return quotient(to_cents(part) * BASIS_POINTS, F.nullif(to_cents(whole), F.lit(0)))
+
+
 def mean_rating(rate_sum: Column, rate_count: Column) -> Column:
     """The mean to three decimals, null without ratings.
 

@@ -60,7 +60,8 @@ def _weekday_forecast(past: DataFrame, first_day: Column) -> DataFrame:
     origin = F.add_months(first_day, -12 * years_ago)
     weight = F.when(day < origin, F.pow(0.5, F.datediff(origin, day) / _HALF_LIFE_DAYS))
     levels = materialize(
-        past.agg(F.min(day).alias("opened"))
+        past.where(day >= F.add_months(first_day, -12 * (_EARLIER_YEARS + 1)))
+        .agg(F.min(day).alias("opened"))
         .select(_each_day(F.col("opened"), F.date_sub(first_day, 1)))
         .join(past, "order_day", "left")
         .withColumn("years_ago", F.explode(F.lit(list(range(_EARLIER_YEARS + 1)))))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.money import at_least
+from haulbook.functions.money import BASIS_POINTS, at_least, basis_points
 from haulbook.operators.joins import Lookup
+from haulbook.operators.ordering import exact_quantiles
 from haulbook.sources.scratch import materialize_and_measure
 
 # Ratings 0 to 5 are classes of their own; the last class holds missing and impossible ratings.
 _RATING_CLASSES = 7
 # Shares above this quantile, such as tips typed a hundred times too high, are cut down to it.
-_SHARE_CAP_QUANTILE = 0.99
+_SHARE_CAP_QUANTILE = Fraction(99, 100)
 # A rating class or a courier counts as much as the general rule once it has this many deliveries.
 _RATING_PRIOR_ROWS = 5
 _COURIER_PRIOR_ROWS = 100
@@ -81,15 +83,19 @@ def tip_errors(scored: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _tip_shares(deliveries: DataFrame) -> DataFrame:
-    """Per courier and rating class, the `count` of deliveries and the sums of their tip shares and amounts."""
-    amount = F.col("sum_delivery").cast("double")
-    usable = deliveries.where(F.isnotnull("tip_sum") & (F.col("sum_delivery") > 0))
-    share = at_least(F.try_divide(F.col("tip_sum").cast("double"), amount), 0)
-    cap = usable.where(share > 0).agg(F.percentile_approx(share, _SHARE_CAP_QUANTILE)).scalar()
-    return (
-        usable.withColumn("share", F.least(share, cap))
-        .groupBy("courier_id", _rating_class().alias("rating_class"))
-        .agg(F.count("*").alias("count"), F.sum("share").alias("share_sum"), F.sum(amount).alias("amount_sum"))
+    """Per courier and rating class, the `count` of deliveries and the sums of their tip shares and amounts.
+
+    The cap and the sums are exact, so that the model does not depend on how the rows are laid out in files.
+    """
+    amount, share = F.col("sum_delivery"), F.col("share_bp")
+    usable = deliveries.where(F.isnotnull("tip_sum") & (amount > 0)).withColumn(
+        "share_bp", at_least(basis_points(F.col("tip_sum"), amount), 0)
+    )
+    cap = exact_quantiles(usable.where(share > 0), [], "share_bp", {"cap": _SHARE_CAP_QUANTILE}).first().cap
+    return usable.groupBy("courier_id", _rating_class().alias("rating_class")).agg(
+        F.count("*").alias("count"),
+        (F.sum(F.least(share, F.lit(cap))) / BASIS_POINTS).alias("share_sum"),
+        F.sum(amount).cast("double").alias("amount_sum"),
     )
 
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.money import quotient, quotient_up, round_total, to_cents
+from haulbook.functions.money import basis_points, quotient_up, round_total
 from haulbook.functions.periods import month_of
 from haulbook.operators.components import connected_components
 from haulbook.operators.joins import Lookup, rows_of_repeated_keys
@@ -74,7 +74,7 @@ def tip_outliers(deliveries: DataFrame, spreads: int = 3) -> DataFrame:
         month_of("order_ts").alias("order_month"),
         amount,
         tip,
-        quotient(to_cents(tip) * 10_000, to_cents(amount)).alias("tip_bp"),
+        basis_points(tip, amount).alias("tip_bp"),
     )
     quartiles = exact_quantiles(tipped, ["order_month"], "tip_bp", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
     limit_per_month = quartiles.select(

@@ -25,11 +25,11 @@ def tier_transitions(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) ->
         .agg(F.max("from_tier").alias("from_tier"), F.max("to_tier").alias("to_tier"))
         .groupBy(month, "from_tier", "to_tier")
         .agg(F.count("*").alias("courier_count")),
-        first=F.min(month),
-        past_last=F.max(month),
+        first=F.min(F.unix_date(month)),
+        past_last=F.max(F.unix_date(month)),
     )
     # Everybody seems to start in the first month on record, and to stop after the last.
-    return counts.where((month > span["first"]) & (month < span["past_last"]))
+    return counts.where((F.unix_date(month) > span["first"]) & (F.unix_date(month) < span["past_last"]))
 
 
 def tier_headroom(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:

@@ -75,7 +75,8 @@ def upsert(
     stored, partitions = transaction.read(table), [()]
     if table.partition_by:
         # Partitions are calendar months, so this list stays short at any volume.
-        partitions = union_all(side.select(*table.partition_by) for side in (rows, outdated)).distinct().collect()
+        as_text = [F.col(name).cast("string") for name in table.partition_by]
+        partitions = union_all(side.select(*as_text) for side in (rows, outdated)).distinct().collect()
         stored = stored.where(_in_partitions(table, partitions))
     kept = filter_by_keys(stored, outdated, key, "left_anti")
     transaction.replace_partitions(table, union_all([kept, rows]), partitions)

@@ -38,6 +38,8 @@ MOMENTS = [
         "2024-02-29 00:00:00",
     )
 ]
+# What other systems write in place of a missing time.
+PLACEHOLDER_TIMES = [datetime(1, 1, 1), datetime(1970, 1, 1), datetime(9999, 12, 31, 23, 59, 59)]
 STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 1, 3600, 5400, 5401, 7200, 7201, 14400, 29 * 86400)]
 
 
@@ -59,6 +61,9 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         tables.COURIER_PAGES: _pages(random, couriers[30:]),
         tables.RESTAURANT_PAGES: _pages(random, restaurants[15:]),
     }
+    # Each comes both first and last, so that a stream meets it in a stored month as well as in a new one.
+    for number, moment in zip([-30, -20, -10, 6000, 6010, 6020], PLACEHOLDER_TIMES * 2, strict=True):
+        contents[tables.DELIVERIES].append(_typed_delivery(random, number) | {"order_ts": moment, "courier_id": "c7"})
     for table, rows in contents.items():
         write_table(folder, table, rows)
 
