@@ -106,16 +106,26 @@ def latest_per_order(deliveries: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(deliveries.select("order_id", "id", *columns), "order_id")
 
 
+def parse_list_entries(raw: DataFrame, id_column: str, name_column: str) -> DataFrame:
+    """Add the `_id` and `name` of a list's payloads under the given names, and whether each `is_object`."""
+    fields = F.col("fields")
+    return (
+        extract_fields(raw, "workflow_value", ["_id", "name"])
+        .withColumns({id_column: fields["_id"], name_column: fields["name"], "is_object": fields.isNotNull()})
+        .drop("fields")
+    )
+
+
 def screen_couriers(raw: DataFrame) -> DataFrame:
     """Add `courier_id` and `couriers_name`, refusing payloads that are not objects or have no id."""
-    rows = _parse_list_entries(raw, "courier_id", "couriers_name")
+    rows = parse_list_entries(raw, "courier_id", "couriers_name")
     faults = {"courier_json": ~F.col("is_object"), "courier_key_null": F.isnull("courier_id")}
     return rows.withColumn("reason", first_label(faults))
 
 
 def screen_restaurants(raw: DataFrame) -> DataFrame:
     """Add `restaurant_id` and `rest_name`, refusing payloads that are not objects."""
-    rows = _parse_list_entries(raw, "restaurant_id", "rest_name")
+    rows = parse_list_entries(raw, "restaurant_id", "rest_name")
     return rows.withColumn("reason", F.when(~F.col("is_object"), "restaurant_json"))
 
 
@@ -162,12 +172,3 @@ def to_payload(deliveries: DataFrame) -> DataFrame:
     )
     texts = deliveries.select("id", F.to_json(record, {"ignoreNullFields": "false"}).alias("payload"))
     return texts.withColumn("payload", plain_escapes(F.col("payload")))
-
-
-def _parse_list_entries(raw: DataFrame, id_column: str, name_column: str) -> DataFrame:
-    fields = F.col("fields")
-    return (
-        extract_fields(raw, "workflow_value", ["_id", "name"])
-        .withColumns({id_column: fields["_id"], name_column: fields["name"], "is_object": fields.isNotNull()})
-        .drop("fields")
-    )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.operators import integrity, payloads
 from haulbook.operators.payloads import DELIVERY_VALUES
+from haulbook.operators.rows import union_all
 from haulbook.plans import corrections, detail
 from haulbook.queries.trial import for_each_feed, trial_warehouse, with_stored_id
-from haulbook.reports import raw_layer
+from haulbook.reports import quality, raw_layer
 from haulbook.sources.inputs import scan_table
 from haulbook.tables import (
     COURIERS,
@@ -17,6 +19,7 @@ from haulbook.tables import (
     DELIVERIES,
     DELIVERY_FEED,
     LAYERS,
+    ORDERS,
     RAW_COURIERS,
     RAW_DELIVERIES,
     RAW_RESTAURANTS,
@@ -107,6 +110,25 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def volume_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which the orders, the raw deliveries or the stored ones have far fewer rows than usual."""
+    timed = {
+        ORDERS: (scan_table(spark, folder, ORDERS), "order_date"),
+        RAW_DELIVERIES: (payloads.readable_deliveries(scan_table(spark, folder, RAW_DELIVERIES)), "order_ts"),
+        DELIVERIES: (scan_table(spark, folder, DELIVERIES), "order_ts"),
+    }
+    return union_all(
+        quality.volume_gaps(rows, column).select(F.lit(table.name).alias("table_name"), "*")
+        for table, (rows, column) in timed.items()
+    )
+
+
+def lookalike_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Couriers and restaurants that may be listed twice, because several ids share a name in some spelling."""
+    lists = [COURIER_FEED, RESTAURANT_FEED]
+    return for_each_feed(spark, lambda feed: quality.lookalike_names(scan_table(spark, folder, feed.raw)), lists)
+
+
 def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries that landed after their own month and so reopen a settlement."""
     return raw_layer.late_deliveries(scan_table(spark, folder, RAW_DELIVERIES))

@@ -35,9 +35,8 @@ def scan_paged_list(
     def listed(feed: Feed) -> DataFrame:
         scan = paging.scan_paged_list(scan_table(spark, folder, feed.pages), limits)
         _report(spark, folder, feed, scan, limits)
-        return extract_fields(scan.records, "workflow_value", ["_id", "name"]).select(
-            *paging.PAGE_KEY, "pos", F.col("fields._id").alias("record_id"), F.col("fields.name").alias("record_name")
-        )
+        entries = payloads.parse_list_entries(scan.records, "record_id", "record_name")
+        return entries.select(*paging.PAGE_KEY, "pos", "record_id", "record_name")
 
     return for_each_feed(spark, listed, [COURIER_FEED, RESTAURANT_FEED])
 

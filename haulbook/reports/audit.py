@@ -77,6 +77,7 @@ def tip_outliers(deliveries: DataFrame, spreads: int = 3) -> DataFrame:
         basis_points(tip, amount).alias("tip_bp"),
     )
     quartiles = exact_quantiles(tipped, ["order_month"], "tip_bp", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
+    # One row per calendar month, whatever the volume.
     limit_per_month = quartiles.select(
         "order_month", (F.col("q3") + spreads * (F.col("q3") - F.col("q1"))).alias("limit_bp")
     )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 from haulbook.operators.paging import Paging
 from haulbook.reports.balances import corrected_ledger, courier_balances
 from haulbook.reports.fetches import fetch_differences
 from haulbook.reports.orders import concurrent_deliveries
+from haulbook.reports.quality import lookalike_names, volume_gaps
 from haulbook.reports.ratings import tier_headroom
 from haulbook.reports.raw_layer import unknown_courier_matches
-from haulbook.tables import DELIVERIES, DELIVERY_PAGES, ORDERS, RAW_COURIERS, RAW_DELIVERIES
+from haulbook.tables import DELIVERIES, DELIVERY_PAGES, ORDERS, RAW_COURIERS, RAW_DELIVERIES, TIME
 from haulbook.tariff import Tariff
 from tests.support import assert_same_rows, compact, delivery, frame, numbered, raw_rows
 
@@ -85,3 +86,21 @@ def test_only_complete_fetches_of_the_same_window_are_compared(spark):
     expected = [(1, 3, "gone", "withdrawn"), (1, 3, "tipped", "changed"), (1, 3, "late", "added")]
     expected += [(3, 4, order, "withdrawn") for order in ("kept", "tipped", "late")]
     assert_same_rows(found.drop("from_date"), expected)
+
+
+def test_a_gap_is_judged_against_the_same_weekday(spark):
+    def count(day):
+        return {20: 0, 21: 2, 22: 3}.get(day, 0 if day % 7 == 3 else 6)
+
+    days = [datetime(2024, 1, day, 12) for day in range(1, 26) for _ in range(count(day))]
+    rows = frame(spark, {"placed": TIME}, zip([*days, None]))
+    gaps = volume_gaps(rows, "placed", weeks=2, fewest_usual=6)
+    assert_same_rows(gaps, [(date(2024, 1, 20), 0, 6), (date(2024, 1, 21), 2, 6)])
+    assert volume_gaps(rows, "placed", weeks=2, fewest_usual=7).isEmpty()
+
+
+def test_names_are_alike_across_case_spacing_and_normal_form_but_not_accents(spark):
+    names = [("e", "Zo\u00eb Lee"), ("b", "Zo\u00eb Lee"), ("a", " ZOE\u0308\u00a0 lee"), ("c", "Zo\u00eb Lee")]
+    names += [("d", "Zoe Lee"), ("e", "Renamed"), ("f", " "), ("g", ""), ("h", None), (None, "Zoe Lee")]
+    listed = frame(spark, RAW_COURIERS, raw_rows(*({"_id": key, "name": name} for key, name in names)))
+    assert_same_rows(lookalike_names(listed).drop("record_name"), [(key, "a", 3, 2) for key in "abc"])
