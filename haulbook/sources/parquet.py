@@ -21,7 +21,8 @@ def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str], **opti
     all cores busy is dealt out to them. Anything larger is left where it is.
     """
     if not paths:
-        return conform_to_schema(spark.range(0).limit(0).select(), table.columns)
+        # The planner knows that this has no rows, and drops every join with it.
+        return conform_to_schema(spark.range(1).select(), table.columns).limit(0)
     rows = spark.read.schema(table.ddl).options(**options).parquet(*paths).select(*table.columns)
     cores = spark.sparkContext.defaultParallelism
     if table.holds_json and not _has_splits(spark, paths, cores):
