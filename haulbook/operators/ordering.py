@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulbook.functions.money import quotient, quotient_up
-from haulbook.sources.scratch import materialize
+from haulbook.sources.scratch import materialize, materialize_and_measure
 
 
 def with_row_offset(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -26,6 +26,7 @@ def with_row_offset(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()})
     )
+    # One row per shuffle partition, whatever the volume.
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_counter").alias("first"))
     rows_before = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
     shifts = sizes.select("_slice", (rows_before - F.col("first")).alias("_shift"))
@@ -73,10 +74,13 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice the rows. They are read twice, once to find the cuts, so materialize costly input first."""
-        sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-        sliced = materialize(sliced)
-        later_slices = sliced.where(F.col("_slice") > 0).groupBy("_slice")
-        return cls(sliced, group, order, later_slices.agg(F.min(_identify(group)).alias("_group")).select("_group"))
+        sliced, measured = materialize_and_measure(
+            rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()), last=F.max("_slice")
+        )
+        # A single slice has no edges. Saying so lets the planner drop the whole carry.
+        later_slices = sliced.where(F.col("_slice") > 0) if measured["last"] else sliced.limit(0)
+        crossing = later_slices.groupBy("_slice").agg(F.min(_identify(group)).alias("_group")).select("_group")
+        return cls(sliced, group, order, crossing)
 
     def with_running_total(self, name: str, value: Column, total_name: str | None = None) -> OrderedGroups:
         """Add the sum of a non-null value through each row and, if it is named, the whole group's sum."""

@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.money import quotient
 from haulbook.functions.periods import previous_month_window, wall_clock
 from haulbook.operators.joins import Lookup
+from haulbook.operators.ordering import OrderedGroups
 from haulbook.operators.paging import STANDARD_PAGING, Paging, concat_pages, page_slots, saved_fetches, walk_fetches
 from haulbook.operators.rows import filter_time_range, union_all
 from haulbook.session import run_together
@@ -149,7 +150,7 @@ def _load_feed(transaction: Transaction, feed: Feed, pages: DataFrame, orders: D
     limiting_orders = orders if feed.windowed else None
     pages = _pages_to_replay(transaction, feed, pages, limiting_orders, paging)
     walked = walk_fetches(page_slots(pages, paging), limiting_orders, paging)
-    fetches = Lookup.of(_reserve_numbers(walked), "fetch_id")
+    fetches = Lookup.of(_reserve_numbers(walked.withColumn("feed", F.lit(feed.name))), "fetch_id")
     page = quotient(F.col("page_offset"), paging.page_size)
     arrival = F.col("first_number") + page * F.col("longest_page") + F.col("pos")
     payloads = (
@@ -186,7 +187,8 @@ def _pages_to_replay(
 def _reserve_numbers(fetches: DataFrame) -> DataFrame:
     """Give each fetch a block of arrival numbers from `first_number`, wide enough for all of its records.
 
-    Only the polling runs are sorted, a few thousand a year. A record's number follows from its position.
+    Only the fetches are sorted. A record's number follows from its position in its fetch.
     """
     width = F.col("pages_read") * F.zeroifnull("longest_page")
-    return fetches.withColumn("first_number", F.sum(width).over(Window.orderBy("started_at", "fetch_id")) - width + 1)
+    in_turn = OrderedGroups.of(fetches, ["feed"], ["started_at", "fetch_id"]).with_running_total("last_number", width)
+    return in_turn.rows.withColumn("first_number", F.col("last_number") - width + 1)

@@ -40,7 +40,7 @@ class TableEntry:
     """What the manifest says about a table.
 
     Its rows last changed in version `changed_in`, and since version `replaced_in` it has only gained rows.
-    `last_id` is the highest id given out, or None while nobody has looked it up in a cloned table.
+    `last_id` is the highest id given out, or None if that would have to be looked up, as in a cloned table.
     """
 
     columns: dict[str, str]
@@ -154,8 +154,8 @@ class Transaction(Snapshot):
             table.columns, table.partition_by, paths, last_id, replaced_in=self.version, changed_in=self.version
         )
 
-    def _write(self, table: Table, rows: DataFrame, last_id: int) -> tuple[list[str], int]:
-        """Write rows to a new folder. Returns its partitions' paths and the highest id given out so far."""
+    def _write(self, table: Table, rows: DataFrame, last_id: int) -> tuple[list[str], int | None]:
+        """Write rows to a new folder. Returns its partitions' paths and a serial table's highest id so far."""
         numbering = Observation()
         if table.partition_by:
             # Gathers a small partition into one file, and splits a large one over many tasks.
@@ -165,12 +165,11 @@ class Transaction(Snapshot):
         load = f"{table.name}/{_LOAD}{self.version}-{uuid4().hex}"
         rows = conform_to_schema(rows.select(*table.columns), table.columns)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self._folder.path}/{load}")
-        if table.serial:
-            last_id = max(last_id, numbering.get["last_id"] or 0)
+        highest_id = max(last_id, numbering.get["last_id"] or 0) if table.serial else None
         written = [load]
         for _ in table.partition_by:
             written = [f"{parent}/{name}" for parent in written for name in self._folder.names_in(parent)]
-        return [f"{self._folder.path}/{name}" for name in written], last_id
+        return [f"{self._folder.path}/{name}" for name in written], highest_id
 
     def _publish(self) -> None:
         manifest = {"tables": {name: asdict(entry) for name, entry in self._entries.items()}, "marks": self.marks}

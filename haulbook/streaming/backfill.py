@@ -1,4 +1,4 @@
-"""Feeding stored history through a streaming job in instalments, to rehearse it or to build its tables."""
+"""Feeding stored history through a streaming job in instalments, to rehearse it on real rows and volumes."""
 
 from __future__ import annotations
 

@@ -34,10 +34,12 @@ class Tariff:
         if not self.bands or self.bands[-1].below is not None:
             raise ValueError("the last band must have no upper bound")
         bounds = [band.below for band in self.bands[:-1]]
-        if None in bounds or bounds != sorted(set(bounds)):
-            raise ValueError("band bounds must be strictly ascending")
         terms = [self.unassigned_pay, *(term for band in self.bands for term in (band.share, band.floor))]
-        if any(term is None or term < 0 or term * 100 % 1 for term in terms):
+        if not all(isinstance(number, Decimal | int) for number in (*bounds, *terms, self.fee_share, self.tip_share)):
+            raise ValueError("every bound but the last, every share and every floor must be an exact number")
+        if bounds != sorted(set(bounds)):
+            raise ValueError("band bounds must be strictly ascending")
+        if any(term < 0 or term * 100 % 1 for term in terms):
             raise ValueError("shares must be whole percents and floors whole cents, none of them negative")
         if not (0 <= self.fee_share <= 1 and 0 <= self.tip_share <= 1):
             raise ValueError("the fee share and the tip share must lie between 0 and 1")

@@ -71,11 +71,13 @@ def test_an_incremental_run_under_a_tariff_file(spark, warehouse, tmp_path):
         "{}",
         '{"bands": [{"share": 0.1}]}',
         '{"bands": [{"share": "ten", "floor": 1}]}',
+        '{"bands": [{"below": "4", "share": 0.05, "floor": 1}, {"share": 0.1, "floor": 1}]}',
         '{"bands": [{"share": 0.1, "floor": 1}], "tip_share": 95}',
         '{"bands": [{"share": 0.1, "floor": 1}], "tips": 0.9}',
     ],
 )
 def test_a_faulty_tariff_file_is_refused(tmp_path, capsys, text):
+    # The broken files are made up.
     (tmp_path / "tariff.json").write_text(text)
     with pytest.raises(SystemExit):
         main(["build-ledger", "--warehouse", str(tmp_path), "--tariff", str(tmp_path / "tariff.json")])

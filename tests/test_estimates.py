@@ -34,7 +34,7 @@ def by_month(folder):
 def test_distinct_counts(spark, folder, by_month):
     periods = defaultdict(list)
     for month in filter(None, by_month):
-        for label in (f"{month:%Y-%m}", f"{month:%Y}", "all"):
+        for label in (f"{month.year:04}-{month.month:02}", f"{month.year:04}", "all"):
             periods[label] += by_month[month]
     estimates = reports.approx_active_couriers(spark, folder).collect()
     assert sorted(row.period_label for row in estimates) == sorted(periods)

@@ -28,7 +28,7 @@ from haulbook.tables import (
     ORDERS,
     RAW_COURIERS,
 )
-from tests.support import assert_same_rows, compact, frame, sql_rows, values
+from tests.support import AS_IF_LARGE, assert_same_rows, compact, frame, settings, sql_rows, values
 
 POLLED = datetime(2024, 3, 10, 9)
 
@@ -111,11 +111,13 @@ def test_a_loaded_fetch_is_replayed_only_if_that_could_add_something(spark, ware
     assert load(pages, order_count=4) == (9, [0, 1, 2])
 
 
-def test_ids_ascend_with_arrival_and_a_rerun_adds_nothing(spark, awkward_folder):
+@pytest.mark.parametrize("sizing", [{}, AS_IF_LARGE], ids=["small", "as if large"])
+def test_ids_ascend_with_arrival_and_a_rerun_adds_nothing(spark, awkward_folder, sizing):
     warehouse = trial_warehouse(spark, awkward_folder, *LAYERS["raw"])
     pages = {feed: scan_table(spark, awkward_folder, feed.pages) for feed in FEEDS}
     orders = scan_table(spark, awkward_folder, ORDERS)
-    appended = load_raw(warehouse, pages, orders).orderBy("feed", "id").collect()
+    with settings(spark, sizing):
+        appended = load_raw(warehouse, pages, orders).orderBy("feed", "id").collect()
     expected = sorted(sql_rows(awkward_folder, "unseen_payloads"), key=lambda row: (row["feed"], row["arrival"]))
     assert [row.workflow_value for row in appended] == [row["workflow_value"] for row in expected]
     assert load_raw(warehouse, pages, orders).isEmpty()
