@@ -105,24 +105,16 @@ def load_raw(
         pages = {feed: saved.where(F.col("fetch_id") == fetch_id) for feed, saved in pages.items()}
     with warehouse.transaction() as transaction:
         transaction.create_missing(*(feed.raw for feed in pages))
-        last_ids = {feed: transaction.last_id(feed.raw) for feed in pages}
         loads = (partial(_load_feed, transaction, feed, saved, orders, paging) for feed, saved in pages.items())
-        fetches = dict(zip(pages, run_together(warehouse.spark, loads), strict=True))
-        report_fetches(transaction, fetches, paging)
-    published = warehouse.snapshot()
-    return union_all(
-        published.read(feed.raw).where(F.col("id") > last_id).select(F.lit(feed.name).alias("feed"), "*")
-        for feed, last_id in last_ids.items()
-    )
+        appended, fetches = zip(*run_together(warehouse.spark, loads), strict=True)
+        report_fetches(transaction, union_all(fetches), paging)
+    return union_all(appended)
 
 
-def report_fetches(transaction: Transaction, fetches: Mapping[Feed, DataFrame], paging: Paging) -> None:
-    """Record how every fetch ended in `FETCH_LOG`, and warn about the latest that were voided or capped."""
-    entries = (
-        union_all(walked.withColumn("feed", F.lit(feed.name)) for feed, walked in fetches.items())
-        .withColumns({"page_size": F.lit(paging.page_size), "loaded_in": F.lit(transaction.version)})
-        .select(*FETCH_LOG.columns)
-    )
+def report_fetches(transaction: Transaction, fetches: DataFrame, paging: Paging) -> None:
+    """Record walked fetches, each with its `feed`, in `FETCH_LOG`. Warn about the latest voided or capped ones."""
+    stamps = {"page_size": F.lit(paging.page_size), "loaded_in": F.lit(transaction.version)}
+    entries = fetches.withColumns(stamps).select(*FETCH_LOG.columns)
     upsert(transaction, FETCH_LOG, entries, ["feed", "fetch_id"])
     troubled = entries.where(F.col("outcome") != "complete").orderBy(F.desc("started_at"), "feed")
     latest = troubled.limit(_MOST_WARNINGS).collect()
@@ -145,12 +137,15 @@ def _request_for(feed: Feed, orders: DataFrame, started_at: datetime, paging: Pa
     return {"sort_field": "date", "sort_direction": "asc", "from": from_text, "to": to_text}, budget
 
 
-def _load_feed(transaction: Transaction, feed: Feed, pages: DataFrame, orders: DataFrame, paging: Paging) -> DataFrame:
-    """Append one feed's unseen payloads and return the fetches that were replayed for it."""
+def _load_feed(
+    transaction: Transaction, feed: Feed, pages: DataFrame, orders: DataFrame, paging: Paging
+) -> tuple[DataFrame, DataFrame]:
+    """Append one feed's unseen payloads. Returns them as stored and the fetches replayed, both with their `feed`."""
+    label = F.lit(feed.name).alias("feed")
     limiting_orders = orders if feed.windowed else None
     pages = _pages_to_replay(transaction, feed, pages, limiting_orders, paging)
     walked = walk_fetches(page_slots(pages, paging), limiting_orders, paging)
-    fetches = Lookup.of(_reserve_numbers(walked.withColumn("feed", F.lit(feed.name))), "fetch_id")
+    fetches = Lookup.of(_reserve_numbers(walked.select(label, "*")), "fetch_id")
     page = quotient(F.col("page_offset"), paging.page_size)
     arrival = F.col("first_number") + page * F.col("longest_page") + F.col("pos")
     payloads = (
@@ -160,10 +155,10 @@ def _load_feed(transaction: Transaction, feed: Feed, pages: DataFrame, orders: D
         .withColumn("id", transaction.last_id(feed.raw) + F.col("arrival"))
     )
     if feed.windowed:
-        append_with_window(transaction, feed.raw, payloads, paging.full_month)
+        appended = append_with_window(transaction, feed.raw, payloads, paging.full_month)
     else:
-        append_if_absent(transaction, feed.raw, payloads, ["workflow_value"])
-    return fetches.table
+        appended = append_if_absent(transaction, feed.raw, payloads, ["workflow_value"])
+    return appended.select(label, "*"), fetches.table
 
 
 def _pages_to_replay(

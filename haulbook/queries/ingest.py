@@ -103,4 +103,4 @@ def to_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report(spark: SparkSession, folder: str, feed: Feed, scan: PagedScan, limits: Paging) -> None:
     with trial_warehouse(spark, folder).transaction() as transaction:
-        ingest.report_fetches(transaction, {feed: scan.fetches}, limits)
+        ingest.report_fetches(transaction, scan.fetches.withColumn("feed", F.lit(feed.name)), limits)

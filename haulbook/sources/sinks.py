@@ -50,14 +50,16 @@ def append_if_absent(
     return transaction.append(table, absent_from(offered, transaction.read(table), key, recent_by))
 
 
-def append_with_window(transaction: Transaction, table: Table, payloads: DataFrame, full_month: bool = False) -> None:
+def append_with_window(
+    transaction: Transaction, table: Table, payloads: DataFrame, full_month: bool = False
+) -> DataFrame:
     """`append_if_absent` for distinct payloads, stamped with the load window of their `requested_at` time.
 
     A payload that is stored already keeps its first stamp.
     """
     from_date, to_date = previous_month_window("requested_at", full_month)
     stamped = payloads.withColumns({"from_date": from_date, "to_date": to_date})
-    append_if_absent(transaction, table, stamped, ["workflow_value"], recent_by="from_date")
+    return append_if_absent(transaction, table, stamped, ["workflow_value"], recent_by="from_date")
 
 
 def upsert(
