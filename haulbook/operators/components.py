@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import Lookup, size_in_memory
-from haulbook.sources.scratch import materialize, materialize_and_measure
+from haulbook.sources.scratch import materialize, materialize_and_measure, passes
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,13 +18,15 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
     # An edge always points from its larger end, `node`, to its smaller end, `other`.
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
-    while True:
-        edges = materialize(edges.where(node != other).distinct())
-        both_ways = edges.union(edges.select(other, node))
-        lowest_near, only_stars = _lowest_neighbours(both_ways)
-        if only_stars:
-            return lowest_near.table.select(node, lowest.alias("component"))
-        edges = _small_star(_large_star(both_ways, lowest_near))
+    with passes() as start_pass:
+        while True:
+            start_pass()
+            edges = materialize(edges.where(node != other).distinct())
+            both_ways = edges.union(edges.select(other, node))
+            lowest_near, only_stars = _lowest_neighbours(both_ways)
+            if only_stars:
+                return lowest_near.table.select(node, lowest.alias("component"))
+            edges = _small_star(_large_star(both_ways, lowest_near))
 
 
 def _lowest_neighbours(both_ways: DataFrame) -> tuple[Lookup, bool]:

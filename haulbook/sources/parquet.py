@@ -24,10 +24,13 @@ def read_parquet(spark: SparkSession, table: Table, paths: Sequence[str], **opti
         # The planner knows that this has no rows, and drops every join with it.
         return conform_to_schema(spark.range(1).select(), table.columns).limit(0)
     rows = spark.read.schema(table.ddl).options(**options).parquet(*paths).select(*table.columns)
-    cores = spark.sparkContext.defaultParallelism
-    if table.holds_json and not _has_splits(spark, paths, cores):
-        return rows.repartition(cores)
-    return rows
+    return spread_if_small(rows, paths) if table.holds_json else rows
+
+
+def spread_if_small(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Deal rows out to all cores if the files that they are read from make fewer tasks than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if _has_splits(rows.sparkSession, paths, cores) else rows.repartition(cores)
 
 
 def _has_splits(spark: SparkSession, paths: Sequence[str], wanted: int) -> bool:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -44,12 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result can be read column by column and has a true size for the planner.
     The files are removed when the enclosing `scratch_scope` ends, or else when the application does.
     """
-    spark = rows.sparkSession
-    folder = temporary_folder(spark)
-    if cleanup := _cleanup.get():
-        cleanup.enter_context(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _write(rows, _scoped_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and then remove whatever it has materialized on the way there."""
+    folder = _scoped_folder(spark)
+    with scratch_scope():
+        return _write(build(), folder)
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,3 +73,39 @@ def scratch_scope() -> Iterator[None]:
             yield
         finally:
             _cleanup.reset(token)
+
+
+@contextmanager
+def passes() -> Iterator[Callable[[], None]]:
+    """A scope for a loop in which each pass reads only what the pass before it has materialized.
+
+    Call the function that it gives at the start of each pass, which removes the pass before last.
+    The last two passes are left to the enclosing scope.
+    """
+    enclosing, recent = _cleanup.get(), [ExitStack()]
+    token = _cleanup.set(recent[-1])
+
+    def start_pass() -> None:
+        if len(recent) == 2:
+            recent.pop(0).close()
+        recent.append(ExitStack())
+        _cleanup.set(recent[-1])
+
+    try:
+        yield start_pass
+    finally:
+        _cleanup.reset(token)
+        for files in recent if enclosing else ():
+            enclosing.enter_context(files)
+
+
+def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = temporary_folder(spark)
+    if cleanup := _cleanup.get():
+        cleanup.enter_context(folder)
+    return folder
+
+
+def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
