@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from haulbook.operators.rows import without_nulls
-from haulbook.sources.scratch import materialize_and_measure
+from haulbook.sources.scratch import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.haulbook.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -70,20 +70,33 @@ class Lookup:
         )
         return dealt.join(repeated.hint("merge"), [self.key, "_salt"], how).drop("_salt")
 
+    def filter(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """`join_to` as a semi or anti join, without the search for hot keys, for rows that are known to have none."""
+        small = _can_broadcast(rows.sparkSession, self.size_bytes)
+        return rows.join(F.broadcast(self.table) if small else self.table, self.key, how)
+
     def flag_missing(self, rows: DataFrame, name: str) -> DataFrame:
         """Add `name`: whether a row, which has an `id`, has a non-null key that the table lacks.
 
         A table beyond the broadcast limit is compared with the rows' distinct keys, and only the missing keys
-        are joined back. Those are usually few, so that the rows still do not move.
+        are joined back. Those are usually few, so that the rows still do not move. That reads the rows twice,
+        so they are stored first, and whatever parsing is behind them happens once.
         """
         if _can_broadcast(rows.sparkSession, self.size_bytes):
             present = F.broadcast(self.table.select(self.key, F.lit(False).alias(name)))
             return rows.join(present, self.key, "left").withColumn(name, F.coalesce(name, F.isnotnull(self.key)))
+        rows = materialize(rows)
         keys = without_nulls(rows, self.key).select(self.key).distinct()
         missing = keys.join(self.table, self.key, "left_anti").withColumn(name, F.lit(True))
         return Lookup.of(missing, self.key).join_to(rows).withColumn(name, F.isnotnull(name))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store and measure a table of flat columns, and mark it for a broadcast if it is within the limit."""
+    stored, measured = materialize_and_measure(table, size=size_in_memory(table))
+    return F.broadcast(stored) if _can_broadcast(table.sparkSession, measured["size"]) else stored
+
+
 def rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key occurs twice or more. Only the key is shuffled to find them."""
     keyed = without_nulls(rows, key)
