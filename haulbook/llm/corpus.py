@@ -1,7 +1,7 @@
 """What the operators share on the Spark side: telling documents apart, storing steps, and lists of spans.
 
-Tables that grow with the corpus are never broadcast by a hint. They are stored before they are joined, so that
-Spark knows their true size and its adaptive planner can split the partition of a hot key over several tasks.
+Tables that grow with the corpus are stored before they are joined. So they are broadcast only by their measured
+size, and beyond that the adaptive planner can split the partition of a hot key over several tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from haulbook.functions.expressions import let
 from haulbook.llm.words import slices
 from haulbook.sources.parquet import spread_if_small
 from haulbook.sources.scratch import materialize_result
@@ -86,11 +87,6 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once. Otherwise a lambda would compute it again for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def span(start: Column, end: Column) -> Column:
     """The positions from `start` up to, but without, `end`. Positions count from 0."""
     return F.struct(start.alias("start"), end.alias("end"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.corpus import KEY, Corpus, map_texts, run_steps, valid_text
 from haulbook.llm.words import GOLDEN, Lists, fold, mix, ranges, shingle_hashes, shingle_set
+from haulbook.operators.joins import broadcast_if_small
 from haulbook.sources.scratch import materialize, materialize_and_measure
 
 # A key is looked up in the Bloom filter by its bits from each of these places on.
@@ -115,7 +116,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which `contained_items` finds nothing."""
     corpus = Corpus.of(docs, id_column, text_column)
-    return corpus.restore(corpus.rows.join(_matches(corpus, benchmark, containment), KEY, "left_anti"))
+    contaminated = broadcast_if_small(_matches(corpus, benchmark, containment).select(*KEY).distinct())
+    return corpus.restore(corpus.rows.join(contaminated, KEY, "left_anti"))
 
 
 def _matches(corpus: Corpus, benchmark: DataFrame, containment: Containment) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulbook.llm.corpus import let
+from haulbook.functions.expressions import let
 from haulbook.llm.words import GOLDEN, as_bytes, mix, slices
 
 CONTEXT_BYTES = 7

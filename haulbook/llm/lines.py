@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.corpus import KEY, Corpus, let, merge_spans, span
+from haulbook.functions.expressions import let
+from haulbook.llm.corpus import KEY, Corpus, merge_spans, span
 
 _BLANKS = " \t\v\f\r"
 

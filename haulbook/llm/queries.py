@@ -35,7 +35,8 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to repeated windows of 35, and a digest of the words that it keeps."""
-    left = remove_repeated_spans(read_table(spark, sf_dir, "documents").select("doc_id", "text"), window=35)
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text").fillna("", "text")
+    left = remove_repeated_spans(docs, window=35)
     # Single spaces are already right, and leaving them unmatched saves most of the work.
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
