@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulbook.functions.expressions import let
 from haulbook.tables import MONEY, TIME
 
-# Money before rounding: twelve digits before the point, and all that Spark can hold after it.
-UNROUNDED_MONEY = "decimal(38,26)"
-
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _TIME_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 _INTEGER_SHAPE = r"\A *+[+-]?\d++ *+\z"
-# An exponent of more than four digits is refused, because expanding it could stall a task.
-_DECIMAL_SHAPE = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
+_DECIMAL_SHAPE = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_SHORT_DECIMAL = r"\A *+[+-]?\d{1,20}+(?:\.\d{0,20}+)? *+\z"
+# (1) A minus, (2) the digits before the point, (3) those after it and (4) the exponent.
+_DECIMAL_PARTS = r"\A *+\+?(-?)(\d*+)\.?(\d*+)[eE]?([+-]?\d*+) *+\z"
+# Rounding an amount under 10 ** 12 to cents depends on no more leading digits than these.
+_WHOLE_DIGITS, _DECISIVE_DIGITS = 12, 15
 _MAY_SPLIT_A_CENT = r"\.\d{3}|[eE]"
 
 
@@ -33,11 +35,48 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A number with optional sign, point and exponent, rounded half away from zero to cents, under 10 ** 12."""
-    return F.when(text.rlike(_DECIMAL_SHAPE), text.try_cast(MONEY))
+    """A number with optional sign, point and exponent, rounded half away from zero to cents, under 10 ** 12.
+
+    Digits and exponent may be of any length. They are never expanded, which could stall a task.
+    """
+
+    def shortened(number: Column) -> Column:
+        power = number["power"].try_cast("double")
+        leading = F.left(number["digits"], F.lit(_DECISIVE_DIGITS))
+        return F.when((leading == "") | (power < -2), "0").when(
+            power <= _WHOLE_DIGITS, F.concat(number["sign"], F.lit("0."), leading, F.lit("e"), number["power"])
+        )
+
+    unusual = F.when(text.rlike(_DECIMAL_SHAPE), let(_normalised(text), shortened))
+    return F.when(text.rlike(_SHORT_DECIMAL), text).otherwise(unusual).try_cast(MONEY)
 
 
 def before_rounding(text: Column, rounded: Column) -> Column:
-    """The value that `parse_decimal` rounded, or null where rounding changed nothing, as is nearly always so."""
-    exact = text.try_cast(UNROUNDED_MONEY)
-    return F.when(rounded.isNotNull() & text.rlike(_MAY_SPLIT_A_CENT) & (exact != rounded), exact)
+    """The value that `parse_decimal` rounded, or null where rounding changed nothing, as is nearly always so.
+
+    It is text, such as `0.100001e3` for 100.001, which is equal for all spellings of a value and loses no digit.
+    """
+
+    def spelled(number: Column) -> Column:
+        digits, power = number["digits"], number["power"]
+        splits_a_cent = (digits != "") & (F.length(digits) - power.try_cast("double") > 2)
+        return F.when(splits_a_cent, F.concat(number["sign"], F.lit("0."), digits, F.lit("e"), power))
+
+    return F.when(rounded.isNotNull() & text.rlike(_MAY_SPLIT_A_CENT), let(_normalised(text), spelled))
+
+
+def _normalised(text: Column) -> Column:
+    """A well-formed number as the texts in `<sign>0.<digits>e<power>`, with no zero at either end of the digits."""
+
+    def normalise(parts: Column) -> Column:
+        fraction, exponent = parts[2], parts[3]
+        digits = F.ltrim(F.concat(parts[1], fraction), F.lit("0"))
+        shift = F.length(digits) - F.length(fraction)
+        power = (F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(37,0)") + shift).cast("string")
+        # An exponent that is too long to be added to keeps its shift beside it, as decimals.
+        apart = F.concat(exponent, F.lit("."), (shift.cast("long") + 2**31).cast("string"))
+        return F.struct(
+            parts[0].alias("sign"), F.rtrim(digits, F.lit("0")).alias("digits"), F.coalesce(power, apart).alias("power")
+        )
+
+    return let(F.split(F.regexp_replace(text, _DECIMAL_PARTS, "$1,$2,$3,$4"), ","), normalise)

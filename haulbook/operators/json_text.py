@@ -4,7 +4,7 @@
 follows the first value, and it respells fractional numbers by passing them through a double.
 
 * To reject trailing text, the input is parsed as the first element of an array, and the second element
-  must be a closing marker that was put right behind it.
+  must be a closing marker that was put right behind it. The marker is random, so no input can forge it.
 * To keep spellings, every number and string value is first wrapped in a marked array ("shielded"), which
   the parser copies as it is, and unwrapped afterwards. With `§` for the mark, `{"a": 1.50, "b": "x"}` is
   parsed as `{"a": ["§1.50",""], "b": ["§","x"]}`. That costs more than the parse itself, so it is done
@@ -17,6 +17,7 @@ import json
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from haulbook.operators.rows import evaluate_once, first_label
 
 # A noncharacter: Unicode reserves it for a program's own use, so interchanged text does not carry it.
 _MARK = "\ufdd0"
+_CLOSING = token_hex(8)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 # All quantifiers that can meet long text are possessive, so that no pattern backtracks.
@@ -41,8 +43,8 @@ _SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
 _ESCAPE_OR_PLAIN_RUN = rf"{_SURROGATE_PAIR}|\\u....|\\.|[^\\]++"
 # What the parser makes of a fraction, of -0 and of a nested value.
 _MAYBE_RESPELLED = r'\A(?:-?\d++\.\d|0\z|"?-?Infinity|[\[{])'
-# A double holds any number of up to 15 digits exactly.
-_LONG_NUMBER_FOLLOWS = r'"\s*+:\s*+-?[\d.]{17}'
+# A double holds any number of up to 15 digits exactly, if its exponent has at most two.
+_LONG_NUMBER_FOLLOWS = r'"\s*+:\s*+-?(?:[\d.]{17}|[\d.]++[eE][+-]?\d{3})'
 _ASCII_ESCAPE = r"\\u00[2-7]"
 
 
@@ -158,7 +160,7 @@ def plain_escapes(text: Column) -> Column:
 def _parse_whole(rows: DataFrame, text: Column, schema: StructType | ArrayType) -> DataFrame:
     """Add `_parsed`, null unless the whole text is exactly one strict JSON value of the schema's kind."""
     slot = schema.names[0] if isinstance(schema, StructType) else 0
-    closing = json.dumps({slot: _MARK} if isinstance(schema, StructType) else [_MARK])
+    closing = json.dumps({slot: _CLOSING} if isinstance(schema, StructType) else [_CLOSING])
     envelope = F.from_json(
         F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{closing}]}}")),
         StructType([StructField(_MARK, ArrayType(schema)), StructField("error", StringType())]),
@@ -168,7 +170,7 @@ def _parse_whole(rows: DataFrame, text: Column, schema: StructType | ArrayType)
     marker = after[slot] if isinstance(schema, StructType) else F.get(after, slot)
     return (
         rows.withColumn("_envelope", envelope)
-        .withColumn("_parsed", F.when(F.col("_envelope.error").isNull() & (marker == _MARK), value))
+        .withColumn("_parsed", F.when(F.col("_envelope.error").isNull() & (marker == _CLOSING), value))
         .drop("_envelope")
     )
 

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.parsing import UNROUNDED_MONEY, before_rounding, parse_decimal, parse_integer, parse_timestamp
+from haulbook.functions.parsing import before_rounding, parse_decimal, parse_integer, parse_timestamp
 from haulbook.operators.joins import Lookup
 from haulbook.operators.json_text import extract_fields, plain_escapes
 from haulbook.operators.rows import evaluate_once, first_label, latest_per_key
@@ -21,7 +21,7 @@ from haulbook.tables import DELIVERIES, DELIVERY_RULES
 DELIVERY_VALUES = ["order_id", "order_ts", "courier_id", "rate", "sum_delivery", "tip_sum"]
 # Two payloads are the same delivery only if their money is also equal before it is rounded.
 DELIVERY_IDENTITY = [*DELIVERY_VALUES, "unrounded_sum", "unrounded_tip"]
-IDENTITY_COLUMNS = {name: DELIVERIES.columns.get(name, UNROUNDED_MONEY) for name in DELIVERY_IDENTITY}
+IDENTITY_COLUMNS = {name: DELIVERIES.columns.get(name, "string") for name in DELIVERY_IDENTITY}
 # The rule that a delivery breaks if its courier is not listed. Unlike the others, it can come to hold later.
 UNKNOWN_COURIER = "courier_exists"
 

@@ -43,13 +43,18 @@ def test_integers_are_plain_digits_within_32_bits(spark):
 def test_money_is_rounded_once_half_away_from_zero(spark):
     well_formed = {"1.005": "1.01", "-1.005": "-1.01", " .5 ": "0.5", "7.": "7", "+1E3": "1000", "5e-3": "0.01"}
     well_formed |= {"0.00499999999999999999999999999999": "0", "999999999999.994": "999999999999.99", "1e-400": "0"}
-    ill_formed = ["", ".", "1,5", "1 000", "1e12", "999999999999.995", "1e400", "NaN", "1d", "0x10", "1e-99999999"]
+    well_formed |= dict.fromkeys(["1e-10000", "0e10000", "1e-99999999", "-9e-" + "9" * 400, "0.0E+" + "9" * 50], "0")
+    well_formed |= {"0." + "0" * 20000 + "125e20001": "1.25", "-" + "9" * 20000 + "e-19998": "-100"}
+    well_formed |= {"9.99e11": "9.99e11"}
+    ill_formed = ["", ".", "1,5", "1 000", "1e12", "999999999999.995", "1e400", "NaN", "1d", "0x10", "1e" + "9" * 50]
+    ill_formed += ["e5", "1e", "9" * 30, "0.999999999999995e12"]
     expected = {text: Decimal(value) for text, value in well_formed.items()} | dict.fromkeys(ill_formed)
     assert_parses(spark, parse_decimal, expected)
 
 
 def test_the_unrounded_value_is_kept_only_where_it_differs(spark):
-    expected = {"100.001": Decimal("100.001"), "1e-3": Decimal("0.001")}
+    expected = {"100.001": "0.100001e3", " +010.000100e1": "0.100001e3", "1e-3": "0.1e-2", "-1e-10000": "-0.1e-9999"}
+    expected |= {f"1.{'0' * 26}{digit}": f"0.1{'0' * 26}{digit}e1" for digit in "12"} | {"0e-10000": None}
     expected |= dict.fromkeys(["100.000", "1e2", "100", "x.001", "1000000000000.001"])
     assert_parses(spark, lambda text: before_rounding(text, parse_decimal(text)), expected)
 

@@ -21,6 +21,7 @@ HANDPICKED = [
     *(None, "", " ", "﻿{}", "{} {}", "{},{}", "[] []", "[],[]", "{}x", "[1]]", "{}}", "[1,]", '{"a":1,}'),
     *("{'a':1}", "{a:1}", "{1:2}", '{"a":NaN}', "[Infinity]", '{"a":01}', '{"a":+1}', '{"a":.5}', '{"a":1.}'),
     *('{"a":"\t"}', '{"a":"\\x"}', '{"a":"x\\q,"b":1}', '{"c":"\\q"}', "{/**/}", '{"a":1}],"b":[{}', '{"a":1},null'),
+    *('{"a":"x"},{"a":"\\ufdd0"}', '[1],["\\ufdd0"]', '{"a":"x"},{"a":"\\ufdd0"}]}'),
     '{"a":"' + '\\" long ' * 40_000 + '","b":1.50}',
     '[ "' + "\\u044f\\\\" * 40_000 + '", 1.50]',
     '{"a":' + "[" * 200 + "1.50" + "]" * 200 + "}",
