@@ -1,7 +1,7 @@
 """Exact arithmetic on money and ratings.
 
 Rows are priced and summed as integers, which Spark aggregates much faster than wide decimals: amounts
-in cents, and pay in ten-thousandths (cents times a whole percent). Totals go back to decimals and are
+in cents, and pay in millionths (cents times basis points). Totals go back to decimals and are
 rounded once, half away from zero. No value ever passes through a float.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-PAY_UNITS_PER_CENT = 100
 BASIS_POINTS = 10_000
+PAY_UNITS_PER_CENT = BASIS_POINTS
 
 
 def to_cents(money: Column) -> Column:
@@ -24,7 +24,12 @@ def from_cents(cents: Column) -> Column:
 
 
 def from_pay_units(units: Column) -> Column:
-    return _shift_point(units, 4)
+    return _shift_point(units, 6)
+
+
+def wide_sum(units: Column | str) -> Column:
+    """Aggregate: a sum of pay units over many couriers, which may outgrow 64 bits."""
+    return F.sum((F.col(units) if isinstance(units, str) else units).cast(DecimalType(19, 0)))
 
 
 def round_to_scale(value: Column, scale: int = 2, precision: int = 14) -> Column:

@@ -8,12 +8,14 @@ Chronopoulos and Gear (1989), which needs a single pass over them per step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.joins import Lookup, size_in_memory
 from haulbook.operators.rows import without_nulls
-from haulbook.sources.scratch import materialize_and_measure
+from haulbook.sources.scratch import materialize_and_measure, passes
 
 _COURIER, _RESTAURANT = "c", "r"
 _MOST_STEPS = 1000
@@ -43,7 +45,8 @@ def restaurant_adjusted_rating(orders: DataFrame, penalty: float = 10.0, toleran
         .withColumn("residual", F.col("rate_sum") - mean * F.col("rated_count"))
     )
     # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error by the residual.
-    solved = _solve(nodes, links, largest_residual=tolerance * penalty)
+    with passes() as start_pass:
+        solved = _solve(nodes, links, tolerance * penalty, start_pass)
     return solved.where(F.col("node").startswith(_COURIER)).select(
         F.substr("node", F.lit(len(_COURIER) + 1)).alias("courier_id"),
         "rated_count",
@@ -52,7 +55,7 @@ def restaurant_adjusted_rating(orders: DataFrame, penalty: float = 10.0, toleran
     )
 
 
-def _solve(nodes: DataFrame, links: DataFrame, largest_residual: float) -> DataFrame:
+def _solve(nodes: DataFrame, links: DataFrame, largest_residual: float, start_pass: Callable[[], None]) -> DataFrame:
     """Add to each node the `effect` that solves `(diagonal + links) * effect = residual`."""
     residual = F.col("residual")
     guess, image = residual / F.col("diagonal"), residual + F.col("pull")
@@ -62,6 +65,7 @@ def _solve(nodes: DataFrame, links: DataFrame, largest_residual: float) -> DataF
     )
     size, last_fit, step = measured["size"], float("inf"), 1.0
     for _ in range(_MOST_STEPS):
+        start_pass()
         guesses = Lookup(state.select(F.col("node").alias("other"), guess.alias("guess")), "other", size)
         pulls = (
             guesses.join_to(links, "inner", spread_by="node")

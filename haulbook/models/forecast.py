@@ -11,15 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.money import from_pay_units, round_total
-from haulbook.functions.periods import month_of, month_window, wall_clock
+from haulbook.functions.money import from_pay_units, round_total, wide_sum
+from haulbook.functions.periods import month_number, month_of, month_window, wall_clock
 from haulbook.operators.pricing import order_payout
 from haulbook.operators.rows import filter_time_range
 from haulbook.sources.scratch import materialize
 from haulbook.tariff import STANDARD_TARIFF, Tariff
 
 _HALF_LIFE_DAYS = 42
-_EARLIER_YEARS = 3
 # An earlier year says something about the season only if this many weeks of work preceded its month.
 _FEWEST_WEEKS = 8
 
@@ -47,7 +46,8 @@ def payout_forecast(deliveries: DataFrame, month: date, tariff: Tariff = STANDAR
 
 
 def _daily_pay(priced: DataFrame) -> DataFrame:
-    return priced.groupBy(F.to_date("order_ts").alias("order_day")).agg(from_pay_units(F.sum("pay_units")).alias("pay"))
+    pay = from_pay_units(wide_sum("pay_units"))
+    return priced.groupBy(F.to_date("order_ts").alias("order_day")).agg(pay.alias("pay"))
 
 
 def _each_day(first: Column, last: Column) -> Column:
@@ -55,16 +55,19 @@ def _each_day(first: Column, last: Column) -> Column:
 
 
 def _weekday_forecast(past: DataFrame, first_day: Column) -> DataFrame:
-    """The `forecast_pay` of each `weekday`, from one row of pay per day on which there was any."""
+    """The `forecast_pay` of each `weekday`, from one row of pay per day on which there was any.
+
+    Every year on record counts. A year's level is taken from the twelve months before its month, since the first
+    day of work in them, so that a stray date long before the company opened adds one year and not all in between.
+    """
     day, pay, years_ago = F.col("order_day"), F.zeroifnull("pay").cast("double"), F.col("years_ago")
     origin = F.add_months(first_day, -12 * years_ago)
     weight = F.when(day < origin, F.pow(0.5, F.datediff(origin, day) / _HALF_LIFE_DAYS))
     levels = materialize(
-        past.where(day >= F.add_months(first_day, -12 * (_EARLIER_YEARS + 1)))
+        past.groupBy(F.floor((month_number(first_day) - month_number(day) - 1) / 12).cast("int").alias("years_ago"))
         .agg(F.min(day).alias("opened"))
-        .select(_each_day(F.col("opened"), F.date_sub(first_day, 1)))
+        .select(years_ago, _each_day(F.col("opened"), F.least(F.last_day(origin), F.date_sub(first_day, 1))))
         .join(past, "order_day", "left")
-        .withColumn("years_ago", F.explode(F.lit(list(range(_EARLIER_YEARS + 1)))))
         .groupBy(years_ago, F.weekday(day).alias("weekday"))
         .agg(
             F.try_divide(F.sum(weight * pay), F.sum(weight)).alias("level"),

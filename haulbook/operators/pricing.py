@@ -43,14 +43,19 @@ TOTALS_COLUMNS = {
 
 def base_units(band: Band) -> Column:
     """A row's amount times the band's share, in pay units; null if either is missing."""
-    percent = None if band.share is None else int(band.share * 100)
-    return F.col("amount_cents") * F.lit(percent).cast("bigint")
+    units_per_cent = None if band.share is None else int(band.share * PAY_UNITS_PER_CENT)
+    return F.col("amount_cents") * F.lit(units_per_cent).cast("bigint")
 
 
 def floor_units(band: Band) -> int:
     return int(band.floor * 100) * PAY_UNITS_PER_CENT
 
 
+def pricing_terms(tariff: Tariff) -> str:
+    """What stored sums of pay depend on. They can be added to only under the same terms."""
+    return f"{tariff.tiers!r} in 1/{PAY_UNITS_PER_CENT} cents"
+
+
 def by_tier(tariff: Tariff, value: Callable[[Band], Column]) -> Column:
     """An array of one value per tier, to be indexed by a tier number."""
     return F.array(*(value(band) for band in tariff.tiers))
@@ -67,7 +72,8 @@ def pay_in(tier: str, sums: str = "pay_by_tier") -> Column:
 
 
 def share_in(tier: str, tariff: Tariff) -> Column:
-    return by_tier(tariff, lambda band: F.lit(band.share).cast("decimal(3,2)"))[F.col(tier)]
+    kind = f"decimal({tariff.share_decimals + 1},{tariff.share_decimals})"
+    return by_tier(tariff, lambda band: F.lit(band.share).cast(kind))[F.col(tier)]
 
 
 def floor_in(tier: str, tariff: Tariff) -> Column:
@@ -125,6 +131,7 @@ def order_payout(
         tiers = Lookup.of(courier_rating(history, tariff).select("courier_id", "tier"), "courier_id")
     base = by_tier(tariff, base_units)[F.col("tier")]
     floor = by_tier(tariff, lambda band: F.lit(floor_units(band)))[F.col("tier")]
+    scale = tariff.share_decimals + 2
     return (
         tiers.join_to(deliveries)
         .withColumns({"tier": F.zeroifnull("tier"), "amount_cents": to_cents(F.col("sum_delivery"))})
@@ -136,7 +143,7 @@ def order_payout(
                 "floor_applied": F.coalesce(base < floor, F.lit(True)),
             }
         )
-        .withColumn("pay", round_to_scale(from_pay_units(F.col("pay_units")), scale=4, precision=18))
+        .withColumn("pay", round_to_scale(from_pay_units(F.col("pay_units")), scale, precision=14 + scale))
     )
 
 

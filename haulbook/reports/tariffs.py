@@ -13,6 +13,7 @@ from haulbook.functions.money import (
     quotient,
     round_to_scale,
     total_or_zero,
+    wide_sum,
 )
 from haulbook.functions.periods import month_of, settlement_period
 from haulbook.operators.pricing import (
@@ -119,7 +120,8 @@ def floor_for_budget(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) ->
         quotient(topups + F.sum("base").over(cheapest), F.sum("orders").over(cheapest) * PAY_UNITS_PER_CENT),
     ).otherwise(quotient(F.col("lowest_base"), PAY_UNITS_PER_CENT))
     lifted = F.col("cents") < F.col("floor")
-    cost = F.when(lifted, F.col("orders") * F.col("floor") * PAY_UNITS_PER_CENT).otherwise(F.col("base"))
+    lifted_cents = (F.col("orders") * F.col("floor")).cast("decimal(19,0)")
+    cost, scale = F.when(lifted, lifted_cents * PAY_UNITS_PER_CENT).otherwise(F.col("base")), tariff.share_decimals + 2
     return (
         _base_histogram(deliveries, tariff)
         .withColumn("affordable", affordable)
@@ -132,9 +134,9 @@ def floor_for_budget(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) ->
         )
         .select(
             *settlement_period("order_month"),
-            round_to_scale(from_pay_units(F.col("budget")), scale=4, precision=24).alias("budget"),
+            round_to_scale(from_pay_units(F.col("budget")), scale, precision=20 + scale).alias("budget"),
             round_to_scale(from_cents(F.col("floor"))).alias("single_floor"),
-            round_to_scale(from_pay_units(F.col("cost")), scale=4, precision=24).alias("cost_at_floor"),
+            round_to_scale(from_pay_units(F.col("cost")), scale, precision=20 + scale).alias("cost_at_floor"),
             "floored_rows",
         )
     )
@@ -154,8 +156,8 @@ def _base_histogram(deliveries: DataFrame, tariff: Tariff) -> DataFrame:
         .groupBy(month_of("order_ts").alias("order_month"), cents.alias("cents"))
         .agg(
             F.count("*").alias("orders"),
-            F.sum(base).alias("base"),
+            wide_sum(base).alias("base"),
             F.min(base).alias("lowest_base"),
-            F.sum("pay_units").alias("pay"),
+            wide_sum("pay_units").alias("pay"),
         )
     )

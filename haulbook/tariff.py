@@ -34,13 +34,16 @@ class Tariff:
         if not self.bands or self.bands[-1].below is not None:
             raise ValueError("the last band must have no upper bound")
         bounds = [band.below for band in self.bands[:-1]]
-        terms = [self.unassigned_pay, *(term for band in self.bands for term in (band.share, band.floor))]
-        if not all(isinstance(number, Decimal | int) for number in (*bounds, *terms, self.fee_share, self.tip_share)):
+        shares, floors = [band.share for band in self.bands], [band.floor for band in self.tiers]
+        numbers = (*bounds, *shares, *floors, self.fee_share, self.tip_share)
+        if not all(isinstance(number, Decimal | int) for number in numbers):
             raise ValueError("every bound but the last, every share and every floor must be an exact number")
         if bounds != sorted(set(bounds)):
             raise ValueError("band bounds must be strictly ascending")
-        if any(term < 0 or term * 100 % 1 for term in terms):
-            raise ValueError("shares must be whole percents and floors whole cents, none of them negative")
+        if any(share < 0 or share * 10_000 % 1 for share in shares):
+            raise ValueError("shares must be whole hundredths of a percent, none of them negative")
+        if any(floor < 0 or floor * 100 % 1 for floor in floors):
+            raise ValueError("floors must be whole cents, none of them negative")
         if not (0 <= self.fee_share <= 1 and 0 <= self.tip_share <= 1):
             raise ValueError("the fee share and the tip share must lie between 0 and 1")
 
@@ -65,6 +68,11 @@ class Tariff:
         except (KeyError, TypeError) as error:
             raise ValueError(f"not a tariff: {error!r}") from error
 
+    @property
+    def share_decimals(self) -> int:
+        """The decimals that shares are reported with: two, or four if one is no whole percent."""
+        return 4 if any(band.share * 100 % 1 for band in self.bands) else 2
+
     @property
     def tiers(self) -> tuple[Band, ...]:
         """Every way to pay an order, by tier number: 0 for no courier, then the bands from 1."""

@@ -127,7 +127,8 @@ def test_statement_lines_and_ledger_equal_brute_force(spark, rows, tariff):
         [("4", "0.05", "100")],
         [("4.5", "0.05", "100"), ("4", "0.07", "150"), (None, "0.1", "200")],
         [(None, "0.05", "100"), (None, "0.1", "200")],
-        [(None, "0.075", "100")],
+        [(None, "0.07505", "100")],
+        [(None, "0.05", "100.001")],
         [(None, "0.05", "-1")],
     ],
 )
@@ -136,6 +137,16 @@ def test_an_unusable_tariff_is_refused(bands):
         Tariff.of(*bands)
 
 
+def test_a_share_need_not_be_a_whole_percent(spark):
+    amounts, share = ["0.07", "1333.34", "2000.01", "987654321.99"], Decimal("0.075")
+    tariff = Tariff.of((None, str(share), "100"))
+    deliveries = frame(spark, DELIVERIES, numbered(delivery("o", OCTOBER, "a", amount=amount) for amount in amounts))
+    pay = [max(Decimal(amount) * share, 100) for amount in amounts]
+    assert_same_rows(order_payout(deliveries, tariff).select("pay_share", "pay"), [(share, own) for own in pay])
+    ledger = courier_ledger(deliveries, frame(spark, COURIERS, []), tariff=tariff)
+    assert values(ledger, "courier_order_sum") == [round(sum(pay), 2)]
+
+
 def test_a_total_too_large_for_its_column_keeps_the_old_ledger(stocked):
     old = rebuild_ledger(stocked).collect()
     publish(stocked, {DELIVERIES: numbered([delivery("o", OCTOBER, "c1", 5, "999999999999.99")] * 2)})
