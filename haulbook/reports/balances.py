@@ -16,6 +16,7 @@ from haulbook.operators.pricing import (
     pay_in,
     priced_months,
     share_in,
+    summed_totals,
 )
 from haulbook.operators.rows import union_all, without_nulls
 from haulbook.tariff import STANDARD_TARIFF, Tariff
@@ -29,14 +30,20 @@ def courier_balances(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) ->
     At each close, all months so far are priced in the tier that the ratings so far earn, which gives
     `owed_to_date`. A rise in tier is thus paid out for earlier months too. Money is never taken back: after a
     fall, what was `overpaid` is carried forward and held back from later transfers. Missing tips count as 0.
+    Undated deliveries are booked at the courier's last close, so that it agrees with the ledger. A courier who has
+    no others gets one close without a month.
     """
+    last_close = F.max("order_month").over(Window.partitionBy("courier_id"))
     so_far = Window.partitionBy("courier_id").orderBy("order_month")
     pay_so_far = F.array(*(F.sum(F.col("pay_by_tier")[tier]).over(so_far) for tier in range(len(tariff.tiers))))
     tips_so_far = from_cents(F.zeroifnull(F.sum("tip_cents").over(so_far)))
     tier_so_far = assign_rating_tier(F.sum("rate_sum").over(so_far), F.sum("rate_count").over(so_far), tariff)
     owed, paid = F.col("owed_to_date"), F.col("paid_to_date")
     return (
-        monthly_totals(without_nulls(deliveries, "courier_id", "order_ts"), tariff)
+        monthly_totals(without_nulls(deliveries, "courier_id"), tariff)
+        .withColumn("order_month", F.coalesce("order_month", last_close))
+        .groupBy(*COURIER_MONTH)
+        .agg(*summed_totals(tariff))
         .withColumns({"pay_so_far": pay_so_far, "tips": tips_so_far, "tier": tier_so_far})
         .withColumn("owed_to_date", round_total(courier_reward(pay_in("tier", "pay_so_far"), F.col("tips"), tariff)))
         .withColumn("paid_to_date", at_least(F.max(owed).over(so_far), 0))

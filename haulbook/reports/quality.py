@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.money import quotient
 from haulbook.operators.joins import Lookup
 from haulbook.operators.payloads import parse_list_entries
 from haulbook.operators.rows import latest_per_key, without_nulls
-from haulbook.sources.scratch import materialize, materialize_and_measure
+from haulbook.sources.scratch import materialize
 
 # Compares text regardless of case and of Unicode normal form, but tells accents apart.
 _LOOSE_COLLATION = "UNICODE_CI"
@@ -18,23 +18,30 @@ _LOOSE_COLLATION = "UNICODE_CI"
 def volume_gaps(rows: DataFrame, time_column: str, weeks: int = 4, fewest_usual: int = 20) -> DataFrame:
     """The days, up to the last on record, that have under half of their `usual_count` of rows, or none at all.
 
-    Usual is the mean of the same weekday over the `weeks` before, rounded down. Where that is under
-    `fewest_usual`, a day can be halved by chance and is not judged. A gap in the orders also lowers the page
-    budget, so it can cost deliveries of other days.
+    Usual is the lower median of the last `weeks` days of that weekday that were no gaps themselves, so an outage
+    is reported for as long as it lasts. Where usual is under `fewest_usual` a day can be halved by chance, and it
+    is flagged as `low_confidence`. A whole calendar year without rows ends one record and starts another, so that
+    a placeholder such as 9999-12-31 does not turn the future into an outage.
     """
-    day, ahead = F.col("order_day"), F.col("weeks_ahead")
-    daily, span = materialize_and_measure(
-        without_nulls(rows, time_column).groupBy(F.to_date(time_column).alias("order_day")).count(),
-        last_day=F.max(F.unix_date(day)),
-    )
-    row_count = F.sum(F.when(ahead == 0, F.col("count")).otherwise(0))
-    # Each day passes its count on to the coming weeks, which also brings up the days that have no rows.
+    day, until = F.col("day"), F.col("until")
+    daily = materialize(without_nulls(rows, time_column).groupBy(F.to_date(time_column).alias("date")).count())
+    in_turn = Window.partitionBy("last_day", "weekday").orderBy(day)
+    usual_afterwards, has_rows = _usual(F.col("recent")), F.col("number") == day
     return (
-        daily.withColumn("weeks_ahead", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .groupBy(F.date_add(day, 7 * ahead).alias("order_day"))
-        .agg(row_count.alias("row_count"), quotient(F.sum("count") - row_count, weeks).alias("usual_count"))
-        .where(F.unix_date(day) <= span["last_day"])
-        .where((F.col("usual_count") >= fewest_usual) & (2 * F.col("row_count") < F.col("usual_count")))
+        daily.select(F.unix_date("date").alias("day"), "count", _end_of_record(daily).alias("last_day"))
+        .groupBy("last_day", F.pmod(day, F.lit(7)).alias("weekday"))
+        # Each day depends on those before it, so the days of a weekday, 53 a year at most, are folded in order.
+        .agg(_with_baselines(F.sort_array(F.collect_list(F.struct(day, "count"))), weeks).alias("days"))
+        .select("last_day", "weekday", F.inline("days"))
+        .withColumn("until", F.coalesce(F.lead(day).over(in_turn) - 1, "last_day"))
+        .withColumn("number", F.explode(F.sequence(day, F.when(usual_afterwards > 0, until).otherwise(day), F.lit(7))))
+        .select(
+            F.date_from_unix_date("number").alias("order_day"),
+            F.when(has_rows, F.col("count")).otherwise(0).alias("row_count"),
+            F.when(has_rows, F.col("usual")).otherwise(usual_afterwards).alias("usual_count"),
+        )
+        .where(2 * F.col("row_count") < F.col("usual_count"))
+        .withColumn("low_confidence", F.col("usual_count") < fewest_usual)
     )
 
 
@@ -60,3 +67,36 @@ def lookalike_names(raw_list: DataFrame) -> DataFrame:
         .join_to(named, "inner")
         .select("record_id", "record_name", "group_id", "id_count", "spelling_count")
     )
+
+
+def _end_of_record(daily: DataFrame) -> Column:
+    """For a `date`, the number of the last day with rows in its run of consecutive years."""
+    ends = {}
+    for year, last_day in sorted(daily.groupBy(F.year("date")).agg(F.max(F.unix_date("date"))).collect(), reverse=True):
+        ends[year] = ends.get(year + 1, last_day)
+    return F.map_from_arrays(F.lit([*ends]), F.lit([*ends.values()])).cast("map<int, int>")[F.year("date")]
+
+
+def _with_baselines(days: Column, weeks: int) -> Column:
+    """Add to one weekday's days that have rows what was `usual` on each, and the `recent` counts after it."""
+    zero = F.lit(0).cast("bigint")
+    zeros = F.array_repeat(zero, weeks)
+
+    def entry(day: Column, count: Column, usual: Column, recent: Column) -> Column:
+        return F.struct(day.alias("day"), count.alias("count"), usual.alias("usual"), recent.alias("recent"))
+
+    def add_day(judged: Column, found: Column) -> Column:
+        last, count = F.element_at(judged, -1), found["count"]
+        # The empty days in between were all gaps, unless it is usual to have nothing.
+        empty_days = F.least(quotient(found["day"] - last["day"], 7) - 1, F.lit(weeks)).cast("int")
+        faded = F.slice(F.concat(last["recent"], zeros), empty_days + 1, weeks)
+        recent = F.when(_usual(last["recent"]) > 0, last["recent"]).otherwise(faded)
+        after = F.when(2 * count < _usual(recent), recent).otherwise(F.slice(F.array_append(recent, count), 2, weeks))
+        return F.array_append(judged, entry(found["day"], count, _usual(recent), after))
+
+    start = F.array(entry(F.lit(None).cast("int"), zero, zero, zeros))
+    return F.aggregate(days, start, add_day, lambda judged: F.slice(judged, 2, F.size(judged)))
+
+
+def _usual(counts: Column) -> Column:
+    return F.sort_array(counts)[quotient(F.size(counts) - 1, 2)]

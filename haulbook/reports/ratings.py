@@ -37,7 +37,7 @@ def tier_headroom(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> Da
 
     `ratings_to_rise` is the fewest best ratings that lift them out of their tier, and `ratings_to_fall` the fewest
     worst ones that drop them out of it. `gain_on_rise` and `loss_on_fall` compare all their pay so far with that
-    in the neighbouring tier. Each is null where there is no tier on that side.
+    in the tier that those ratings lead to, which need not be the next one. Each is null where no ratings do it.
     """
     tier, points, ratings = F.col("tier"), F.col("rate_sum"), F.col("rated_count")
     bounds = by_tier(tariff, lambda band: F.lit(band.below).cast("decimal(18,9)"))
@@ -46,9 +46,9 @@ def tier_headroom(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> Da
     to_rise = quotient(shortfall, step_up) + (shortfall % step_up > 0).cast("int")
     to_fall = quotient(points - lower * ratings, lower - WORST_RATE) + 1
 
-    def extra_pay(higher_tier: Column) -> Column:
-        pay = F.col("pay_by_tier")
-        return round_total(from_pay_units(pay[higher_tier] - pay[higher_tier - 1]))
+    def change_in_pay(more: Column, rate: int) -> Column:
+        pay, reached = F.col("pay_by_tier"), assign_rating_tier(points + rate * more, ratings + more, tariff)
+        return F.when(more.isNotNull(), round_total(from_pay_units(pay[reached] - pay[tier])))
 
     return (
         without_nulls(deliveries, "courier_id")
@@ -60,14 +60,16 @@ def tier_headroom(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> Da
             pay_by_tier(tariff).alias("pay_by_tier"),
         )
         .withColumn("tier", assign_rating_tier(points, ratings, tariff))
+        .withColumn("ratings_to_rise", F.when(upper < BEST_RATE, to_rise))
+        .withColumn("ratings_to_fall", F.when(lower > WORST_RATE, to_fall))
         .select(
             "courier_id",
             ratings,
             tier,
-            F.when(upper < BEST_RATE, to_rise).alias("ratings_to_rise"),
-            F.when(upper.isNotNull(), extra_pay(tier + 1)).alias("gain_on_rise"),
-            F.when(lower > WORST_RATE, to_fall).alias("ratings_to_fall"),
-            F.when(lower.isNotNull(), extra_pay(tier)).alias("loss_on_fall"),
+            "ratings_to_rise",
+            change_in_pay(F.col("ratings_to_rise"), BEST_RATE).alias("gain_on_rise"),
+            "ratings_to_fall",
+            (-change_in_pay(F.col("ratings_to_fall"), WORST_RATE)).alias("loss_on_fall"),
         )
     )
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from haulbook.operators.paging import Paging
+from haulbook.operators.pricing import order_payout
 from haulbook.reports.balances import corrected_ledger, courier_balances
 from haulbook.reports.fetches import fetch_differences
 from haulbook.reports.orders import concurrent_deliveries
 from haulbook.reports.quality import lookalike_names, volume_gaps
 from haulbook.reports.ratings import tier_headroom
 from haulbook.reports.raw_layer import unknown_courier_matches
+from haulbook.sources.inputs import scan_table
 from haulbook.tables import DELIVERIES, DELIVERY_PAGES, ORDERS, RAW_COURIERS, RAW_DELIVERIES, TIME
 from haulbook.tariff import Tariff
-from tests.support import assert_same_rows, compact, delivery, frame, numbered, raw_rows
+from tests.support import assert_same_rows, compact, delivery, frame, numbered, raw_rows, values
 
 
 def test_an_overpayment_is_held_back_from_later_transfers(spark):
@@ -45,14 +49,43 @@ def test_headroom_on_a_bound_and_without_ratings(spark):
     rows = [delivery("o", None, courier, rate) for courier, given in rates.items() for rate in given]
     assert_same_rows(
         tier_headroom(frame(spark, DELIVERIES, rows)),
-        [("low", 1, 1, 1, 50, None, None), ("on the bound", 2, 3, 8, 50, 1, 50), ("unrated", 0, 4, None, None, 1, 25)],
+        [
+            ("low", 1, 1, 1, 50, None, None),
+            ("on the bound", 2, 3, 8, 50, 1, 150),
+            ("unrated", 0, 4, None, None, 1, 100),
+        ],
     )
 
 
+def test_adding_the_stated_ratings_moves_pay_by_the_stated_sum(spark, awkward_folder):
+    history = scan_table(spark, awkward_folder, DELIVERIES)
+    headroom = tier_headroom(history).collect()
+
+    def pay_after(ratings):
+        priced = order_payout(history, history=history.union(frame(spark, DELIVERIES, ratings)))
+        return dict(priced.groupBy("courier_id").sum("pay").collect())
+
+    now = pay_after([])
+    for way, change, rate, sign in [("rise", "gain_on_rise", 5, 1), ("fall", "loss_on_fall", 0, -1)]:
+        couriers = (row.courier_id for row in headroom for _ in range(row[f"ratings_to_{way}"] or 0))
+        later = pay_after(delivery("new", None, courier, rate) for courier in couriers)
+        for row in headroom:
+            assert abs(sign * (later[row.courier_id] - now[row.courier_id]) - (row[change] or 0)) <= Decimal("0.005")
+
+
+def test_each_courier_ends_on_the_share_and_the_pay_of_the_ledger(spark, awkward_folder):
+    history = scan_table(spark, awkward_folder, DELIVERIES)
+    closes = courier_balances(history).orderBy("settlement_year", "settlement_month").collect()
+    last = {row.courier_id: (row.courier_id, row.pay_share, row.owed_to_date) for row in closes}
+    owed = F.round(F.sum("pay") + F.zeroifnull(F.sum("tip_sum")) * Decimal("0.95"), 2)
+    priced = order_payout(history).where("courier_id IS NOT NULL")
+    assert_same_rows(last.values(), priced.groupBy("courier_id", "pay_share").agg(owed))
+
+
 def test_no_number_of_ratings_makes_a_record_perfect_again(spark):
     perfect_only = Tariff.of(("5", "0.05", "100"), (None, "0.10", "200"))
     headroom = tier_headroom(frame(spark, DELIVERIES, [delivery("o", None, "a", rate=4)]), perfect_only)
-    assert_same_rows(headroom.select("ratings_to_rise", "gain_on_rise"), [(None, 100)])
+    assert_same_rows(headroom.select("ratings_to_rise", "gain_on_rise"), [(None, None)])
 
 
 def test_an_order_is_no_longer_open_at_its_delivery_time(spark):
@@ -95,8 +128,20 @@ def test_a_gap_is_judged_against_the_same_weekday(spark):
     days = [datetime(2024, 1, day, 12) for day in range(1, 26) for _ in range(count(day))]
     rows = frame(spark, {"placed": TIME}, zip([*days, None]))
     gaps = volume_gaps(rows, "placed", weeks=2, fewest_usual=6)
-    assert_same_rows(gaps, [(date(2024, 1, 20), 0, 6), (date(2024, 1, 21), 2, 6)])
-    assert volume_gaps(rows, "placed", weeks=2, fewest_usual=7).isEmpty()
+    assert_same_rows(gaps, [(date(2024, 1, 20), 0, 6, False), (date(2024, 1, 21), 2, 6, False)])
+    assert values(volume_gaps(rows, "placed", weeks=2, fewest_usual=7), "low_confidence") == [True, True]
+
+
+def test_a_long_outage_is_reported_whole_and_neither_a_spike_nor_a_placeholder_is_one(spark):
+    counts = [30] * 30 + [900] + [30] * 4 + [0] * 49 + [30]
+    days = [datetime(2023, 12, 1) + timedelta(days) for days, count in enumerate(counts) for _ in range(count)]
+    gaps = volume_gaps(frame(spark, {"placed": TIME}, zip([*days, *[datetime(9999, 12, 31)] * 99])), "placed")
+    assert_same_rows(gaps, [(date(2024, 1, 5) + timedelta(days), 0, 30, False) for days in range(49)])
+
+
+def test_gaps_in_a_small_table_are_flagged_instead_of_hidden(spark, data_root):
+    gaps = volume_gaps(scan_table(spark, str(data_root / "sf0.001"), ORDERS), "order_date")
+    assert gaps.where("month(order_day) = 3 AND row_count = 0 AND low_confidence").count() >= 10
 
 
 def test_names_are_alike_across_case_spacing_and_normal_form_but_not_accents(spark):
