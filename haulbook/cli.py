@@ -8,21 +8,23 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.paging import STANDARD_PAGING, Paging
-from haulbook.plans import catch_up, corrections, detail, end_to_end, ingest, ledger, maintenance
+from haulbook.plans import catch_up, corrections, detail, end_to_end, ingest, ledger, maintenance, polling
 from haulbook.queries.catalog import QUERIES
 from haulbook.session import get_spark
 from haulbook.sources.inputs import scan_table
-from haulbook.sources.service import HttpService
+from haulbook.sources.service import HttpClient, LiveService
 from haulbook.sources.sinks import ConstraintViolation
 from haulbook.sources.warehouse import MissingTable, Warehouse
 from haulbook.streaming.catalog import STREAMS
+from haulbook.streaming.corrections import release_held
 from haulbook.streaming.landing import StreamSink, watch
-from haulbook.tables import COURIER_PAGES, FEEDS, LAYERS, ORDERS, WAREHOUSE_TABLES, Table
+from haulbook.tables import COURIER_PAGES, DELIVERIES, FEEDS, LAYERS, ORDERS, WAREHOUSE_TABLES, Table
 from haulbook.tariff import STANDARD_TARIFF, Tariff
 
 log = logging.getLogger(__name__)
@@ -43,10 +45,18 @@ def _tariff_file(path: str) -> Tariff:
 
 _LAYER_TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 # How to read a query's parameter from text, by the type of its default.
-_PARAMETER_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, Tariff: _tariff_file}
+_PARAMETER_TYPES = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Tariff: _tariff_file,
+}
 _OPTIONS = {
     "job": {"choices": STREAMS},
     "table": {"help": "the name of a published table"},
+    "statement": {"help": "a query that names published tables"},
     "layer_table": {"choices": _LAYER_TABLES},
     "layers": {"nargs": "+", "choices": LAYERS},
     "--warehouse": {"required": True, "help": "the warehouse's root folder"},
@@ -59,14 +69,18 @@ _OPTIONS = {
     "--fetch-id": {"type": int, "required": True, "help": "higher than that of any earlier fetch"},
     "--started-at": {"type": datetime.fromisoformat, "required": True, "help": "the month before it is fetched"},
     "--connections": {"type": int, "default": 8, "help": "the most requests in flight"},
+    "--retries": {"type": int, "default": 2, "help": "how often to poll a failed feed again"},
+    "--first-month": {"type": date.fromisoformat, "required": True, "help": "any day of the first month to fetch"},
     "--only-fetch": {"type": int, "help": "load this fetch instead of catching up on all"},
     "--page-size": {"type": int, "default": STANDARD_PAGING.page_size},
     "--max-list-pages": {"type": int, "default": STANDARD_PAGING.max_list_pages},
+    "--no-page-limit": {"action": "store_true", "help": "load each fetch to its end, whatever the order count"},
     "--full-month": {"action": "store_true", "help": "extend the load window over the month's last day"},
     "--mode": {"choices": ["rebuild", "incremental", "strict", "append"], "default": "rebuild"},
     "--incremental": {"action": "store_true", "help": "work only through what is new; the result is the same"},
     "--rating-scope": {"choices": ["lifetime", "month"], "default": "lifetime", "help": "which mean picks the tier"},
     "--tariff": {"type": _tariff_file, "default": STANDARD_TARIFF, "help": "a local JSON file of pay bands"},
+    "--deliveries": {"nargs": "+", "default": [DELIVERIES.name], "help": "the tables whose rows are paid"},
     "--as-of": {"type": date.fromisoformat, "required": True, "help": "the month before it is settled"},
     "--run-id": {"required": True, "help": "the same for a retry, and new for the next run"},
     "--stop-after": {"choices": LAYERS, "default": "ledger"},
@@ -76,7 +90,8 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "cut a backlog into batches of this many files"},
     "--keep-versions": {"type": int, "default": 10},
 }
-_PAGING_OPTIONS = ("--input", "--page-size", "--max-list-pages", "--full-month")
+_SERVICE_OPTIONS = ("--url", "--headers-file", "--connections", "--page-size", "--started-at")
+_PAGING_OPTIONS = ("--input", "--page-size", "--max-list-pages", "--no-page-limit", "--full-month")
 _PRICING_OPTIONS = ("--rating-scope", "--tariff")
 _OUTPUT_OPTIONS = ("--output", "--format")
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -104,26 +119,33 @@ def import_orders(warehouse: Warehouse, options: Namespace) -> None:
     ingest.import_orders(warehouse, options.export)
 
 
-@command("--url", "--headers-file", "--fetch-id", "--started-at", "--connections", *_PAGING_OPTIONS)
+@command(*_SERVICE_OPTIONS, "--fetch-id", "--full-month")
 def fetch(warehouse: Warehouse, options: Namespace) -> None:
-    """Poll the paged service and save its replies."""
-    headers = json.loads(options.headers_file.read_text()) if options.headers_file else {}
-    ingest.fetch_feeds(
-        warehouse,
-        HttpService(options.url, headers),
-        _input(warehouse, options, ORDERS),
-        options.fetch_id,
-        options.started_at,
-        _paging(options),
-        options.connections,
-    )
+    """Poll every feed of the paged service to its end and save the replies."""
+    paging = Paging(options.page_size, full_month=options.full_month)
+    polling.fetch_feeds(warehouse, _service(warehouse, options), options.fetch_id, options.started_at, paging)
+
+
+@command(*_SERVICE_OPTIONS, "--fetch-id", "--full-month", "--retries")
+def poll(warehouse: Warehouse, options: Namespace) -> None:
+    """Fetch every feed and append all its unseen payloads to the raw tables, retrying the feeds that fail."""
+    paging, connect = Paging(options.page_size, full_month=options.full_month), partial(_service, warehouse, options)
+    polling.poll_and_land(warehouse, connect, options.fetch_id, options.started_at, options.retries, paging)
+
+
+@command(*_SERVICE_OPTIONS, "--first-month", "--tariff")
+def backfill(warehouse: Warehouse, options: Namespace) -> None:
+    """Catch up on whole past months from the service, and rebuild the detail tables and the ledger."""
+    months = options.first_month, options.started_at
+    polling.backfill_months(warehouse, _service(warehouse, options), *months, options.page_size, options.tariff)
 
 
 @command("--only-fetch", *_PAGING_OPTIONS)
 def load_raw(warehouse: Warehouse, options: Namespace) -> None:
     """Append the unseen payloads of saved replies to the raw tables."""
     pages = {feed: _input(warehouse, options, feed.pages) for feed in FEEDS}
-    ingest.load_raw(warehouse, pages, _input(warehouse, options, ORDERS), options.only_fetch, _paging(options))
+    orders = None if options.no_page_limit else _input(warehouse, options, ORDERS)
+    ingest.load_raw(warehouse, pages, orders, options.only_fetch, _paging(options))
 
 
 @command("--mode")
@@ -139,11 +161,14 @@ def build_detail(warehouse: Warehouse, options: Namespace) -> None:
         raise LoadRefused(", ".join(f"{rule.rule_name} x{rule.violations}" for rule in broken))
 
 
-@command("--incremental", *_PRICING_OPTIONS)
+@command("--incremental", "--deliveries", *_PRICING_OPTIONS)
 def build_ledger(warehouse: Warehouse, options: Namespace) -> None:
     """Replace the ledger from the detail tables."""
-    job = catch_up.catch_up_ledger if options.incremental else ledger.rebuild_ledger
-    job(warehouse, options.rating_scope, options.tariff)
+    if options.incremental and options.deliveries == [DELIVERIES.name]:
+        catch_up.catch_up_ledger(warehouse, options.rating_scope, options.tariff)
+    else:
+        priced = [_published(warehouse, name) for name in options.deliveries]
+        ledger.rebuild_ledger(warehouse, options.rating_scope, options.tariff, priced)
 
 
 @command("--run-id", "--stop-after", "--incremental", *_PAGING_OPTIONS, *_PRICING_OPTIONS)
@@ -162,10 +187,11 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
     )
 
 
-@command("--as-of", *_PRICING_OPTIONS)
+@command("--as-of", "--deliveries", *_PRICING_OPTIONS)
 def settle(warehouse: Warehouse, options: Namespace) -> None:
     """Write the payment list of the month before a date."""
-    ledger.settle_previous_month(warehouse, options.as_of, options.rating_scope, options.tariff)
+    priced = [_published(warehouse, name) for name in options.deliveries]
+    ledger.settle_previous_month(warehouse, options.as_of, options.rating_scope, options.tariff, priced)
 
 
 @command("job", "--landing", "--checkpoint", "--every", "--files-per-batch")
@@ -197,6 +223,12 @@ def replay_held(warehouse: Warehouse, options: Namespace) -> None:
     corrections.replay_held_deliveries(warehouse, _input(warehouse, options, COURIER_PAGES))
 
 
+@command("--input")
+def release(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the deliveries that the corrections stream holds, if a saved page lists their courier."""
+    release_held(warehouse, _input(warehouse, options, COURIER_PAGES))
+
+
 @command("--input")
 def name_history(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild courier_name_history from the saved pages of the courier list."""
@@ -238,15 +270,18 @@ def unused(warehouse: Warehouse, options: Namespace) -> None:
 @command("table", *_OUTPUT_OPTIONS)
 def show(warehouse: Warehouse, options: Namespace) -> None:
     """Print or export a published table."""
-    published = warehouse.snapshot()
-    tables = published.tables()
-    if options.table not in tables:
-        raise MissingTable(f"no table {options.table}; there are: {', '.join(sorted(tables)) or 'none'}")
-    _deliver(published.read(tables[options.table]), options)
+    _deliver(warehouse.read(_published(warehouse, options.table)), options)
+
+
+@command("statement", *_OUTPUT_OPTIONS)
+def sql(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a SQL query over the published tables, by their names."""
+    warehouse.snapshot().create_views()
+    _deliver(warehouse.spark.sql(options.statement), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a load was refused or a table is missing, else 0."""
+    """Run one command. Returns 1 if a poll failed, a load was refused or a table is missing, else 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("haulbook").setLevel(logging.INFO)
@@ -256,7 +291,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _run_query(spark, options)
         else:
             options.command(Warehouse(spark, options.warehouse), options)
-    except (ConstraintViolation, LoadRefused, MissingTable) as error:
+    except (ConstraintViolation, LoadRefused, MissingTable, polling.PollFailed) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -306,8 +341,20 @@ def _input(warehouse: Warehouse, options: Namespace, table: Table) -> DataFrame:
     return scan_table(warehouse.spark, options.input or warehouse.root, table)
 
 
+def _published(warehouse: Warehouse, name: str) -> Table:
+    tables = warehouse.snapshot().tables()
+    if name not in tables:
+        raise MissingTable(f"no table {name}; there are: {', '.join(sorted(tables)) or 'none'}")
+    return tables[name]
+
+
+def _service(warehouse: Warehouse, options: Namespace) -> LiveService:
+    headers = json.loads(options.headers_file.read_text()) if options.headers_file else {}
+    return LiveService(warehouse.spark, HttpClient(options.url, headers), options.connections)
+
+
 def _paging(options: Namespace) -> Paging:
-    return Paging(options.page_size, options.max_list_pages, options.full_month)
+    return Paging(options.page_size, options.max_list_pages, options.full_month, limited=not options.no_page_limit)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:

@@ -141,7 +141,7 @@ def filter_by_keys(rows: DataFrame, others: DataFrame, key: list[str], how: str)
 
 
 def _split_at_lowest(stored: DataFrame, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The stored rows from the lowest value among `rows` on, by a filter that reaches the file scan, and the rest."""
+    """The stored rows from the lowest value among `rows` on, and the rest."""
     lowest = rows.agg(F.min(column).cast("string")).first()[0]
     is_recent = F.col(column) >= F.lit(lowest).cast(rows.schema[column].dataType)
     return stored.where(is_recent), stored.where(is_recent.isNull() | ~is_recent)

@@ -30,11 +30,15 @@ SIGHTING_ORDER = ["fetched_at", "fetch_id", "page_offset", "pos"]
 
 @dataclass(frozen=True)
 class Paging:
-    """How the service is paged. `full_month` extends the load window over the month's last day."""
+    """How the service is paged. `full_month` extends the load window over the month's last day.
+
+    A `limited` replay reads at most `max_list_pages` of a list, and of deliveries what the order count allows.
+    """
 
     page_size: int = 50
     max_list_pages: int = 2000
     full_month: bool = False
+    limited: bool = True
 
     def __post_init__(self) -> None:
         if self.page_size < 1 or self.max_list_pages < 1:
@@ -103,7 +107,8 @@ def walk_fetches(slots: DataFrame, orders: DataFrame | None, paging: Paging = ST
     """How each fetch in `page_slots` ended. `orders` sets a windowed feed's budget; pass None for a list.
 
     Gives `started_at`, `pages_saved`, `page_budget`, `outcome`, `pages_read` and `last_offset`, which for a
-    voided fetch is the offset at fault. `longest_page` is the most records on any one page.
+    voided fetch is the offset at fault. `longest_page` is the most records on any one page. Without limits the
+    budget is null.
     """
     count = F.col("record_count")
     ending = first_label(
@@ -123,7 +128,7 @@ def walk_fetches(slots: DataFrame, orders: DataFrame | None, paging: Paging = ST
         "pages_saved",
         "longest_page",
         "page_budget",
-        F.when(page < budget, F.col("end.outcome")).otherwise("capped").alias("outcome"),
+        F.when(budget.isNull() | (page < budget), F.col("end.outcome")).otherwise("capped").alias("outcome"),
         F.least(page + (F.col("end.outcome") == "complete").cast("int"), budget).alias("pages_read"),
         (F.least(page, budget - 1) * paging.page_size).alias("last_offset"),
     )
@@ -176,8 +181,9 @@ def _scan(pages: DataFrame, orders: DataFrame | None, paging: Paging) -> PagedSc
 
 
 def _with_page_budget(fetches: DataFrame, orders: DataFrame | None, paging: Paging) -> DataFrame:
-    if orders is None:
-        return fetches.withColumn("page_budget", F.lit(paging.max_list_pages).cast("bigint"))
+    if orders is None or not paging.limited:
+        budget = paging.max_list_pages if paging.limited else None
+        return fetches.withColumn("page_budget", F.lit(budget).cast("bigint"))
     counts = count_in_window(orders, paging).select("order_month", "orders_in_window")
     return (
         fetches.withColumn("order_month", F.add_months(month_of("started_at"), -1))

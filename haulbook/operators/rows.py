@@ -37,7 +37,7 @@ def with_surrogate_key(rows: DataFrame, after: int = 0) -> DataFrame:
 def filter_time_range(
     rows: DataFrame, column: str, start: Column, end: Column, closed: Closed = "neither"
 ) -> DataFrame:
-    """Keep rows whose time lies between two bounds. Constant bounds reach the file scan."""
+    """Keep rows whose time lies between two bounds."""
     return rows.where(in_time_range(F.col(column), start, end, closed))
 
 

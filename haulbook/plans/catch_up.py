@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +21,21 @@ from haulbook.operators.pricing import (
     RatingScope,
     ledger_from_totals,
     monthly_totals,
+    pricing_terms,
     summed_totals,
 )
 from haulbook.operators.rows import conform_to_schema, union_all
 from haulbook.plans.detail import replace_lists, screen_against, screen_lists
 from haulbook.sources.sinks import append_if_absent, append_rows, full_refresh
-from haulbook.sources.warehouse import Transaction, Warehouse
+from haulbook.sources.warehouse import Snapshot, Transaction, Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, LEDGER, RAW_COURIERS, RAW_DELIVERIES, Table
 from haulbook.tariff import STANDARD_TARIFF, Tariff
 
 log = logging.getLogger(__name__)
 
 # The delivery table holds rounded money, which is not enough to recognise a repeat.
-LOADED_DELIVERIES = Table("loaded_deliveries", IDENTITY_COLUMNS)
-LEDGER_TOTALS = Table("ledger_totals", TOTALS_COLUMNS)
+LOADED_DELIVERIES = Table("loaded_deliveries", IDENTITY_COLUMNS, indexed=True, layer="detail")
+LEDGER_TOTALS = Table("ledger_totals", TOTALS_COLUMNS, layer="ledger")
 
 
 def catch_up_detail(warehouse: Warehouse) -> None:
@@ -46,7 +48,7 @@ def catch_up_detail(warehouse: Warehouse) -> None:
     with warehouse.transaction() as transaction:
         replace_lists(transaction, *screen_lists(transaction))
         # An accepted delivery stays accepted only as long as the raw courier list loses nobody.
-        terms = f"couriers listed since version {transaction.entry(RAW_COURIERS).replaced_in}"
+        terms = f"{LOADED_DELIVERIES.ddl}; couriers listed since version {transaction.entry(RAW_COURIERS).replaced_in}"
         with _new_rows(transaction, RAW_DELIVERIES, [DELIVERIES, LOADED_DELIVERIES, quarantine], terms) as arrived:
             waiting = transaction.read(quarantine).where(F.col("reason") == UNKNOWN_COURIER)
             screened = screen_against(union_all([arrived, waiting]), transaction.read(COURIERS))
@@ -66,13 +68,22 @@ def catch_up_ledger(
     although their deliveries are not read again. Returns the ledger as stored.
     """
     with warehouse.transaction() as transaction:
-        with _new_rows(transaction, DELIVERIES, [LEDGER_TOTALS], terms=repr(tariff.tiers)) as deliveries:
+        with _new_rows(transaction, DELIVERIES, [LEDGER_TOTALS], pricing_terms(tariff)) as deliveries:
             parts = union_all([transaction.read(LEDGER_TOTALS), monthly_totals(deliveries, tariff)])
             totals = transaction.replace(LEDGER_TOTALS, parts.groupBy(*COURIER_MONTH).agg(*summed_totals(tariff)))
         ledger = ledger_from_totals(totals, transaction.read(COURIERS), rating_scope, tariff)
         return full_refresh(transaction, LEDGER, ledger)
 
 
+def current_totals(snapshot: Snapshot, tariff: Tariff) -> DataFrame | None:
+    """`LEDGER_TOTALS`, if they cover exactly the stored deliveries under this tariff."""
+    if not snapshot.has(LEDGER_TOTALS) or not (progress := snapshot.marks.get(_progress_mark(LEDGER_TOTALS))):
+        return None
+    basis = _basis(snapshot, DELIVERIES, [LEDGER_TOTALS], pricing_terms(tariff))
+    is_current = progress == {"basis": basis, "last_id": snapshot.last_id(DELIVERIES)}
+    return snapshot.read(LEDGER_TOTALS) if is_current else None
+
+
 @contextmanager
 def _new_rows(transaction: Transaction, source: Table, targets: Sequence[Table], terms: str) -> Iterator[DataFrame]:
     """Yield the rows of a serial table that `targets` do not reflect yet, and note them as read afterwards.
@@ -80,16 +91,8 @@ def _new_rows(transaction: Transaction, source: Table, targets: Sequence[Table],
     If the source has lost rows, another job has written to a target, or the `terms` are not those of the last
     call, the targets are emptied and every row is new.
     """
-
-    def basis() -> dict:
-        return {
-            "terms": terms,
-            "source_replaced_in": transaction.entry(source).replaced_in,
-            "targets_changed_in": [transaction.entry(target).changed_in for target in targets],
-        }
-
     transaction.create_missing(*targets)
-    mark = f"{targets[0].name} progress"
+    mark, basis = _progress_mark(targets[0]), partial(_basis, transaction, source, targets, terms)
     progress = transaction.marks.get(mark)
     if progress and progress["basis"] == basis():
         yield transaction.read(source).where(F.col("id") > progress["last_id"])
@@ -99,3 +102,15 @@ def _new_rows(transaction: Transaction, source: Table, targets: Sequence[Table],
             transaction.clear(target)
         yield transaction.read(source)
     transaction.marks[mark] = {"basis": basis(), "last_id": transaction.last_id(source)}
+
+
+def _progress_mark(target: Table) -> str:
+    return f"{target.name} progress"
+
+
+def _basis(snapshot: Snapshot, source: Table, targets: Sequence[Table], terms: str) -> dict:
+    return {
+        "terms": terms,
+        "source_replaced_in": snapshot.entry(source).replaced_in,
+        "targets_changed_in": [snapshot.entry(target).changed_in for target in targets],
+    }

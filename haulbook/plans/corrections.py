@@ -31,10 +31,16 @@ from haulbook.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES,
 _DELIVERY_COLUMNS = {name: DELIVERIES.columns[name] for name in DELIVERY_VALUES}
 _CORRECTABLE = [name for name in DELIVERY_VALUES if name != "order_id"]
 
-COURIER_CHANGES = Table("courier_changes", {**COURIERS.columns, "previous_name": "string", "merge_action": "string"})
-CURRENT_DELIVERIES = Table("current_deliveries", {**_DELIVERY_COLUMNS, "merge_action": "string"})
-HELD_DELIVERIES = Table("held_deliveries", {"id": "bigint", **_DELIVERY_COLUMNS})
-RELEASED_DELIVERIES = Table("released_deliveries", {**HELD_DELIVERIES.columns, "released_at": TIME})
+NO_ORDER_ID = "order_key_null"
+
+COURIER_CHANGES = Table(
+    "courier_changes", {**COURIERS.columns, "previous_name": "string", "merge_action": "string"}, layer="detail"
+)
+CURRENT_DELIVERIES = Table(
+    "current_deliveries", {**_DELIVERY_COLUMNS, "merge_action": "string"}, monthly_by="order_ts", layer="detail"
+)
+HELD_DELIVERIES = Table("held_deliveries", {"id": "bigint", **_DELIVERY_COLUMNS}, layer="detail")
+RELEASED_DELIVERIES = Table("released_deliveries", {**HELD_DELIVERIES.columns, "released_at": TIME}, layer="detail")
 COURIER_NAME_HISTORY = Table(
     "courier_name_history",
     {
@@ -45,6 +51,7 @@ COURIER_NAME_HISTORY = Table(
         "valid_to": TIME,
         "fetch_count": "bigint",
     },
+    layer="detail",
 )
 
 
@@ -67,23 +74,19 @@ def merge_delivery_corrections(warehouse: Warehouse) -> DataFrame:
     """Keep each order once in `CURRENT_DELIVERIES`, in its latest valid version, and return that table.
 
     The first merge starts from the latest detail row of each order. Invalid payloads and rows without an
-    order id, stored or raw, go to the table's quarantine.
+    order id, stored or raw, go to the table's quarantine. To pay by it, give it to the ledger jobs as `priced`.
     """
-    keyless = F.isnull("order_id")
     with warehouse.transaction() as transaction:
         history = transaction.read(DELIVERIES)
         if transaction.has(CURRENT_DELIVERIES):
             target = transaction.read(CURRENT_DELIVERIES)
         else:
             target = latest_per_order(history, *_CORRECTABLE)
-        reason = F.coalesce("reason", F.when(keyless, "order_key_null")).alias("reason")
+        reason = F.coalesce("reason", F.when(F.isnull("order_id"), NO_ORDER_ID)).alias("reason")
         raw = screen_deliveries(transaction.read(RAW_DELIVERIES))
         screened = screen_once(raw.select("id", "workflow_value", *DELIVERY_VALUES, reason), RAW_DELIVERIES)
         merged = merge_by_key(target, latest_per_order(accepted(screened), *_CORRECTABLE), "order_id", _CORRECTABLE)
-        stored_keyless = to_payload(history.where(keyless)).select(
-            "id", F.lit("stored_order_key_null").alias("reason"), F.col("payload").alias("workflow_value")
-        )
-        set_aside = union_all([refused(screened), stored_keyless])
+        set_aside = union_all([refused(screened), stored_without_order_id(history)])
         current, _ = run_together(
             warehouse.spark,
             [
@@ -94,6 +97,13 @@ def merge_delivery_corrections(warehouse: Warehouse) -> DataFrame:
     return current
 
 
+def stored_without_order_id(deliveries: DataFrame) -> DataFrame:
+    """The typed deliveries that no correction could ever refer to, in the shape of a quarantine table."""
+    return to_payload(deliveries.where(F.isnull("order_id"))).select(
+        "id", F.lit(f"stored_{NO_ORDER_ID}").alias("reason"), F.col("payload").alias("workflow_value")
+    )
+
+
 def hold_orphan_deliveries(warehouse: Warehouse) -> None:
     """Fill `HELD_DELIVERIES` with the valid raw deliveries whose courier is unknown and that were never released."""
     with warehouse.transaction() as transaction:
@@ -107,6 +117,7 @@ def replay_held_deliveries(warehouse: Warehouse, courier_pages: DataFrame) -> Da
     """Move held deliveries whose courier these pages list to `RELEASED_DELIVERIES`.
 
     Returns every delivery that was ever held, whether it is `released`, and when its courier was first listed.
+    To pay them before a detail load has taken them up, add the table to those that the ledger jobs have as `priced`.
     """
     first_listed = courier_sightings(courier_pages).groupBy("courier_id").agg(F.min("fetched_at").alias("released_at"))
     is_released = F.col("released_at").isNotNull()

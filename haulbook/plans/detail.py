@@ -26,15 +26,27 @@ from haulbook.session import run_together
 from haulbook.sources.scratch import materialize_and_measure
 from haulbook.sources.sinks import append_if_absent, append_rows, full_refresh
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES, RAW_RESTAURANTS, RESTAURANTS, Table
+from haulbook.tables import (
+    COURIERS,
+    DELIVERIES,
+    LAYERS,
+    RAW_COURIERS,
+    RAW_DELIVERIES,
+    RAW_RESTAURANTS,
+    RESTAURANTS,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
 RENAMED_COURIERS = Table(
     "renamed_couriers",
     {"courier_id": "string", "name_count": "bigint", "first_id": "bigint", "last_id": "bigint"},
+    layer="detail",
+)
+LOAD_VIOLATIONS = Table(
+    "load_violations", {"rule_name": "string", "raw_table": "string", "id": "bigint"}, layer="detail"
 )
-LOAD_VIOLATIONS = Table("load_violations", {"rule_name": "string", "raw_table": "string", "id": "bigint"})
 
 
 def build_detail(warehouse: Warehouse) -> None:
@@ -81,13 +93,13 @@ def build_detail_strict(warehouse: Warehouse) -> DataFrame:
 
 
 def append_detail(warehouse: Warehouse) -> None:
-    """Add what the raw tables hold to the courier and delivery tables, leaving stored rows untouched.
+    """Add what the raw tables hold to the three detail tables, leaving stored rows untouched.
 
-    A courier who is stored already is refused. Deliveries are not compared with stored ones, so running
-    this twice on the same raw rows stores them twice; `build_detail` is the job that can be repeated.
+    A courier who is stored already is refused. Restaurant names and deliveries are not compared with stored ones,
+    so running this twice on the same raw rows stores them twice; `build_detail` is the job that can be repeated.
     """
     with warehouse.transaction() as transaction:
-        transaction.create_missing(COURIERS, DELIVERIES)
+        transaction.create_missing(*LAYERS["raw"], *LAYERS["detail"])
         stored = known_couriers(transaction.read(COURIERS))
         offered = stored.flag_missing(screen_couriers(transaction.read(RAW_COURIERS)), "is_new")
         reason = F.coalesce("reason", F.when(~F.col("is_new"), "courier_already_stored"))
@@ -100,6 +112,7 @@ def append_detail(warehouse: Warehouse) -> None:
                 lambda: append_rows(transaction, DELIVERIES, _delivery_rows(deliveries)),
                 lambda: append_if_absent(transaction, COURIERS.quarantine, refused(couriers), ["id"]),
                 lambda: append_if_absent(transaction, DELIVERIES.quarantine, refused(deliveries), ["id"]),
+                lambda: _append_restaurants(transaction),
             ],
         )
 
@@ -162,6 +175,12 @@ def replace_with_quarantine(transaction: Transaction, table: Table, rows: DataFr
     )
 
 
+def _append_restaurants(transaction: Transaction) -> None:
+    screened = screen_once(screen_restaurants(transaction.read(RAW_RESTAURANTS)), RAW_RESTAURANTS)
+    append_rows(transaction, RESTAURANTS, distinct_restaurants(screened))
+    append_if_absent(transaction, RESTAURANTS.quarantine, refused(screened), ["id"])
+
+
 def _replace_deliveries(transaction: Transaction, screened: DataFrame) -> None:
     replace_with_quarantine(transaction, DELIVERIES, _delivery_rows(screened), screened)
 

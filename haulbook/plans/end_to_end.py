@@ -12,7 +12,7 @@ from haulbook.plans.catch_up import catch_up_detail, catch_up_ledger
 from haulbook.plans.detail import build_detail
 from haulbook.plans.ingest import load_raw
 from haulbook.plans.ledger import rebuild_ledger
-from haulbook.plans.maintenance import create_tables
+from haulbook.plans.maintenance import create_tables, run_mark
 from haulbook.sources.inputs import scan_table
 from haulbook.sources.warehouse import Warehouse
 from haulbook.tables import FEEDS, LAYERS, ORDERS
@@ -54,7 +54,8 @@ def feeds_to_ledger(
 
     def ingest() -> None:
         pages = {feed: scan_table(spark, input_folder, feed.pages) for feed in FEEDS}
-        load_raw(warehouse, pages, scan_table(spark, input_folder, ORDERS), paging=paging)
+        orders = scan_table(spark, input_folder, ORDERS) if paging.limited else None
+        load_raw(warehouse, pages, orders, paging=paging)
 
     detail_job, ledger_job = (catch_up_detail, catch_up_ledger) if incremental else (build_detail, rebuild_ledger)
     jobs = {
@@ -63,7 +64,7 @@ def feeds_to_ledger(
         "ledger": lambda: ledger_job(warehouse, rating_scope, tariff),
     }
     for layer, job in jobs.items():
-        finished = f"{layer} layer run"
+        finished = run_mark(layer)
         if warehouse.snapshot().marks.get(finished) == run_id:
             log.info("run %s has already finished the %s layer", run_id, layer)
         else:

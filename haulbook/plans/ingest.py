@@ -1,27 +1,25 @@
-"""The ingest jobs: import the orders, poll the service into page tables, and load pages into the raw layer."""
+"""The ingest jobs: import the orders, and load saved pages into the raw layer."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.money import quotient
-from haulbook.functions.periods import previous_month_window, wall_clock
-from haulbook.operators.joins import Lookup
+from haulbook.operators.joins import Lookup, size_in_memory
 from haulbook.operators.ordering import OrderedGroups
 from haulbook.operators.paging import STANDARD_PAGING, Paging, concat_pages, page_slots, saved_fetches, walk_fetches
-from haulbook.operators.rows import filter_time_range, union_all
+from haulbook.operators.rows import union_all
 from haulbook.session import run_together
 from haulbook.sources.documents import scan_documents
-from haulbook.sources.service import Service, request_pages
+from haulbook.sources.scratch import materialize_and_measure
 from haulbook.sources.sinks import append_if_absent, append_with_window, full_refresh, upsert
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.tables import FEEDS, ORDERS, TIME, Feed, Table
+from haulbook.tables import ORDERS, TIME, Feed, Table
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +38,7 @@ FETCH_LOG = Table(
         "last_offset": "bigint",
         "loaded_in": "bigint",
     },
+    layer="raw",
 )
 MALFORMED_ORDERS = Table("malformed_order_docs", {"file": "string", "line": "string"})
 
@@ -48,50 +47,20 @@ _WARNINGS = {
     "missing_page": "%s fetch %d is void: the page at offset %d is missing",
     "bad_reply": "%s fetch %d is void: the reply at offset %d is not a JSON array",
 }
-_MOST_WARNINGS = 50
-# With more fetches than this to catch up on, all are replayed instead of naming each in a filter.
-_MOST_NAMED_FETCHES = 1000
 
 
 def import_orders(warehouse: Warehouse, export_folder: str) -> None:
     """Replace the order table with an export of the order store. Its bad lines go to `MALFORMED_ORDERS`."""
-    scan = scan_documents(warehouse.spark, export_folder)
     with warehouse.transaction() as transaction:
+        scan = scan_documents(warehouse.spark, export_folder)
         full_refresh(transaction, ORDERS, scan.orders)
         transaction.replace(MALFORMED_ORDERS, scan.malformed)
 
 
-def fetch_feeds(
-    warehouse: Warehouse,
-    service: Service,
-    orders: DataFrame,
-    fetch_id: int,
-    started_at: datetime,
-    paging: Paging = STANDARD_PAGING,
-    connections: int = 8,
-) -> None:
-    """Poll both lists and the deliveries of the month before `started_at`, and save every reply.
-
-    Fetch ids must ascend; repeating the last one does nothing. All pages are stamped with `started_at`,
-    so the raw load derives the same window as was asked for. `connections` bounds the load on the service.
-    """
-
-    def save_replies(transaction: Transaction) -> None:
-        for feed in FEEDS:
-            parameters, budget = _request_for(feed, orders, started_at, paging)
-            pages = request_pages(
-                warehouse.spark, service, feed.name, parameters, paging.page_size, budget, connections
-            )
-            stamps = {"fetch_id": F.lit(fetch_id), "fetched_at": wall_clock(started_at)}
-            transaction.append(feed.pages, pages.withColumns(stamps))
-
-    warehouse.apply_once("fetch_feeds", fetch_id, save_replies)
-
-
 def load_raw(
     warehouse: Warehouse,
     pages: Mapping[Feed, DataFrame],
-    orders: DataFrame,
+    orders: DataFrame | None,
     fetch_id: int | None = None,
     paging: Paging = STANDARD_PAGING,
 ) -> DataFrame:
@@ -100,7 +69,10 @@ def load_raw(
     Ids ascend with arrival, and a delivery keeps the window of its first arrival. The raw tables and the
     fetch log are published together, so a retry or a rerun adds nothing twice. The replies of a fetch that
     is in the log are read again only if it has gained pages or its page budget has changed.
+    `orders` set the budget of delivery fetches, and are not needed unless the paging is `limited`.
     """
+    if orders is None and paging.limited and any(feed.windowed for feed in pages):
+        raise ValueError("a load with page limits needs the orders")
     if fetch_id is not None:
         pages = {feed: saved.where(F.col("fetch_id") == fetch_id) for feed, saved in pages.items()}
     with warehouse.transaction() as transaction:
@@ -112,33 +84,22 @@ def load_raw(
 
 
 def report_fetches(transaction: Transaction, fetches: DataFrame, paging: Paging) -> None:
-    """Record walked fetches, each with its `feed`, in `FETCH_LOG`. Warn about the latest voided or capped ones."""
+    """Record walked fetches, each with its `feed`, in `FETCH_LOG`.
+
+    For each feed and kind of trouble, a warning names the latest such fetch and says how many there are.
+    """
     stamps = {"page_size": F.lit(paging.page_size), "loaded_in": F.lit(transaction.version)}
     entries = fetches.withColumns(stamps).select(*FETCH_LOG.columns)
     upsert(transaction, FETCH_LOG, entries, ["feed", "fetch_id"])
-    troubled = entries.where(F.col("outcome") != "complete").orderBy(F.desc("started_at"), "feed")
-    latest = troubled.limit(_MOST_WARNINGS).collect()
-    for fetch in latest:
-        log.warning(_WARNINGS[fetch.outcome], fetch.feed, fetch.fetch_id, fetch.last_offset)
-    if len(latest) == _MOST_WARNINGS:
-        log.warning("see the table %s for earlier fetches", FETCH_LOG.name)
-
-
-def _request_for(feed: Feed, orders: DataFrame, started_at: datetime, paging: Paging) -> tuple[dict, int]:
-    """A feed's query parameters and page budget."""
-    if not feed.windowed:
-        return {"sort_field": "id", "sort_direction": "asc"}, paging.max_list_pages
-    start, end = previous_month_window(wall_clock(started_at), paging.full_month)
-    budget, from_text, to_text = (
-        filter_time_range(orders, "order_date", start, end)
-        .agg(paging.page_budget(F.count("*")), start.cast("string"), end.cast("string"))
-        .first()
-    )
-    return {"sort_field": "date", "sort_direction": "asc", "from": from_text, "to": to_text}, budget
+    latest = F.max(F.struct("started_at", "fetch_id", "last_offset")).dropFields("started_at")
+    troubles = entries.where(F.col("outcome") != "complete").groupBy("feed", "outcome").agg(latest, F.count("*"))
+    for feed, outcome, fetch, count in sorted(troubles.collect()):
+        message = _WARNINGS[outcome] + "; all %d that ended this way are listed in %s"
+        log.warning(message, feed, *fetch, count, ", ".join(transaction.paths(FETCH_LOG)))
 
 
 def _load_feed(
-    transaction: Transaction, feed: Feed, pages: DataFrame, orders: DataFrame, paging: Paging
+    transaction: Transaction, feed: Feed, pages: DataFrame, orders: DataFrame | None, paging: Paging
 ) -> tuple[DataFrame, DataFrame]:
     """Append one feed's unseen payloads. Returns them as stored and the fetches replayed, both with their `feed`."""
     label = F.lit(feed.name).alias("feed")
@@ -164,7 +125,7 @@ def _load_feed(
 def _pages_to_replay(
     transaction: Transaction, feed: Feed, pages: DataFrame, orders: DataFrame | None, paging: Paging
 ) -> DataFrame:
-    """Leave out the fetches whose replay could add nothing, by a filter that reaches the file scan."""
+    """Leave out the fetches whose replay could add nothing. The range of the others reaches the file scan."""
     if not transaction.has(FETCH_LOG):
         return pages
     loaded = transaction.read(FETCH_LOG).where(
@@ -173,10 +134,15 @@ def _pages_to_replay(
         & (F.col("loaded_in") >= transaction.entry(feed.raw).replaced_in)
     )
     saved = saved_fetches(pages, orders, paging)
-    pending = saved.join(loaded, saved.columns, "left_anti").take(_MOST_NAMED_FETCHES + 1)
-    if len(pending) > _MOST_NAMED_FETCHES:
-        return pages
-    return pages.where(F.col("fetch_id").isin([fetch.fetch_id for fetch in pending]))
+    loaded = loaded.select(F.struct(*saved.columns).alias("replayed"))
+    pending = saved.join(loaded, F.struct(*saved.columns) == F.col("replayed"), "left_anti")
+    pending, found = materialize_and_measure(
+        pending, first=F.min("fetch_id"), last=F.max("fetch_id"), size=size_in_memory(pending)
+    )
+    page_counts = pending.select("fetch_id", F.col("pages_saved").alias("count"))
+    in_range = pages.where(F.col("fetch_id").between(found["first"], found["last"]))
+    fetches = Lookup(pending.select("fetch_id"), "fetch_id", found["size"], page_counts)
+    return fetches.join_to(in_range, "left_semi", spread_by="page_offset")
 
 
 def _reserve_numbers(fetches: DataFrame) -> DataFrame:

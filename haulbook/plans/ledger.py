@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import previous_month_window, wall_clock
+from haulbook.functions.periods import month_window, wall_clock
+from haulbook.operators.payloads import DELIVERY_VALUES
 from haulbook.operators.pricing import (
     RatingScope,
     attach_courier_name,
@@ -17,9 +19,10 @@ from haulbook.operators.pricing import (
     monthly_totals,
     with_ledger_figures,
 )
-from haulbook.operators.rows import filter_time_range
+from haulbook.operators.rows import filter_time_range, union_all
+from haulbook.plans.catch_up import current_totals
 from haulbook.sources.sinks import full_refresh
-from haulbook.sources.warehouse import Warehouse
+from haulbook.sources.warehouse import Snapshot, Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, LEDGER, MONEY, Table
 from haulbook.tariff import STANDARD_TARIFF, Tariff
 
@@ -38,38 +41,42 @@ PAYMENTS = Table(
         "payment_date": "date",
     },
     partition_by=LEDGER.partition_by,
+    layer="ledger",
 )
 
 
 def rebuild_ledger(
-    warehouse: Warehouse, rating_scope: RatingScope = "lifetime", tariff: Tariff = STANDARD_TARIFF
+    warehouse: Warehouse,
+    rating_scope: RatingScope = "lifetime",
+    tariff: Tariff = STANDARD_TARIFF,
+    priced: Sequence[Table] = (DELIVERIES,),
 ) -> DataFrame:
     """Replace the ledger from the detail tables and return it as stored.
 
+    Every row of the `priced` tables is paid. They may be those of corrected, released or streamed deliveries.
     A value that is too large for its column fails the run, and the old ledger stays published.
     """
     with warehouse.transaction() as transaction:
-        rows = courier_ledger(transaction.read(DELIVERIES), transaction.read(COURIERS), rating_scope, tariff)
+        deliveries = _deliveries(map(transaction.read, priced))
+        rows = courier_ledger(deliveries, transaction.read(COURIERS), rating_scope, tariff)
         return full_refresh(transaction, LEDGER, rows)
 
 
 def settle_previous_month(
-    warehouse: Warehouse, as_of: date, rating_scope: RatingScope = "lifetime", tariff: Tariff = STANDARD_TARIFF
+    warehouse: Warehouse,
+    as_of: date,
+    rating_scope: RatingScope = "lifetime",
+    tariff: Tariff = STANDARD_TARIFF,
+    priced: Sequence[Table] = (DELIVERIES,),
 ) -> DataFrame:
     """Write and return the payment list of the calendar month before `as_of`. Other months' lists stay.
 
-    Only that month's deliveries are priced; of the others, just the ratings are read.
+    If an incremental run has left current totals, no delivery is read. Otherwise only that month's deliveries of
+    the `priced` tables are priced; of the others, just the ratings are read.
     """
-    settled = as_of.replace(day=1) - timedelta(days=1)
-    start, end = previous_month_window(wall_clock(as_of), full_month=True)
+    settled = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
     with warehouse.transaction() as transaction:
-        deliveries = transaction.read(DELIVERIES)
-        totals = monthly_totals(filter_time_range(deliveries, "order_ts", start, end, closed="left"), tariff)
-        if rating_scope == "lifetime":
-            tiers = courier_rating(deliveries, tariff).select("courier_id", "tier")
-            totals = totals.join(tiers, "courier_id", "left").fillna({"tier": 0})
-        else:
-            totals = attach_tier(totals, rating_scope, tariff)
+        totals = _month_totals(transaction, settled, rating_scope, tariff, priced)
         payments = attach_courier_name(with_ledger_figures(totals, tariff), transaction.read(COURIERS))
         transaction.replace_partitions(
             PAYMENTS,
@@ -78,3 +85,23 @@ def settle_previous_month(
         )
     is_settled = (F.col("settlement_year") == settled.year) & (F.col("settlement_month") == settled.month)
     return warehouse.read(PAYMENTS).where(is_settled)
+
+
+def _month_totals(
+    snapshot: Snapshot, month: date, rating_scope: RatingScope, tariff: Tariff, priced: Sequence[Table]
+) -> DataFrame:
+    """The `monthly_totals` of the month that begins on a day, with their `tier`."""
+    start, end = month_window(wall_clock(month), full_month=True)
+    stored = current_totals(snapshot, tariff) if [table.name for table in priced] == [DELIVERIES.name] else None
+    if stored is not None:
+        return attach_tier(stored, rating_scope, tariff).where(F.col("order_month") == F.to_date(start))
+    deliveries = _deliveries(snapshot.read_months(table, [f"{month:%Y-%m-%d}"]) for table in priced)
+    totals = monthly_totals(filter_time_range(deliveries, "order_ts", start, end, closed="left"), tariff)
+    if rating_scope != "lifetime":
+        return attach_tier(totals, rating_scope, tariff)
+    tiers = courier_rating(_deliveries(map(snapshot.read, priced)), tariff).select("courier_id", "tier")
+    return totals.join(tiers, "courier_id", "left").fillna({"tier": 0})
+
+
+def _deliveries(parts: Iterable[DataFrame]) -> DataFrame:
+    return union_all(part.select(*DELIVERY_VALUES) for part in parts)

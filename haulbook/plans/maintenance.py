@@ -31,11 +31,23 @@ def create_tables(warehouse: Warehouse, input_folder: str, adopt: Iterable[Table
 
 
 def reset_tables(warehouse: Warehouse, layers: Iterable[str] = tuple(LAYERS)) -> None:
-    """Make the tables of the given layers empty, with their declared schemas, whether or not they exist."""
+    """Make the tables of the given layers empty, with their declared schemas, whether or not they exist.
+
+    It is a fresh start: the layers' quarantines and derived tables are emptied too, and the progress of their jobs
+    is forgotten. A run can then be repeated under its old id, and a stream can begin again with a new checkpoint.
+    """
     with warehouse.transaction() as transaction:
         for layer in layers:
-            for table in LAYERS[layer]:
-                transaction.clear(table)
+            derived = [table for table in transaction.tables().values() if table.layer == layer]
+            for table in (*derived, *LAYERS[layer]):
+                transaction.reset(table)
+            for later in list(LAYERS)[list(LAYERS).index(layer) :]:
+                transaction.marks.pop(run_mark(later), None)
+
+
+def run_mark(layer: str) -> str:
+    """The mark that holds the id of the last run to have finished a layer."""
+    return f"{layer} layer run"
 
 
 def compact_tables(warehouse: Warehouse, small_bytes: int = SMALL_FOLDER_BYTES) -> dict[str, int]:
@@ -123,6 +135,6 @@ def _fragments(snapshot: Snapshot, table: Table, small_bytes: int) -> set[str]:
     by_partition = defaultdict(list)
     for path in snapshot.paths(table):
         if Folder(snapshot.spark, path).total_size() < small_bytes:
-            _, *partition = path.rsplit("/", len(table.partition_by))
+            _, *partition = path.rsplit("/", len(table.folder_levels))
             by_partition[tuple(partition)].append(path)
     return {path for paths in by_partition.values() if len(paths) > 1 for path in paths}

@@ -19,6 +19,7 @@ from haulbook.operators.pricing import (
     attach_tier,
     monthly_totals,
     pay_in,
+    pricing_terms,
     sum_by_tier,
     summed_totals,
     with_ledger_figures,
@@ -33,8 +34,8 @@ from haulbook.tariff import STANDARD_TARIFF, Tariff
 
 LEDGER_KEY = ["courier_id", "settlement_year", "settlement_month"]
 
-RUNNING_LEDGER = Table("running_ledger", LEDGER.columns, serial=True, partition_by=LEDGER.partition_by)
-RUNNING_TOTALS = Table("running_totals", TOTALS_COLUMNS, partition_by=("order_month",))
+RUNNING_LEDGER = Table("running_ledger", LEDGER.columns, serial=True, partition_by=LEDGER.partition_by, layer="ledger")
+RUNNING_TOTALS = Table("running_totals", TOTALS_COLUMNS, partition_by=("order_month",), layer="ledger")
 LEDGER_CHANGES = Table(
     "running_ledger_changes",
     {
@@ -45,6 +46,7 @@ LEDGER_CHANGES = Table(
         "old_order_sum": MONEY,
         "new_order_sum": MONEY,
     },
+    layer="ledger",
 )
 
 
@@ -67,7 +69,8 @@ def merge_deliveries(transaction: Transaction, new_deliveries: DataFrame, tariff
     `LEDGER_CHANGES` is replaced by the rows that were `inserted`, `extended` by new deliveries, or
     `repriced` because their courier changed tier.
     """
-    if transaction.marks.setdefault(f"{RUNNING_TOTALS.name} tariff", repr(tariff)) != repr(tariff):
+    terms = f"{pricing_terms(tariff)}, fee {tariff.fee_share}, tips {tariff.tip_share}"
+    if transaction.marks.setdefault(f"{RUNNING_TOTALS.name} tariff", terms) != terms:
         raise ValueError("the running totals were summed under another tariff")
     transaction.create_missing(RUNNING_TOTALS, RUNNING_LEDGER)
     added = materialize(monthly_totals(new_deliveries, tariff))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.operators import integrity, payloads
 from haulbook.operators.payloads import DELIVERY_VALUES
 from haulbook.operators.rows import union_all
-from haulbook.plans import corrections, detail
+from haulbook.plans import corrections, detail, ingest
 from haulbook.queries.trial import for_each_feed, trial_warehouse, with_stored_id
 from haulbook.reports import quality, raw_layer
 from haulbook.sources.inputs import scan_table
@@ -23,6 +23,7 @@ from haulbook.tables import (
     RAW_COURIERS,
     RAW_DELIVERIES,
     RAW_RESTAURANTS,
+    RESTAURANTS,
     RESTAURANT_FEED,
 )
 
@@ -47,6 +48,16 @@ def append_detail(spark: SparkSession, folder: str) -> DataFrame:
     return with_stored_id(warehouse, DELIVERIES, before).select("id", "stored_id", *DELIVERY_VALUES)
 
 
+def append_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """The restaurant table after two append loads, between which the saved restaurant pages reach the raw table."""
+    warehouse = trial_warehouse(spark, folder, RAW_RESTAURANTS)
+    detail.append_detail(warehouse)
+    load_no = F.when(F.col("id") <= warehouse.snapshot().last_id(RESTAURANTS), 1).otherwise(2)
+    ingest.load_raw(warehouse, {RESTAURANT_FEED: scan_table(spark, folder, RESTAURANT_FEED.pages)}, orders=None)
+    detail.append_detail(warehouse)
+    return warehouse.read(RESTAURANTS).select("id", load_no.alias("load_no"), "rest_name")
+
+
 def parse_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw delivery as typed columns, with the fields that could not be read."""
     parsed = payloads.parse_deliveries(scan_table(spark, folder, RAW_DELIVERIES))

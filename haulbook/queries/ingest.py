@@ -2,19 +2,49 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators import integrity, paging, payloads
-from haulbook.operators.json_text import extract_fields
+from haulbook.operators.json_text import count_elements, extract_fields
 from haulbook.operators.ordering import ordered_pages
 from haulbook.operators.paging import STANDARD_PAGING, PagedScan, Paging
-from haulbook.plans import ingest
+from haulbook.plans import ingest, polling
 from haulbook.plans.ledger import PAYMENT_DAY
 from haulbook.queries.trial import for_each_feed, trial_warehouse
 from haulbook.reports import fetches, raw_layer
 from haulbook.sources.inputs import scan_table
-from haulbook.tables import COURIER_FEED, DELIVERIES, DELIVERY_FEED, FEEDS, LAYERS, ORDERS, RESTAURANT_FEED, Feed
+from haulbook.sources.recorded_service import RecordedService
+from haulbook.tables import (
+    COURIER_FEED,
+    DELIVERIES,
+    DELIVERY_FEED,
+    FEEDS,
+    LAYERS,
+    ORDERS,
+    RESTAURANT_FEED,
+    SERVICE_RECORDS,
+    Feed,
+)
+
+
+def fetch_live_feeds(spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 4, 12, 9)) -> DataFrame:
+    """Poll the service as its records say it was at `as_of`, and return every saved reply with its record count.
+
+    A page is `beyond_page_limit` if a load with page limits would not get to it, as when order documents are missing.
+    """
+    warehouse, orders = trial_warehouse(spark, folder), scan_table(spark, folder, ORDERS)
+    polling.fetch_feeds(warehouse, RecordedService(scan_table(spark, folder, SERVICE_RECORDS), as_of), 1, as_of)
+
+    def replies(feed: Feed) -> DataFrame:
+        pages = warehouse.read(feed.pages)
+        budget = paging.saved_fetches(pages, orders if feed.windowed else None).first().page_budget
+        is_beyond = F.col("page_offset") >= budget * STANDARD_PAGING.page_size
+        return count_elements(pages, "reply", "record_count").withColumn("beyond_page_limit", is_beyond)
+
+    return for_each_feed(spark, replies)
 
 
 def load_raw(spark: SparkSession, folder: str) -> DataFrame:

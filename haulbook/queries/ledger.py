@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.periods import settlement_period, wall_clock
 from haulbook.operators import pricing
-from haulbook.plans import catch_up, end_to_end, ledger
-from haulbook.plans.running_ledger import refresh_ledger
+from haulbook.plans import catch_up, end_to_end, ledger, polling
+from haulbook.plans.running_ledger import LEDGER_KEY, refresh_ledger
 from haulbook.queries.trial import trial_warehouse
 from haulbook.sources.inputs import scan_table
+from haulbook.sources.recorded_service import RecordedService
 from haulbook.sources.scratch import new_path
-from haulbook.tables import COURIERS, DELIVERIES, LAYERS, LEDGER
+from haulbook.tables import COURIERS, DELIVERIES, LAYERS, LEDGER, SERVICE_RECORDS
 
 
 def courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +49,20 @@ def feeds_to_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return end_to_end.feeds_to_ledger(spark, folder, warehouse.root, "catch-up", incremental=True).read(LEDGER)
 
 
+def backfill_from_service(
+    spark: SparkSession, folder: str, first_month: date = date(2023, 12, 1), as_of: datetime = datetime(2024, 4, 12, 9)
+) -> DataFrame:
+    """The ledger after catching up on whole months from the recorded service, beside each row's figures before."""
+    warehouse, key = trial_warehouse(spark, folder, *LAYERS["raw"]), F.struct(*LEDGER_KEY)
+    before = end_to_end.raw_to_ledger(warehouse).select(key, "orders_count", "courier_reward_sum")
+    service = RecordedService(scan_table(spark, folder, SERVICE_RECORDS), as_of)
+    return (
+        polling.backfill_months(warehouse, service, first_month, as_of)
+        .join(before.toDF("old_key", "old_orders_count", "old_reward_sum"), key == F.col("old_key"), "left")
+        .drop("old_key")
+    )
+
+
 def settle_previous_month(spark: SparkSession, folder: str, as_of: date = date(2023, 10, 5)) -> DataFrame:
     """The payment list for the month before `as_of`."""
     return ledger.settle_previous_month(trial_warehouse(spark, folder, COURIERS, DELIVERIES), as_of)

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from haulbook.operators.payloads import known_couriers
 from haulbook.operators.rows import union_all
 from haulbook.plans import maintenance
-from haulbook.queries.trial import full_copy, trial_warehouse
-from haulbook.tables import COURIERS, DELIVERIES, LAYERS, RAW_COURIERS, Table
+from haulbook.plans.end_to_end import raw_to_ledger
+from haulbook.plans.ledger import rebuild_ledger
+from haulbook.queries.trial import trial_warehouse
+from haulbook.sources.warehouse import Warehouse
+from haulbook.tables import COURIERS, DELIVERIES, LAYERS, LEDGER, RAW_COURIERS, TOTAL, WAREHOUSE_TABLES, Table
+
+_AMOUNT_COLUMNS = {DELIVERIES.name: "sum_delivery", LEDGER.name: "orders_total_sum"}
 
 
 def reset_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Reset a filled warehouse and then the emptied one, and describe the tables that are left."""
-    warehouse = full_copy(spark, folder, *LAYERS["raw"], COURIERS, DELIVERIES)
+    warehouse = trial_warehouse(spark, folder, *LAYERS["raw"], COURIERS, DELIVERIES)
     maintenance.reset_tables(warehouse)
     maintenance.reset_tables(warehouse)
     return maintenance.describe_tables(warehouse.snapshot())
@@ -25,7 +30,7 @@ def truncate_cascade(spark: SparkSession, folder: str) -> DataFrame:
     tables = (COURIERS, DELIVERIES, RAW_COURIERS)
 
     def effect(truncated: Table) -> DataFrame:
-        warehouse = full_copy(spark, folder, *tables)
+        warehouse = trial_warehouse(spark, folder, *tables)
         before = warehouse.snapshot()
         maintenance.truncate_cascade(warehouse, truncated)
         return maintenance.compare_sizes(before, warehouse.snapshot(), tables).select(
@@ -43,3 +48,26 @@ def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     remaining = known_couriers(published.read(COURIERS)).flag_missing(published.read(DELIVERIES), "courier_unknown")
     courier_stored = F.isnotnull("courier_id") & ~F.col("courier_unknown")
     return remaining.select("id", "order_id", "courier_id", "sum_delivery", courier_stored.alias("courier_stored"))
+
+
+def query_tables_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """What a SQL reader sees under the seven table names, before and after the detail layer and ledger are rebuilt."""
+    warehouse = trial_warehouse(spark, folder)
+    maintenance.create_tables(warehouse, folder, [*LAYERS["raw"], COURIERS, DELIVERIES])
+    answers = []
+    for build_no, build in enumerate((rebuild_ledger, raw_to_ledger), start=1):
+        build(warehouse)
+        Warehouse(spark, warehouse.root).snapshot().create_views()
+        answers += [_seen_in_sql(spark, build_no, table.name) for table in WAREHOUSE_TABLES]
+    return union_all(answers)
+
+
+def _seen_in_sql(spark: SparkSession, build_no: int, name: str) -> DataFrame:
+    amount = f"coalesce(sum({_AMOUNT_COLUMNS[name]}), 0)" if name in _AMOUNT_COLUMNS else "NULL"
+    return spark.sql(f"SELECT count(*) AS row_count, CAST({amount} AS {TOTAL}) AS amount_sum FROM {name}").select(
+        F.lit(build_no).alias("build_no"),
+        F.lit(name).alias("table_name"),
+        "row_count",
+        F.lit(spark.sql(f"SELECT * FROM {name}").columns).alias("column_names"),
+        "amount_sum",
+    )

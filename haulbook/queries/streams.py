@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.payloads import DELIVERY_VALUES
+from haulbook.plans.ledger import rebuild_ledger, settle_previous_month
 from haulbook.plans.running_ledger import RUNNING_LEDGER
 from haulbook.queries.trial import trial_warehouse, with_stored_id
-from haulbook.streaming import ingest, matching, shifts, totals
+from haulbook.sources.inputs import scan_table
+from haulbook.streaming import corrections, ingest, matching, shifts, totals
 from haulbook.streaming.backfill import backfill
 from haulbook.tables import COURIERS, COURIER_PAGES, DELIVERIES, DELIVERY_PAGES, ORDERS, RAW_COURIERS, RAW_DELIVERIES
 
@@ -28,6 +32,15 @@ def stream_raw_to_detail(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(ingest.LIVE_DELIVERIES).select(*DELIVERY_VALUES)
 
 
+def corrections_to_settlement(spark: SparkSession, folder: str, as_of: date = date(2024, 2, 5)) -> DataFrame:
+    """The payment list for the month before `as_of`, with each order paid once, in its latest accepted version."""
+    warehouse = trial_warehouse(spark, folder, RAW_COURIERS, COURIERS, DELIVERIES)
+    backfill(warehouse, corrections.stream_corrections, folder, {RAW_DELIVERIES: "id"})
+    corrections.release_held(warehouse, scan_table(spark, folder, COURIER_PAGES))
+    rebuild_ledger(warehouse)
+    return settle_previous_month(warehouse, as_of).drop("courier_name")
+
+
 def stream_courier_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The courier table after all list pages have arrived, with each courier's last sighting."""
     warehouse = trial_warehouse(spark, folder, COURIERS)
@@ -53,7 +66,7 @@ def stream_courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Every courier's working shifts after all deliveries have arrived."""
     warehouse = trial_warehouse(spark, folder)
     backfill(warehouse, shifts.stream_courier_shifts, folder, {DELIVERIES: "id"})
-    return warehouse.read(shifts.SHIFTS).drop(*shifts.SHIFTS.partition_by)
+    return warehouse.read(shifts.SHIFTS).drop(*shifts.MONTH_COLUMNS)
 
 
 def stream_order_delivery_match(spark: SparkSession, folder: str) -> DataFrame:

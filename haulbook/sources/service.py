@@ -6,8 +6,10 @@ import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import count
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -15,13 +17,30 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+
+@dataclass(frozen=True)
+class FeedRequest:
+    """A list by ascending id or, given a `window` with both ends included, its records by ascending date."""
+
+    resource: str
+    page_size: int
+    window: tuple[datetime, datetime] | None = None
+
+    def parameters(self, offset: int) -> dict[str, object]:
+        order = {"sort_field": "date" if self.window else "id", "sort_direction": "asc"}
+        bounds = {name: str(moment) for name, moment in zip(("from", "to"), self.window or ())}
+        return {**order, **bounds, "limit": self.page_size, "offset": offset}
+
+
+# Answers a request with the `page_offset` and `reply` of its pages, at least through the first that is not full.
+Service = Callable[[FeedRequest], DataFrame]
 # Takes a resource name and query parameters, and returns the reply's text or None if there was no reply.
-Service = Callable[[str, Mapping[str, object]], str | None]
+Client = Callable[[str, Mapping[str, object]], str | None]
 
 
 @dataclass(frozen=True)
-class HttpService:
-    """A `Service` over HTTP. Throttling, server errors and lost connections are retried with growing pauses."""
+class HttpClient:
+    """A `Client` over HTTP. Throttling, server errors and lost connections are retried with growing pauses."""
 
     base_url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -48,32 +67,31 @@ class HttpService:
         return failure
 
 
-def request_pages(
-    spark: SparkSession,
-    service: Service,
-    resource: str,
-    parameters: Mapping[str, object],
-    page_size: int,
-    page_budget: int,
-    connections: int,
-) -> DataFrame:
-    """The `page_offset` and `reply` of a resource's pages. Each action asks the service again, so save them once.
+@dataclass(frozen=True)
+class LiveService:
+    """A `Service` that calls a client on the executors. Each action on its pages asks again, so save them once.
 
-    The feed's length is unknown, so pages are dealt out in turn to one task per connection. A task stops
+    A feed's length is unknown, so pages are dealt out in turn to one task per connection. A task stops
     at the first of its own pages that is not full, which wastes at most one request per connection.
     """
-    lanes = min(connections, page_budget)
-    layout = pa.schema([("page_offset", pa.int64()), ("reply", pa.string())])
-
-    def read_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lane in (lane for batch in batches for lane in batch["id"].to_pylist()):
-            for offset in range(lane * page_size, page_budget * page_size, lanes * page_size):
-                reply = service(resource, {**parameters, "limit": page_size, "offset": offset})
-                yield pa.record_batch([[offset], [reply]], schema=layout)
-                if not _is_full_page(reply, page_size):
-                    break
 
-    return spark.range(0, lanes, numPartitions=lanes).mapInArrow(read_lanes, "page_offset bigint, reply string")
+    spark: SparkSession
+    client: Client
+    connections: int = 8
+
+    def __call__(self, request: FeedRequest) -> DataFrame:
+        client, lanes, size = self.client, self.connections, request.page_size
+        layout = pa.schema([("page_offset", pa.int64()), ("reply", pa.string())])
+
+        def read_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lane in (lane for batch in batches for lane in batch["id"].to_pylist()):
+                for offset in count(lane * size, lanes * size):
+                    reply = client(request.resource, request.parameters(offset))
+                    yield pa.record_batch([[offset], [reply]], schema=layout)
+                    if not _is_full_page(reply, size):
+                        break
+
+        return self.spark.range(0, lanes, 1, lanes).mapInArrow(read_lanes, "page_offset bigint, reply string")
 
 
 def _is_full_page(reply: str | None, page_size: int) -> bool:

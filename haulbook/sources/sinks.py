@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from haulbook.functions.periods import previous_month_window
 from haulbook.operators.integrity import check_primary_key, check_value_rules
-from haulbook.operators.joins import absent_from, filter_by_keys
+from haulbook.operators.joins import Lookup, absent_from, filter_by_keys
 from haulbook.operators.rows import conform_to_schema, union_all
+from haulbook.sources.key_index import KeyIndex
+from haulbook.sources.scratch import materialize
 from haulbook.sources.warehouse import Transaction
 from haulbook.tables import Table
 
@@ -43,11 +46,19 @@ def append_if_absent(
 ) -> DataFrame:
     """Append and return one row for each `key` that is not stored yet, so that a replay adds nothing.
 
+    Of an `indexed` table, only the folders in which its `KeyIndex` has a hit are read.
     `recent_by` only makes the search for stored keys cheaper; see `absent_from`.
     """
     transaction.create_missing(table)
     offered = _with_key_types(table, rows, key).dropDuplicates(key)
-    return transaction.append(table, absent_from(offered, transaction.read(table), key, recent_by))
+    index, folders = KeyIndex(transaction, table, key), None
+    if index.covered:
+        offered = materialize(offered)
+        folders = index.folders_to_search(offered)
+    appended = transaction.append(table, absent_from(offered, transaction.read(table, folders), key, recent_by))
+    if table.indexed:
+        index.update()
+    return appended
 
 
 def append_with_window(
@@ -84,6 +95,23 @@ def upsert(
     transaction.replace_partitions(table, union_all([kept, rows]), partitions)
 
 
+def upsert_anywhere(transaction: Transaction, table: Table, rows: DataFrame, key: str) -> None:
+    """`upsert` for rows whose stored versions may lie in any folder, as when a correction changes an order's month.
+
+    The key column is read to find those folders, and only they are rewritten.
+    """
+    keys = Lookup.of(rows.select(key), key)
+    hit = set()
+    if paths := transaction.paths(table):
+        files = transaction.read(table).select(key, F.col("_metadata.file_path").alias("file"))
+        # A path in the manifest is a folder, or in a cloned table possibly a single file.
+        parents = keys.filter(files).select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect()
+        folders = {unquote(parent) for (parent,) in parents}
+        hit = {path for path in paths if path in folders or path.rpartition("/")[0] in folders}
+    kept = keys.filter(transaction.read(table, sorted(hit)), "left_anti")
+    transaction.replace_folders(table, union_all([kept, rows]), hit)
+
+
 def _with_key_types(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast(table.columns[name]) for name in key})
 

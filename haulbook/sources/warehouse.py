@@ -14,17 +14,19 @@ import json
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.functions.periods import month_of
 from haulbook.operators.rows import conform_to_schema, with_surrogate_key
 from haulbook.sources.files import Folder
 from haulbook.sources.parquet import read_parquet
 from haulbook.sources.scratch import scratch_scope
-from haulbook.tables import Table
+from haulbook.tables import MONTH_FOLDER, Table
 
 _MANIFESTS = "_manifests"
 _LOAD = "load=v"
@@ -49,6 +51,12 @@ class TableEntry:
     last_id: int | None
     replaced_in: int
     changed_in: int
+    monthly_by: str | None = None
+    layer: str | None = None
+
+    def as_table(self, name: str) -> Table:
+        layout = {"partition_by": tuple(self.partition_by), "monthly_by": self.monthly_by}
+        return Table(name, self.columns, layer=self.layer, **layout)
 
 
 class Snapshot:
@@ -72,10 +80,15 @@ class Snapshot:
 
     def tables(self) -> dict[str, Table]:
         """Every table by name, with the columns and layout that it was stored with."""
-        return {
-            name: Table(name, entry.columns, partition_by=tuple(entry.partition_by))
-            for name, entry in self._entries.items()
-        }
+        return {name: entry.as_table(name) for name, entry in self._entries.items()}
+
+    def create_views(self) -> None:
+        """Make every table a temporary view of its name, for the session's SQL to query and join.
+
+        No data is copied. All views show this version, until they are created again from a later one.
+        """
+        for name, table in self.tables().items():
+            self.read(table).createOrReplaceTempView(name)
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet folders that hold the table in this version."""
@@ -88,6 +101,16 @@ class Snapshot:
         options = {"basePath": f"{self._folder.path}/{table.name}"} if entry.partition_by else {}
         return read_parquet(self.spark, stored, entry.paths if paths is None else paths, **options)
 
+    def read_months(self, table: Table, months: Iterable[date | str]) -> DataFrame:
+        """At least the table's rows of the months that begin on these days. Folders of other months are not opened.
+
+        A filter would not do that, because Spark does not compare wall-clock times with Parquet's statistics.
+        """
+        wanted = {f"{MONTH_FOLDER}={month}" for month in months}
+        names = {path: path.rpartition("/")[2] for path in self.paths(table)}
+        paths = [path for path, name in names.items() if name in wanted or not name.startswith(f"{MONTH_FOLDER}=")]
+        return self.read(table, paths)
+
     def last_id(self, table: Table) -> int:
         """The highest id that a serial table has given out. Only a cloned table has to be scanned for it."""
         entry = self.entry(table)
@@ -110,6 +133,11 @@ class Transaction(Snapshot):
         """Make the table exist, empty, with its declared schema."""
         self._start_anew(table, [], last_id=0)
 
+    def reset(self, table: Table) -> None:
+        """`clear` the table and forget the progress of the jobs that fill it, whose marks begin with its name."""
+        self.clear(table)
+        self.marks = {name: value for name, value in self.marks.items() if name.split()[0] != table.name}
+
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
             if not self.has(table):
@@ -140,7 +168,11 @@ class Transaction(Snapshot):
         """Drop the given partitions, each a tuple of partition values, and add `rows`."""
         self.create_missing(table)
         dropped = tuple(_partition_suffix(table, values) for values in partitions)
-        kept = [path for path in self.paths(table) if not path.endswith(dropped)]
+        self.replace_folders(table, rows, {path for path in self.paths(table) if path.endswith(dropped)})
+
+    def replace_folders(self, table: Table, rows: DataFrame, paths: Collection[str]) -> None:
+        """Drop some of the table's folders and add `rows`."""
+        kept = [path for path in self.paths(table) if path not in paths]
         added, last_id = self._write(table, rows, self.last_id(table) if table.serial else 0)
         self._start_anew(table, kept + added, last_id)
 
@@ -151,23 +183,26 @@ class Transaction(Snapshot):
 
     def _start_anew(self, table: Table, paths: list[str], last_id: int | None) -> None:
         self._entries[table.name] = TableEntry(
-            table.columns, table.partition_by, paths, last_id, replaced_in=self.version, changed_in=self.version
+            table.columns, table.partition_by, paths, last_id, self.version, self.version, table.monthly_by, table.layer
         )
 
     def _write(self, table: Table, rows: DataFrame, last_id: int) -> tuple[list[str], int | None]:
         """Write rows to a new folder. Returns its partitions' paths and a serial table's highest id so far."""
         numbering = Observation()
-        if table.partition_by:
+        columns = table.columns
+        if table.monthly_by:
+            rows, columns = rows.withColumn(MONTH_FOLDER, month_of(table.monthly_by)), {**columns, MONTH_FOLDER: "date"}
+        if table.folder_levels:
             # Gathers a small partition into one file, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
+            rows = rows.hint("rebalance", *table.folder_levels)
         if table.serial:
             rows = with_surrogate_key(rows, last_id).observe(numbering, F.max("id").alias("last_id"))
         load = f"{table.name}/{_LOAD}{self.version}-{uuid4().hex}"
-        rows = conform_to_schema(rows.select(*table.columns), table.columns)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self._folder.path}/{load}")
+        rows = conform_to_schema(rows.select(*columns), columns)
+        rows.write.partitionBy(*table.folder_levels).parquet(f"{self._folder.path}/{load}")
         highest_id = max(last_id, numbering.get["last_id"] or 0) if table.serial else None
         written = [load]
-        for _ in table.partition_by:
+        for _ in table.folder_levels:
             written = [f"{parent}/{name}" for parent in written for name in self._folder.names_in(parent)]
         return [f"{self._folder.path}/{name}" for name in written], highest_id
 

@@ -25,12 +25,20 @@ from haulbook.sources.warehouse import Snapshot, Transaction
 from haulbook.streaming.landing import StreamSink
 from haulbook.tables import COURIERS, DELIVERY_PAGES, RAW_COURIERS, RAW_DELIVERIES, TIME, Table
 
-BAD_REPLIES = Table("delivery_pages_quarantine", DELIVERY_PAGES.columns)
+BAD_REPLIES = Table("delivery_pages_quarantine", DELIVERY_PAGES.columns, layer="raw")
 # Keeps the unrounded money as well, which is needed to recognise a repeat.
-LIVE_DELIVERIES = Table("live_deliveries", {"id": "bigint", **IDENTITY_COLUMNS}, serial=True)
+LIVE_DELIVERIES = Table(
+    "live_deliveries",
+    {"id": "bigint", **IDENTITY_COLUMNS},
+    serial=True,
+    monthly_by="order_ts",
+    indexed=True,
+    layer="detail",
+)
 LAST_SIGHTINGS = Table(
     "courier_last_sightings",
     {**COURIERS.columns, "fetched_at": TIME, "fetch_id": "bigint", "page_offset": "bigint", "pos": "int"},
+    layer="detail",
 )
 
 

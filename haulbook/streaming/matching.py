@@ -2,7 +2,7 @@
 
 Both sides are kept in append-only tables. A batch joins its new orders to all deliveries and its new
 deliveries to the earlier orders, so each pair is found exactly once. The stored side is read only over
-the time range that the batch can match.
+the time ranges that the batch can match, and only the batch's own orders go on into the join.
 """
 
 from __future__ import annotations
@@ -16,18 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.periods import duration, time_slot
 from haulbook.operators.payloads import readable_deliveries
-from haulbook.operators.rows import filter_time_range, union_all, without_nulls
+from haulbook.operators.rows import union_all, without_nulls
 from haulbook.session import run_together
-from haulbook.sources.scratch import materialize_and_measure
+from haulbook.sources.scratch import materialize
 from haulbook.sources.warehouse import Snapshot, Transaction
 from haulbook.streaming.landing import StreamSink
+from haulbook.streaming.reach import Reach
 from haulbook.tables import CLOSED, TIME, Table
 
 DELIVERY_PROMISE = timedelta(minutes=90)
 
-CLOSED_ORDERS = Table("closed_orders", {"order_id": "string", "order_date": TIME})
-DELIVERY_TIMES = Table("delivery_times", {"order_id": "string", "delivery_ts": TIME, "versions": "bigint"})
-ORDER_MATCHES = Table("order_matches", DELIVERY_TIMES.columns)
+CLOSED_ORDERS = Table(
+    "closed_orders", {"order_id": "string", "order_date": TIME}, monthly_by="order_date", layer="detail"
+)
+_TIME_COLUMNS = {"order_id": "string", "delivery_ts": TIME, "versions": "bigint"}
+DELIVERY_TIMES = Table("delivery_times", _TIME_COLUMNS, monthly_by="delivery_ts", layer="detail")
+ORDER_MATCHES = Table("order_matches", _TIME_COLUMNS, layer="detail")
 
 
 def stream_order_delivery_match(
@@ -56,17 +60,13 @@ def order_punctuality(snapshot: Snapshot) -> DataFrame:
 
 
 def _match_batch(transaction: Transaction, events: DataFrame, promise: timedelta) -> None:
-    moment = F.coalesce("order_date", "delivery_ts")
-    counted, reach = materialize_and_measure(
-        events.groupBy("order_id", "order_date", "delivery_ts").agg(F.count("*").alias("versions")),
-        start=(F.min(moment) - duration(promise)).cast("string"),
-        end=(F.max(moment) + duration(promise)).cast("string"),
-    )
-    start, end = (F.lit(reach[bound]).cast(TIME) for bound in ("start", "end"))
+    counted = materialize(events.groupBy("order_id", "order_date", "delivery_ts").agg(F.count("*").alias("versions")))
+    timed = counted.withColumn("moment", F.coalesce("order_date", "delivery_ts"))
+    reach = Reach.of(timed, "order_id", "moment", "moment", promise)
     new_orders = without_nulls(counted, "order_date").select(*CLOSED_ORDERS.columns)
     new_times = without_nulls(counted, "delivery_ts").select(*DELIVERY_TIMES.columns)
-    old_orders = filter_time_range(transaction.read(CLOSED_ORDERS), "order_date", start, end, closed="both")
-    old_times = filter_time_range(transaction.read(DELIVERY_TIMES), "delivery_ts", start, end, closed="both")
+    old_orders = reach.within(transaction.read_months(CLOSED_ORDERS, reach.months), "order_date", "order_date")
+    old_times = reach.within(transaction.read_months(DELIVERY_TIMES, reach.months), "delivery_ts", "delivery_ts")
     matches = union_all(
         [_matches(old_orders, new_times, promise), _matches(new_orders, union_all([old_times, new_times]), promise)]
     )

@@ -17,13 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 from haulbook.functions.money import round_total
 from haulbook.functions.periods import duration, month_of, time_slot
 from haulbook.operators.rows import union_all, without_nulls
-from haulbook.sources.scratch import materialize, materialize_and_measure
+from haulbook.sources.scratch import materialize
 from haulbook.sources.sinks import upsert
 from haulbook.sources.warehouse import Transaction
 from haulbook.streaming.landing import StreamSink
+from haulbook.streaming.reach import Reach
 from haulbook.tables import TIME, TOTAL, Table
 
 LONGEST_PAUSE = timedelta(hours=2)
+MONTH_COLUMNS = ("start_month", "end_month")
 
 SHIFTS = Table(
     "courier_shifts",
@@ -34,9 +36,11 @@ SHIFTS = Table(
         "row_count": "bigint",
         "amount_sum": TOTAL,
         "tips_sum": TOTAL,
+        "start_month": "date",
         "end_month": "date",
     },
     partition_by=("end_month",),
+    layer="ledger",
 )
 
 
@@ -49,20 +53,19 @@ def stream_courier_shifts(
 
 def _merge_batch(transaction: Transaction, deliveries: DataFrame, longest_pause: timedelta) -> None:
     """Fold deliveries into the stored shifts, rewriting only the months in which a shift changes."""
-    pieces, measured = materialize_and_measure(
-        _pieces(deliveries, longest_pause), reach=(F.min("shift_start") - duration(longest_pause)).cast("string")
-    )
-    reach = F.lit(measured["reach"]).cast(TIME)
-    within_reach = transaction.read(SHIFTS).where(
-        (F.col("end_month") >= month_of(reach)) & (F.col("shift_end") >= reach)
-    )
+    pieces = materialize(_pieces(deliveries, longest_pause))
+    reach = Reach.of(pieces, "courier_id", "shift_start", "shift_end", longest_pause)
+    stored = transaction.read(SHIFTS).where(reach.touches_months(*MONTH_COLUMNS))
+    within_reach = reach.within(stored, "shift_start", "shift_end")
     parts = union_all([within_reach.withColumn("is_new", F.lit(False)), pieces.withColumn("is_new", F.lit(True))])
     touched = materialize(
         _number_shifts(parts, longest_pause)
         .withColumn("touched", F.bool_or("is_new").over(Window.partitionBy("courier_id", "shift_no")))
         .where("touched")
     )
-    shifts = _combine(touched.groupBy("courier_id", "shift_no")).withColumn("end_month", month_of("shift_end"))
+    shifts = _combine(touched.groupBy("courier_id", "shift_no")).withColumns(
+        {"start_month": month_of("shift_start"), "end_month": month_of("shift_end")}
+    )
     upsert(transaction, SHIFTS, shifts, ["courier_id", "shift_start"], outdated=touched.where(~F.col("is_new")))
 
 

@@ -27,6 +27,7 @@ DAILY_TOTALS = Table(
         "tips_sum": TOTAL,
         "rate_avg": RATING,
     },
+    layer="ledger",
 )
 
 

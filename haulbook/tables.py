@@ -17,6 +17,7 @@ RATING = "decimal(14,3)"
 TIME = "timestamp_ntz"
 
 WORST_RATE, BEST_RATE = 0, 5
+MONTH_FOLDER = "in_month"
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,10 @@ class Table:
 
     `key` is unique and never null. A table with a `parent` has a column named like the parent's key,
     whose non-null values must exist there. A `serial` table gets its `id` when it is written.
-    `partition_by` names columns of integers, dates or plain words. A table that `holds_json` takes far
-    longer to parse than to read.
+    `partition_by` names columns of integers, dates or plain words. Instead, `monthly_by` may name a time column:
+    each month then gets folders of its own, so that one can be read without the others, and no column is added.
+    A table that `holds_json` takes far longer to parse than to read. One that is `indexed` is too large to be
+    searched whole for repeats. A reset of its `layer` empties it.
     """
 
     name: str
@@ -48,17 +51,25 @@ class Table:
     rules: tuple[Rule, ...] = ()
     serial: bool = False
     partition_by: tuple[str, ...] = ()
+    monthly_by: str | None = None
     holds_json: bool = False
+    indexed: bool = False
+    layer: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def folder_levels(self) -> tuple[str, ...]:
+        """What the folders of one write are split by."""
+        return (MONTH_FOLDER,) if self.monthly_by else self.partition_by
+
     @property
     def quarantine(self) -> Table:
         """Where raw rows go that were offered to this table and refused."""
         columns = {"id": "bigint", "reason": "string", "workflow_value": "string"}
-        return Table(f"{self.name}_quarantine", columns, partition_by=("reason",))
+        return Table(f"{self.name}_quarantine", columns, partition_by=("reason",), layer=self.layer)
 
 
 @dataclass(frozen=True)
@@ -81,6 +92,20 @@ DELIVERY_PAGES = Table("delivery_pages", _PAGE_COLUMNS, holds_json=True)
 COURIER_PAGES = Table("courier_pages", _PAGE_COLUMNS)
 RESTAURANT_PAGES = Table("restaurant_pages", _PAGE_COLUMNS)
 
+# What the service has held over time: a row for each version of a record, and when that version was listed.
+SERVICE_RECORDS = Table(
+    "service_records",
+    {
+        "id": "bigint",
+        "feed": "string",
+        "record_id": "string",
+        "record_date": TIME,
+        "listed_from": TIME,
+        "listed_to": TIME,
+        "payload": "string",
+    },
+)
+
 ORDERS = Table(
     "order_docs",
     {
@@ -97,14 +122,19 @@ ORDERS = Table(
 CLOSED = "CLOSED"
 
 _RAW_COLUMNS = {"id": "bigint", "workflow_value": "string"}
-RAW_RESTAURANTS = Table("stg_restaurants", _RAW_COLUMNS, serial=True)
-RAW_COURIERS = Table("stg_couriers", _RAW_COLUMNS, serial=True)
+RAW_RESTAURANTS = Table("stg_restaurants", _RAW_COLUMNS, serial=True, layer="raw")
+RAW_COURIERS = Table("stg_couriers", _RAW_COLUMNS, serial=True, layer="raw")
 RAW_DELIVERIES = Table(
-    "stg_deliveries", {**_RAW_COLUMNS, "from_date": TIME, "to_date": TIME}, serial=True, holds_json=True
+    "stg_deliveries",
+    {**_RAW_COLUMNS, "from_date": TIME, "to_date": TIME},
+    serial=True,
+    holds_json=True,
+    indexed=True,
+    layer="raw",
 )
 
-RESTAURANTS = Table("dds_restaurants", {"id": "bigint", "rest_name": "string"}, serial=True)
-COURIERS = Table("dds_couriers", {"courier_id": "string", "couriers_name": "string"}, key="courier_id")
+RESTAURANTS = Table("dds_restaurants", {"id": "bigint", "rest_name": "string"}, serial=True, layer="detail")
+COURIERS = Table("dds_couriers", {"courier_id": "string", "couriers_name": "string"}, key="courier_id", layer="detail")
 DELIVERIES = Table(
     "dds_deliveries",
     {
@@ -121,6 +151,8 @@ DELIVERIES = Table(
     parent=COURIERS,
     rules=DELIVERY_RULES,
     serial=True,
+    monthly_by="order_ts",
+    layer="detail",
 )
 
 LEDGER = Table(
@@ -141,6 +173,7 @@ LEDGER = Table(
     },
     serial=True,
     partition_by=("settlement_year", "settlement_month"),
+    layer="ledger",
 )
 
 LAYERS = {

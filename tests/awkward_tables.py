@@ -64,6 +64,8 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     # Each comes both first and last, so that a stream meets it in a stored month as well as in a new one.
     for number, moment in zip([-30, -20, -10, 6000, 6010, 6020], PLACEHOLDER_TIMES * 2, strict=True):
         contents[tables.DELIVERIES].append(_typed_delivery(random, number) | {"order_ts": moment, "courier_id": "c7"})
+    listed = {"deliveries": deliveries[200:], "couriers": couriers, "restaurants": restaurants}
+    contents[tables.SERVICE_RECORDS] = _service_records(random, listed)
     for table, rows in contents.items():
         write_table(folder, table, rows)
 
@@ -179,3 +181,17 @@ def _pages(random: Random, records: list[dict]) -> list[tuple]:
             rows += [(fetch_id, offset, start + timedelta(seconds=turn), reply)] * random.choice([1, 1, 3])
     random.shuffle(rows)
     return rows
+
+
+def _service_records(random: Random, records: dict[str, list[dict]]) -> list[tuple]:
+    """Versions that come and go around the morning of 12 April 2024, dated on and beside the edges of months."""
+    changes = [datetime(2024, 1, 1)] * 4 + [datetime(2024, 4, 12, *time) for time in [(8, 55), (9, 0), (9, 1)]]
+    edges = [datetime(2023, 12, 1), datetime(2024, 3, 1), datetime(2024, 3, 31), datetime(2024, 4, 1)]
+    rows = []
+    for number in random.sample(range(5000), 700):
+        feed = random.choice(["deliveries", "deliveries", *records])
+        dated = random.choice(edges) + timedelta(microseconds=random.choice([-1, 0, 0, 1]))
+        keys = (None, _maybe(random, dated)) if feed == "deliveries" else (random.choice(COURIER_IDS), None)
+        payload = compact(random.choice(records[feed])) if random.random() < 0.9 else random.choice(NOT_OBJECTS)
+        rows.append((number, feed, *keys, random.choice(changes), _maybe(random, random.choice(changes), 0.7), payload))
+    return rows

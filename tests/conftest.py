@@ -35,6 +35,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(data_root) -> str:
+    """Realistic tables with nulls, repeated rows and repeated keys, if they lie beside the others."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

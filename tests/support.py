@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.operators.joins import BROADCAST_LIMIT_SETTING
 from haulbook.queries.sql import statement
 from haulbook.sources.warehouse import Warehouse
-from haulbook.tables import COURIERS, DELIVERIES, FEEDS, LAYERS, MONEY, ORDERS, TIME, Table
+from haulbook.tables import COURIERS, DELIVERIES, FEEDS, LAYERS, MONEY, ORDERS, SERVICE_RECORDS, TIME, Table
 
-INPUT_TABLES = (*(feed.pages for feed in FEEDS), ORDERS, *LAYERS["raw"], COURIERS, DELIVERIES)
+INPUT_TABLES = (*(feed.pages for feed in FEEDS), ORDERS, *LAYERS["raw"], COURIERS, DELIVERIES, SERVICE_RECORDS)
 # Settings under which small data takes the paths of large data: nothing is broadcast or coalesced.
 AS_IF_LARGE = {
     BROADCAST_LIMIT_SETTING: "-1",

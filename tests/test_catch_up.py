@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 import pytest
 
 from haulbook.operators.pricing import courier_ledger
+from haulbook.plans import ledger
 from haulbook.plans.catch_up import catch_up_detail, catch_up_ledger
 from haulbook.plans.detail import append_detail, build_detail
 from haulbook.plans.maintenance import compact_tables, delete_cascade
@@ -97,3 +99,13 @@ def test_the_ledger_follows_new_ratings_names_terms_and_deletes(spark, warehouse
     assert catch_up() == catch_up("month") == "new"
     delete_cascade(warehouse, COURIERS, frame(spark, COURIERS, [("b",)]))
     assert catch_up() == catch_up(tariff=Tariff.of((None, "0.50", "1"))) == "all"
+
+
+def test_a_payment_run_uses_the_totals_only_while_they_are_current(warehouse, monkeypatch):
+    publish(warehouse, {COURIERS: [], DELIVERIES: numbered([delivery("o", "2023-01-01", "a")])})
+    catch_up_ledger(warehouse)
+    with monkeypatch.context() as patched:
+        patched.setattr(ledger, "monthly_totals", pytest.fail)
+        assert values(ledger.settle_previous_month(warehouse, date(2023, 2, 1)), "courier_order_sum") == [200]
+    append(warehouse, DELIVERIES, [delivery("p", "2023-02-01", "a", rate=0)])
+    assert values(ledger.settle_previous_month(warehouse, date(2023, 2, 1)), "courier_order_sum") == [100]

@@ -29,6 +29,8 @@ def test_from_saved_replies_to_the_payment_list(spark, warehouse, awkward_folder
     assert command("show", "courier_payments") == 0
     assert "2023-10-10" in capsys.readouterr().out
     assert command("show", "nonsense") == 1
+    assert command("sql", "SELECT concat('rows: ', count(*)) FROM dm_courier_ledger") == 0
+    assert f"rows: {len(expected)}" in capsys.readouterr().out
     assert main(["query", "courier_rating", warehouse.root, "--output", str(tmp_path / "ratings")]) == 0
     assert spark.read.parquet(str(tmp_path / "ratings")).count() == len({row["courier_id"] for row in expected})
 

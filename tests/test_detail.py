@@ -7,10 +7,17 @@ from decimal import Decimal
 
 import pytest
 
-from haulbook.operators.payloads import DELIVERY_VALUES, parse_deliveries, to_payload
+from haulbook.operators.payloads import (
+    DELIVERY_VALUES,
+    distinct_deliveries,
+    parse_deliveries,
+    screen_deliveries,
+    to_payload,
+)
 from haulbook.plans import corrections, end_to_end
 from haulbook.plans.corrections import CURRENT_DELIVERIES, HELD_DELIVERIES, RELEASED_DELIVERIES
 from haulbook.plans.detail import LOAD_VIOLATIONS, RENAMED_COURIERS, append_detail, build_detail, build_detail_strict
+from haulbook.plans.maintenance import reset_tables
 from haulbook.sources.warehouse import Transaction, Warehouse
 from haulbook.tables import (
     COURIERS,
@@ -172,3 +179,22 @@ def test_a_run_that_dies_in_a_layer_resumes_there(spark, awkward_folder, tmp_pat
     monkeypatch.setattr(end_to_end, "load_raw", pytest.fail)
     ledger = end_to_end.feeds_to_ledger(spark, awkward_folder, root, "first").read(LEDGER)
     assert_same_rows(ledger.drop("id"), (row.values() for row in sql_rows(awkward_folder, "feeds_to_ledger")))
+
+
+def test_a_reset_is_a_fresh_start_for_a_run_of_the_same_id(spark, awkward_folder, warehouse):
+    def run():
+        return end_to_end.feeds_to_ledger(spark, awkward_folder, warehouse.root, "same", incremental=True).read(LEDGER)
+
+    first = run()
+    reset_tables(warehouse)
+    assert not warehouse.snapshot().marks
+    assert not any(map(warehouse.snapshot().paths, warehouse.snapshot().tables().values()))
+    assert_same_rows(run().drop("id"), first.drop("id"))
+
+
+def test_sums_that_differ_in_any_decimal_are_two_deliveries(spark):
+    sums = [f"1.{'0' * 26}1", f"1.{'0' * 26}2", '"0.1' + "0" * 26 + '20e1"']
+    payloads = [f'{{"sum":{amount}}}' for amount in sums]
+    payloads += ['{"tip_sum":1e-10000}', '{"tip_sum":0e10000}', '{"tip_sum":0}']
+    found = distinct_deliveries(screen_deliveries(frame(spark, RAW_DELIVERIES, raw_rows(*payloads))))
+    assert_same_rows(found.select("sum_delivery", "tip_sum"), [(1, None), (None, 0)] * 2)

@@ -11,7 +11,7 @@ from urllib.error import HTTPError
 import pytest
 
 from haulbook.operators.paging import Paging, scan_paged_list, scan_paged_window
-from haulbook.plans.ingest import FETCH_LOG, MALFORMED_ORDERS, fetch_feeds, import_orders, load_raw
+from haulbook.plans.ingest import FETCH_LOG, MALFORMED_ORDERS, import_orders, load_raw
 from haulbook.plans.maintenance import reset_tables
 from haulbook.queries.trial import trial_warehouse
 from haulbook.reports.orders import order_summaries
@@ -47,14 +47,6 @@ def february_orders(spark, count):
     return frame(spark, ORDERS, ((str(number), moment) for number, moment in enumerate(times)))
 
 
-def echo_service(resource, parameters):
-    """Serves 7 couriers, no restaurants and endless deliveries; each record repeats what was asked for."""
-    available = {"couriers": 7, "restaurants": 0, "deliveries": 10**6}[resource]
-    numbers = range(available)[parameters["offset"] :][: parameters["limit"]]
-    asked = {name: parameters.get(name) for name in ("sort_field", "sort_direction", "from", "to")}
-    return json.dumps([{"number": number, **asked} for number in numbers])
-
-
 def test_a_list_is_read_through_its_first_short_page(spark):
     sizes = [0, 49, 50, 101]
     scan = scan_paged_list(frame(spark, COURIER_PAGES, [page for size in sizes for page in saved_pages(size, size)]))
@@ -90,6 +82,7 @@ def test_troubled_fetches_are_reported_and_one_fetch_can_be_loaded_alone(spark,
     )
     assert "couriers fetch 2 is void: the page at offset 2 is missing" in caplog.text
     assert "couriers fetch 4 may have lost records" in caplog.text
+    assert f"all 1 that ended this way are listed in {warehouse.snapshot().paths(FETCH_LOG)[0]}" in caplog.text
 
 
 def test_a_loaded_fetch_is_replayed_only_if_that_could_add_something(spark, warehouse):
@@ -127,19 +120,19 @@ def test_ids_ascend_with_arrival_and_a_rerun_adds_nothing(spark, awkward_folder,
         assert_same_rows(warehouse.read(feed.raw).where(f"id < {first_new}"), stored)
 
 
-def test_a_live_fetch_saves_what_the_raw_load_needs(spark, warehouse):
-    orders, paging = february_orders(spark, 9), Paging(page_size=2)
-    for _ in range(2):
-        fetch_feeds(warehouse, echo_service, orders, 5, POLLED, paging, connections=3)
-    assert values(warehouse.read(COURIER_PAGES), "page_offset") == [0, 2, 4, 6, 8, 10]
-    assert values(warehouse.read(DELIVERY_PAGES), "page_offset") == [0, 2, 4, 6, 8, 10]
+def test_any_number_of_pending_fetches_replays_no_loaded_one(spark, warehouse):
+    pages = {COURIER_FEED: frame(spark, COURIER_PAGES, [saved_pages(number, 1)[0] for number in range(1002)])}
+    load_raw(warehouse, pages, None, fetch_id=500)
+    assert load_raw(warehouse, pages, None).count() == 1001
+    assert values(warehouse.read(FETCH_LOG).where("loaded_in = 1"), "fetch_id") == [500]
+
 
-    appended = load_raw(warehouse, {feed: warehouse.read(feed.pages) for feed in FEEDS}, orders, paging=paging)
-    records = [(row.feed, *json.loads(row.workflow_value).values()) for row in appended.orderBy("feed", "id").collect()]
-    assert records == [
-        *(("couriers", number, "id", "asc", None, None) for number in range(7)),
-        *(("deliveries", number, "date", "asc", "2024-02-01 00:00:00", "2024-02-29 00:00:00") for number in range(12)),
-    ]
+def test_a_load_without_limits_takes_what_the_order_count_cut_off(spark, warehouse):
+    pages = {DELIVERY_FEED: frame(spark, DELIVERY_PAGES, saved_pages(1, 15, 2))}
+    assert load_raw(warehouse, pages, february_orders(spark, 9), paging=Paging(2)).count() == 12
+    assert load_raw(warehouse, pages, None, paging=Paging(2, limited=False)).count() == 3
+    assert load_raw(warehouse, pages, None, paging=Paging(2, limited=False)).isEmpty()
+    assert values(warehouse.read(FETCH_LOG), "loaded_in") == [2]
 
 
 @pytest.mark.parametrize(
@@ -164,7 +157,7 @@ def test_http_failures_are_retried_and_never_pass_for_a_page(monkeypatch, answer
         return io.BytesIO(answer.encode())
 
     monkeypatch.setattr(service, "urlopen", urlopen)
-    client = service.HttpService("https://feeds.example/", {"Accept": "application/json"}, first_pause_seconds=0)
+    client = service.HttpClient("https://feeds.example/", {"Accept": "application/json"}, first_pause_seconds=0)
     assert client("deliveries", {"from": "2024-02-01 00:00", "offset": 50}) == reply
     url = "https://feeds.example/deliveries?from=2024-02-01+00%3A00&offset=50"
     assert requests == [(url, "application/json")] * len(answers)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.integrity import check_value_rules
 from haulbook.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, absent_from
-from haulbook.operators.payloads import valid_deliveries
+from haulbook.operators.payloads import known_couriers, screen_deliveries, valid_deliveries
 from haulbook.operators.pricing import priced_months
 from haulbook.queries import reports
 from haulbook.session import run_together
 from haulbook.sources.inputs import scan_table
-from haulbook.sources.scratch import materialize, scratch_scope, shared_folder
-from haulbook.tables import DELIVERIES, RAW_DELIVERIES
+from haulbook.sources.scratch import materialize, materialize_result, passes, scratch_scope, shared_folder
+from haulbook.tables import COURIERS, DELIVERIES, RAW_DELIVERIES
 from tests.support import settings, values
 
 
@@ -109,6 +109,29 @@ def test_a_scratch_scope_removes_only_what_was_materialized_in_it(spark):
     assert (before.count(), materialize(spark.range(4)).count()) == (1, 4)
 
 
+def test_a_loop_keeps_two_passes_and_a_finished_step_only_its_result(spark):
+    def folders():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("haulbook/scratch-*"))
+
+    def loop():
+        rows = spark.range(1)
+        with passes() as start_pass:
+            for _ in range(5):
+                start_pass()
+                rows = materialize(rows.withColumn("id", F.col("id") + 1))
+                assert len(folders() - before) <= 3
+        return rows
+
+    before = folders()
+    assert values(materialize_result(spark, loop), "id") == [5]
+    assert len(folders() - before) == 1
+
+
+def test_payloads_are_parsed_once_beyond_the_broadcast_limit(spark, awkward_folder, as_if_large, plan_of):
+    raw, couriers = (scan_table(spark, awkward_folder, table) for table in (RAW_DELIVERIES, COURIERS))
+    assert "from_json" not in plan_of(screen_deliveries(raw, known_couriers(couriers)))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -12,23 +12,36 @@ from pyspark.errors import StreamingQueryException
 
 from haulbook.operators.payloads import DELIVERY_VALUES
 from haulbook.operators.pricing import courier_ledger
+from haulbook.plans.maintenance import reset_tables
 from haulbook.plans.running_ledger import RUNNING_LEDGER
 from haulbook.queries.trial import trial_warehouse
+from haulbook.sources.inputs import scan_table
 from haulbook.sources.warehouse import Warehouse
-from haulbook.streaming import ingest, matching, shifts, totals
+from haulbook.streaming import corrections, ingest, matching, shifts, totals
 from haulbook.streaming.catalog import STREAMS
 from haulbook.streaming.landing import StreamSink, watch
-from haulbook.tables import COURIERS, DELIVERIES, ORDERS, RAW_COURIERS, RAW_DELIVERIES
+from haulbook.streaming.reach import Reach
+from haulbook.tables import (
+    COURIERS,
+    COURIER_PAGES,
+    DELIVERIES,
+    DELIVERY_PAGES,
+    LAYERS,
+    ORDERS,
+    RAW_COURIERS,
+    RAW_DELIVERIES,
+)
 from tests.support import assert_same_rows, delivery, frame, publish, raw_rows, sql_rows, values, write_table
 
 # For each stream, how its result is read and the SQL that states it.
 RESULTS = {
     "raw-deliveries": (lambda tables: tables.read(RAW_DELIVERIES).select("workflow_value"), "landed_deliveries"),
     "deliveries": (lambda tables: tables.read(ingest.LIVE_DELIVERIES).select(DELIVERY_VALUES), "distinct_deliveries"),
+    "corrections": (lambda tables: tables.read(DELIVERIES).select(DELIVERY_VALUES), "corrected_deliveries"),
     "couriers": (ingest.couriers_last_seen, "couriers_last_seen"),
     "ledger": (lambda tables: tables.read(RUNNING_LEDGER).drop("id"), "courier_ledger"),
     "daily-totals": (lambda tables: tables.read(totals.DAILY_TOTALS), "daily_totals"),
-    "shifts": (lambda tables: tables.read(shifts.SHIFTS).drop("end_month"), "courier_shifts"),
+    "shifts": (lambda tables: tables.read(shifts.SHIFTS).drop(*shifts.MONTH_COLUMNS), "courier_shifts"),
     "order-matches": (matching.order_punctuality, "order_punctuality"),
 }
 
@@ -77,7 +90,7 @@ def crash(rig, monkeypatch, published):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrival_and_crashes_neither_lose_nor_double_rows(spark, awkward_folder, tmp_path, monkeypatch, name):
-    rig = Rig(name, trial_warehouse(spark, awkward_folder, COURIERS, RAW_COURIERS, RAW_DELIVERIES), tmp_path)
+    rig = Rig(name, trial_warehouse(spark, awkward_folder, COURIERS, DELIVERIES, *LAYERS["raw"]), tmp_path)
     arrivals = {table: pq.read_table(f"{awkward_folder}/{table.name}.parquet").to_pylist() for table in rig.tables}
     for rows in arrivals.values():
         Random(2).shuffle(rows)
@@ -87,6 +100,8 @@ def test_shuffled_arrival_and_crashes_neither_lose_nor_double_rows(spark, awkwar
         if batch_no < 2:
             crash(rig, monkeypatch, published=bool(batch_no))
         rig.start().awaitTermination()
+    if name == "corrections":
+        corrections.release_held(rig.warehouse, scan_table(spark, awkward_folder, COURIER_PAGES))
 
     read, sql_name = RESULTS[name]
     result = read(rig.warehouse.snapshot())
@@ -147,7 +162,7 @@ def test_a_late_delivery_joins_two_shifts_across_a_month_end(warehouse, tmp_path
     rig.take(DELIVERIES, [delivery("late", "2023-02-01 00:00:00", "a", tip="5")])
     first, second, third = map(datetime.fromisoformat, times)
     expected = [("a", first, second, 3, 3000, 5), ("a", third, third, 1, 1000, None)]
-    assert_same_rows(warehouse.read(shifts.SHIFTS).drop("end_month"), expected)
+    assert_same_rows(warehouse.read(shifts.SHIFTS).drop(*shifts.MONTH_COLUMNS), expected)
 
 
 def test_either_side_of_a_match_may_come_first_and_both_bounds_count(warehouse, tmp_path):
@@ -160,3 +175,21 @@ def test_either_side_of_a_match_may_come_first_and_both_bounds_count(warehouse,
     rig.take(RAW_DELIVERIES, delivered("00:59:59", "01:00:00", "01:00:00"))
     expected = [("o", placed, 3, placed, False), ("p", placed, 0, None, True)]
     assert_same_rows(matching.order_punctuality(warehouse.snapshot()), expected)
+
+
+def test_a_row_from_last_year_reaches_neither_other_keys_nor_the_months_between(spark):
+    stored = [delivery("o", f"2023-{month:02}-10", courier) for month in range(1, 13) for courier in "ab"]
+    batch = [delivery("late", "2023-01-10 01:00", "a"), delivery("new", "2023-12-09 23:00", "a")]
+    reach = Reach.of(frame(spark, DELIVERIES, batch), "courier_id", "order_ts", "order_ts", timedelta(hours=1))
+    assert reach.months == {"2023-01-01", "2023-12-01"}
+    found = reach.within(frame(spark, DELIVERIES, stored), "order_ts", "order_ts")
+    assert_same_rows(found.select("courier_id", "order_ts"), [("a", datetime(2023, month, 10)) for month in (1, 12)])
+
+
+def test_after_a_reset_a_stream_refills_its_table_from_a_new_checkpoint(warehouse, tmp_path):
+    rig = Rig("raw-deliveries", warehouse, tmp_path)
+    rig.take(DELIVERY_PAGES, [(1, 0, datetime(2024, 3, 1), "[{}]"), (1, 50, datetime(2024, 3, 1), None)])
+    reset_tables(warehouse, ["raw"])
+    assert warehouse.read(ingest.BAD_REPLIES).isEmpty()
+    rig.start(checkpoint="afresh").awaitTermination()
+    assert values(warehouse.read(RAW_DELIVERIES), "workflow_value") == ["{}"]

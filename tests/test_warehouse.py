@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from haulbook.operators.joins import absent_from
+from haulbook.plans.ledger import settle_previous_month
 from haulbook.plans.maintenance import compact_tables, delete_cascade, reset_tables, truncate_cascade
 from haulbook.queries import maintenance
+from haulbook.sources import sinks
 from haulbook.sources.inputs import input_paths, scan_table
 from haulbook.sources.sinks import (
     ConstraintViolation,
@@ -19,7 +24,18 @@ from haulbook.sources.sinks import (
 )
 from haulbook.sources.warehouse import MissingTable, Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES, TIME, WAREHOUSE_TABLES, Table
-from tests.support import append, assert_same_rows, delivery, frame, numbered, publish, raw_rows, values, write_table
+from tests.support import (
+    append,
+    assert_same_rows,
+    delivery,
+    frame,
+    numbered,
+    publish,
+    raw_rows,
+    sql_rows,
+    values,
+    write_table,
+)
 
 NOON = "2023-05-01 12:00:00"
 MONTHLY = Table("monthly", {"name": "string", "month": "int", "amount": "int"}, partition_by=("month",))
@@ -187,3 +203,61 @@ def test_a_full_reset_leaves_seven_empty_tables_with_their_schemas(spark, awkwar
     ]
     assert len(WAREHOUSE_TABLES) == 7
     assert_same_rows(maintenance.reset_tables(spark, awkward_folder), expected)
+
+
+def test_new_payloads_read_no_stored_text_and_a_repeat_of_any_age_is_caught(spark, warehouse, monkeypatch):
+    def load(*payloads):
+        """The payloads that were appended, and the stored ones that they were compared with."""
+        with warehouse.transaction() as transaction:
+            batch = frame(spark, RAW_DELIVERIES, [(None, payload) for payload in payloads])
+            appended = append_if_absent(transaction, RAW_DELIVERIES, batch, ["workflow_value"])
+        return values(appended, "workflow_value"), values(searched.pop(), "workflow_value")
+
+    def noting_absent_from(rows, stored, *options):
+        searched.append(stored)
+        return absent_from(rows, stored, *options)
+
+    searched = []
+    monkeypatch.setattr(sinks, "absent_from", noting_absent_from)
+    publish(warehouse, {RAW_DELIVERIES: raw_rows("adopted")})
+    assert load("a", "adopted") == (["a"], ["adopted"])
+    assert load("b") == (["b"], [])
+    assert load("c", "adopted") == (["c"], ["adopted"])
+    append(warehouse, RAW_DELIVERIES, raw_rows("unindexed", first=90))
+    assert load("unindexed", "b") == ([], ["b", "unindexed"])
+    compact_tables(warehouse)
+    assert load("a")[0] == []
+    assert load("d") == (["d"], [])
+    assert load("c", "d")[0] == []
+
+
+def test_a_month_is_settled_without_the_rows_of_other_months(warehouse):
+    publish(warehouse, {COURIERS: [], DELIVERIES: [delivery("o", f"2023-{n % 12 + 1:02}-10", "a") for n in range(120)]})
+    may = warehouse.snapshot().read_months(DELIVERIES, [date(2023, 5, 1)])
+    assert may.count() == 10 and may.columns == list(DELIVERIES.columns)
+    for path in set(warehouse.read(DELIVERIES).inputFiles()) - set(may.inputFiles()):
+        Path(urlparse(path).path).write_text("damaged on purpose, so that reading it would fail")
+    assert values(settle_previous_month(warehouse, date(2023, 6, 5), "month"), "courier_order_sum") == [2000]
+
+
+def test_views_show_one_version_until_they_are_created_again(spark, stocked):
+    named = "SELECT DISTINCT couriers_name FROM dds_deliveries JOIN dds_couriers USING (courier_id)"
+    stocked.snapshot().create_views()
+    publish(stocked, {COURIERS: [("a", "Anna")]})
+    assert values(spark.sql(named), "couriers_name") == ["Ana", "Bo"]
+    stocked.snapshot().create_views()
+    assert values(spark.sql(named), "couriers_name") == ["Anna"]
+
+
+def test_a_sql_reader_sees_only_the_latest_build(spark, awkward_folder):
+    answers = maintenance.query_tables_by_name(spark, awkward_folder).collect()
+    seen = {(row.build_no, row.table_name): row for row in answers}
+    assert {key: row.column_names for key, row in seen.items()} == {
+        (build_no, table.name): list(table.columns) for build_no in (1, 2) for table in WAREHOUSE_TABLES
+    }
+    for build_no, name in [(1, "courier_ledger"), (2, "raw_to_ledger")]:
+        expected, ledger = sql_rows(awkward_folder, name), seen[build_no, "dm_courier_ledger"]
+        total = sum(row["orders_total_sum"] or 0 for row in expected)
+        assert (ledger.row_count, ledger.amount_sum) == (len(expected), total)
+        assert seen[build_no, "dds_deliveries"].amount_sum == total
+    assert (seen[1, "dds_restaurants"].row_count, seen[1, "dds_restaurants"].amount_sum) == (0, None)
