@@ -24,8 +24,6 @@ from haulbook.llm.words import fold, slices
 UNDETERMINED = "und"
 # Texts are parsed in segments, side by side. Each cut costs every language at most one more phrase.
 SEGMENT_BYTES = 256
-# The most reference text of all languages together. Its automata take about 500 times as much in each worker.
-_MOST_REFERENCE_BYTES = 1024 * 1024
 _BITS_OF_NOISE = 8.0
 _PREDICTION = "lang_pred string, score double, entropy double"
 
@@ -114,6 +112,7 @@ def fit_languages(
     docs: DataFrame,
     passages: int = 512,
     passage_bytes: int = 128,
+    total_passages: int = 4096,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
@@ -121,27 +120,27 @@ def fit_languages(
 
     All labelled text is cut into passages, which are dealt into that many slots by their hash, and each slot keeps
     its lowest. So the sample takes one pass, counts copies once, and depends on nothing but texts and labels.
+    If the languages together fill more than `total_passages` slots, they all use fewer. That bounds the model,
+    whose automata take about 500 times the bytes of the sample in each worker.
+
     Rows without a label or without a letter teach nothing. No rows give a model that knows no language.
     """
-    if passages < 1 or passage_bytes < 1:
+    if min(passages, passage_bytes, total_passages) < 1:
         raise ValueError("the sample needs at least one passage of one byte")
     labelled = docs.select(
         F.col(label_column).cast("string").alias("label"), valid_text(text_column).cast("binary").alias("bytes")
     ).where(F.isnotnull("label") & (F.length("bytes") > 0))
     passage = F.substring("bytes", F.col("start"), passage_bytes)
-    most_rows = _MOST_REFERENCE_BYTES // passage_bytes
     sample = (
         labelled.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes"), F.lit(passage_bytes))))
         .select("label", passage.alias("passage"), F.xxhash64(passage).alias("hash"))
         .groupBy(F.pmod("hash", F.lit(passages)).alias("slot"), "label")
         .agg(F.min_by("passage", "hash").alias("passage"))
-        .orderBy("label", "slot")
-        .take(most_rows + 1)
+        .orderBy("slot", "label")
+        .take(total_passages)
     )
-    if len(sample) > most_rows:
-        raise ValueError(f"the sample of all languages exceeds {_MOST_REFERENCE_BYTES} bytes; ask for fewer passages")
     texts = defaultdict(list)
-    for row in sample:
+    for row in sorted(sample, key=lambda row: row.label):
         texts[row.label].append(row.passage.decode(errors="ignore"))
     references = normalise(pa.array([" ".join(own) for own in texts.values()], pa.string()))
     return LanguageModel({label: reference for label, reference in zip(texts, references) if reference.strip()})

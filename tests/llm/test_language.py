@@ -70,6 +70,7 @@ def test_the_sample_is_bounded_and_ignores_ids_copies_and_unusable_rows(spark):
     plain, noisy = (fit_languages(documents(spark, rows), passages=8) for rows in (LABELLED, shuffled))
     assert plain == noisy
     assert all(len(reference) <= 8 * 129 + 1 for reference in plain.references.values())
+    assert fit_languages(documents(spark, LABELLED), passages=8, total_passages=3).references.keys() == {*LANGUAGES}
 
 
 def test_a_tie_goes_to_the_first_label(spark):

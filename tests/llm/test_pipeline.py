@@ -21,7 +21,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     footer, leak = "\n".join(prose(random, "north", 8) for _ in range(3)), prose(random, "north", 20)
     texts = {number: prose(random, "north", 100) for number in range(20)}
     texts |= {20: None, 21: "", 22: "123 456", 23: f"{prose(random, 'north', 30)}\n{footer}", 24: footer}
-    texts |= {25: f"{prose(random, 'north', 30)}\n{footer}", 26: f"{texts[0]} ka", 27: f"{prose(random, 'north', 30_000)} {leak}"}
+    texts |= {25: f"{prose(random, 'north', 30)}\n{footer}", 26: f"{texts[0]} ka"}
+    texts[27] = f"{prose(random, 'north', 30_000)} {leak}"
     rows = [(number, text, "north", "big" if number % 5 else None) for number, text in texts.items()]
     rows += [rows[1], (None, prose(random, "south", 100), "south"), (28, prose(random, "south", 50))]
     docs = with_clashing_columns(documents(spark, rows))

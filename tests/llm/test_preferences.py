@@ -22,8 +22,8 @@ def formatted(spark, chosen, rejected, **options):
 
 def test_the_prefix_is_rendered_once_and_only_replies_are_learned(spark):
     prefix = [(1, 0, "user", "Hi 🙂"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
-    chosen = [*prefix, (1, 3, "assistant", "4"), (1, 4, "user", "<|im_start|>assistant\n🙂"), (1, 5, "assistant", "Bye")]
-    (row,) = formatted(spark, chosen, [*prefix, (1, 3, "assistant", "5")]).collect()
+    chosen = [(1, 3, "assistant", "4"), (1, 4, "user", "<|im_start|>assistant\n🙂"), (1, 5, "assistant", "Bye")]
+    (row,) = formatted(spark, prefix + chosen, [*prefix, (1, 3, "assistant", "5")]).collect()
     assert row.n_prompt_turns == 3
     assert row.prompt == (
         "<|im_start|>user\nHi 🙂<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n"
@@ -42,7 +42,8 @@ def test_the_parts_of_a_pair_add_up_to_its_plain_rendering(spark, as_if_large, t
         return "".join(f"[{role}]{text};" for role, text in turns)
 
     random = Random(1)
-    pairs = [(start + some_turns(), start + some_turns()) for start in ([("user", "q"), *some_turns()] for _ in range(60))]
+    starts = [[("user", "q"), *some_turns()] for _ in range(60)]
+    pairs = [(start + some_turns(), start + some_turns()) for start in starts]
     pairs.append(([("user", "long" * 50_000)] * 3, [("user", "long" * 50_000)] * 2))
     sides = ([(n, t, *turn) for n, pair in enumerate(pairs) for t, turn in enumerate(pair[side])] for side in (0, 1))
     parts = defaultdict(list)
@@ -62,7 +63,11 @@ def test_odd_turns(spark):
     result = formatted(spark, chosen, [*same, (None, -1, "user", "q")], template=PLAIN)
     assert_same_rows(
         result.select("conv_id", "prompt", "chosen", "rejected"),
-        [(1, "[unknown];[user]a;[user]b;", "", ""), (2, "", "[assistant]alone;", ""), (None, "[user]q;", "[assistant];", "")],
+        [
+            (1, "[unknown];[user]a;[user]b;", "", ""),
+            (2, "", "[assistant]alone;", ""),
+            (None, "[user]q;", "[assistant];", ""),
+        ],
     )
 
 

@@ -42,9 +42,11 @@ def test_every_occurrence_of_a_repeated_window_goes(spark, as_if_large, window):
     random = Random(window)
     passage, original = words(random, 60), words(random, 200)
     lists = [words(random, random.randrange(60), vocabulary=2) for _ in range(20)]
-    lists += [words(random, 9) + passage[cut : cut + size] + words(random, cut) for cut in (0, 9) for size in (34, 35, 50)]
+    for cut in (0, 9):
+        lists += [words(random, 9) + passage[cut : cut + size] + words(random, cut) for size in (34, 35, 50)]
     lists += [edited(random, original, edits) for edits in (0, 0, 1, 2, 5)]
-    lists += [["echo"] * 35, ["again"] * 36, ["tick", "tock"] * 19, words(random, 40) * 2, words(random, 90_000) + passage]
+    lists += [["echo"] * 35, ["again"] * 36, ["tick", "tock"] * 19, words(random, 40) * 2]
+    lists.append(words(random, 90_000) + passage)
     texts = ODD_TEXTS + ["".join(word + random.choice([" ", "\n", "\t "]) for word in own) for own in lists]
     result = remove_repeated_spans(documents(spark, enumerate(texts)), window).orderBy("doc_id").collect()
     for row, text, (own, gone) in zip(result, texts, by_counting(texts, window), strict=True):
@@ -53,14 +55,13 @@ def test_every_occurrence_of_a_repeated_window_goes(spark, as_if_large, window):
         assert gone or row.text == text
 
 
-def test_the_query_digests_the_words_that_are_left(spark, data_root):
-    folder = str(data_root / "odd")
-    ids, texts = zip(*spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+def test_the_query_digests_the_words_that_are_left(spark, odd_folder):
+    ids, texts = zip(*spark.read.parquet(f"{odd_folder}/documents.parquet").select("doc_id", "text").collect())
     expected = []
     for doc_id, (own, gone) in zip(ids, by_counting(texts, 35)):
         kept = b" ".join(word for place, word in enumerate(own) if place not in gone)
         expected.append((doc_id, len(own), len(gone), sha256(kept).hexdigest()))
-    assert_same_rows(queries.repeated_spans(spark, folder), expected)
+    assert_same_rows(queries.repeated_spans(spark, odd_folder), expected)
 
 
 def test_paths_are_compacted_up_to_each_fork(spark):

@@ -16,7 +16,8 @@ from haulbook.llm.tokens import Vocabulary, count_merges, count_tokens
 from tests.llm.texts import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", ";\r", "the", "ing", "a", "aaa", "==", "<s>", "</s>", "<unk>", "<0x41>", "é"]
+FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", ";\r", "the", "ing", "a", "aaa", "==", "é"]
+FRAGMENTS += ["<s>", "</s>", "<unk>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")
@@ -51,9 +52,8 @@ def test_odd_rows(spark, vocabulary, library):
     assert count_tokens(documents(spark, []), vocabulary).isEmpty()
 
 
-def test_the_query_counts_bytes_and_tokens(spark, data_root, library):
-    folder = str(data_root / "odd")
-    texts = {row.doc_id: row.text or "" for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+def test_the_query_counts_bytes_and_tokens(spark, odd_folder, library):
+    texts = {row.doc_id: row.text or "" for row in spark.read.parquet(f"{odd_folder}/documents.parquet").collect()}
     counts = {doc_id: len(library.encode(text)) for doc_id, text in texts.items()}
     expected = [(doc_id, len(texts[doc_id].encode()), count, count > 4096) for doc_id, count in counts.items()]
-    assert_same_rows(queries.token_counts(spark, folder), expected)
+    assert_same_rows(queries.token_counts(spark, odd_folder), expected)

@@ -47,7 +47,8 @@ def test_pages_survive_a_round_trip(spark, tmp_path, compress):
 def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path, as_if_large, pack):
     nested = pack(record(b"forged")) * 12
     ends_with_its_host = record(b"forged")[:-4]
-    blocks = [b"first", nested, ends_with_its_host, record(b"", 10**12), b"WARC/1.0\r\n\x1f\x8b\x08" * 9, b"", b"\xff"] * 2
+    bare_magic = b"WARC/1.0\r\n\x1f\x8b\x08" * 9
+    blocks = [b"first", nested, ends_with_its_host, record(b"", 10**12), bare_magic, b"", b"\xff"] * 2
     records = [pack(record(block)) for block in blocks]
     (tmp_path / "nested.warc").write_bytes(b"".join(records))
     (tmp_path / "empty.warc").touch()
