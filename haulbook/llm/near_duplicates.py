@@ -26,6 +26,7 @@ from haulbook.llm.corpus import KEY, Corpus, map_texts, run_steps
 from haulbook.llm.minhash import band_buckets
 from haulbook.llm.words import Lists, as_bytes, shingle_hashes, shingle_set
 from haulbook.operators.components import connected_components
+from haulbook.operators.joins import broadcast_if_small
 from haulbook.sources.scratch import materialize
 
 
@@ -79,7 +80,7 @@ def drop_near_duplicates(
     """The rows, unchanged, that `near_duplicate_groups` keeps. Of rows that are equal in id and text, one stays."""
     corpus = Corpus.of(docs, id_column, text_column)
     groups = _groups(corpus, similarity)
-    kept = corpus.rows.join(materialize(groups.where(~F.col("kept")).select(*KEY)), KEY, "left_anti")
+    kept = corpus.rows.join(broadcast_if_small(groups.where(~F.col("kept")).select(*KEY)), KEY, "left_anti")
     if not groups.where("kept").groupBy(*KEY).count().where(F.col("count") > 1).isEmpty():
         by_content = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.struct(*kept.columns).cast("string")))
         kept = kept.withColumn("repeat", F.row_number().over(by_content)).where(F.col("repeat") == 1)
@@ -127,7 +128,7 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each `node` that shares a bucket with another."""
     members = materialize(_members_of_shared_buckets(nodes))
-    wanted = materialize(nodes.join(members, "node", "left_semi").select("first.id", "first.variant", "node"))
+    wanted = broadcast_if_small(nodes.join(members, "node", "left_semi").select("first.id", "first.variant", "node"))
     texts = materialize(rows.join(wanted, KEY).select(*KEY, "node", "text").dropDuplicates(KEY).drop(*KEY))
     placed = texts.select("node", F.col("node").alias("component"))
     placed = _merged(placed, _confirmed(_pairs_with_leaders(members, similarity), texts, similarity))
@@ -239,7 +240,8 @@ def _compare_in_tiles(neighbourhoods: DataFrame, similarity: Similarity) -> Data
         return F.ceil(F.sum(shingles) / similarity.tile_shingles)
 
     sizes = neighbourhoods.groupBy("hub").agg(
-        blocks_for(F.when(is_outsider, F.col("contested"))).alias("rows"), blocks_for(F.col("contested")).alias("columns")
+        blocks_for(F.when(is_outsider, F.col("contested"))).alias("rows"),
+        blocks_for(F.col("contested")).alias("columns"),
     )
     sized = neighbourhoods.join(materialize(sizes), "hub")
 
