@@ -6,6 +6,7 @@ of nulls, ties and repeated rows. Further columns pass through every stage, and
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from haulbook.llm.language import fit_languages, keep_languages
 from haulbook.llm.lines import drop_repeated_lines
 from haulbook.llm.mixing import mix_sources
 from haulbook.llm.near_duplicates import drop_near_duplicates
+from haulbook.session import get_spark
 from haulbook.sources.scratch import passes
 
 
@@ -60,11 +62,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`.
 
-    Each stage is written as Parquet to the shared folder and read back by the next. At most two are there at a time.
+    What a stage keeps is written as Parquet to the shared folder and read back by the next, and at most two such
+    tables are there at a time. The last stage is left for the caller to write, since reading it back would lose
+    its order.
     """
     docs = read_table(spark, sf_dir, "documents")
+    *filters, (_, last) = STAGES
     with passes() as start_pass:
-        for _, stage in STAGES:
+        for _, stage in filters:
             start_pass()
             docs = run_steps(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a shuffled training mixture.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixture, whose files are in the order to train in")
+    options = parser.parse_args()
+    run(get_spark(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

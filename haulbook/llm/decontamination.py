@@ -17,7 +17,6 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,7 @@ from haulbook.sources.scratch import materialize, materialize_and_measure
 _FILTER_SHIFTS = (0, 5, 10, 15, 20, 25, 30)
 _FILTER_BITS_PER_KEY = 256
 _MOST_FILTER_BITS = 2**27
+_LARGEST_HASHED_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -202,19 +202,19 @@ def _suspects(
 def _block_keys(shingles: Lists, partitions: Mapping[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each partition, its keys with a row per coordinate and a column per block, and the text of each block.
 
-    Only the smallest blocks are hashed. The minima of a larger block are the minima of those that it consists of.
+    Only small blocks are hashed. The minima of a larger block are the minima of its two halves.
     """
     if not partitions or not len(shingles.values):
         return
-    sizes = sorted(partitions)
-    columns, counts = _blocks(shingles.sizes, sizes[0])
+    size = min(*partitions, _LARGEST_HASHED_BLOCK)
+    columns, counts = _blocks(shingles.sizes, size)
     blocks = shingles.values[columns]
     minima = np.array([(blocks * factor).min(axis=0) for factor in _orders(partitions)])
-    for smaller, size in pairwise([sizes[0], *sizes]):
-        if size > smaller:
-            columns, counts = _blocks(counts, size // smaller)
-            minima = minima.take(columns, axis=1).min(axis=1)
-        keys = minima[: partitions[size]] + np.uint64(size)
+    for wanted, coordinates in sorted(partitions.items()):
+        while size < wanted:
+            columns, counts = _blocks(counts, 2)
+            minima, size = minima.take(columns, axis=1).min(axis=1), 2 * size
+        keys = minima[:coordinates] + np.uint64(size)
         yield keys.view(np.int64), np.repeat(np.arange(len(counts)), counts)
 
 
@@ -225,7 +225,7 @@ def _blocks(sizes: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
     """
     counts, ends = -(-sizes // block), np.cumsum(sizes)
     starts = np.repeat(ends - sizes, counts) + block * ranges(np.zeros_like(counts), counts)
-    return np.minimum(starts + np.arange(min(block, sizes.max()))[:, None], np.repeat(ends - 1, counts)), counts
+    return np.minimum(starts + np.arange(block)[:, None], np.repeat(ends - 1, counts)), counts
 
 
 def _passing(keys: np.ndarray, filter_bytes: np.ndarray) -> np.ndarray:

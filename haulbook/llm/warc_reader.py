@@ -49,7 +49,7 @@ def read_warc(
     files = spark.read.format("binaryFile").load(path).select("path", F.col("length").alias("size")).where("size > 0")
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
     splits = files.withColumn("start", starts)
-    tasks = max(splits.count(), 1)
+    tasks = max(min(splits.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
 
     def verify_boundaries() -> DataFrame:
         dealt = splits.repartition(tasks)
