@@ -42,7 +42,7 @@ def feeds_to_ledger(
 ) -> Warehouse:
     """Load the pages and orders in `input_folder` through the raw and detail layers into the ledger.
 
-    Missing tables are created, raw ones from their namesakes in the input folder if it has them. Called
+    Missing tables are created, and new or reset raw ones start from their namesakes in the input folder. Called
     again with the same `run_id`, it resumes after the last finished layer. Every layer can safely be
     repeated, so it does not matter where a run stopped. An `incremental` run gives the same tables as a
     rebuild, but works only through what has arrived since the last such run.

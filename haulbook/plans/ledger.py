@@ -28,6 +28,7 @@ from haulbook.tariff import STANDARD_TARIFF, Tariff
 
 PAYMENT_DAY = 10
 
+# What was paid cannot be worked out again once tiers have moved, so it belongs to no layer and survives a reset.
 PAYMENTS = Table(
     "courier_payments",
     {
@@ -41,7 +42,6 @@ PAYMENTS = Table(
         "payment_date": "date",
     },
     partition_by=LEDGER.partition_by,
-    layer="ledger",
 )
 
 

@@ -21,12 +21,13 @@ SMALL_FOLDER_BYTES = 512 * 1024 * 1024
 
 
 def create_tables(warehouse: Warehouse, input_folder: str, adopt: Iterable[Table]) -> None:
-    """Create the layers' missing tables: empty, or for those in `adopt` as copies of the input folder's."""
+    """Create the layers' missing tables. Those in `adopt` that are missing or reset become copies of the input's."""
     with warehouse.transaction() as transaction:
         for table in adopt:
-            if not transaction.has(table):
+            if not (transaction.has(table) and transaction.paths(table)):
                 with suppress(MissingTable):
-                    transaction.clone(table, input_paths(warehouse.spark, input_folder, table))
+                    if paths := input_paths(warehouse.spark, input_folder, table):
+                        transaction.clone(table, paths)
         transaction.create_missing(*WAREHOUSE_TABLES)
 
 
