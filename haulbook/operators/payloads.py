@@ -6,7 +6,7 @@ A raw table has an `id` and the payload in `workflow_value`. Screening never dro
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -34,14 +34,15 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
     `unrounded_sum` and `unrounded_tip` are set only where the payload had a fraction of a cent.
     """
     fields = F.col("fields")
+    (amount, unrounded_sum), (tip, unrounded_tip) = _money("sum", "sum_delivery"), _money("tip_sum", "tip_sum")
     rows = evaluate_once(
         extract_fields(
             raw, "workflow_value", ["order_id", "order_ts", "courier_id", "delivery_ts"], ["rate", "sum", "tip_sum"]
         ),
         order_ts=parse_timestamp(fields["order_ts"]),
         rate=parse_integer(fields["rate"]),
-        sum_delivery=parse_decimal(fields["sum"]),
-        tip_sum=parse_decimal(fields["tip_sum"]),
+        sum_delivery=amount,
+        tip_sum=tip,
     )
     typed = {"order_ts": "order_ts", "rate": "rate", "sum": "sum_delivery", "tip_sum": "tip_sum"}
     faults = {"payload": fields.isNull()} | {
@@ -52,8 +53,8 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
             "order_id": fields["order_id"],
             "courier_id": fields["courier_id"],
             "delivery_ts": parse_timestamp(fields["delivery_ts"]),
-            "unrounded_sum": before_rounding(fields["sum"], F.col("sum_delivery")),
-            "unrounded_tip": before_rounding(fields["tip_sum"], F.col("tip_sum")),
+            "unrounded_sum": unrounded_sum,
+            "unrounded_tip": unrounded_tip,
             "bad_fields": F.array_compact(F.array(*(F.when(fault, key) for key, fault in faults.items()))),
             "readable": ~reduce(or_, faults.values()),
         }
@@ -172,3 +173,10 @@ def to_payload(deliveries: DataFrame) -> DataFrame:
     )
     texts = deliveries.select("id", F.to_json(record, {"ignoreNullFields": "false"}).alias("payload"))
     return texts.withColumn("payload", plain_escapes(F.col("payload")))
+
+
+@cache
+def _money(key: str, column: str) -> tuple[Column, Column]:
+    """A field's rounded value, and its unrounded one once that is in `column`. Both are slow to build."""
+    text = F.col("fields")[key]
+    return parse_decimal(text), before_rounding(text, F.col(column))
