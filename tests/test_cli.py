@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from haulbook import cli
 from haulbook.cli import main
 from haulbook.queries.catalog import QUERIES
 from haulbook.streaming.totals import DAILY_TOTALS
@@ -86,6 +87,20 @@ def test_a_faulty_tariff_file_is_refused(tmp_path, capsys, text):
     assert "tariff.json: " in capsys.readouterr().err
 
 
+def test_a_failed_poll_exits_with_1_and_a_sound_one_is_paid_without_order_documents(warehouse, monkeypatch):
+    def command(*arguments):
+        return main([*arguments, "--warehouse", warehouse.root, "--full-month"])
+
+    # The replies are made up.
+    replies = {"couriers": '[{"_id":"a"}]', "restaurants": "[]"}
+    monkeypatch.setattr(cli, "HttpClient", lambda url, headers: lambda resource, parameters: replies.get(resource))
+    poll = ["poll", "--url", "unused", "--fetch-id", "1", "--started-at", "2024-03-10", "--retries", "0"]
+    assert command(*poll) == 1
+    replies["deliveries"] = '[{"courier_id":"a","rate":3}]'
+    assert command(*poll) == command("run", "--run-id", "1", "--no-page-limit") == 0
+    assert values(warehouse.read(LEDGER), "courier_order_sum") == [100]
+
+
 def test_a_stream_takes_what_has_landed_and_returns(warehouse, tmp_path):
     write_table(tmp_path / DELIVERIES.name, DELIVERIES, [delivery("order", "2023-01-01", "a")])
     folders = ["--warehouse", warehouse.root, "--landing", str(tmp_path), "--checkpoint", str(tmp_path / "progress")]
