@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            # The status tracker then knows of every finished task at once.
+            "spark.ui.liveUpdate.period": "0",
             # A zone with daylight saving, so that any use of it shows in the results.
             "spark.sql.session.timeZone": "America/New_York",
         },
