@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from haulbook.operators.rows import without_nulls
-from haulbook.sources.scratch import materialize, materialize_and_measure
+from haulbook.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.haulbook.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -104,7 +104,9 @@ def rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return Lookup.of(repeated, key, counted_in="count").join_to(keyed, "left_semi")
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: list[str], recent_by: str | None = None) -> DataFrame:
+def absent_from(
+    rows: DataFrame, stored: DataFrame, key: list[str], recent_by: str | None = None, count: int | None = None
+) -> DataFrame:
     """The rows, distinct on `key`, whose key is not stored. Null equals null, and whole keys are always compared.
 
     The history is far larger than a batch, so the aim is not to shuffle it. The batch's key hashes are broadcast
@@ -112,17 +114,20 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: list[str], recent_by: s
 
     A large batch may consist mostly of repeats, as when a month is fetched again. If those are to be found among
     the stored rows from the batch's lowest `recent_by` value on, that part is compared first.
+
+    The batch is materialized first, unless the caller has done that and gives its `count`.
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*key)
-    rows, measured = materialize_and_measure(rows, count=F.count("*"))
+    if count is None:
+        rows, count = materialize_and_count(rows)
     hashes = rows.select(key_hash.alias("_hash"))
-    if not _can_broadcast(spark, measured["count"] * _BYTES_PER_FIELD):
+    if not _can_broadcast(spark, count * _BYTES_PER_FIELD):
         if recent_by:
             recent, older = _split_at_lowest(stored, rows, recent_by)
             return absent_from(filter_by_keys(rows, recent, key, "left_anti"), older, key)
         shared = hashes.join(stored.select(key_hash.alias("_hash")).distinct(), "_hash", "left_semi")
-        hashes, measured = materialize_and_measure(shared, count=F.count("*"))
-    if _can_broadcast(spark, measured["count"] * _BYTES_PER_FIELD):
+        hashes, count = materialize_and_count(shared)
+    if _can_broadcast(spark, count * _BYTES_PER_FIELD):
         stored = stored.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
     return filter_by_keys(rows, stored, key, "left_anti")
 

@@ -16,6 +16,8 @@ from haulbook.operators.rows import union_all
 from haulbook.sources.warehouse import Transaction
 from haulbook.tables import Table
 
+_BYTES_PER_HASH_IN_MEMORY = 32
+
 
 @dataclass(frozen=True)
 class KeyIndex:
@@ -34,9 +36,11 @@ class KeyIndex:
         noted = self.transaction.marks.get(self.hashes.name)
         return set(noted["folders"]) if noted and noted["key"] == self.key else set()
 
-    def folders_to_search(self, rows: DataFrame) -> list[str]:
-        """The table's folders in which a key of the rows may be stored."""
-        wanted = Lookup.of(rows.select(F.xxhash64(*self.key).alias("hash")), "hash")
+    def folders_to_search(self, rows: DataFrame, count: int) -> list[str]:
+        """The table's folders that may hold a key of the rows, which are materialized and `count` in number."""
+        if not self.covered:
+            return self.transaction.paths(self.table)
+        wanted = Lookup(rows.select(F.xxhash64(*self.key).alias("hash")), "hash", count * _BYTES_PER_HASH_IN_MEMORY)
         # Stored keys are distinct, so no hash is hot.
         hits = wanted.filter(self.transaction.read(self.hashes)).select("folder").distinct()
         missed = self.covered - {hit.folder for hit in hits.collect()}

@@ -10,6 +10,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.sources.files import TemporaryFolder
 
@@ -61,6 +62,12 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and count the rows in the same pass."""
+    stored, measured = materialize_and_measure(rows, count=F.count("*"))
+    return stored, measured["count"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what the block has materialized when it ends, so that a long-lived application does not fill the folder.

@@ -13,7 +13,7 @@ from haulbook.operators.integrity import check_primary_key, check_value_rules
 from haulbook.operators.joins import Lookup, absent_from, filter_by_keys
 from haulbook.operators.rows import conform_to_schema, union_all
 from haulbook.sources.key_index import KeyIndex
-from haulbook.sources.scratch import materialize
+from haulbook.sources.scratch import materialize_and_count
 from haulbook.sources.warehouse import Transaction
 from haulbook.tables import Table
 
@@ -50,12 +50,10 @@ def append_if_absent(
     `recent_by` only makes the search for stored keys cheaper; see `absent_from`.
     """
     transaction.create_missing(table)
-    offered = _with_key_types(table, rows, key).dropDuplicates(key)
-    index, folders = KeyIndex(transaction, table, key), None
-    if index.covered:
-        offered = materialize(offered)
-        folders = index.folders_to_search(offered)
-    appended = transaction.append(table, absent_from(offered, transaction.read(table, folders), key, recent_by))
+    offered, count = materialize_and_count(_with_key_types(table, rows, key).dropDuplicates(key))
+    index = KeyIndex(transaction, table, key)
+    stored = transaction.read(table, index.folders_to_search(offered, count))
+    appended = transaction.append(table, absent_from(offered, stored, key, recent_by, count))
     if table.indexed:
         index.update()
     return appended

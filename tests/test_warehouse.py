@@ -14,6 +14,7 @@ from haulbook.plans.maintenance import compact_tables, delete_cascade, reset_tab
 from haulbook.queries import maintenance
 from haulbook.sources import sinks
 from haulbook.sources.inputs import input_paths, scan_table
+from haulbook.sources.scratch import shared_folder
 from haulbook.sources.sinks import (
     ConstraintViolation,
     append_if_absent,
@@ -231,6 +232,16 @@ def test_new_payloads_read_no_stored_text_and_a_repeat_of_any_age_is_caught(spar
     assert load("c", "d")[0] == []
 
 
+def test_a_routine_load_stores_its_batch_only_once(spark, warehouse):
+    shared = Path(shared_folder(spark))
+    for payload in ("builds the index", "is looked up in it"):
+        before = set(shared.glob("*/scratch-*"))
+        with warehouse.transaction() as transaction:
+            batch = frame(spark, RAW_DELIVERIES, [(None, payload)])
+            append_if_absent(transaction, RAW_DELIVERIES, batch, ["workflow_value"])
+            assert len(set(shared.glob("*/scratch-*")) - before) == 1
+
+
 def test_a_month_is_settled_without_the_rows_of_other_months(warehouse):
     publish(warehouse, {COURIERS: [], DELIVERIES: [delivery("o", f"2023-{n % 12 + 1:02}-10", "a") for n in range(120)]})
     may = warehouse.snapshot().read_months(DELIVERIES, [date(2023, 5, 1)])
