@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
@@ -12,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from haulbook.llm.corpus import valid_text
 
@@ -20,11 +24,16 @@ _WORD = re.compile("▁*[^▁]+|▁+")
 _REMEMBERED_WORDS = 2**18
 _LONGEST_REMEMBERED_WORD = 64
 _PIECES_IN_TRIAL = 2000
+_PRIVATE_USE = 0xE000
+_MATCHES_NOTHING = "(?!)"
 
 
-def count_merges(word: str, ranks: Mapping[str, int]) -> int:
+def count_merges(word: str, ranks: Mapping[str, int], left_sizes: Sequence[int] = ()) -> int:
     """How often two adjacent symbols merge, taking the pair of the lowest rank each time and of those the leftmost.
 
+    A pair has the rank of its joined text. If there are `left_sizes`, one per rank, only a pair that is split at
+    that place merges.
+
     A symbol is known by the place of its first character, and `after` and `before` link it to its neighbours.
     Pairs that a merge has broken up stay in the heap and are skipped when they come up.
     """
@@ -34,9 +43,9 @@ def count_merges(word: str, ranks: Mapping[str, int]) -> int:
     heapify(heap)
     merges = 0
     while heap:
-        _, left, end = heappop(heap)
+        rank, left, end = heappop(heap)
         right = after[left]
-        if after[right] != end:
+        if after[right] != end or (left_sizes and left_sizes[rank] != right - left):
             continue
         merges += 1
         after[left], before[end], after[right] = end, left, size
@@ -48,42 +57,64 @@ def count_merges(word: str, ranks: Mapping[str, int]) -> int:
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """A SentencePiece BPE model with byte fallback. The library reads its pieces and normalises; it merges nothing."""
+class Vocabulary(ABC):
+    """The file of a BPE model. Its own library reads the file and prepares a text, but merges nothing."""
 
     model: bytes
 
-    @classmethod
-    def read(cls, spark: SparkSession, path: str) -> Vocabulary:
-        """Read a `.model` file through Spark. A model that this method would miscount is refused."""
-        vocabulary = cls(bytes(spark.read.format("binaryFile").load(path).first().content))
-        processor, pieces = vocabulary._processor, list(vocabulary._ranks)
+    @staticmethod
+    def read(spark: SparkSession, path: str) -> Vocabulary:
+        """Read a `.json` or `.model` file through Spark. A model that this method would miscount is refused."""
+        kind = ByteVocabulary if path.endswith(".json") else PieceVocabulary
+        vocabulary = kind(bytes(spark.read.format("binaryFile").load(path).first().content))
+        vocabulary.require_countable()
+        return vocabulary
+
+    @abstractmethod
+    def require_countable(self) -> None:
+        """Raise `ValueError` if the model uses a feature that the count does not know."""
+
+    @abstractmethod
+    def count(self, text: str) -> int:
+        """The tokens of a whole text."""
+
+    @abstractmethod
+    def _count_word(self, word: str) -> int:
+        """Initial symbols less merges."""
+
+    def _count_words(self, words: Sequence[str]) -> int:
+        short = [word for word in words if len(word) <= _LONGEST_REMEMBERED_WORD]
+        long = [word for word in words if len(word) > _LONGEST_REMEMBERED_WORD] if len(short) < len(words) else []
+        return sum(map(self._count_remembered, short)) + sum(map(self._count_word, long))
+
+    @cached_property
+    def _count_remembered(self) -> Callable[[str], int]:
+        return lru_cache(_REMEMBERED_WORDS)(self._count_word)
+
+
+class PieceVocabulary(Vocabulary):
+    """A SentencePiece BPE model with byte fallback. Strings such as `<s>` are ordinary text to it."""
+
+    def require_countable(self) -> None:
+        processor, pieces = self._processor, list(self._ranks)
         trial = "".join(pieces[:_PIECES_IN_TRIAL])
         if (
             not processor.is_byte(processor.piece_to_id("<0x00>"))
             or not all(map(_WORD.fullmatch, pieces))
-            or vocabulary.count(trial) != len(processor.encode(trial))
+            or self.count(trial) != len(processor.encode(trial))
         ):
-            raise ValueError(f"{path} is not a BPE model with byte fallback whose pieces stay within words")
-        return vocabulary
+            raise ValueError("this is not a BPE model with byte fallback whose pieces stay within words")
 
     def count(self, text: str) -> int:
-        words = _WORD.findall(self._processor.normalize(text))
-        short = [word for word in words if len(word) <= _LONGEST_REMEMBERED_WORD]
-        long = [word for word in words if len(word) > _LONGEST_REMEMBERED_WORD] if len(short) < len(words) else []
-        return sum(map(self._count_remembered, short)) + sum(map(self._count_word, long))
+        return self._count_words(_WORD.findall(self._processor.normalize(text)))
 
     def _count_word(self, word: str) -> int:
-        """Initial symbols less merges. A character that is not a piece falls back to one symbol per byte."""
+        """A character that is not a piece falls back to one symbol per byte."""
         symbols = len(word)
         if not self._characters.issuperset(word):
             symbols += sum(len(character.encode()) - 1 for character in word if character not in self._characters)
         return symbols - count_merges(word, self._ranks)
 
-    @cached_property
-    def _count_remembered(self) -> Callable[[str], int]:
-        return lru_cache(_REMEMBERED_WORDS)(self._count_word)
-
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.model)
@@ -106,13 +137,69 @@ class Vocabulary:
         return frozenset(piece for piece in self._ranks if len(piece) == 1)
 
 
+class ByteVocabulary(Vocabulary):
+    """A byte-level BPE model of the `tokenizers` library. An added token, such as `<|endoftext|>`, counts as one."""
+
+    def require_countable(self) -> None:
+        stated = json.loads(self.model)
+        model, splitter = stated["model"], stated.get("pre_tokenizer") or {}
+        endings = {"", model.get("end_of_word_suffix") or ""}
+        if (
+            model.get("type") != "BPE"
+            or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+            or "ByteLevel" not in (step.get("type") for step in splitter.get("pretokenizers", [splitter]))
+            or not all(byte + ending in model["vocab"] for byte in ByteLevel.alphabet() for ending in endings)
+            or len(self._merges[0]) != len(model["merges"])
+        ):
+            raise ValueError("this is not a plain byte-level BPE model with one merge for each token")
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            if token.single_word or token.lstrip or token.rstrip or (token.normalized and stated.get("normalizer")):
+                raise ValueError(f"the added token {token.content} is not matched just as it is written")
+
+    def count(self, text: str) -> int:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        parts = self._added_tokens.split(text)
+        normalised = parts if normalizer is None else map(normalizer.normalize_str, parts)
+        words = [word for part in normalised if part for word, _ in splitter.pre_tokenize_str(part)]
+        return self._count_words(words) + len(parts) - 1
+
+    def _count_word(self, word: str) -> int:
+        return len(word) - count_merges(self._symbols(word + self._word_end), *self._merges)
+
+    def _symbols(self, token: str) -> str:
+        """One character for each initial symbol. A byte and the end-of-word suffix after it are one symbol."""
+        bare = token.removesuffix(self._word_end)
+        return token if bare in (token, "") else bare[:-1] + chr(_PRIVATE_USE + ord(bare[-1]))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self.model)
+
+    @cached_property
+    def _word_end(self) -> str:
+        return self._tokenizer.model.end_of_word_suffix or ""
+
+    @cached_property
+    def _merges(self) -> tuple[dict[str, int], list[int]]:
+        """The `ranks` and `left_sizes` for `count_merges`. Older files write a pair as one string."""
+        listed = json.loads(self.model)["model"]["merges"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
+        ranks = {left + self._symbols(right): rank for rank, (left, right) in enumerate(pairs)}
+        return ranks, [len(left) for left, _ in pairs]
+
+    @cached_property
+    def _added_tokens(self) -> re.Pattern[str]:
+        contents = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return re.compile("|".join(map(re.escape, sorted(contents, key=len, reverse=True))) or _MATCHES_NOTHING)
+
+
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """Add `n_tokens`, the length of each whole text's encoding without begin or end tokens.
 
-    Strings such as `<s>` are ordinary text. A null or empty text has no tokens. Rows are counted one by one and all
-    returned, and an input column of that name is replaced.
+    Special strings in a text count as the model's library counts them by default. A null or empty text has no
+    tokens. Rows are counted one by one and all returned, and an input column of that name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary.model))
+    shared = docs.sparkSession.sparkContext.broadcast(type(vocabulary)(vocabulary.model))
 
     def counts(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.count(text.as_py() or "") for text in texts], pa.int64())

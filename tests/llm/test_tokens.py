@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from random import Random
 
@@ -10,14 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from haulbook.llm import queries
-from haulbook.llm.tokens import Vocabulary, count_merges, count_tokens
+from haulbook.llm.tokens import ByteVocabulary, Vocabulary, count_merges, count_tokens
 from tests.llm.texts import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", ";\r", "the", "ing", "a", "aaa", "==", "é"]
-FRAGMENTS += ["<s>", "</s>", "<unk>", "<0x41>"]
+FRAGMENTS += ["<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "<|startoftext|>", "</w>", "'s", "THE"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +33,16 @@ def library(vocabulary):
     return SentencePieceProcessor(model_proto=vocabulary.model)
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def byte_vocabulary(request, spark):
+    return Vocabulary.read(spark, os.path.join(os.environ["TOKENIZER_DIR"], request.param))
+
+
+@pytest.fixture(scope="module")
+def byte_library(byte_vocabulary):
+    return Tokenizer.from_buffer(byte_vocabulary.model)
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert count_merges("abcd", {"bc": 0, "ab": 1, "cd": 2}) == 1
     assert count_merges("abcd", {"bc": 2, "ab": 0, "cd": 1, "abcd": 3}) == 3
@@ -37,8 +50,14 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert count_merges("", {}) == 0
 
 
+def test_a_listed_pair_merges_only_if_it_is_split_as_listed():
+    ranks = {"bc": 0, "ab": 1, "abc": 2}
+    assert count_merges("abc", ranks, left_sizes=[1, 1, 1]) == 2
+    assert count_merges("abc", ranks, left_sizes=[1, 1, 2]) == 1
+
+
 @settings(deadline=None, max_examples=500)
-@given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=20).map("".join))
+@given(text=TEXTS)
 def test_any_text_is_counted_as_the_library_counts_it(vocabulary, library, text):
     assert vocabulary.count(text) == len(library.encode(text))
 
@@ -57,3 +76,24 @@ def test_the_query_counts_bytes_and_tokens(spark, odd_folder, library):
     counts = {doc_id: len(library.encode(text)) for doc_id, text in texts.items()}
     expected = [(doc_id, len(texts[doc_id].encode()), count, count > 4096) for doc_id, count in counts.items()]
     assert_same_rows(queries.token_counts(spark, odd_folder), expected)
+
+
+@settings(deadline=None, max_examples=500)
+@given(text=TEXTS)
+def test_byte_level_models_count_any_text_as_their_library_does(byte_vocabulary, byte_library, text):
+    assert byte_vocabulary.count(text) == len(byte_library.encode(text, add_special_tokens=False))
+
+
+def test_byte_level_models_count_odd_rows(spark, byte_vocabulary, byte_library):
+    texts = [*ODD_TEXTS, prose(Random(1), "east", 20_000)]
+    result = count_tokens(documents(spark, enumerate(texts)), byte_vocabulary).select("doc_id", "n_tokens")
+    counts = [len(byte_library.encode(text or "", add_special_tokens=False)) for text in texts]
+    assert_same_rows(result, enumerate(counts))
+
+
+@pytest.mark.parametrize("option", [{"dropout": 0.1}, {"ignore_merges": True}, {"type": "WordPiece"}])
+def test_a_model_that_would_be_miscounted_is_refused(byte_vocabulary, option):
+    stated = json.loads(byte_vocabulary.model)
+    stated["model"] |= option
+    with pytest.raises(ValueError, match="byte-level BPE"):
+        ByteVocabulary(json.dumps(stated).encode()).require_countable()
