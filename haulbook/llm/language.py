@@ -19,13 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.corpus import valid_text
-from haulbook.llm.words import fold, slices
+from haulbook.llm.words import Lists, fold, slices
 
 UNDETERMINED = "und"
 # Texts are parsed in segments, side by side. Each cut costs every language at most one more phrase.
 SEGMENT_BYTES = 256
 _BITS_OF_NOISE = 8.0
-_PREDICTION = "lang_pred string, score double, entropy double"
+# A segment is short, so it needs a wider lead than a whole text to be clearly in one language.
+_CLEAR_SEGMENT_SCORE = 0.12
+# A language accounts for a text that costs at most so many times its own text, or so many times a foreign one.
+_TIMES_OWN, _TIMES_FOREIGN = 1.4, 0.8
+# What any text may cost on top of that, so that a name or an address does not make a short one foreign.
+_SPARE_BITS = 256
+_PREDICTION = {"lang_pred": "string", "score": "double", "entropy": "double", "lang_shares": "map<string, double>"}
 
 
 class SuffixAutomaton:
@@ -72,34 +78,48 @@ class LanguageModel:
     def _automata(self) -> list[SuffixAutomaton]:
         return [SuffixAutomaton(reference) for reference in self.references.values()]
 
-    def entropies(self, texts: pa.Array) -> np.ndarray:
-        """Bits per byte, with a row for each text and a column for each language."""
-        normalised = normalise(texts)
-        sizes = np.array([len(text) for text in normalised])
-        counts = sizes // SEGMENT_BYTES + 1
-        padded = b"".join(text.ljust(count * SEGMENT_BYTES, b"\0") for text, count in zip(normalised, counts))
-        segments = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
-        bits = np.empty((len(texts), len(self.references)))
-        for place, automaton in enumerate(self._automata):
-            phrases = np.add.reduceat(automaton.count_phrases(segments), np.cumsum(counts) - counts)
-            bits[:, place] = phrases * automaton.bits_per_phrase
-        return bits / sizes[:, None]
-
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The columns that `identify_language` adds."""
-        entropies = np.concatenate([self.entropies(texts[part]) for part in slices(texts)])
-        padded = np.pad(entropies, ((0, 0), (0, 2)), constant_values=np.inf)
-        best, second = np.sort(padded, axis=1)[:, :2].T
+        return pa.concat_arrays([self._predict_slice(texts[part]) for part in slices(texts)])
+
+    def entropy_ceilings(self) -> dict[str, float]:
+        """For each language, the bits per byte above which a text that it wins is in some language that is not learned.
+
+        The last quarter of every reference is parsed against the rest of the language's own. Its own quarter shows
+        what its texts cost, unless near copies fill the sample. The others show what foreign texts cost, unless one
+        is closely related. Either fault gives too low a ceiling, so the higher of the two counts.
+        """
+        cuts = {label: len(reference) * 3 // 4 for label, reference in self.references.items()}
+        trials = [self.references[label][cut:] for label, cut in cuts.items()]
+        ceilings = {}
+        for place, (label, cut) in enumerate(cuts.items()):
+            bits, segments = _parse(trials, [SuffixAutomaton(self.references[label][:cut])])
+            entropies = np.add.reduceat(bits[:, 0], segments.bounds[:-1]) / [len(trial) for trial in trials]
+            foreign = np.delete(entropies, place).min(initial=_BITS_OF_NOISE)
+            ceilings[label] = float(max(_TIMES_OWN * entropies[place], _TIMES_FOREIGN * foreign))
+        return ceilings
+
+    def _predict_slice(self, texts: pa.Array) -> pa.StructArray:
+        bits, segments = _parse(normalise(texts), self._automata)
+        starts = segments.bounds[:-1]
+        sizes = np.add.reduceat(segments.values, starts)
+        winners, _, scores = _contest(np.add.reduceat(bits, starts), sizes)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        known = has_letter & np.isfinite(best)
+        known = has_letter & bool(self.references)
+        segment_winners, fewest_bits, leads = _contest(bits, segments.values)
+        won = (segment_winners[:, None] == np.arange(len(self.references))) & (leads >= _CLEAR_SEGMENT_SCORE)[:, None]
+        shares = np.add.reduceat(won * segments.values[:, None], starts) * known[:, None] / sizes[:, None]
+        owners, languages = np.nonzero(shares)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         names = pa.array([*self.references, UNDETERMINED])
         return pa.StructArray.from_arrays(
             [
-                names.take(np.where(known, padded.argmin(axis=1), len(self.references))),
-                pa.array(np.where(known, np.maximum(1 - best / np.minimum(second, _BITS_OF_NOISE), 0), 0)),
-                pa.array(best, mask=~known),
+                names.take(np.where(known, winners, len(self.references))),
+                pa.array(np.where(known, scores, 0)),
+                pa.array(np.add.reduceat(fewest_bits, starts) / sizes, mask=~known),
+                pa.MapArray.from_arrays(bounds, names.take(languages), shares[owners, languages]),
             ],
-            ["lang_pred", "score", "entropy"],
+            list(_PREDICTION),
         )
 
 
@@ -147,15 +167,18 @@ def fit_languages(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add `lang_pred`, its `entropy` in bits per byte, and a `score` from 0 to 1, judging each whole text alone.
+    """Add `lang_pred`, a `score` from 0 to 1, `entropy` and `lang_shares`, judging each whole text alone.
 
     The score is the share of bits that the winner saves over the runner-up, or over raw bytes if those are cheaper.
-    It is near 0 for mixed text and for languages that the model lacks. A tie goes to the first label in order.
-    A text that is null or has no letter is `und` with score 0, as is every text under an empty model.
-    Every row is returned, and input columns with these three names are replaced.
+    It is near 0 for mixed text, of which `lang_shares` maps each language to the share in the segments that it wins
+    clearly. A language that the model lacks can score well as its nearest relative. It shows by its high entropy,
+    the bits per byte with each segment in its cheapest language.
+
+    A tie goes to the first label in order. A text that is null or has no letter is `und` with score 0 and no shares,
+    as is every text under an empty model. Every row is returned, and input columns with these four names are replaced.
     """
     prediction = _prediction(docs.sparkSession, model, text_column)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "entropy")})
+    return docs.withColumns({name: prediction[name] for name in _PREDICTION})
 
 
 def keep_languages(
@@ -163,17 +186,47 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = 0.05,
+    min_share: float = 0.6,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that reach `min_score` in one of `languages`. By default any learned language will do."""
+    """The rows, unchanged, that are predicted to be in one of `languages`. By default any learned language will do.
+
+    A text must reach `min_score`, or else have `min_share` of its length clearly in those languages. So one that
+    changes between wanted languages stays, although none of them wins by much. A text above the model's
+    `entropy_ceilings` is in no learned language, and goes whatever its score.
+    """
     wanted = list(model.references if languages is None else languages)
     prediction = _prediction(docs.sparkSession, model, text_column)
-    return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
+    share = sum((F.zeroifnull(prediction["lang_shares"][name]) for name in dict.fromkeys(wanted)), F.lit(0.0))
+    is_clear = (prediction["score"] >= min_score) | (share >= min_share)
+    ceilings = F.create_map(*(F.lit(value) for pair in model.entropy_ceilings().items() for value in pair))
+    excess = prediction["entropy"] - ceilings.cast("map<string, double>")[prediction["lang_pred"]]
+    is_learned = excess * F.octet_length(F.col(text_column).cast("string")) <= _SPARE_BITS
+    return docs.where(prediction["lang_pred"].isin(wanted) & is_clear & is_learned)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text_column: str) -> Column:
     shared = spark.sparkContext.broadcast(LanguageModel(model.references))
-    return F.arrow_udf(lambda texts: shared.value.predict(texts), _PREDICTION)(valid_text(text_column))
+    schema = ", ".join(f"{name} {kind}" for name, kind in _PREDICTION.items())
+    return F.arrow_udf(lambda texts: shared.value.predict(texts), schema)(valid_text(text_column))
+
+
+def _parse(texts: Sequence[bytes], automata: Sequence[SuffixAutomaton]) -> tuple[np.ndarray, Lists]:
+    """Bits, with a row for each segment and a column for each automaton, and the bytes of each text's segments."""
+    counts = np.array([(len(text) - 1) // SEGMENT_BYTES + 1 for text in texts])
+    padded = b"".join(text.ljust(count * SEGMENT_BYTES, b"\0") for text, count in zip(texts, counts))
+    segments = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
+    bits = np.empty((counts.sum(), len(automata)))
+    for place, automaton in enumerate(automata):
+        bits[:, place] = automaton.count_phrases(segments) * automaton.bits_per_phrase
+    return bits, Lists.of_sizes(np.count_nonzero(segments, axis=0), counts)
+
+
+def _contest(bits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of bits per language, of a text of so many bytes: the winner, its bits and its score."""
+    padded = np.pad(bits, ((0, 0), (0, 2)), constant_values=np.inf)
+    best, second = np.sort(padded, axis=1)[:, :2].T
+    return padded.argmin(axis=1), best, np.maximum(1 - best / np.minimum(second, _BITS_OF_NOISE * sizes), 0)
 
 
 def _transitions(symbols: Sequence[int]) -> list[dict[int, int]]:

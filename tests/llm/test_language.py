@@ -64,6 +64,46 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
     assert values(keep_languages(docs, model, ["south"]), "doc_id") == [1]
 
 
+@pytest.mark.parametrize("unlearned", ["en", "fr"])
+def test_an_unlearned_language_of_the_same_script_goes_and_the_learned_ones_stay(spark, data_root, unlearned):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    is_foreign = F.col("lang") == unlearned
+    kept = keep_languages(docs, fit_languages(docs.where(~is_foreign)))
+    before, after = (rows.agg(F.count_if(is_foreign), F.count_if(~is_foreign)).first() for rows in (docs, kept))
+    assert after[0] <= 0.3 * before[0] and after[1] >= 0.99 * before[1]
+
+
+def test_near_copies_that_fill_the_sample_do_not_make_ordinary_text_foreign(spark):
+    template = prose(Random(1), "north", 60)
+    copies = [(None, f"{prose(Random(number), 'north', 3)} {template}", "north") for number in range(2000)]
+    fresh = documents(spark, [(number, prose(Random(99), name, 2000)) for number, name in enumerate(LANGUAGES)])
+    assert values(keep_languages(fresh, fit_languages(documents(spark, LABELLED + copies))), "doc_id") == [0, 1, 2]
+
+
+def test_a_text_that_changes_between_wanted_languages_stays(spark, model):
+    random = Random(1)
+    docs = documents(spark, [(1, f"{prose(random, 'north', 300)} {prose(random, 'south', 270)}")])
+    assert values(keep_languages(docs, model, min_score=0.3), "doc_id") == [1]
+    assert keep_languages(docs, model, min_score=0.3, min_share=1.1).isEmpty()
+    assert all(keep_languages(docs, model, [name, name], min_score=0.3).isEmpty() for name in LANGUAGES)
+
+
+def test_shares_follow_the_length_of_each_part_and_leave_out_what_is_unknown(spark, model):
+    random = Random(1)
+    parts = {"north": prose(random, "north", 900), None: "完全 不同 " * 300, "east": prose(random, "east", 200)}
+    text = " ".join(parts.values())
+    docs = documents(spark, enumerate([text, parts[None], "", None, "123"]))
+    mixed, *others = (row.lang_shares for row in identify_language(docs, model).orderBy("doc_id").collect())
+    expected = {name: len(part.encode()) / len(text.encode()) for name, part in parts.items() if name}
+    assert mixed == pytest.approx(expected, abs=0.03)
+    assert others == [{}] * 4
+
+
+def test_a_text_is_parsed_once_for_the_filter(spark, model, capsys):
+    keep_languages(documents(spark, LABELLED), model).explain()
+    assert capsys.readouterr().out.count("<lambda>(") == 1
+
+
 def test_the_sample_is_bounded_and_ignores_ids_copies_and_unusable_rows(spark):
     noise = [(1, None, "north"), (2, "", "north"), (3, "unlabelled", None), (4, "123", "digits")]
     shuffled = [(None, text, name) for _, text, name in LABELLED * 3] + noise
@@ -82,3 +122,4 @@ def test_empty_tables(spark, model):
     nothing = documents(spark, [])
     assert identify_language(nothing, model).isEmpty()
     assert values(identify_language(documents(spark, LABELLED[:1]), fit_languages(nothing)), "lang_pred") == ["und"]
+    assert keep_languages(documents(spark, LABELLED[:1]), fit_languages(nothing)).isEmpty()
