@@ -23,7 +23,7 @@ from haulbook.sources.scratch import passes
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages of `lang`. Without any label, none is.
+    """Keep the documents that are clearly in one or more of the languages of `lang`. Without any label, none is.
 
     Texts that are null or have no letter go. A document's own label plays no part in the decision and is not changed.
     """
