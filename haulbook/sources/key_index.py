@@ -1,7 +1,11 @@
 """A narrow side table that tells which folders of a large table may hold a key.
 
 A repeat of any age must be recognised, but reading all stored payloads for every load would cost more with each
-day. The index has only a hash per row. A load reads that, and whole keys only from the folders in which it has a hit.
+day. The index has only a hash per row, and whole keys are read only from the folders in which it has a hit.
+
+Hashes are shelved by the first month that their key mentions. Equal keys mention the same month, and the keys of a
+batch mention few, so a load opens only a few shelves however long the history is. Ranges of hashes would not do
+that, since any large batch has a hash in each of them.
 """
 
 from __future__ import annotations
@@ -17,6 +21,9 @@ from haulbook.sources.warehouse import Transaction
 from haulbook.tables import Table
 
 _BYTES_PER_HASH_IN_MEMORY = 32
+_MONTH_OF_A_DATE = r"(\d{4}-\d\d)-\d\d"
+# Months are hashed to this many shelves, so that keys with wild dates cannot make more folders than that.
+_SHELVES = 512
 
 
 @dataclass(frozen=True)
@@ -29,7 +36,8 @@ class KeyIndex:
 
     @property
     def hashes(self) -> Table:
-        return Table(f"{self.table.name}_key_hashes", {"hash": "bigint", "folder": "string"}, layer=self.table.layer)
+        columns = {"hash": "bigint", "folder": "string", "shelf": "int"}
+        return Table(f"{self.table.name}_key_hashes", columns, partition_by=("shelf",), layer=self.table.layer)
 
     @property
     def covered(self) -> set[str]:
@@ -40,9 +48,12 @@ class KeyIndex:
         """The table's folders that may hold a key of the rows, which are materialized and `count` in number."""
         if not self.covered:
             return self.transaction.paths(self.table)
-        wanted = Lookup(rows.select(F.xxhash64(*self.key).alias("hash")), "hash", count * _BYTES_PER_HASH_IN_MEMORY)
+        entries = self._entries(rows)
+        shelves = tuple(f"/shelf={shelf}" for (shelf,) in entries.select("shelf").distinct().collect())
+        opened = [path for path in self.transaction.paths(self.hashes) if path.endswith(shelves)]
+        wanted = Lookup(entries.select("hash"), "hash", count * _BYTES_PER_HASH_IN_MEMORY)
         # Stored keys are distinct, so no hash is hot.
-        hits = wanted.filter(self.transaction.read(self.hashes)).select("folder").distinct()
+        hits = wanted.filter(self.transaction.read(self.hashes, opened)).select("folder").distinct()
         missed = self.covered - {hit.folder for hit in hits.collect()}
         return [path for path in self.transaction.paths(self.table) if path not in missed]
 
@@ -51,7 +62,7 @@ class KeyIndex:
         transaction, covered, paths = self.transaction, self.covered, self.transaction.paths(self.table)
         stored = transaction.tables()[self.table.name]
         parts = [
-            transaction.read(stored, [path]).select(F.xxhash64(*self.key).alias("hash"), F.lit(path).alias("folder"))
+            self._entries(transaction.read(stored, [path])).withColumn("folder", F.lit(path))
             for path in paths
             if path not in covered
         ]
@@ -62,3 +73,9 @@ class KeyIndex:
         if parts:
             transaction.append(self.hashes, union_all(parts))
         transaction.marks[self.hashes.name] = {"key": self.key, "folders": paths}
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        """Each row's `hash` and `shelf`. Keys without a date share one shelf."""
+        text = F.concat_ws(" ", *(F.col(name).cast("string") for name in self.key))
+        shelf = F.pmod(F.hash(F.regexp_extract(text, _MONTH_OF_A_DATE, 1)), F.lit(_SHELVES))
+        return rows.select(F.xxhash64(*self.key).alias("hash"), shelf.alias("shelf"))

@@ -23,7 +23,7 @@ from haulbook.sources.sinks import (
     full_refresh,
     upsert,
 )
-from haulbook.sources.warehouse import MissingTable, Warehouse
+from haulbook.sources.warehouse import MissingTable, Snapshot, Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES, TIME, WAREHOUSE_TABLES, Table
 from tests.support import (
     append,
@@ -232,6 +232,30 @@ def test_new_payloads_read_no_stored_text_and_a_repeat_of_any_age_is_caught(spar
     assert load("c", "d")[0] == []
 
 
+def test_a_load_opens_only_the_hashes_of_the_months_that_it_mentions(spark, warehouse, monkeypatch):
+    def load(*payloads):
+        """The payloads that were appended, and how many stored hashes were opened to tell."""
+        opened.clear()
+        with warehouse.transaction() as transaction:
+            batch = frame(spark, RAW_DELIVERIES, [(None, payload) for payload in payloads])
+            appended = append_if_absent(transaction, RAW_DELIVERIES, batch, ["workflow_value"])
+        return values(appended, "workflow_value"), opened[0].count()
+
+    def noting_read(snapshot, table, paths=None):
+        rows = read(snapshot, table, paths)
+        if "hash" in table.columns:
+            opened.append(rows)
+        return rows
+
+    opened, read = [], Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", noting_read)
+    load("undated", None, *(f"2023-{month:02}-{day} 12:00:00" for month in range(1, 13) for day in range(10, 20)))
+    assert load("2024-01-10") == (["2024-01-10"], 0)
+    assert load("2023-02-10 12:00:00", "2023-02-25") == (["2023-02-25"], 10)
+    compact_tables(warehouse)
+    assert load("2023-02-25", "2024-01-10", "undated", None) == ([], 11 + 1 + 2)
+
+
 def test_a_routine_load_stores_its_batch_only_once(spark, warehouse):
     shared = Path(shared_folder(spark))
     for payload in ("builds the index", "is looked up in it"):
