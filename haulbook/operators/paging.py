@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.money import quotient, quotient_up
 from haulbook.functions.periods import in_time_range, month_of, month_window, previous_month_window
-from haulbook.operators.joins import Lookup
+from haulbook.operators.joins import Lookup, broadcast_if_small
 from haulbook.operators.json_text import count_elements, explode_elements
 from haulbook.operators.payloads import accepted, screen_couriers
 from haulbook.operators.rows import first_label
@@ -146,8 +146,10 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Drop the copies of pages that were saved more than once."""
-    return pages.dropDuplicates(PAGE_KEY)
+    """Drop the copies of pages that were saved more than once. While those are few, no other reply is shuffled."""
+    repeated = broadcast_if_small(pages.groupBy(*PAGE_KEY).count().where(F.col("count") > 1).drop("count"))
+    copies = pages.join(repeated, PAGE_KEY, "left_semi")
+    return pages.join(repeated, PAGE_KEY, "left_anti").unionByName(copies.dropDuplicates(PAGE_KEY))
 
 
 @dataclass(frozen=True)

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.integrity import check_value_rules
 from haulbook.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, absent_from
+from haulbook.operators.paging import distinct_pages
 from haulbook.operators.payloads import known_couriers, screen_deliveries, valid_deliveries
 from haulbook.operators.pricing import priced_months
 from haulbook.queries import reports
 from haulbook.session import run_together
 from haulbook.sources.inputs import scan_table
 from haulbook.sources.scratch import materialize, materialize_result, passes, scratch_scope, shared_folder
-from haulbook.tables import COURIERS, DELIVERIES, RAW_DELIVERIES
-from tests.support import settings, values
+from haulbook.tables import COURIERS, DELIVERIES, DELIVERY_PAGES, RAW_DELIVERIES
+from tests.support import frame, settings, values
 
 
 @pytest.fixture
@@ -44,6 +45,15 @@ def test_filters_do_not_parse_payloads_again(spark, awkward_folder, plan_of):
     assert "Python" not in plan
 
 
+def test_only_replies_that_were_saved_twice_are_shuffled(spark, plan_of):
+    saved = [(1, 0, None, "once"), *[(1, 50, None, "thrice")] * 3, (2, 50, None, "other fetch")]
+    pages = distinct_pages(frame(spark, DELIVERY_PAGES, saved))
+    plan = plan_of(pages)
+    _, shuffled = plan.split("Exchange hashpartitioning")
+    assert "LeftSemi" in shuffled and "LeftAnti" not in shuffled
+    assert values(pages, "reply") == ["once", "other fetch", "thrice"]
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(spark, awkward_folder, plan_of):
     assert "10, Partial" in plan_of(reports.top_earners(spark, awkward_folder))
 
