@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
@@ -56,6 +56,16 @@ def count_merges(word: str, ranks: Mapping[str, int], left_sizes: Sequence[int]
     return merges
 
 
+def _alphabets(pieces: Iterable[str]) -> list[set[str]]:
+    """The smallest disjoint sets of characters such that each piece of two or more lies within one, largest first."""
+    alphabets: list[set[str]] = []
+    for piece in pieces:
+        if len(piece) > 1 and not any(alphabet.issuperset(piece) for alphabet in alphabets):
+            joined = set(piece).union(*(alphabet for alphabet in alphabets if not alphabet.isdisjoint(piece)))
+            alphabets = [joined, *(alphabet for alphabet in alphabets if alphabet.isdisjoint(piece))]
+    return sorted(alphabets, key=len, reverse=True)
+
+
 @dataclass(frozen=True)
 class Vocabulary(ABC):
     """The file of a BPE model. Its own library reads the file and prepares a text, but merges nothing."""
@@ -106,7 +116,7 @@ class PieceVocabulary(Vocabulary):
             raise ValueError("this is not a BPE model with byte fallback whose pieces stay within words")
 
     def count(self, text: str) -> int:
-        return self._count_words(_WORD.findall(self._processor.normalize(text)))
+        return self._count_words(self._runs.findall(self._processor.normalize(text)))
 
     def _count_word(self, word: str) -> int:
         """A character that is not a piece falls back to one symbol per byte."""
@@ -132,6 +142,16 @@ class PieceVocabulary(Vocabulary):
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         return {piece: rank_of[score] for piece, score in scores.items()}
 
+    @cached_property
+    def _runs(self) -> re.Pattern[str]:
+        """Matches the parts of words that no merge can cross, such as letters apart from the punctuation after them.
+
+        Those recur more often than whole words do, and stay short in most text that has no spaces.
+        """
+        alphabets = _alphabets(piece.lstrip("▁") for piece in self._ranks)
+        runs = "".join(f"[{re.escape(''.join(sorted(alphabet)))}]+|" for alphabet in alphabets)
+        return re.compile(f"▁*(?:{runs}[^▁]|\\Z)")
+
     @cached_property
     def _characters(self) -> frozenset[str]:
         return frozenset(piece for piece in self._ranks if len(piece) == 1)

@@ -62,6 +62,19 @@ def test_any_text_is_counted_as_the_library_counts_it(vocabulary, library, text)
     assert vocabulary.count(text) == len(library.encode(text))
 
 
+def test_no_piece_is_cut_apart_wherever_it_stands(vocabulary, library):
+    pieces = [library.id_to_piece(number) for number in range(library.get_piece_size())]
+    for seed in range(3):
+        Random(seed).shuffle(pieces)
+        texts = ["".join(pieces[start : start + 20]) for start in range(0, len(pieces), 20)]
+        assert list(map(vocabulary.count, texts)) == list(map(len, library.encode(texts)))
+
+
+@pytest.mark.parametrize("text", ["完全不同的文字。", "a1+b2/", " ", "x \n"])
+def test_long_texts_of_one_pattern(vocabulary, library, text):
+    assert vocabulary.count(text * 50_000) == len(library.encode(text * 50_000))
+
+
 def test_odd_rows(spark, vocabulary, library):
     rows = [(None, text) for text in [*ODD_TEXTS, *ODD_TEXTS, prose(Random(1), "east", 60_000)]]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("n_tokens", F.lit("old"))
