@@ -101,15 +101,27 @@ def upsert_anywhere(transaction: Transaction, table: Table, rows: DataFrame, key
     keys = Lookup.of(rows.select(key), key)
     hit = set()
     if paths := transaction.paths(table):
-        files = transaction.read(table).select(key, F.col("_metadata.file_path").alias("file"))
+        folders = _folders_holding(transaction.read(table), keys)
         # A path in the manifest is a folder, or in a cloned table possibly a single file.
-        parents = keys.filter(files).select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect()
-        folders = {unquote(parent) for (parent,) in parents}
         hit = {path for path in paths if path in folders or path.rpartition("/")[0] in folders}
     kept = keys.filter(transaction.read(table, sorted(hit)), "left_anti")
     transaction.replace_folders(table, union_all([kept, rows]), hit)
 
 
+def _folders_holding(stored: DataFrame, keys: Lookup) -> set[str]:
+    """The folders of the Parquet files in which any of the keys is stored.
+
+    Rows go through the join with a hash of their file's path; a collision only adds a folder. The path itself is far
+    longer than a key but shrinks to nothing in a shuffle, so Spark would give a task much more to sort than it expects.
+    """
+    path = F.col("_metadata.file_path")
+    file = F.xxhash64(path).alias("_file")
+    hit = keys.filter(stored.select(keys.key, file)).select("_file").distinct()
+    first_rows = stored.where(F.col("_metadata.row_index") == 0)
+    files = first_rows.select(file, F.regexp_replace(path, "/[^/]*$", "").alias("folder"))
+    return {unquote(row.folder) for row in files.join(hit, "_file", "left_semi").select("folder").distinct().collect()}
+
+
 def _with_key_types(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast(table.columns[name]) for name in key})
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -18,8 +19,10 @@ from haulbook.queries import reports
 from haulbook.session import run_together
 from haulbook.sources.inputs import scan_table
 from haulbook.sources.scratch import materialize, materialize_result, passes, scratch_scope, shared_folder
+from haulbook.sources.sinks import upsert_anywhere
+from haulbook.sources.warehouse import Warehouse
 from haulbook.tables import COURIERS, DELIVERIES, DELIVERY_PAGES, RAW_DELIVERIES
-from tests.support import frame, settings, values
+from tests.support import delivery, frame, numbered, publish, settings, values
 
 
 @pytest.fixture
@@ -90,6 +93,31 @@ def test_the_history_is_filtered_where_it_lies(spark, plan_of, first, last, rece
         assert values(absent, "id") == list(range(3000, last))
 
 
+def test_an_upsert_does_not_shuffle_a_file_path_per_row(spark, tmp_path, as_if_large, monkeypatch, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "a warehouse"))
+    history = [delivery(f"o{number}", f"2023-0{number % 4 + 1}-01", "a") for number in range(2000)]
+    publish(warehouse, {DELIVERIES: numbered(history)})
+    before = warehouse.snapshot().paths(DELIVERIES)
+    changes = frame(spark, DELIVERIES, [delivery(order, "2023-06-01", "b") for order in ("new", "o0", "o1998")])
+    collect = type(changes).collect
+
+    def collect_and_explain(rows):
+        collected = collect(rows)
+        rows.explain("formatted")
+        return collected
+
+    with monkeypatch.context() as patch, warehouse.transaction() as transaction:
+        patch.setattr(type(changes), "collect", collect_and_explain)
+        upsert_anywhere(transaction, DELIVERIES, changes, "order_id")
+    shuffles = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)", capsys.readouterr().out)
+    assert max(float(size) * 1024 ** "BKMG".index(unit) for size, unit in shuffles) / len(history) < 48
+    untouched = set(before) & set(warehouse.snapshot().paths(DELIVERIES))
+    assert {path.rpartition("=")[2] for path in untouched} == {"2023-02-01", "2023-04-01"}
+    stored = warehouse.read(DELIVERIES)
+    assert values(stored, "order_id") == sorted(["new", *(row["order_id"] for row in history)])
+    assert values(stored.where("courier_id = 'b'"), "order_id") == ["new", "o0", "o1998"]
+
+
 def test_value_rules_reach_the_file_scan(spark, awkward_folder, plan_of):
     plan = plan_of(check_value_rules(scan_table(spark, awkward_folder, DELIVERIES)))
     assert "GreaterThan(rate,5)" in plan.partition("PushedFilters")[2]
